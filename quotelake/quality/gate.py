@@ -1,0 +1,44 @@
+"""Turning an audit's findings into an error that stops a job, or into a warning."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.errors import DataQualityError, PaginationError
+
+logger = logging.getLogger(__name__)
+
+_EXAMPLES = 5
+
+
+def error_for(findings: DataFrame, problem: str) -> DataQualityError | None:
+    """The error that these findings amount to, or None if there are none.
+
+    It is a ``PaginationError`` only if every finding has the ``error_class`` pagination: next to
+    a quality finding, collecting again would not help.
+    """
+    classified = "error_class" in findings.columns
+    worst_first = findings.orderBy(F.col("error_class") == "pagination") if classified else findings
+    examples = worst_first.take(_EXAMPLES)
+    if not examples:
+        return None
+    shown = "; ".join(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples)
+    retryable = classified and examples[0].error_class == "pagination"
+    return (PaginationError if retryable else DataQualityError)(f"{problem}, such as: {shown}", findings)
+
+
+def require_none(findings: DataFrame, problem: str) -> None:
+    """Stop the job if there is any finding."""
+    error = error_for(findings, problem)
+    if error:
+        raise error
+
+
+def warn_about(findings: DataFrame, problem: str) -> None:
+    """Log the error that the findings amount to, for jobs that report failures and go on."""
+    error = error_for(findings, problem)
+    if error:
+        logger.warning("%s: %s", type(error).__name__, error)

@@ -1,0 +1,35 @@
+"""The input datasets: one ``<name>.parquet`` file or folder each, under a common folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelake import schemas
+
+DATASETS = {
+    "api_responses": schemas.RESPONSE,
+    "raw_pages": schemas.RAW,
+    "archived_pages": schemas.PAGE_METADATA,
+    "quote_batches": schemas.QUOTE_BATCH,
+    "staged_quotes": schemas.STAGING,
+    "mart_entries": schemas.MART_ENTRY,
+    "publish_log": schemas.PUBLISH_LOG,
+    "refresh_triggers": schemas.REFRESH_TRIGGER,
+    "backfill_requests": schemas.BACKFILL_REQUEST,
+}
+
+
+def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset with its declared schema."""
+    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset with the schema of its files, for audits: a declared one would hide lost columns."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata of every page that is still known, archived or current. No payload is read."""
+    current = read_dataset(spark, data_dir, "raw_pages").drop("payload")
+    return read_dataset(spark, data_dir, "archived_pages").unionByName(current)

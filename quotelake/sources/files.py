@@ -1,0 +1,44 @@
+"""The few file operations that the jobs need, on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class OwnFolder:
+    """A folder under a name that is made up here. The library removes nothing but these."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self, entry: str = "") -> None:
+        """Remove one entry of the folder, or else the whole folder."""
+        file_system, location = _locate(self._spark, f"{self.path}/{entry}")
+        file_system.delete(location, True)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or any match of a glob pattern, exists."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def folders_holding(spark: SparkSession, parent: str, file_name: str) -> set[str]:
+    """The names of the folders directly under ``parent`` that hold a file of this name."""
+    file_system, location = _locate(spark, f"{parent}/*/{file_name}")
+    return {status.getPath().getParent().getName() for status in file_system.globStatus(location) or []}
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,72 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that several steps need is written there once. Unlike a cache it outlives any executor,
+and its readers get column pruning and true sizes for planning their joins.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotelake.sources.files import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="quotelake-", ignore_cleanup_errors=True)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may do without."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return _single_machine_root().name
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path for scratch data that nothing has used before."""
+    return _own_folder(spark, label).path
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a path that must not exist yet, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows now, into a scratch table, and return that table."""
+    return write_once(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch tables in a new folder, and remove that folder at the end.
+
+    DataFrames that read those tables must be used up inside the block. After an error the folder
+    stays, so that the findings of a failed audit can still be read.
+    """
+    folder = _own_folder(spark, "scope")
+    token = _open_scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+    folder.remove()
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, _open_scope.get() or shared_root(spark), label)

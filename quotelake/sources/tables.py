@@ -1,0 +1,135 @@
+"""Partitioned Parquet tables, and the lake that holds Raw, Staging and the Mart."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from quotelake import schemas
+from quotelake.functions import named
+from quotelake.session import default_setting
+from quotelake.sources import files
+from quotelake.sources.scratch import new_folder
+
+Partition = date | int
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+
+def distinct_values(rows: DataFrame, expression: str) -> list[Partition]:
+    """The values of a date or bucket expression: few, however many rows there are."""
+    return sorted(value for (value,) in rows.selectExpr(expression).distinct().collect())
+
+
+@dataclass(frozen=True)
+class Table:
+    """A Parquet folder with one writer, partitioned by a date or by a fixed number of buckets.
+
+    ``partition`` is a column of the schema, or else a further column ``derived_from`` an
+    expression. The schema's first column is never null. Changes go through Spark's dynamic
+    partition overwrite, which swaps a partition's files only after every task has succeeded, and
+    which leaves all other partitions alone.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: schemas.Schema
+    partition: str
+    derived_from: str | None = None
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows as stored now. With ``partitions``, no other folder is even listed."""
+        wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        folders = f"{self.path}/{self.partition}={wanted}"
+        if not files.any_match(self.spark, folders):
+            return self._null_row().limit(0)
+        reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
+        with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            stored = reader.parquet(self.path if partitions is None else folders)
+        return stored.where(f"{next(iter(self.schema))} IS NOT NULL").selectExpr(*self.schema)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions to which these rows belong."""
+        return distinct_values(rows, self.derived_from or self.partition)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows without touching stored ones. Returns how many were written."""
+        return self._write(self._with_partition(rows), "append")["row_count"]
+
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
+        """Make ``rows`` the whole content of their partitions. Returns how many were written.
+
+        Those of ``partitions`` that get no row are emptied. Spark only replaces partitions that
+        it writes to, so each of them gets one all-null placeholder row, which ``read`` skips.
+        """
+        written = self._write(self._with_partition(rows), "overwrite")
+        emptied = sorted(set(partitions) - set(written["partitions"]))
+        if emptied:
+            self._write(self._null_row().withColumn(self.partition, F.explode(F.lit(emptied))), "overwrite")
+        return written["row_count"]
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
+        """Insert rows, or replace stored ones with the same key. Returns the partitions touched.
+
+        ``rows`` is read several times, and the key must decide the partition.
+        """
+        touched = self.partitions_of(rows)
+        if touched:
+            kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
+            self.replace(kept.unionByName(rows.selectExpr(*self.schema)))
+        return touched
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
+        return typed.withColumn(self.partition, F.expr(self.derived_from)) if self.derived_from else typed
+
+    def _null_row(self) -> DataFrame:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
+        return self.spark.sql(f"SELECT {nulls}")
+
+    def _write(self, rows: DataFrame, mode: str) -> dict:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks.
+
+        Creating a file takes time however little it holds, so small tasks are not merged.
+        """
+        written = Observation()
+        observed = rows.hint("rebalance", self.partition).observe(
+            written, *named(row_count="count(*)", partitions=f"collect_set({self.partition})")
+        )
+        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
+        with default_setting(self.spark, _SMALLEST_TASK, "1k"):
+            writer.parquet(self.path)
+        return written.get
+
+
+@dataclass(frozen=True)
+class Lake:
+    """The three layers under one root folder. Each is created by its first write."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> Lake:
+        """An empty lake in scratch space, for running a job without changing a real one."""
+        return cls(spark, new_folder(spark, "lake"))
+
+    @property
+    def raw(self) -> Table:
+        """Every page of every sound collection, with its whole payload."""
+        return Table(self.spark, f"{self.root}/raw", schemas.COLLECTED_RAW, "requested_base_date")
+
+    @property
+    def staging(self) -> Table:
+        """One typed quote per feed, date and instrument."""
+        return Table(self.spark, f"{self.root}/staging", schemas.STAGING, "base_date")
+
+    @property
+    def mart(self) -> Table:
+        """Staging's quotes with their intraday metrics and daily ranks."""
+        return Table(self.spark, f"{self.root}/mart", schemas.MART, "base_date")
