@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.vectors import move_vectors
+from quotelake.operators.calendar import trading_days
 from quotelake.schemas import INSTRUMENT
 from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import distinct_values
 
 FACTORS = 3
 
@@ -37,11 +37,11 @@ def learn_factors(quotes: DataFrame, count: int = FACTORS) -> FactorModel:
     results are empty.
     """
     spark = quotes.sparkSession
-    dates = distinct_values(quotes, "base_date")
+    dates = trading_days(quotes)
     vectors = materialize(move_vectors(quotes, dates), "vectors").withColumn("features", array_to_vector("moves"))
     if len(dates) <= count or vectors.count() <= count:
-        no_exposures = (F.lit(0.0).alias(f"exposure_{factor + 1}") for factor in range(count))
-        return FactorModel(spark.createDataFrame([], _FACTOR_SCHEMA), vectors.select(*INSTRUMENT, *no_exposures).limit(0))
+        no_exposures = vectors.limit(0).selectExpr(*INSTRUMENT, *(f"0D AS exposure_{n + 1}" for n in range(count)))
+        return FactorModel(spark.createDataFrame([], _FACTOR_SCHEMA), no_exposures)
 
     model = PCA(k=count, inputCol="features", outputCol="projected").fit(vectors)
     components, shares = model.pc.toArray(), np.nan_to_num(model.explainedVariance.toArray())

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.functions.dates import is_among
+from quotelake.operators.calendar import trading_days
 from quotelake.operators.series import over_last, previous, so_far
 from quotelake.schemas import QUOTE_KEY
 from quotelake.sources.scratch import materialize, write_once
-from quotelake.sources.tables import distinct_values
 
 logger = logging.getLogger(__name__)
 
@@ -105,8 +106,8 @@ def _examples(history: DataFrame, features: Sequence[str], label: str) -> DataFr
 
 
 def _split(examples: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dates = distinct_values(quotes, "base_date")
-    is_held_out = F.col("base_date").isin(dates[-math.ceil(len(dates) / HELD_OUT_PART) :])
+    dates = trading_days(quotes)
+    is_held_out = F.expr(is_among("base_date", dates[-math.ceil(len(dates) / HELD_OUT_PART) :]))
     training = examples.where(~is_held_out)
     if training.isEmpty():
         raise ValueError("there are no examples to train on before the held-out dates")

@@ -25,7 +25,7 @@ def segment_instruments(quotes: DataFrame, model_path: str, segments: int = SEGM
     """Cluster the instruments with enough opened quotes by k-means on their standardized traits.
 
     The scaling and the centres are saved at ``model_path`` as one Spark ML model, which can place
-    further instruments.
+    further instruments. Instruments that are all alike make one segment, and no model.
     """
     traits = (
         quotes.where("open_price > 0")
@@ -35,8 +35,8 @@ def segment_instruments(quotes: DataFrame, model_path: str, segments: int = SEGM
         .drop("quote_count")
     )
     traits = materialize(traits, "traits")
-    if traits.isEmpty():
-        return traits.selectExpr("*", "CAST(NULL AS int) AS segment")
+    if len(traits.select(*TRAITS).distinct().take(2)) < 2:
+        return traits.selectExpr("*", "0 AS segment")
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),

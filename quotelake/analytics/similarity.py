@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 
 from quotelake.analytics.vectors import move_vectors
 from quotelake.functions import named
+from quotelake.operators.calendar import trading_days
 from quotelake.operators.skew import attach
 from quotelake.operators.tiles import TILE_ROWS, search_tiles
 from quotelake.schemas import INSTRUMENT
 from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import distinct_values
 
 PEERS = 5
 CLOSE_COSINE = 0.8
@@ -43,7 +43,7 @@ def look_alikes(
     A pair right at the threshold is found with probability ``recall``, and closer pairs more
     surely. Instruments with the very same moves, which no hash can part, are searched as one shape.
     """
-    dates = distinct_values(quotes, "base_date")
+    dates = trading_days(quotes)
     members = move_vectors(quotes, dates).selectExpr("*", "md5(CAST(moves AS string)) AS shape")
     members = materialize(members, "vectors")
     # One more than asked for, because an instrument is not its own peer.

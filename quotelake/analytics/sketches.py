@@ -28,9 +28,11 @@ _ROWS_PER_MERGE = 200_000
 def rate_quantiles(quotes: DataFrame) -> DataFrame:
     """Each day's number of intraday change rates, and estimates of five of their quantiles."""
     levels = ", ".join(map(str, QUANTILES.values()))
-    estimates = f"percentile_approx((close_price - open_price) / open_price * 100, array({levels}), {_QUANTILE_ACCURACY})"
+    rate = "(close_price - open_price) / open_price * 100"
+    estimates = f"percentile_approx({rate}, array({levels}), {_QUANTILE_ACCURACY})"
     daily = quotes.where("open_price > 0").groupBy("base_date").agg(*named(rate_count="count(*)", estimates=estimates))
-    return daily.selectExpr("base_date", "rate_count", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    quantiles = {name: f"estimates[{index}]" for index, name in enumerate(QUANTILES)}
+    return daily.select("base_date", "rate_count", *named(**quantiles))
 
 
 def daily_activity(quotes: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ links AS (SELECT feed_id, a.isin_code, b.isin_code AS other FROM codes a JOIN co
 reached AS (
     FROM links
     UNION
-    SELECT r.feed_id, r.isin_code, l.other FROM reached r JOIN links l ON l.feed_id = r.feed_id AND l.isin_code = r.other
+    SELECT r.feed_id, r.isin_code, l.other
+    FROM reached r JOIN links l ON l.feed_id = r.feed_id AND l.isin_code = r.other
 )
 SELECT r.feed_id, r.isin_code, first(other ORDER BY base_date DESC, other) AS current_isin_code,
     count(DISTINCT other) AS chain_size, min(base_date) AS chain_first_date
@@ -19,7 +20,8 @@ GROUP BY ALL"""
 
 CORRELATED_INSTRUMENT_PAIRS = f"""
 WITH gains AS (SELECT feed_id, base_date, isin_code, gain FROM ({RETURNS}) WHERE gain IS NOT NULL)
-SELECT feed_id, a.isin_code AS isin_a, b.isin_code AS isin_b, count(*) AS shared_days, corr(a.gain, b.gain) AS correlation
+SELECT feed_id, a.isin_code AS isin_a, b.isin_code AS isin_b, count(*) AS shared_days,
+    corr(a.gain, b.gain) AS correlation
 FROM gains a JOIN gains b USING (feed_id, base_date)
 WHERE a.isin_code < b.isin_code
 GROUP BY ALL
@@ -31,7 +33,8 @@ links AS (SELECT feed_id, unnest([isin_a, isin_b]) AS isin_code, unnest([isin_b,
 reached AS (
     FROM links
     UNION
-    SELECT r.feed_id, r.isin_code, l.other FROM reached r JOIN links l ON l.feed_id = r.feed_id AND l.isin_code = r.other
+    SELECT r.feed_id, r.isin_code, l.other
+    FROM reached r JOIN links l ON l.feed_id = r.feed_id AND l.isin_code = r.other
 )
 FROM (SELECT feed_id, isin_code, min(other) AS group_isin_code, count(*) AS group_size FROM reached GROUP BY ALL)
 JOIN (SELECT feed_id, isin_code, count(*) AS link_count FROM links GROUP BY ALL) USING (feed_id, isin_code)"""

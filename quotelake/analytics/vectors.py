@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.operators.calendar import with_day_number
 from quotelake.schemas import INSTRUMENT
 
 FEWEST_MOVES = 20
@@ -16,16 +16,13 @@ FEWEST_MOVES = 20
 
 def move_vectors(quotes: DataFrame, dates: Sequence[date], fewest_moves: int = FEWEST_MOVES) -> DataFrame:
     """The instruments that moved often enough, with ``moves``: one relative move per date, else 0."""
-    day_list = ", ".join(f"DATE'{day}'" for day in dates)
-    calendar = quotes.sparkSession.sql(f"SELECT posexplode(CAST(array({day_list}) AS array<date>)) AS (slot, base_date)")
-    gap_before = "move.slot - coalesce(get(moved, i - 1).slot, -1) - 1"
+    gap_before = "move.day_no - coalesce(get(moved, i - 1).day_no, -1) - 1"
     up_to_last_move = f"flatten(transform(moved, (move, i) -> array_append(array_repeat(0D, {gap_before}), move.size)))"
-    after_last_move = f"array_repeat(0D, {len(dates) - 1} - element_at(moved, -1).slot)"
+    after_last_move = f"array_repeat(0D, {len(dates) - 1} - element_at(moved, -1).day_no)"
     return (
-        quotes.where("open_price > 0 AND close_price != open_price")
-        .join(F.broadcast(calendar), "base_date")
+        with_day_number(quotes.where("open_price > 0 AND close_price != open_price"), dates)
         .groupBy(*INSTRUMENT)
-        .agg(*named(moved="sort_array(collect_list(struct(slot, (close_price - open_price) / open_price AS size)))"))
+        .agg(*named(moved="sort_array(collect_list(struct(day_no, (close_price - open_price) / open_price AS size)))"))
         .where(f"size(moved) >= {fewest_moves}")
         .select(*INSTRUMENT, *named(moves=f"concat({up_to_last_move}, {after_last_move})"))
     )

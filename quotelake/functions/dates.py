@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+from datetime import date
+
 # The daily job starts at 19:00 market time and looks back two weeks for a day with quotes.
 MARKET_ZONE = "Asia/Seoul"
 REFRESH_HOUR = 19
@@ -24,7 +27,21 @@ def each_day(first: str, last: str) -> str:
     return f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))"
 
 
+def date_array(dates: Iterable[date]) -> str:
+    """The dates as an array constant."""
+    return f"CAST(array({_date_list(dates)}) AS array<date>)"
+
+
+def is_among(day: str, dates: Collection[date]) -> str:
+    """True if the day is one of the dates. This reaches the scan, where it prunes partitions."""
+    return f"({day} IN ({_date_list(dates)}))" if dates else "false"
+
+
 def require_lookback(days: int) -> None:
     """Reject a lookback that could never find a day."""
     if days < 1:
         raise ValueError(f"the lookback must be at least one day, not {days}")
+
+
+def _date_list(dates: Iterable[date]) -> str:
+    return ", ".join(f"DATE'{day}'" for day in dates)

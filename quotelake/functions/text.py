@@ -1,7 +1,8 @@
 """Blank detection, strict typing and previews of source text.
 
 Spark's own casts are too forgiving for an audit, so every conversion first matches the exact
-form that it accepts. Text of any other form gives null.
+form that it accepts. Text of any other form gives null. With ``padded``, the form may be
+surrounded by Unicode white space.
 """
 
 from __future__ import annotations
@@ -24,37 +25,32 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def stripped(text: str) -> str:
-    """The text without outer Unicode white space.
-
-    Nearly all values start and end with visible ASCII, and those skip the regular expression.
-    """
-    bare = f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
-    return rf"IF({bare}, {text}, regexp_replace({text}, r'\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z', ''))"
-
-
-def to_integer(text: str, kind: str = "bigint") -> str:
+def to_integer(text: str, kind: str = "bigint", *, padded: bool = False) -> str:
     """An optional sign and ASCII digits, if the number fits ``kind``."""
-    return f"IF({matches(text, _INTEGER)}, try_cast({text} AS {kind}), NULL)"
+    return f"try_cast({_token(text, _INTEGER, padded)} AS {kind})"
 
 
-def to_decimal(text: str, kind: str = "decimal(38,18)") -> str:
+def to_decimal(text: str, kind: str = "decimal(38,18)", *, padded: bool = False) -> str:
     """A decimal with optional sign, point and exponent, rounded half away from zero to ``kind``.
 
     The value never passes through a float. A float only spots text such as ``0e99`` or
     ``1e-999999999``, which is zero in every decimal type but which the cast cannot rescale.
     """
-    vanishes = f"abs(try_cast({text} AS double)) < 1e-40"
-    return f"IF({matches(text, _DECIMAL)}, try_cast(IF({vanishes}, '0', {text}) AS {kind}), NULL)"
+    number = _token(text, _DECIMAL, padded)
+    return f"try_cast(IF(abs(try_cast({number} AS double)) < 1e-40, '0', {number}) AS {kind})"
 
 
-def to_compact_date(text: str) -> str:
+def to_compact_date(text: str, *, padded: bool = False) -> str:
     """Eight ASCII digits that form a real yyyyMMdd date."""
-    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"IF({matches(text, _COMPACT_DATE)}, try_cast({iso} AS date), NULL)"
+    return f"try_cast(overlay(overlay({_token(text, _COMPACT_DATE, padded)}, '-', 7, 0), '-', 5, 0) AS date)"
 
 
 def preview(text: str) -> str:
     """The text on one line and short enough for a log; ``...`` shows that it was cut."""
     line = f"trim(regexp_replace(coalesce({text}, ''), r'{_SPACE}+', ' '))"
     return rf"regexp_replace({line}, r'(?s)\A(.{{{PREVIEW_LENGTH}}}).+', '$1...')"
+
+
+def _token(text: str, pattern: str, padded: bool) -> str:
+    margin = f"{_SPACE}*+" if padded else ""
+    return rf"nullif(regexp_extract({text}, r'\A{margin}({pattern}){margin}\z'), '')"

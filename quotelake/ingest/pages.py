@@ -61,7 +61,7 @@ def decode_pages(rows: DataFrame, text: str, *, with_items: bool = False) -> Dat
     no_items = ", ".join(f"'{spelling}'" for spelling in _NO_ITEMS)
     items = f"coalesce({listed_items}, IF({lone_item}, array(try_cast(_node AS {item_schema})), array()))"
     fields = {
-        "is_json": f"_fits OR {is_json('_text')}",
+        "is_json": "_is_json",
         "has_envelope": "_response.header IS NOT NULL AND _response.body IS NOT NULL",
         "has_result_code": "(to_json(_response.header.resultCode) != 'null') IS TRUE",
         "is_success": f"to_json(_response.header.resultCode) <=> '\"{SUCCESS_CODE}\"'",
@@ -79,7 +79,8 @@ def decode_pages(rows: DataFrame, text: str, *, with_items: bool = False) -> Dat
         rows.select("*", *named(_text=_with_quoted_numbers(text) if with_items else text))
         .select("*", *named(_strict=f"from_json({_framed('_text')}, '{frame_schema}', {_STRICT_JSON})"))
         .select("*", *named(_fits=f"({fits}) IS TRUE"))
-        .select("*", *named(_loose=f"IF(_fits, NULL, try_parse_json({_framed('_text')}))"))
+        .select("*", *named(_is_json=f"_fits OR {is_json('_text')}"))
+        .select("*", *named(_loose=f"IF(_is_json AND NOT _fits, try_parse_json({_framed('_text')}), NULL)"))
         .select(
             "*",
             *named(
@@ -109,8 +110,12 @@ def _count(variant: str) -> str:
 
 
 def _with_quoted_numbers(text: str) -> str:
-    """Put quotes around item fields that are bare numbers, which the parser would read as floats."""
+    """Put quotes around item fields that are bare numbers, which the parser would read as floats.
+
+    Plain integers come through exactly, so a quick search for any other number goes first.
+    """
     names = "|".join(field.source for field in QUOTE_FIELDS)
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    quoted = rf"""regexp_replace({text}, r'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')"""
-    return rf"IF({text} RLIKE r'[-.eE][+-]?[0-9]++\s*+[,}}]', {quoted}, {text})"
+    value_end = r"(?=\s*+[,\x7D])"
+    quoted = rf"""regexp_replace({text}, r'("(?:{names})"\s*:\s*)({number}){value_end}', '$1"$2"')"""
+    return f"IF({text} RLIKE r'[-.eE][+-]?[0-9]++{value_end}', {quoted}, {text})"

@@ -9,14 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quotelake.functions import all_labels, first_label, named
-from quotelake.functions.text import stripped, to_compact_date, to_decimal, to_integer
+from quotelake.functions.text import is_blank, to_compact_date, to_decimal, to_integer
 from quotelake.ingest.pages import ANSWERED, decode_pages
-from quotelake.operators.skew import attach
+from quotelake.operators.skew import attach, belonging_to
 from quotelake.schemas import ITEM_KEY, QUOTE, QUOTE_FIELDS, RUN_KEY
 from quotelake.sources.scratch import materialize
 
 _CONVERSIONS = {"date": to_compact_date, "bigint": to_integer, "decimal(38,18)": to_decimal}
-_CONVERTED_FIELDS = [field for field in QUOTE_FIELDS if field.type in _CONVERSIONS]
 
 
 class Replay(NamedTuple):
@@ -51,20 +50,17 @@ def standardize(items: DataFrame) -> DataFrame:
     give null, and ``unparsable_columns`` tells them apart. No row is dropped.
     """
     keep = [name for name in items.columns if name != "item"]
-    texts = [f"{stripped(f'item.{field.source}')} AS {field.column}_text" for field in _CONVERTED_FIELDS]
-    values = [
-        f"{_CONVERSIONS[kind](f'{column}_text') if kind in _CONVERSIONS else f'item.{source}'} AS {column}"
+    typed = {
+        column: _CONVERSIONS[kind](f"item.{source}", padded=True) if kind in _CONVERSIONS else f"item.{source}"
         for source, column, kind in QUOTE_FIELDS
-    ]
-    unparsable = all_labels(
-        (column, f"{column} IS NULL AND {column}_text != ''")
-        for column in sorted(field.column for field in _CONVERTED_FIELDS)
-    )
-    return (
-        items.selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr(*keep, *QUOTE, f"{unparsable} AS unparsable_columns")
+    }
+    unparsable = sorted(
+        (column, f"{column} IS NULL AND NOT {is_blank(f'item.{source}')}")
+        for source, column, kind in QUOTE_FIELDS
+        if kind in _CONVERSIONS
     )
+    quotes = items.select("*", *named(**typed))
+    return quotes.selectExpr(*keep, *QUOTE, f"{all_labels(unparsable)} AS unparsable_columns")
 
 
 def replay_runs(raw: DataFrame, runs: DataFrame | None = None) -> Replay:
@@ -77,7 +73,7 @@ def replay_runs(raw: DataFrame, runs: DataFrame | None = None) -> Replay:
     if runs is None:
         runs = raw.select(*RUN_KEY)
     else:
-        raw = attach(raw, runs.select(*RUN_KEY), RUN_KEY, "left_semi")
+        raw = belonging_to(raw, runs, RUN_KEY)
     quotes = materialize(standardize(page_items(raw, RUN_KEY)), "quotes")
     first_page = "min(struct(page_no IS NULL, page_no, response_id, response_total_count))"
     promised = raw.where(ANSWERED).groupBy(*RUN_KEY).agg(*named(first_page=first_page))
@@ -100,5 +96,5 @@ def replay_runs(raw: DataFrame, runs: DataFrame | None = None) -> Replay:
         .where("reason IS NOT NULL")
         .select("*", *named(error_class="IF(reason = 'item_count', 'pagination', 'quality')"))
     )
-    replayed = attach(quotes, failures.select(*RUN_KEY), RUN_KEY, "left_anti")
+    replayed = attach(quotes, failures, RUN_KEY, "left_anti")
     return Replay(replayed.selectExpr(*RUN_KEY, *ITEM_KEY, *QUOTE), failures)

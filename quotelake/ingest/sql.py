@@ -18,10 +18,12 @@ def blank(text: str) -> str:
     return f"coalesce(regexp_full_match({text}, '{_SPACE}*'), true)"
 
 
+def _cast_if(text: str, pattern: str, kind: str) -> str:
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {kind}), NULL)"
+
+
 def _count(key: str) -> str:
-    path = f"'$.response.body.{key}'"
-    digits = f"json_extract_string(doc, {path})"
-    return f"if(json_type(doc, {path}) <> 'DOUBLE' AND regexp_full_match({digits}, '[+-]?[0-9]+'), try_cast({digits} AS INT), NULL)"
+    return _cast_if(f"json_extract_string(doc, '$.response.body.{key}')", "[+-]?[0-9]+", "INT")
 
 
 def pages_of(table: str, text: str) -> str:
@@ -78,10 +80,8 @@ def quotes_of(raw: str) -> str:
         return {
             "string": source,
             "date": f"if(regexp_full_match({text}, '[0-9]{{8}}'), try_strptime({text}, '%Y%m%d')::DATE, NULL)",
-            "bigint": f"if(regexp_full_match({text}, '[+-]?[0-9]+'), try_cast({text} AS BIGINT), NULL)",
-            "decimal(38,18)": (
-                rf"if(regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'), try_cast({text} AS {kind}), NULL)"
-            ),
+            "bigint": _cast_if(text, "[+-]?[0-9]+", kind),
+            "decimal(38,18)": _cast_if(text, r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", kind),
         }[kind]
 
     columns = ", ".join(f"{typed(source, kind)} AS {column}" for source, column, kind in QUOTE_FIELDS)
@@ -89,7 +89,9 @@ def quotes_of(raw: str) -> str:
         f"if({column} IS NULL AND NOT {blank(source)}, '{column}', NULL)"
         for source, column, _ in sorted(QUOTE_FIELDS, key=lambda field: field.column)
     )
-    return f"SELECT *, concat_ws(',', {unparsable}) AS unparsable_columns FROM (SELECT *, {columns} FROM ({items_of(raw)}))"
+    return f"""
+    SELECT *, concat_ws(',', {unparsable}) AS unparsable_columns
+    FROM (SELECT *, {columns} FROM ({items_of(raw)}))"""
 
 
 RESPONSE_TRIAGE = f"""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.dates import is_among
 from quotelake.operators.ordering import with_position
 from quotelake.operators.skew import oversized_dates
 
@@ -25,19 +26,23 @@ class Ranking(NamedTuple):
     within: tuple[str, ...] = ()
 
 
-def with_dense_ranks(rows: DataFrame, date_column: str, rankings: Sequence[Ranking]) -> DataFrame:
+def with_dense_ranks(
+    rows: DataFrame, date_column: str, rankings: Sequence[Ranking], *, clustered: bool = False
+) -> DataFrame:
     """Add one bigint column per ranking. Ties share a rank and leave no gap.
 
     The rows per date are counted first. Dates that fit a task get all their ranks from windows
     behind a single shuffle. Larger dates are never brought together: their distinct values are
-    numbered across the cluster and joined back.
+    numbered across the cluster and joined back. With ``clustered``, these too end up in as few
+    tasks per date as their size allows.
     """
     oversized = oversized_dates(rows, date_column)
     if not oversized:
         return _rank_in_windows(rows, date_column, rankings)
-    is_oversized = F.col(date_column).isin(oversized)
-    small = _rank_in_windows(rows.where(~is_oversized), date_column, rankings)
-    return small.unionByName(_rank_across_tasks(rows.where(is_oversized), date_column, rankings))
+    is_oversized = is_among(date_column, oversized)
+    small = _rank_in_windows(rows.where(f"NOT {is_oversized}"), date_column, rankings)
+    large = _rank_across_tasks(rows.where(is_oversized), date_column, rankings)
+    return small.unionByName(large.hint("rebalance", date_column) if clustered else large)
 
 
 def top_ranked(rows: DataFrame, date_column: str, ranking: Ranking, limit: int) -> DataFrame:

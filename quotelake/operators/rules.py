@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quotelake.functions import all_labels, named
-from quotelake.operators.skew import attach
+from quotelake.operators.skew import belonging_to
 
 
 class Rule(NamedTuple):
@@ -46,4 +46,4 @@ def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Counting and joining back, unlike a window, copes with a key that is repeated without end.
     """
-    return attach(rows, repeated_keys(rows, key), key, "left_semi")
+    return belonging_to(rows, repeated_keys(rows, key), key)

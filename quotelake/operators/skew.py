@@ -38,13 +38,21 @@ def has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, whose key may be hot, to facts that were aggregated per key.
+    """Join rows, whose key may be hot, to facts about that key.
 
-    Adaptive execution broadcasts the facts if they turn out small, and otherwise splits the hot
-    key over many tasks. It can only split a join whose sides both come straight from a shuffle,
-    so the facts first give up the partitioning that their aggregation left them with.
+    Adaptive execution broadcasts the facts if they turn out small, and otherwise splits a hot key
+    over many tasks. But it splits no join that shares its partitioning with an aggregate before or
+    after it. Joining on a hash of the key as well gives this join a partitioning of its own.
     """
-    return rows.join(facts.hint("rebalance"), list(key), how)
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)}) AS _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(facts.selectExpr("*", key_hash), ["_key_hash", *key], how)
+    return joined.drop("_key_hash")
+
+
+def belonging_to(rows: DataFrame, owners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, which may be hot, occurs in ``owners``."""
+    return attach(rows, owners, key, "left_semi")
 
 
 def earliest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -12,11 +12,10 @@ from quotelake.functions.dates import LOOKBACK_DAYS, each_day, refresh_instant
 from quotelake.functions.text import to_compact_date
 from quotelake.ingest.responses import triage
 from quotelake.operators.as_of import carry_forward
-from quotelake.operators.skew import attach
+from quotelake.operators.skew import attach, belonging_to
 from quotelake.plans.collect import prepare_collection
-from quotelake.plans.daily import DAY_OUTCOME, days_to_collect, judge_runs
+from quotelake.plans.daily import DAY_OUTCOME, FAILURE_REASON, days_to_collect, judge_runs, stop_at
 from quotelake.plans.publish import publish_inspected
-from quotelake.quality.gate import require_none
 from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import BACKFILL_REQUEST, REQUESTED_DAY, RUN_KEY, ddl
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource
@@ -72,7 +71,7 @@ def backfill(
     if rejected:
         raise ValueError(f"the backfill is rejected: {rejected.verdict}")
     report = run_requests(lake, source, requests)
-    require_none(report.where("status = 'failed'"), "the backfill stopped at failed dates")
+    stop_at(report.where("status = 'failed'"), "the backfill stopped at failed dates")
     return report
 
 
@@ -96,12 +95,16 @@ def run_requests(lake: Lake, source: PageSource, requests: DataFrame) -> DataFra
             "request_id",
             *RUN_KEY,
             "item_count",
-            *named(outcome=DAY_OUTCOME, is_reached=f"requested_base_date <= coalesce({first_failure}, last_date)"),
+            *named(
+                outcome=DAY_OUTCOME,
+                failure_reason=FAILURE_REASON,
+                is_reached=f"requested_base_date <= coalesce({first_failure}, last_date)",
+            ),
         ),
         "progress",
     )
     reached = progress.where("is_reached").select(*RUN_KEY).distinct()
-    lake.raw.append(attach(collection.new_pages, reached, RUN_KEY, "left_semi"))
+    lake.raw.append(belonging_to(collection.new_pages, reached, RUN_KEY))
     publish_inspected(lake, inspection, runs.join(reached, RUN_KEY, "left_semi"))
     return progress.selectExpr(
         "request_id",
@@ -110,6 +113,7 @@ def run_requests(lake: Lake, source: PageSource, requests: DataFrame) -> DataFra
         "IF(is_reached, outcome, 'not_reached') AS status",
         "IF(is_reached, run_id, NULL) AS run_id",
         "IF(is_reached AND outcome = 'published', item_count, 0) AS row_count",
+        "IF(is_reached, failure_reason, NULL) AS failure_reason",
     )
 
 

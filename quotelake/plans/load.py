@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotelake.functions import named
+from quotelake.operators.skew import belonging_to
 from quotelake.plans.publish import newest_runs
 from quotelake.plans.release import replace_snapshots
 from quotelake.quality.batches import check_batches
@@ -28,4 +29,4 @@ def load_batches(lake: Lake, batches: DataFrame, known_pages: DataFrame, *, rank
         )
     )
     winners = materialize(newest_runs(runs.join(rejected, RUN_KEY, "left_anti")), "winners")
-    return replace_snapshots(lake, batches.join(winners.select(*RUN_KEY), RUN_KEY, "left_semi"), winners, rank=rank)
+    return replace_snapshots(lake, belonging_to(batches, winners, RUN_KEY), winners, rank=rank)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.errors import DataQualityError
 from quotelake.functions import named
+from quotelake.functions.dates import is_among
 from quotelake.functions.prices import change_rate, direction
 from quotelake.operators.ordering import with_position
 from quotelake.operators.ranking import Ranking, with_dense_ranks
@@ -38,8 +38,11 @@ def with_metrics(quotes: DataFrame) -> DataFrame:
 
 
 def with_rankings(quotes: DataFrame) -> DataFrame:
-    """Add the metrics and the three ranks, which span all feeds and markets of a date."""
-    return with_dense_ranks(with_metrics(quotes), "base_date", [MOVEMENT, VOLUME, VALUE])
+    """Add the metrics and the three ranks, which span all feeds and markets of a date.
+
+    The rows come out clustered by date, ready to be written without another shuffle.
+    """
+    return with_dense_ranks(with_metrics(quotes), "base_date", [MOVEMENT, VOLUME, VALUE], clustered=True)
 
 
 def mart_rows(staging: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def mart_rows(staging: DataFrame) -> DataFrame:
 def build_mart(mart: Table, staging: DataFrame) -> DataFrame:
     """Replace the Mart's dates by the rankings of these Staging dates; returns them as read back."""
     dates = _dates_to_rank(mart, staging)
-    written = mart.replace(mart_rows(staging))
+    written = mart.replace(mart_rows(staging), clustered=True)
     stored = mart.read(dates)
     found = stored.count()
     if found != written:
@@ -80,9 +83,9 @@ def repair_mart(mart: Table, staging: DataFrame) -> DataFrame:
     """
     torn = materialize(torn_dates(staging, mart.read()), "torn")
     dates = mart.partitions_of(torn)
-    source = staging.where(F.col("base_date").isin(dates))
+    source = staging.where(is_among("base_date", dates))
     if dates:
-        mart.replace(mart_rows(source), dates)
+        mart.replace(mart_rows(source), dates, clustered=True)
     repaired = mart.read(dates)
     require_none(torn_dates(source, repaired), "Mart dates are still torn after their repair")
     rows_after = repaired.groupBy("base_date").agg(*named(rows_after="count(*)"))

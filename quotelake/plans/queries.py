@@ -19,7 +19,7 @@ from quotelake.plans.publish import import_staging, newest_publishable, publish_
 from quotelake.plans.release import finish_interrupted, new_release_folder, prepare_release
 from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
-from quotelake.sources.datasets import read_dataset, read_page_history
+from quotelake.sources.datasets import read_dataset, read_for_parsing, read_page_history
 from quotelake.sources.paged import RecordedSource
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Lake
@@ -56,19 +56,19 @@ def append_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each feed-day's newest sound stored run has replaced its snapshot."""
     lake = published_lake(spark, data_dir)
-    publish_runs(lake, read_dataset(spark, data_dir, "raw_pages"))
+    publish_runs(lake, read_for_parsing(spark, data_dir, "raw_pages"))
     return lake.staging.read().drop("processed_at")
 
 
 def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and verify the stored runs, and report each run's counts and statuses."""
-    return publish_runs(Lake.in_scratch(spark), read_dataset(spark, data_dir, "raw_pages"))
+    return publish_runs(Lake.in_scratch(spark), read_for_parsing(spark, data_dir, "raw_pages"))
 
 
 def restart_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the Mart after a publish wrote only Staging and was then restarted."""
     lake = published_lake(spark, data_dir)
-    inspection = inspect_runs(read_dataset(spark, data_dir, "raw_pages"), keep_quotes=True)
+    inspection = inspect_runs(read_for_parsing(spark, data_dir, "raw_pages"), keep_quotes=True)
     winners = materialize(newest_publishable(inspection.runs()), "winners")
     dates = lake.staging.partitions_of(winners)
     prepare_release(lake, new_release_folder(lake).path, inspection.quotes_of(winners), winners, dates).write_staging()
@@ -94,7 +94,7 @@ def build_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present Mart after fresh rankings were merged into it, with what happened to each row."""
     mart = Lake.in_scratch(spark).mart
-    mart.replace(with_rankings(read_dataset(spark, data_dir, "mart_entries")))
+    mart.replace(with_rankings(read_dataset(spark, data_dir, "mart_entries")), clustered=True)
     actions = upsert_rankings(mart, read_dataset(spark, data_dir, "staged_quotes"))
     return mart.read().join(actions, QUOTE_KEY, "left").selectExpr(*RANKING, "coalesce(action, 'kept') AS action")
 
@@ -102,7 +102,7 @@ def upsert_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_torn_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dates on which the present Mart does not match Staging, and report them."""
     mart = Lake.in_scratch(spark).mart
-    mart.replace(with_rankings(read_dataset(spark, data_dir, "mart_entries")))
+    mart.replace(with_rankings(read_dataset(spark, data_dir, "mart_entries")), clustered=True)
     return repair_mart(mart, read_dataset(spark, data_dir, "staged_quotes"))
 
 
@@ -130,7 +130,8 @@ def check_backfill_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every requested range against the recorded answers, and report each of its days."""
     source = RecordedSource(read_dataset(spark, data_dir, "api_responses"))
-    return run_requests(Lake.in_scratch(spark), source, read_dataset(spark, data_dir, "backfill_requests"))
+    requests = read_dataset(spark, data_dir, "backfill_requests")
+    return run_requests(Lake.in_scratch(spark), source, requests).drop("failure_reason")
 
 
 def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,8 @@ def scheduled_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every start of the daily job against the recorded answers, and report how it ended."""
     source = RecordedSource(read_dataset(spark, data_dir, "api_responses"))
-    return run_triggers(Lake.in_scratch(spark), source, read_dataset(spark, data_dir, "refresh_triggers"))
+    triggers = read_dataset(spark, data_dir, "refresh_triggers")
+    return run_triggers(Lake.in_scratch(spark), source, triggers).drop("failure_reason")
 
 
 def published_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -18,7 +18,7 @@ from quotelake.quality.gate import require_none
 from quotelake.quality.mart import audit_mart
 from quotelake.quality.snapshots import audit_load, unverified, verify_snapshots
 from quotelake.schemas import FEED_DAY, SOURCED_QUOTE
-from quotelake.session import run_together
+from quotelake.session import run_together, small_tasks
 from quotelake.sources import files
 from quotelake.sources.scratch import materialize, write_once
 from quotelake.sources.tables import Lake
@@ -31,7 +31,7 @@ _FINISHED = "_FINISHED"
 
 @dataclass(frozen=True)
 class Release:
-    """The whole new content of some ``dates``, and the ``snapshots`` that change on them."""
+    """The whole new content of some ``dates``, clustered by date, and the ``snapshots`` that change on them."""
 
     lake: Lake
     rows: DataFrame
@@ -43,10 +43,10 @@ class Release:
         return "calculated_at" in self.rows.columns
 
     def write_staging(self) -> None:
-        self.lake.staging.replace(self.rows, self.dates)
+        self.lake.staging.replace(self.rows, self.dates, clustered=True)
 
     def write_mart(self) -> None:
-        self.lake.mart.replace(self.rows, self.dates)
+        self.lake.mart.replace(self.rows, self.dates, clustered=True)
 
     def write(self) -> None:
         steps = [self.write_staging, self.write_mart] if self.has_rankings else [self.write_staging]
@@ -81,11 +81,10 @@ def prepare_release(
     """Write a release to ``folder``, audit it as read back, and approve it. No table changes."""
     kept = lake.staging.read(dates).join(snapshots.select(*FEED_DAY), FEED_DAY, "left_anti")
     staging = kept.unionByName(quotes.selectExpr(*SOURCED_QUOTE, "current_timestamp() AS processed_at"))
-    rows, _ = run_together(
-        lake.spark,
-        lambda: write_once(mart_rows(staging) if rank else staging, f"{folder}/rows"),
-        lambda: write_once(snapshots.select(*SNAPSHOT_COLUMNS), f"{folder}/snapshots"),
-    )
+    content = mart_rows(staging) if rank else staging.hint("rebalance", "base_date")
+    with small_tasks(lake.spark):
+        rows = write_once(content, f"{folder}/rows")
+    write_once(snapshots.select(*SNAPSHOT_COLUMNS), f"{folder}/snapshots")
     audits = [lambda: _require_loaded(audit_load(snapshots, rows))]
     if rank:
         audits.append(lambda: require_none(audit_mart(rows, staging), "new rankings fail their audit"))

@@ -10,7 +10,7 @@ from quotelake.functions import first_label, named
 from quotelake.ingest.pages import ANSWERED
 from quotelake.ingest.quotes import standardize, unnest_items
 from quotelake.operators.rules import faults, findings
-from quotelake.operators.skew import attach
+from quotelake.operators.skew import attach, belonging_to
 from quotelake.quality.gate import require_none
 from quotelake.quality.quote_rules import HAS_KEY, ITEM_RULES
 from quotelake.quality.raw import PAGE_FACTS, check_pages, profile_runs
@@ -62,7 +62,7 @@ class Inspection:
 
     def quotes_of(self, runs: DataFrame) -> DataFrame:
         """The items of the given runs."""
-        return attach(self.items, runs.select(*RUN_KEY), RUN_KEY, "left_semi")
+        return belonging_to(self.items, runs, RUN_KEY)
 
     def runs(self) -> DataFrame:
         """Each run's profile, and as ``status`` what publishing it would come to.

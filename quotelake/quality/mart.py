@@ -1,24 +1,25 @@
 """Audits of any Mart.
 
-Nothing here shares code with the job that builds the Mart, so a mistake there cannot vouch for
-itself: rates are checked by multiplying back, and ranks are counted over bands of values.
+No metric or rank is computed with the code that builds the Mart, so a mistake there cannot vouch
+for itself. Rates are checked by multiplying back, and ranks are counted anew.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.functions.dates import is_among
 from quotelake.functions.text import matches
 from quotelake.operators.bands import magnitude_band
 from quotelake.operators.rules import Rule, faults, findings
+from quotelake.operators.skew import attach, belonging_to, oversized_dates
 from quotelake.quality.quote_rules import CODE_FORMATS
 from quotelake.quality.snapshots import key_faults
 from quotelake.schemas import QUOTE_KEY, RANKING, require_columns
+from quotelake.sources.scratch import materialize
 
 _DESCRIPTIVE_COLUMNS = ["short_code", "item_name", "market_category"]
 _NULLABLE_COLUMNS = ["intraday_change_rate", "movement_rank"]
@@ -33,10 +34,29 @@ _RATE_MILLIONTHS = "CAST(intraday_change_rate * 1000000 AS bigint)"
 # |rate - move / open * 100| <= 0.000001, multiplied by open and by a million to stay exact.
 _RATE_ERROR = f"abs(try_multiply(CAST({_RATE_MILLIONTHS} AS decimal(18,0)), open_price) - {_MOVE} * 100000000)"
 
+
+class _Contest(NamedTuple):
+    """Rows of a date and ``side`` compete on ``value``; the Mart's rank for them is ``claimed``."""
+
+    rule: str
+    side: str
+    value: str
+    claimed: str
+
+
+_CONTESTS = [
+    _Contest("volume_rank", "false", "trading_volume", "trading_volume_rank"),
+    _Contest("value_rank", "false", "trading_value", "trading_value_rank"),
+    _Contest(
+        "movement_rank", "movement_direction = 'UP'", f"IF({_IS_MOVER}, abs({_RATE_MILLIONTHS}), NULL)", "movement_rank"
+    ),
+]
+
 METRIC_RULES = [
     Rule("price_change", _WRONG_CHANGE),
     Rule("direction", f"NOT {_CLAIMED_SIGN} <=> signum(try_subtract(close_price, open_price))"),
     Rule("rate", f"{_WRONG_RATE_PRESENCE} OR (open_price != 0 AND {_RATE_ERROR} > abs(open_price))"),
+    Rule("movement_rank", f"movement_rank IS NOT NULL AND {_IS_MOVER} IS NOT TRUE"),
 ]
 
 TABLE_RULES = [
@@ -57,19 +77,19 @@ def audit_mart(mart: DataFrame, staging: DataFrame) -> DataFrame:
     Only keys are compared with Staging; metrics and ranks must follow from the Mart's own rows.
     """
     require_columns(mart, [column for column in RANKING if column not in _DESCRIPTIVE_COLUMNS], "The Mart")
-    row_rules = [*METRIC_RULES, Rule("movement_rank", f"movement_rank IS NOT NULL AND {_IS_MOVER} IS NOT TRUE")]
     key_rules = [
         Rule("duplicate_key", "ranked > 1"),
         Rule("not_in_staging", "staged = 0"),
         Rule("not_in_mart", "ranked = 0"),
     ]
-    return (
-        findings(mart, faults(row_rules), QUOTE_KEY)
-        .unionByName(findings(key_faults(staging, mart), faults(key_rules), QUOTE_KEY))
-        .drop("column_name")
-        .unionByName(_wrong_ranks(mart))
-        .distinct()
-    )
+    found = findings(key_faults(staging, mart), faults(key_rules), QUOTE_KEY)
+    oversized = oversized_dates(mart, "base_date")
+    if oversized:
+        large = mart.where(is_among("base_date", oversized))
+        found = found.union(findings(large, faults(METRIC_RULES), QUOTE_KEY)).union(_misranked_in_bands(large))
+        mart = mart.where(f"{is_among('base_date', oversized)} IS NOT TRUE")
+    rules = [*METRIC_RULES, *(_misranked_in_window(contest) for contest in _CONTESTS)]
+    return found.union(findings(mart.repartition("base_date"), faults(rules), QUOTE_KEY)).drop("column_name").distinct()
 
 
 def check_mart_table(mart: DataFrame, staging: DataFrame) -> DataFrame:
@@ -81,39 +101,34 @@ def check_mart_table(mart: DataFrame, staging: DataFrame) -> DataFrame:
     return broken_rows.unionByName(broken_keys).groupBy("base_date", "rule").agg(*named(row_count="sum(ranked)"))
 
 
-def _wrong_ranks(mart: DataFrame) -> DataFrame:
-    """The rows whose rank is not their value's place among the distinct values, largest first.
+def _misranked_in_window(contest: _Contest) -> Rule:
+    """For dates that fit one task."""
+    place = f"dense_rank() OVER (PARTITION BY base_date, {contest.side} ORDER BY {contest.value} DESC NULLS LAST)"
+    return Rule(contest.rule, f"{contest.value} IS NOT NULL AND NOT {contest.claimed} <=> {place}")
+
+
+def _misranked_in_bands(mart: DataFrame) -> DataFrame:
+    """For larger dates: a value's place is that in its band plus the values of all higher bands.
 
-    That place is the one within the value's band plus the distinct values of all higher bands.
     Only distinct claims are shuffled, and only the false ones are joined back to rows.
     """
-    mover_rate = f"IF({_IS_MOVER}, abs({_RATE_MILLIONTHS}), NULL)"
-    claims = mart.selectExpr(
-        *QUOTE_KEY,
-        f"""stack(3,
-            'volume_rank', '', trading_volume, trading_volume_rank,
-            'value_rank', '', trading_value, trading_value_rank,
-            'movement_rank', movement_direction, {mover_rate}, movement_rank
-        ) AS (rule, side, value, claimed)""",
-    ).where("value IS NOT NULL")
+    stacked = ", ".join(f"'{rule}', {side}, {value}, {claimed}" for rule, side, value, claimed in _CONTESTS)
+    claims = mart.selectExpr(*QUOTE_KEY, f"stack({len(_CONTESTS)}, {stacked}) AS (rule, side, value, claimed)")
+    claims = claims.where("value IS NOT NULL").fillna(0, ["claimed"])
     contest = ["base_date", "rule", "side"]
     claim = [*contest, "value", "claimed"]
     in_contest = f"PARTITION BY {', '.join(contest)}"
-    placed = (
+    placed = materialize(
         claims.select(*claim)
         .distinct()
         .select("*", *named(band=magnitude_band("value")))
-        .select("*", *named(place=f"dense_rank() OVER ({in_contest}, band ORDER BY value DESC)"))
+        .select("*", *named(place=f"dense_rank() OVER ({in_contest}, band ORDER BY value DESC)")),
+        "claims",
     )
     bands = (
         placed.groupBy(*contest, "band")
         .agg(*named(size="max(place)"))
         .select(*contest, "band", *named(higher=f"sum(size) OVER ({in_contest} ORDER BY band DESC) - size"))
     )
-    false_claims = (
-        placed.join(bands, [*contest, "band"])
-        .where("NOT claimed <=> higher + place")
-        .selectExpr(*(f"{column} AS false_{column}" for column in claim))
-    )
-    is_false = reduce(and_, (F.expr(f"{column} <=> false_{column}") for column in claim))
-    return claims.join(false_claims, is_false, "left_semi").select(*QUOTE_KEY, "rule")
+    false_claims = attach(placed, bands, [*contest, "band"]).where("claimed != higher + place")
+    return belonging_to(claims, false_claims, claim).selectExpr(*QUOTE_KEY, "rule", "'' AS column_name")

@@ -11,8 +11,10 @@ _VALUE_CHECKS = [
     *(("negative", field.column, f"{field.column} < 0") for field in _REQUIRED if field.type == "bigint"),
     ("high_below_low", "high_price", "high_price < low_price"),
     ("wrong_date", "base_date", "base_date <> requested_base_date"),
-    ("bad_format", "short_code", f"NOT {blank('short_code')} AND NOT regexp_full_match(short_code, '[A-Z0-9]{{6}}')"),
-    ("bad_format", "isin_code", f"NOT {blank('isin_code')} AND NOT regexp_full_match(isin_code, '[A-Z]{{2}}[A-Z0-9]{{9}}[0-9]')"),
+    *(
+        ("bad_format", code, f"NOT {blank(code)} AND NOT regexp_full_match({code}, '{pattern}')")
+        for code, pattern in [("short_code", "[A-Z0-9]{6}"), ("isin_code", "[A-Z]{2}[A-Z0-9]{9}[0-9]")]
+    ),
     ("duplicate_key", "isin_code", f"copy_count > 1 AND base_date IS NOT NULL AND NOT {blank('isin_code')}"),
 ]
 
@@ -33,7 +35,7 @@ def quote_findings_of(raw: str) -> str:
     SELECT *, count(*) OVER ({_SAME_KEY}) AS copy_count,
         row_number() OVER ({_SAME_KEY} ORDER BY page_no, item_pos) AS copy_no
     FROM ({quotes_of(raw)})"""
-    unparsable = [("unparsable", column, f"{column} IS NULL AND NOT {blank(source)}") for source, column, _ in QUOTE_FIELDS]
+    unparsable = [("unparsable", name, f"{name} IS NULL AND NOT {blank(source)}") for source, name, _ in QUOTE_FIELDS]
     missing = [("missing", field.column, blank(field.source)) for field in _REQUIRED]
     return _broken(rows, [*unparsable, *missing, *_VALUE_CHECKS])
 
@@ -60,7 +62,8 @@ _PAGE_CHECKS = {
 }
 
 RAW_PAGE_AUDIT = f"""
-SELECT response_id, rule, {RUN} FROM ({_broken(_PAGES, [(rule, "", broken) for rule, broken in _PAGE_CHECKS.items()])})"""
+SELECT response_id, rule, {RUN}
+FROM ({_broken(_PAGES, [(rule, "", broken) for rule, broken in _PAGE_CHECKS.items()])})"""
 
 RAW_RUN_GATE = f"""
 WITH profiles AS (
@@ -81,7 +84,8 @@ SELECT {RUN}, coalesce(pages, 0) AS page_count, max_page_no, total_count, item_c
         WHEN item_count <> total_count THEN 'item_sum'
         ELSE 'ok'
     END AS verdict,
-    CASE WHEN verdict IN ('no_pages', 'bad_page') THEN 'quality' WHEN verdict <> 'ok' THEN 'pagination' END AS error_class
+    CASE WHEN verdict IN ('no_pages', 'bad_page') THEN 'quality' WHEN verdict <> 'ok' THEN 'pagination' END
+        AS error_class
 FROM (SELECT DISTINCT {RUN} FROM raw_pages) LEFT JOIN profiles USING ({RUN})"""
 
 PAGE_GAPS_AND_REPEATS = f"""
@@ -191,7 +195,8 @@ SELECT feed_id, base_date, expected_row_count::BIGINT AS expected_row_count,
         WHEN source_page_count <> expected_page_count THEN 'page_count_mismatch'
         ELSE 'ok'
     END AS verdict
-FROM (FROM publish_log WHERE expected_row_count > 0 QUALIFY {_IS_NEWEST}) LEFT JOIN staged_quotes USING (feed_id, base_date)
+FROM (FROM publish_log WHERE expected_row_count > 0 QUALIFY {_IS_NEWEST})
+LEFT JOIN staged_quotes USING (feed_id, base_date)
 GROUP BY feed_id, base_date, expected_row_count, expected_page_count"""
 
 _BOTH_TABLES = "staged_quotes FULL JOIN mart_entries USING (feed_id, base_date, isin_code)"

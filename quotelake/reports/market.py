@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.functions.dates import is_among
 from quotelake.functions.prices import BREADTH, exact_sum
 from quotelake.operators.bands import magnitude_band
+from quotelake.operators.calendar import trading_days
 from quotelake.operators.series import previous, with_returns
 
 RECENT_DAYS = 20
@@ -33,15 +35,17 @@ def market_overview(quotes: DataFrame) -> DataFrame:
 
 
 def recent_trend(quotes: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Breadth and turnover of the newest trading days, with the change in turnover from the last."""
+    """Breadth and turnover of the newest trading days, with the change in turnover from the last.
+
+    Only those days, and the one before them, are read in full.
+    """
     newest_first = "OVER (ORDER BY base_date DESC)"
+    value_change = f"total_value - lead(total_value) {newest_first}"
     return (
-        quotes.groupBy("base_date")
+        quotes.where(is_among("base_date", trading_days(quotes)[-days - 1 :]))
+        .groupBy("base_date")
         .agg(*named(**BREADTH))
-        .select(
-            "*",
-            *named(recency=f"row_number() {newest_first}", value_change=f"total_value - lead(total_value) {newest_first}"),
-        )
+        .select("*", *named(recency=f"row_number() {newest_first}", value_change=value_change))
         .where(f"recency <= {days}")
     )
 

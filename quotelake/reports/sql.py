@@ -187,7 +187,8 @@ HAVING count(gain) >= 20"""
 _WINNERS = f"FROM ({STORED_RUNS}) WHERE status = 'published' QUALIFY {NEWEST_RUN}"
 
 WINNING_RUNS = f"""
-SELECT feed_id, requested_base_date, count(*) AS run_count, count(*) FILTER (r.status = 'published') AS publishable_count,
+SELECT feed_id, requested_base_date, count(*) AS run_count,
+    count(*) FILTER (r.status = 'published') AS publishable_count,
     w.run_id AS winning_run_id, w.run_at AS winning_at, w.total_count::BIGINT AS item_count,
     count(*) FILTER (r.run_at > w.run_at OR (r.run_at = w.run_at AND r.run_id > w.run_id)) AS newer_ignored_count
 FROM ({STORED_RUNS}) r LEFT JOIN ({_WINNERS}) w USING (feed_id, requested_base_date)
@@ -200,7 +201,8 @@ WITH winners AS (SELECT {RUN}, requested_base_date AS base_date FROM ({_WINNERS}
 o AS (FROM staged_quotes JOIN winners USING (feed_id, base_date)),
 n AS (FROM ({quotes_of("raw_pages")}) SEMI JOIN o USING ({RUN}))
 SELECT feed_id, base_date, isin_code, run_id,
-    CASE WHEN o.isin_code IS NULL THEN 'added' WHEN n.isin_code IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN o.isin_code IS NULL THEN 'added' WHEN n.isin_code IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_kind,
     if(change_kind = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_columns,
     o.close_price AS old_close_price, n.close_price AS new_close_price
 FROM o FULL JOIN n USING (feed_id, base_date, isin_code, run_id)

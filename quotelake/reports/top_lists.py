@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.functions import named
 from quotelake.functions.prices import change_rate, direction, exact_sum
+from quotelake.operators.calendar import trading_days, with_day_number
 from quotelake.operators.ranking import Ranking, top_ranked, with_dense_ranks
 from quotelake.operators.series import previous
 from quotelake.plans.mart import MOVEMENT, VALUE, VOLUME, with_metrics
@@ -73,16 +73,10 @@ def monthly_regulars(quotes: DataFrame, limit: int = TOP) -> DataFrame:
 
 def value_rank_changes(quotes: DataFrame, limit: int = TOP) -> DataFrame:
     """Each quote's traded-value rank against the instrument's rank on the previous trading day."""
-    trading_days = (
-        quotes.select("base_date")
-        .distinct()
-        .selectExpr("base_date", "lag(base_date) OVER (ORDER BY base_date) AS previous_day")
-    )
     ranked = with_dense_ranks(quotes.select(*QUOTE_KEY, "trading_value"), "base_date", [VALUE])
-    previous_rank = f"IF({previous('base_date')} = previous_day, {previous('trading_value_rank')}, NULL)"
+    previous_rank = f"IF({previous('day_no')} = day_no - 1, {previous('trading_value_rank')}, NULL)"
     return (
-        # One row per date: the calendar bounds both the window above and this broadcast.
-        ranked.join(F.broadcast(trading_days), "base_date")
+        with_day_number(ranked, trading_days(quotes))
         .select(*QUOTE_KEY, "trading_value_rank", *named(previous_rank=previous_rank))
         .select(
             "*",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,6 +40,19 @@ def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
         spark.conf.unset(key)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark split generated methods that are too long for the JVM to compile.
+
+    Typing and checking a quote makes such a method, and left whole it runs three times slower.
+    """
+    return default_setting(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep all cores busy even on little data: a file takes time to create, whatever its size."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -29,6 +29,20 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(pages: DataFrame) -> DataFrame:
+    """Deal out a scan of pages if it has fewer splits than half the cores, and else leave it alone.
+
+    JSON compresses so well that a file worth minutes of parsing may still be a single split.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, pages.columns[0]) if 2 * pages.rdd.getNumPartitions() < cores else pages
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset of pages whose items are all about to be parsed."""
+    return on_all_cores(read_dataset(spark, data_dir, name))
+
+
 def read_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every page that is still known, archived or current. No payload is read."""
     current = read_dataset(spark, data_dir, "raw_pages").drop("payload")

@@ -24,6 +24,8 @@ from quotelake.sources.scratch import materialize
 OPERATION = "getStockPriceInfo"
 TIMEOUT_SECONDS = 10
 
+CONNECTIONS = 8
+
 _PAGES_PER_BATCH = 64
 
 Reply = tuple[int | None, str | None, str | None]
@@ -51,7 +53,7 @@ class LiveSource:
 
     base_url: str
     service_key: str = field(repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
     transport: Transport = http_get
 
     def __post_init__(self) -> None:
@@ -71,7 +73,7 @@ class LiveSource:
         calls = pages.selectExpr(f"xxhash64({', '.join(PAGE_KEY)}) AS fetch_id", *PAGE_KEY, "requested_num_of_rows")
         in_order = calls.select(*(column for column in RESPONSE if column in calls.columns))
         fetch = partial(_fetch_batches, partial(_call, self.base_url, self.service_key, self.transport))
-        spread = in_order.repartition(self.connections, "fetch_id")
+        spread = in_order.repartition(self.connections, "fetch_id").sortWithinPartitions(*PAGE_KEY)
         return materialize(spread.mapInArrow(fetch, ddl(RESPONSE)), "responses")
 
 

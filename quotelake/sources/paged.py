@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from quotelake.operators.skew import attach, latest
+from quotelake.operators.skew import belonging_to, latest
 from quotelake.schemas import REQUESTED_DAY, RUN_KEY
 from quotelake.sources.scratch import materialize
 
@@ -38,8 +38,8 @@ class RecordedSource:
         return materialize(days.join(newest.select(*RUN_KEY), REQUESTED_DAY), "runs")
 
     def first_pages(self, runs: DataFrame) -> DataFrame:
-        return self.responses.where("page_no = 1").join(runs.select(*RUN_KEY), RUN_KEY, "left_semi")
+        return belonging_to(self.responses.where("page_no = 1"), runs, RUN_KEY)
 
     def later_pages(self, first_pages: DataFrame) -> DataFrame:
         runs = first_pages.select(*RUN_KEY).distinct()
-        return attach(self.responses.where("page_no > 1"), runs, RUN_KEY, "left_semi")
+        return belonging_to(self.responses.where("page_no > 1"), runs, RUN_KEY)

@@ -14,6 +14,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.session import short_methods
 from quotelake.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,7 +44,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that must not exist yet, and return them as read from there."""
-    rows.write.parquet(path)
+    with short_methods(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions import named
-from quotelake.session import default_setting
+from quotelake.session import default_setting, small_tasks
 from quotelake.sources import files
 from quotelake.sources.scratch import new_folder
 
 Partition = date | int
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
-
-def distinct_values(rows: DataFrame, expression: str) -> list[Partition]:
-    """The values of a date or bucket expression: few, however many rows there are."""
-    return sorted(value for (value,) in rows.selectExpr(expression).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -54,20 +48,21 @@ class Table:
         return stored.where(f"{next(iter(self.schema))} IS NOT NULL").selectExpr(*self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions to which these rows belong."""
-        return distinct_values(rows, self.derived_from or self.partition)
+        """The partitions to which these rows belong: few, however many rows there are."""
+        return sorted(value for (value,) in rows.selectExpr(self.derived_from or self.partition).distinct().collect())
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching stored ones. Returns how many were written."""
-        return self._write(self._with_partition(rows), "append")["row_count"]
+        return self._write(self._laid_out(rows, clustered=False), "append")["row_count"]
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> int:
         """Make ``rows`` the whole content of their partitions. Returns how many were written.
 
         Those of ``partitions`` that get no row are emptied. Spark only replaces partitions that
         it writes to, so each of them gets one all-null placeholder row, which ``read`` skips.
+        Rows that are already ``clustered`` by partition are written without a shuffle.
         """
-        written = self._write(self._with_partition(rows), "overwrite")
+        written = self._write(self._laid_out(rows, clustered), "overwrite")
         emptied = sorted(set(partitions) - set(written["partitions"]))
         if emptied:
             self._write(self._null_row().withColumn(self.partition, F.explode(F.lit(emptied))), "overwrite")
@@ -84,25 +79,24 @@ class Table:
             self.replace(kept.unionByName(rows.selectExpr(*self.schema)))
         return touched
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
-        return typed.withColumn(self.partition, F.expr(self.derived_from)) if self.derived_from else typed
+    def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
+        if self.derived_from:
+            rows = rows.withColumn(self.partition, F.expr(self.derived_from))
+        return rows if clustered else rows.hint("rebalance", self.partition)
 
     def _null_row(self) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
         return self.spark.sql(f"SELECT {nulls}")
 
     def _write(self, rows: DataFrame, mode: str) -> dict:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks.
-
-        Creating a file takes time however little it holds, so small tasks are not merged.
-        """
         written = Observation()
-        observed = rows.hint("rebalance", self.partition).observe(
+        observed = rows.observe(
             written, *named(row_count="count(*)", partitions=f"collect_set({self.partition})")
         )
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
-        with default_setting(self.spark, _SMALLEST_TASK, "1k"):
+        with small_tasks(self.spark):
             writer.parquet(self.path)
         return written.get
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quotelake.functions.dates import is_among
 from quotelake.ingest.responses import describe_calls, earliest_calls, judge_collections, storable_pages
+from quotelake.operators.skew import belonging_to
 from quotelake.plans.collect import as_raw_rows
 from quotelake.schemas import PAGE_KEY, RUN_KEY
 from quotelake.sources.scratch import materialize
@@ -35,12 +36,12 @@ def ingest_responses(responses: DataFrame, raw: Table, folder: str) -> DataStrea
 def _settle_runs(raw: Table, held: Table, runs: DataFrame) -> None:
     """Make Raw hold exactly the storable pages of these runs. Imported pages are left alone."""
     dates = raw.partitions_of(runs)
-    calls = held.read(dates).join(runs, RUN_KEY, "left_semi")
+    calls = belonging_to(held.read(dates), runs, RUN_KEY)
     answers = earliest_calls(calls)
     wanted = materialize(storable_pages(answers, judge_collections(answers)), "storable")
 
     def outdated_in(pages: DataFrame) -> DataFrame:
-        collected = pages.where("fetch_id IS NOT NULL").join(runs, RUN_KEY, "left_semi")
+        collected = belonging_to(pages.where("fetch_id IS NOT NULL"), runs, RUN_KEY)
         return collected.join(wanted, [*PAGE_KEY, "fetch_id"], "left_anti")
 
     dates_to_correct = raw.partitions_of(outdated_in(raw.read(dates)))
@@ -49,5 +50,5 @@ def _settle_runs(raw: Table, held: Table, runs: DataFrame) -> None:
         raw.replace(pages.join(outdated_in(pages).select("response_id"), "response_id", "left_anti"), dates_to_correct)
 
     stored = raw.read()
-    missing = wanted.join(stored.where(F.col("requested_base_date").isin(dates)), PAGE_KEY, "left_anti")
+    missing = wanted.join(stored.where(is_among("requested_base_date", dates)), PAGE_KEY, "left_anti")
     raw.append(as_raw_rows(missing, calls, stored))

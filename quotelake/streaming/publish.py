@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.functions import named
+from quotelake.functions.dates import is_among
+from quotelake.operators.skew import belonging_to
 from quotelake.plans.publish import newest_publishable
 from quotelake.plans.release import finish_interrupted, replace_snapshots
 from quotelake.quality.inspection import inspect_runs
@@ -35,18 +36,18 @@ def publish_arrivals(lake: Lake, baseline: DataFrame, checkpoint: str) -> DataSt
 def _bring_up_to_date(lake: Lake, baseline: DataFrame, requested_days: DataFrame) -> None:
     finish_interrupted(lake)
     dates = lake.raw.partitions_of(requested_days)
-    inspection = inspect_runs(lake.raw.read(dates).join(requested_days, REQUESTED_DAY, "left_semi"), keep_quotes=True)
+    inspection = inspect_runs(belonging_to(lake.raw.read(dates), requested_days, REQUESTED_DAY), keep_quotes=True)
     winners = materialize(newest_publishable(inspection.runs()), "winners")
 
     days = requested_days.withColumnRenamed("requested_base_date", "base_date")
     without_winner = days.join(winners, FEED_DAY, "left_anti")
-    fallback = baseline.where(F.col("base_date").isin(dates)).join(without_winner, FEED_DAY, "left_semi")
+    fallback = belonging_to(baseline.where(is_among("base_date", dates)), without_winner, FEED_DAY)
     wanted = inspection.quotes_of(winners).selectExpr(*SOURCED_QUOTE).union(fallback.selectExpr(*SOURCED_QUOTE))
-    staged = lake.staging.read(dates).join(days, FEED_DAY, "left_semi")
+    staged = belonging_to(lake.staging.read(dates), days, FEED_DAY)
 
     changed = _changed_snapshots(wanted, staged).join(winners.select(*FEED_DAY, "run_id"), FEED_DAY, "left")
     snapshots = materialize(changed, "snapshots")
-    replace_snapshots(lake, wanted.join(snapshots, FEED_DAY, "left_semi"), snapshots)
+    replace_snapshots(lake, belonging_to(wanted, snapshots, FEED_DAY), snapshots)
 
 
 def _changed_snapshots(wanted: DataFrame, staged: DataFrame) -> DataFrame:

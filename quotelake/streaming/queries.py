@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.collect import import_raw
 from quotelake.plans.queries import published_lake
 from quotelake.schemas import PAGE_KEY
+from quotelake.session import default_setting
 from quotelake.sources.datasets import DATASETS, read_dataset
 from quotelake.sources.scratch import new_folder
 from quotelake.sources.tables import Lake
@@ -76,5 +77,7 @@ def _replay(spark: SparkSession, data_dir: str, job: Callable[..., monitors.Moni
         for rows, landing in zip(delivery, landings.values()):
             rows.write.mode("append").parquet(landing)
         monitor = job(*(read_landing(spark, landing, DATASETS[name]) for name, landing in landings.items()), folder)
-        catch_up(monitor.writer)
+        # Every state store is committed in every batch, so Spark's default of 200 is only overhead.
+        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+            catch_up(monitor.writer)
     return monitor.read()
