@@ -1,6 +1,6 @@
 """Start one job on a lake. Schedules, retries and alerts are left to whatever calls this.
 
-The exit code is 0 on success, 1 after a quality error, 2 for bad arguments, and 75 after a
+The exit code is 0 on success, 2 for bad arguments, 65 after a quality error, and 75 after a
 pagination error, for which collecting again may help.
 """
 
@@ -25,6 +25,7 @@ from quotelake.plans.publish import republish_run
 from quotelake.plans.release import finish_interrupted
 from quotelake.reports.operations import freshness
 from quotelake.session import build_session
+from quotelake.sources import files
 from quotelake.sources.live import CONNECTIONS, LiveSource
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, RecordedSource
 from quotelake.sources.scratch import scratch_scope
@@ -34,7 +35,7 @@ logger = logging.getLogger(__name__)
 
 SERVICE_KEY_VARIABLE = "QUOTELAKE_SERVICE_KEY"
 
-EXIT_QUALITY = 1
+EXIT_QUALITY = 65
 EXIT_TRY_AGAIN = 75
 
 _ROWS_SHOWN = 50
@@ -48,6 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     lake = Lake(spark or build_session(), args.lake)
+    if args.job not in (_refresh, _backfill) and not files.any_match(lake.spark, lake.root):
+        parser.error(f"there is no lake at {lake.root}")
+    if args.report and files.any_match(lake.spark, args.report):
+        parser.error(f"the report folder {args.report} exists already")
     try:
         with scratch_scope(lake.spark):
             report = args.job(lake, args)

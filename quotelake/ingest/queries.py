@@ -43,3 +43,8 @@ def replay_raw_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_runs(read_for_parsing(spark, data_dir, "raw_pages"))
     warn_about(replay.failures, "runs cannot be replayed")
     return replay.quotes
+
+
+def unreplayable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored runs that cannot be replayed, why not, and whether collecting again may help."""
+    return replay_runs(read_for_parsing(spark, data_dir, "raw_pages")).failures

@@ -87,14 +87,15 @@ def replay_runs(raw: DataFrame, runs: DataFrame | None = None) -> Replay:
             ("item_count", "NOT coalesce(item_count, 0) <=> first_page.response_total_count"),
         ]
     )
-    failures = (
+    failures = materialize(
         runs.select(*RUN_KEY)
         .distinct()
         .join(promised, RUN_KEY, "left")
         .join(delivered, RUN_KEY, "left")
         .select(*RUN_KEY, *named(reason=reason))
         .where("reason IS NOT NULL")
-        .select("*", *named(error_class="IF(reason = 'item_count', 'pagination', 'quality')"))
+        .select("*", *named(error_class="IF(reason = 'item_count', 'pagination', 'quality')")),
+        "failures",
     )
     replayed = attach(quotes, failures, RUN_KEY, "left_anti")
     return Replay(replayed.selectExpr(*RUN_KEY, *ITEM_KEY, *QUOTE), failures)

@@ -175,12 +175,26 @@ QUOTE_COLUMNS = ", ".join(field.column for field in QUOTE_FIELDS)
 STANDARDIZE_QUOTES = f"""
 SELECT source_response_id, item_pos, {QUOTE_COLUMNS}, unparsable_columns FROM ({quotes_of("raw_pages")})"""
 
+_FIRST_PAGES = f"""
+SELECT {RUN}, response_id, response_total_count FROM raw_pages WHERE result_code = '00'
+QUALIFY row_number() OVER (PARTITION BY {RUN} ORDER BY page_no NULLS LAST, response_id) = 1"""
+
 REPLAY_RAW_TO_QUOTES = f"""
-WITH first_pages AS (
-    SELECT {RUN}, response_total_count FROM raw_pages WHERE result_code = '00'
-    QUALIFY row_number() OVER (PARTITION BY {RUN} ORDER BY page_no NULLS LAST, response_id) = 1
-)
 SELECT {RUN}, source_response_id, item_pos, {QUOTE_COLUMNS}
-FROM ({quotes_of("raw_pages")}) JOIN first_pages USING ({RUN})
+FROM ({quotes_of("raw_pages")}) JOIN ({_FIRST_PAGES}) USING ({RUN})
 WINDOW run AS (PARTITION BY {RUN})
 QUALIFY count(*) OVER run = response_total_count AND max(unparsable_columns) OVER run = ''"""
+
+UNREPLAYABLE_RUNS = f"""
+SELECT {RUN},
+    CASE
+        WHEN count(response_id) = 0 THEN 'no_pages'
+        WHEN max(unparsable_columns) <> '' THEN 'unparsable'
+        WHEN count(item_pos) IS DISTINCT FROM max(response_total_count) THEN 'item_count'
+    END AS reason,
+    if(reason = 'item_count', 'pagination', 'quality') AS error_class
+FROM (SELECT DISTINCT {RUN} FROM raw_pages)
+LEFT JOIN ({_FIRST_PAGES}) USING ({RUN})
+LEFT JOIN ({quotes_of("raw_pages")}) USING ({RUN})
+GROUP BY {RUN}
+HAVING reason IS NOT NULL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import is_among
 from quotelake.operators.ordering import with_position
 from quotelake.operators.skew import oversized_dates
+from quotelake.session import run_together
 
 _TOP_SALTS = 256
 
@@ -83,10 +85,15 @@ def _rank_in_windows(rows: DataFrame, date_column: str, rankings: Sequence[Ranki
 
 def _rank_across_tasks(rows: DataFrame, date_column: str, rankings: Sequence[Ranking]) -> DataFrame:
     """Both sides of each join are shuffled for it, so adaptive execution splits a huge tie."""
+
+    def ranks_of_values(ranking: Ranking) -> DataFrame:
+        group = [date_column, *ranking.within]
+        values = rows.selectExpr(*group, f"{ranking.value} AS _value").where("_value IS NOT NULL").distinct()
+        return with_position(values, group, [F.desc("_value")], ranking.name)
+
+    lookups = run_together(rows.sparkSession, *(partial(ranks_of_values, ranking) for ranking in rankings))
     ranked = rows
-    for name, value, within in rankings:
-        group = [date_column, *within]
-        values = rows.selectExpr(*group, f"{value} AS _value").where("_value IS NOT NULL").distinct()
-        ranks = with_position(values, group, [F.desc("_value")], name)
-        ranked = ranked.selectExpr("*", f"{value} AS _value").join(ranks, [*group, "_value"], "left").drop("_value")
+    for (_, value, within), ranks in zip(rankings, lookups):
+        valued = ranked.selectExpr("*", f"{value} AS _value")
+        ranked = valued.join(ranks, [date_column, *within, "_value"], "left").drop("_value")
     return ranked

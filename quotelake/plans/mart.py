@@ -52,12 +52,12 @@ def mart_rows(staging: DataFrame) -> DataFrame:
 
 def build_mart(mart: Table, staging: DataFrame) -> DataFrame:
     """Replace the Mart's dates by the rankings of these Staging dates; returns them as read back."""
-    dates = _dates_to_rank(mart, staging)
     written = mart.replace(mart_rows(staging), clustered=True)
-    stored = mart.read(dates)
+    _require_dates(written.partitions)
+    stored = mart.read(written.partitions)
     found = stored.count()
-    if found != written:
-        raise DataQualityError(f"{written} Mart rows were written, but {found} were read back")
+    if found != written.row_count:
+        raise DataQualityError(f"{written.row_count} Mart rows were written, but {found} were read back")
     return stored
 
 
@@ -66,7 +66,9 @@ def upsert_rankings(mart: Table, staging: DataFrame) -> DataFrame:
 
     Unlike a publish, this deletes nothing: rows without a fresh twin keep their ranks and stamp.
     """
-    old_keys = mart.read(_dates_to_rank(mart, staging)).selectExpr(*QUOTE_KEY, "true AS existed")
+    dates = mart.partitions_of(staging)
+    _require_dates(dates)
+    old_keys = mart.read(dates).selectExpr(*QUOTE_KEY, "true AS existed")
     fresh = with_rankings(staging).join(old_keys, QUOTE_KEY, "left")
     stamped = fresh.select(
         "*", *named(calculated_at="current_timestamp()", action="IF(existed, 'updated', 'inserted')")
@@ -98,8 +100,6 @@ def read_date(mart: Table, day: date) -> DataFrame:
     return numbered.selectExpr("row_no", *mart.schema).orderBy("row_no")
 
 
-def _dates_to_rank(mart: Table, staging: DataFrame) -> list[date]:
-    dates = mart.partitions_of(staging)
+def _require_dates(dates: list[date]) -> None:
     if not dates:
         raise DataQualityError("there are no Staging rows to rank")
-    return dates

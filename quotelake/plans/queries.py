@@ -21,17 +21,23 @@ from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
 from quotelake.sources.datasets import read_dataset, read_for_parsing, read_page_history
 from quotelake.sources.paged import RecordedSource
-from quotelake.sources.scratch import materialize
+from quotelake.sources.scratch import materialize, scratch_scope
 from quotelake.sources.tables import Lake
 
 
 def responses_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mart after the whole daily job has taken the recorded answers through Raw and Staging."""
     lake = published_lake(spark, data_dir)
-    process_responses(lake, read_dataset(spark, data_dir, "api_responses"))
+    with scratch_scope(spark):
+        process_responses(lake, read_dataset(spark, data_dir, "api_responses"))
     return lake.mart.read().drop("calculated_at")
 
 
+def daily_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job's own report on the recorded answers: how far each run got, and its counts."""
+    return process_responses(Lake.in_scratch(spark), read_dataset(spark, data_dir, "api_responses"))
+
+
 def collect_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every sound run in Raw, and tell for each run whether it was stored or why not."""
     collection = collect_runs(Lake.in_scratch(spark).raw, read_dataset(spark, data_dir, "api_responses"))
@@ -42,7 +48,8 @@ def append_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after newly collected pages were appended to it, with the origin of each page."""
     raw = Lake.in_scratch(spark).raw
     import_raw(raw, read_dataset(spark, data_dir, "raw_pages"))
-    collect_runs(raw, read_dataset(spark, data_dir, "api_responses"))
+    with scratch_scope(spark):
+        collect_runs(raw, read_dataset(spark, data_dir, "api_responses"))
     return raw.read().select(
         *PAGE_KEY,
         *(column for column in PAGE_METADATA if column not in (*PAGE_KEY, "response_id")),
@@ -56,7 +63,8 @@ def append_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each feed-day's newest sound stored run has replaced its snapshot."""
     lake = published_lake(spark, data_dir)
-    publish_runs(lake, read_for_parsing(spark, data_dir, "raw_pages"))
+    with scratch_scope(spark):
+        publish_runs(lake, read_for_parsing(spark, data_dir, "raw_pages"))
     return lake.staging.read().drop("processed_at")
 
 
@@ -82,7 +90,9 @@ def load_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each feed-day's newest valid typed batch has replaced its snapshot."""
     lake = Lake.in_scratch(spark)
     lake.staging.replace(read_dataset(spark, data_dir, "staged_quotes"))
-    load_batches(lake, read_dataset(spark, data_dir, "quote_batches"), read_page_history(spark, data_dir), rank=False)
+    batches = read_dataset(spark, data_dir, "quote_batches")
+    with scratch_scope(spark):
+        load_batches(lake, batches, read_page_history(spark, data_dir), rank=False)
     return lake.staging.read().drop("processed_at")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from quotelake.plans.mart import mart_rows
 from quotelake.quality.gate import require_none
 from quotelake.quality.mart import audit_mart
-from quotelake.quality.snapshots import audit_load, unverified, verify_snapshots
+from quotelake.quality.snapshots import audit_load, require_verified, verify_snapshots
 from quotelake.schemas import FEED_DAY, SOURCED_QUOTE
 from quotelake.session import run_together, small_tasks
 from quotelake.sources import files
@@ -65,6 +65,7 @@ def replace_snapshots(lake: Lake, quotes: DataFrame, snapshots: DataFrame, *, ra
     if dates:
         folder = new_release_folder(lake)
         prepare_release(lake, folder.path, quotes, snapshots, dates, rank=rank).write()
+        # The marker goes first, so that a half-removed release is never taken for a pending one.
         folder.remove(_APPROVED)
         folder.remove()
     return _check_stored(lake, snapshots, dates, rank)
@@ -84,29 +85,31 @@ def prepare_release(
     content = mart_rows(staging) if rank else staging.hint("rebalance", "base_date")
     with small_tasks(lake.spark):
         rows = write_once(content, f"{folder}/rows")
-    write_once(snapshots.select(*SNAPSHOT_COLUMNS), f"{folder}/snapshots")
-    audits = [lambda: _require_loaded(audit_load(snapshots, rows))]
+    steps = [
+        lambda: write_once(snapshots.select(*SNAPSHOT_COLUMNS), f"{folder}/snapshots"),
+        lambda: _require_loaded(audit_load(snapshots, rows)),
+    ]
     if rank:
-        audits.append(lambda: require_none(audit_mart(rows, staging), "new rankings fail their audit"))
-    run_together(lake.spark, *audits)
+        steps.append(lambda: require_none(audit_mart(rows, staging), "new rankings fail their audit"))
+    run_together(lake.spark, *steps)
     files.touch(lake.spark, f"{folder}/{_APPROVED}")
     return Release(lake, rows, snapshots, dates)
 
 
-def finish_interrupted(lake: Lake) -> int:
-    """Finish and check the approved release that a stopped job left behind; returns 1, or else 0.
+def finish_interrupted(lake: Lake) -> bool:
+    """Finish and check the approved release that a stopped job left; returns whether there was one.
 
-    Every change to the lake starts with this, so there is never more than one.
+    Every publish starts with this, so there is never more than one.
     """
     spark, parent = lake.spark, _releases(lake)
     pending = files.folders_holding(spark, parent, _APPROVED) - files.folders_holding(spark, parent, _FINISHED)
-    for name in pending:
-        rows, snapshots = (spark.read.parquet(f"{parent}/{name}/{part}") for part in ("rows", "snapshots"))
+    for folder in pending:
+        rows, snapshots = (spark.read.parquet(f"{folder}/{part}") for part in ("rows", "snapshots"))
         release = Release(lake, rows, snapshots, lake.staging.partitions_of(snapshots))
         release.write()
-        files.touch(spark, f"{parent}/{name}/{_FINISHED}")
+        files.touch(spark, f"{folder}/{_FINISHED}")
         _check_stored(lake, snapshots, release.dates, release.has_rankings)
-    return len(pending)
+    return bool(pending)
 
 
 def _check_stored(lake: Lake, snapshots: DataFrame, dates: list[date], ranked: bool) -> DataFrame:
@@ -115,9 +118,9 @@ def _check_stored(lake: Lake, snapshots: DataFrame, dates: list[date], ranked: b
         loaded = audit_load(snapshots, lake.staging.read(dates))
         _require_loaded(loaded)
         return loaded
-    verification = verify_snapshots(snapshots, lake.staging.read(dates), lake.mart.read(dates))
-    verification = materialize(verification, "verification")
-    require_none(unverified(verification), "published snapshots fail their verification")
+    staging, mart = run_together(lake.spark, lambda: lake.staging.read(dates), lambda: lake.mart.read(dates))
+    verification = materialize(verify_snapshots(snapshots, staging, mart), "verification")
+    require_verified(verification)
     return verification
 
 

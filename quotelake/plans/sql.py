@@ -88,6 +88,15 @@ WITH collected AS ({COLLECTED_PAGES}),
 staging AS ({_staging_after(quotes_of("collected"), f"FROM ({_RUN_OUTCOMES}) WHERE outcome = 'published'")})
 {rankings_of("staging")}"""
 
+DAILY_JOB_SUMMARY = f"""
+WITH collected AS ({COLLECTED_PAGES})
+SELECT {RUN}, raw_page_count, raw_item_count,
+    if(c.status = 'stored', replace(outcome, 'failed', 'quotes_failed'), c.status) AS status,
+    if(outcome = 'failed', NULL, raw_item_count) AS staging_row_count, staging_row_count AS mart_row_count,
+    if(outcome = 'published', 0::BIGINT, NULL) AS key_mismatch_count,
+    replace(nullif(outcome, 'failed'), 'published', 'verified') AS verification_status
+FROM ({COLLECTED_RUNS}) c JOIN (SELECT {RUN}, outcome FROM ({_RUN_OUTCOMES})) USING ({RUN})"""
+
 LOAD_QUOTE_BATCHES = _staging_after(
     "FROM quote_batches",
     f"""SELECT {RUN}, max(transformed_at) AS run_at

@@ -27,7 +27,8 @@ def error_for(findings: DataFrame, problem: str) -> DataQualityError | None:
         return None
     shown = "; ".join(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples)
     retryable = classified and examples[0].error_class == "pagination"
-    return (PaginationError if retryable else DataQualityError)(f"{problem}, such as: {shown}", findings)
+    count = len(examples) if len(examples) < _EXAMPLES else findings.count()
+    return (PaginationError if retryable else DataQualityError)(f"{problem} ({count} in all): {shown}", findings)
 
 
 def require_none(findings: DataFrame, problem: str) -> None:

@@ -98,6 +98,11 @@ def audit_runs(raw: DataFrame) -> DataFrame:
     return profile_runs(check_pages(raw)).drop("run_at", "filled_page_count")
 
 
+def runs_worth_parsing(raw: DataFrame) -> DataFrame:
+    """The runs that are complete and have items by their metadata. No other can be published."""
+    return profile_runs(raw.selectExpr(*PAGE_FACTS, "'' AS page_faults")).where("verdict = 'ok' AND item_count > 0")
+
+
 def require_complete_runs(raw: DataFrame, expected_runs: DataFrame | None = None) -> None:
     """Raise the failed runs' error class. An expected run without any row fails as ``no_pages``."""
     failed = audit_runs(raw).where("verdict != 'ok'").select(*RUN_KEY, "verdict", "error_class")

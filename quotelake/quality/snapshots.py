@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotelake.functions import first_label, named
-from quotelake.operators.skew import attach, latest
+from quotelake.operators.skew import attach, belonging_to, latest
+from quotelake.quality.gate import require_none
 from quotelake.schemas import COPIED_TO_MART, FEED_DAY, QUOTE_KEY
+from quotelake.sources.scratch import materialize
 
 
 def logged_expectations(publish_log: DataFrame) -> DataFrame:
@@ -84,6 +86,11 @@ def unverified(verification: DataFrame) -> DataFrame:
     return verification.where("verification_status NOT IN ('verified', 'skipped_empty_source')")
 
 
+def require_verified(verification: DataFrame) -> None:
+    """Raise a quality error that holds every feed-day that failed its verification."""
+    require_none(unverified(verification), "published snapshots fail their verification")
+
+
 def key_mismatches(staging: DataFrame, mart: DataFrame) -> DataFrame:
     """The quote keys that only one table holds, and whether the other lacks the whole snapshot."""
     lone_keys = _key_presence(staging, mart).where("staged = 0 OR ranked = 0")
@@ -119,9 +126,13 @@ def torn_dates(staging: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def orphaned_quotes(staging: DataFrame, known_pages: DataFrame) -> DataFrame:
-    """The quotes whose source page no longer exists."""
-    page_ids = known_pages.selectExpr("response_id AS source_response_id")
-    return staging.join(page_ids, "source_response_id", "left_anti").select(*QUOTE_KEY, "source_response_id")
+    """The quotes whose source page no longer exists.
+
+    Only distinct page ids are matched with Raw. While few are lost, no quote is shuffled at all.
+    """
+    key = ["source_response_id"]
+    lost = staging.select(*key).distinct().join(known_pages.select("response_id").toDF(*key), key, "left_anti")
+    return belonging_to(staging, materialize(lost, "lost-pages"), key).select(*QUOTE_KEY, *key)
 
 
 def key_faults(staging: DataFrame, mart: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
@@ -119,5 +119,5 @@ def capitalization_index(quotes: DataFrame) -> DataFrame:
             daily_factor=f"1 + coalesce(sum(weight * daily_return) {members} / sum(weight) {members}, 0)",
         )
     )
-    level = "100 * exp(sum(ln(daily_factor)) OVER (PARTITION BY market_category ORDER BY base_date))"
-    return daily.select("*", *named(index_level=level))
+    so_far = Window.partitionBy("market_category").orderBy("base_date")
+    return daily.withColumn("index_level", 100 * F.product("daily_factor").over(so_far))

@@ -27,10 +27,15 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> set[str]:
-    """The names of the folders directly under ``parent`` that hold a file of this name."""
-    file_system, location = _locate(spark, f"{parent}/*/{file_name}")
-    return {status.getPath().getParent().getName() for status in file_system.globStatus(location) or []}
+    """The folders directly under ``parent`` that hold a file of this name."""
+    return {path.removesuffix(f"/{file_name}") for path in matching(spark, f"{parent}/*/{file_name}")}
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ Partition = date | int
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class Written(NamedTuple):
+    """What a write stored, as observed by the write itself."""
+
+    row_count: int
+    partitions: list[Partition]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with one writer, partitioned by a date or by a fixed number of buckets.
@@ -38,35 +46,37 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as stored now. With ``partitions``, no other folder is even listed."""
-        wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        folders = f"{self.path}/{self.partition}={wanted}"
-        if not files.any_match(self.spark, folders):
+        if partitions is None:
+            folders = [self.path] if files.any_match(self.spark, f"{self.path}/{self.partition}=*") else []
+        else:
+            folders = files.matching(self.spark, f"{self.path}/{self.partition}={{{','.join(map(str, partitions))}}}")
+        if not folders:
             return self._null_row().limit(0)
         reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            stored = reader.parquet(self.path if partitions is None else folders)
+            stored = reader.parquet(*folders)
         return stored.where(f"{next(iter(self.schema))} IS NOT NULL").selectExpr(*self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which these rows belong: few, however many rows there are."""
         return sorted(value for (value,) in rows.selectExpr(self.derived_from or self.partition).distinct().collect())
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without touching stored ones. Returns how many were written."""
-        return self._write(self._laid_out(rows, clustered=False), "append")["row_count"]
+    def append(self, rows: DataFrame) -> Written:
+        """Add rows without touching stored ones."""
+        return self._write(self._laid_out(rows, clustered=False), "append")
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> int:
-        """Make ``rows`` the whole content of their partitions. Returns how many were written.
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> Written:
+        """Make ``rows`` the whole content of their partitions.
 
         Those of ``partitions`` that get no row are emptied. Spark only replaces partitions that
         it writes to, so each of them gets one all-null placeholder row, which ``read`` skips.
         Rows that are already ``clustered`` by partition are written without a shuffle.
         """
         written = self._write(self._laid_out(rows, clustered), "overwrite")
-        emptied = sorted(set(partitions) - set(written["partitions"]))
+        emptied = sorted(set(partitions) - set(written.partitions))
         if emptied:
             self._write(self._null_row().withColumn(self.partition, F.explode(F.lit(emptied))), "overwrite")
-        return written["row_count"]
+        return written
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
         """Insert rows, or replace stored ones with the same key. Returns the partitions touched.
@@ -90,7 +100,7 @@ class Table:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
         return self.spark.sql(f"SELECT {nulls}")
 
-    def _write(self, rows: DataFrame, mode: str) -> dict:
+    def _write(self, rows: DataFrame, mode: str) -> Written:
         written = Observation()
         observed = rows.observe(
             written, *named(row_count="count(*)", partitions=f"collect_set({self.partition})")
@@ -98,7 +108,7 @@ class Table:
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
         with small_tasks(self.spark):
             writer.parquet(self.path)
-        return written.get
+        return Written(**written.get)
 
 
 @dataclass(frozen=True)

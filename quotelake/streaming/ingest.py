@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,15 +29,14 @@ def ingest_responses(responses: DataFrame, raw: Table, folder: str) -> DataStrea
 
     def ingest(arrived: DataFrame, _: int) -> None:
         # A replayed batch is held twice, which does no harm: a page has only one earliest response.
-        held.append(arrived)
-        _settle_runs(raw, held, materialize(arrived.select(*RUN_KEY).distinct(), "touched"))
+        dates = held.append(arrived).partitions
+        _settle_runs(raw, held, materialize(arrived.select(*RUN_KEY).distinct(), "touched"), dates)
 
     return for_each_batch(calls, f"{folder}/checkpoint", ingest)
 
 
-def _settle_runs(raw: Table, held: Table, runs: DataFrame) -> None:
+def _settle_runs(raw: Table, held: Table, runs: DataFrame, dates: list[date]) -> None:
     """Make Raw hold exactly the storable pages of these runs. Imported pages are left alone."""
-    dates = raw.partitions_of(runs)
     calls = belonging_to(held.read(dates), runs, RUN_KEY)
     answers = earliest_calls(calls)
     wanted = materialize(storable_pages(answers, judge_collections(answers)), "storable")

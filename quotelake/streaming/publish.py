@@ -11,7 +11,8 @@ from quotelake.operators.skew import belonging_to
 from quotelake.plans.publish import newest_publishable
 from quotelake.plans.release import finish_interrupted, replace_snapshots
 from quotelake.quality.inspection import inspect_runs
-from quotelake.schemas import FEED_DAY, REQUESTED_DAY, SOURCED_QUOTE
+from quotelake.quality.raw import runs_worth_parsing
+from quotelake.schemas import FEED_DAY, REQUESTED_DAY, RUN_KEY, SOURCED_QUOTE
 from quotelake.sources.scratch import materialize
 from quotelake.sources.tables import Lake
 from quotelake.streaming.runner import for_each_batch, read_landing
@@ -25,7 +26,9 @@ def publish_arrivals(lake: Lake, baseline: DataFrame, checkpoint: str) -> DataSt
     published; the next best run then takes over, or else the feed-day's rows in ``baseline``, a
     lasting copy of Staging from before the stream's first start.
     """
-    arrivals = read_landing(lake.spark, lake.raw.path, lake.raw.schema).where("response_id IS NOT NULL")
+    # A Raw file only vanishes when its date is rewritten, and then the new file arrives instead.
+    stream = read_landing(lake.spark, lake.raw.path, lake.raw.schema, ignoreMissingFiles="true")
+    arrivals = stream.where("response_id IS NOT NULL")
 
     def publish(pages: DataFrame, _: int) -> None:
         _bring_up_to_date(lake, baseline, materialize(pages.distinct(), "touched"))
@@ -36,7 +39,10 @@ def publish_arrivals(lake: Lake, baseline: DataFrame, checkpoint: str) -> DataSt
 def _bring_up_to_date(lake: Lake, baseline: DataFrame, requested_days: DataFrame) -> None:
     finish_interrupted(lake)
     dates = lake.raw.partitions_of(requested_days)
-    inspection = inspect_runs(belonging_to(lake.raw.read(dates), requested_days, REQUESTED_DAY), keep_quotes=True)
+    raw = lake.raw.read(dates)
+    # A run that arrives over many batches is not parsed again in each of them.
+    complete = materialize(runs_worth_parsing(belonging_to(raw, requested_days, REQUESTED_DAY)), "complete")
+    inspection = inspect_runs(belonging_to(raw, complete, RUN_KEY), keep_quotes=True)
     winners = materialize(newest_publishable(inspection.runs()), "winners")
 
     days = requested_days.withColumnRenamed("requested_base_date", "base_date")

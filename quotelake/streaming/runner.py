@@ -13,9 +13,9 @@ from quotelake.sources.scratch import new_folder, scratch_scope
 DELIVERIES = 3
 
 
-def read_landing(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """The Parquet files that appear under a path, as a stream with a declared schema."""
-    return spark.readStream.schema(ddl(schema)).parquet(path)
+    return spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
 
 
 def for_each_batch(

@@ -111,3 +111,7 @@ def test_the_command_line_runs_jobs_and_tells_failures_apart(spark, lake, tmp_pa
     assert values(spark.read.csv(str(tmp_path / "report"), header=True), "row_no") == ["1", "2", "3"]
     with pytest.raises(SystemExit, match="2"):
         run("rankings", "--date", "2024-03-04")
+    with pytest.raises(SystemExit, match="2"):
+        run("status", "--report", str(tmp_path / "report"))
+    with pytest.raises(SystemExit, match="2"):
+        run("status", "--lake", str(tmp_path / "mistyped"))

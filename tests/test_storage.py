@@ -26,14 +26,15 @@ def folder_of(rows):
 
 def test_a_table_is_empty_until_its_first_write(spark, table):
     assert table.read().dtypes == list(SCHEMA.items())
-    assert table.append(frame(spark, SCHEMA, [])) == table.replace(frame(spark, SCHEMA, [])) == 0
+    assert table.append(frame(spark, SCHEMA, [])) == table.replace(frame(spark, SCHEMA, [])) == (0, [])
     assert table.read().isEmpty() and table.read([DAY]).isEmpty() and table.read([]).isEmpty()
 
 
 def test_replacing_touches_only_the_named_or_written_partitions(spark, table, tmp_path):
-    assert table.append(frame(spark, SCHEMA, [(number, day(number % 3), "old") for number in range(6)])) == 6
+    written = table.append(frame(spark, SCHEMA, [(number, day(number % 3), "old") for number in range(6)]))
+    assert (written.row_count, sorted(written.partitions)) == (6, [DAY, day(1), day(2)])
     untouched = stored_files(tmp_path / "table" / f"base_date={DAY}")
-    assert table.replace(frame(spark, SCHEMA, [(9, day(1), None)]), [day(1), day(2)]) == 1
+    assert table.replace(frame(spark, SCHEMA, [(9, day(1), None)]), [day(1), day(2)]) == (1, [day(1)])
     assert values(table.read()) == [(0, DAY, "old"), (3, DAY, "old"), (9, day(1), None)]
     assert stored_files(tmp_path / "table" / f"base_date={DAY}") == untouched
     assert values(table.read([day(1), day(2), day(7)]), "id") == [9]
