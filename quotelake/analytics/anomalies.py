@@ -8,7 +8,7 @@ from quotelake.functions import named
 from quotelake.operators.ranking import Ranking, with_dense_ranks
 from quotelake.operators.series import over_prior, previous
 from quotelake.schemas import QUOTE_KEY
-from quotelake.sources.scratch import materialize, write_once
+from quotelake.storage.scratch import materialize, write_once
 
 SUSPICIOUS_SCORE = 8.0
 

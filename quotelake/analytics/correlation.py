@@ -15,7 +15,7 @@ from quotelake.operators.series import with_returns
 from quotelake.operators.skew import attach
 from quotelake.operators.tiles import TILE_ROWS, search_tiles
 from quotelake.schemas import INSTRUMENT
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 FEWEST_SHARED_DAYS = 20
 STRONG_CORRELATION = 0.7

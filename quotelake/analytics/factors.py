@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.vectors import move_vectors
 from quotelake.operators.calendar import trading_days
 from quotelake.schemas import INSTRUMENT
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 FACTORS = 3
 

@@ -22,7 +22,7 @@ from quotelake.functions.dates import is_among
 from quotelake.operators.calendar import trading_days
 from quotelake.operators.series import over_last, previous, so_far
 from quotelake.schemas import QUOTE_KEY
-from quotelake.sources.scratch import materialize, write_once
+from quotelake.storage.scratch import materialize, write_once
 
 logger = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from quotelake.functions import named
 from quotelake.operators.components import connected_components
 from quotelake.operators.skew import attach
 from quotelake.schemas import INSTRUMENT
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 
 def identity_chains(quotes: DataFrame) -> DataFrame:

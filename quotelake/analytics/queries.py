@@ -16,8 +16,8 @@ from quotelake.analytics.identity import identity_chains
 from quotelake.analytics.segments import segment_instruments
 from quotelake.analytics.similarity import look_alikes
 from quotelake.analytics.smoothing import moving_averages
-from quotelake.sources.datasets import read_dataset
-from quotelake.sources.scratch import materialize, new_folder
+from quotelake.storage.datasets import read_dataset
+from quotelake.storage.scratch import materialize, new_folder
 
 
 def instrument_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:

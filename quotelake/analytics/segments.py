@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.functions import named
 from quotelake.schemas import INSTRUMENT
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 SEGMENTS = 5
 FEWEST_QUOTES = 20

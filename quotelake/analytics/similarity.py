@@ -21,7 +21,7 @@ from quotelake.operators.calendar import trading_days
 from quotelake.operators.skew import attach
 from quotelake.operators.tiles import TILE_ROWS, search_tiles
 from quotelake.schemas import INSTRUMENT
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 PEERS = 5
 CLOSE_COSINE = 0.8

@@ -25,11 +25,11 @@ from quotelake.plans.publish import republish_run
 from quotelake.plans.release import finish_interrupted
 from quotelake.reports.operations import freshness
 from quotelake.session import build_session
-from quotelake.sources import files
 from quotelake.sources.live import CONNECTIONS, LiveSource
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, RecordedSource
-from quotelake.sources.scratch import scratch_scope
-from quotelake.sources.tables import Lake
+from quotelake.storage import files
+from quotelake.storage.scratch import scratch_scope
+from quotelake.storage.tables import Lake
 
 logger = logging.getLogger(__name__)
 

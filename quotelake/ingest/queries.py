@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.ingest.quotes import item_fields, page_items, replay_runs, standardize
 from quotelake.ingest.responses import judge_collections, page_answers, plan_progress, retry_outcomes, triage
-from quotelake.quality.gate import warn_about
+from quotelake.operators.gate import warn_about
 from quotelake.schemas import PAGE_KEY
-from quotelake.sources.datasets import read_dataset, read_for_parsing
+from quotelake.storage.datasets import read_dataset, read_for_parsing
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quotelake.functions.text import is_blank, to_compact_date, to_decimal, to_i
 from quotelake.ingest.pages import ANSWERED, decode_pages
 from quotelake.operators.skew import attach, belonging_to
 from quotelake.schemas import ITEM_KEY, QUOTE, QUOTE_FIELDS, RUN_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 _CONVERSIONS = {"date": to_compact_date, "bigint": to_integer, "decimal(38,18)": to_decimal}
 

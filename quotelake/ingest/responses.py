@@ -8,7 +8,7 @@ from quotelake.functions import first_label, named
 from quotelake.functions.text import preview
 from quotelake.ingest.pages import SUCCESS_CODE, decode_pages
 from quotelake.schemas import PAGE_KEY, REQUESTED_DAY, RUN_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 OUTCOMES = ["ok", "timeout", "http_error", "non_json", "malformed", "api_error"]
 

@@ -1 +1 @@
-"""General DataFrame operators that stay balanced when one key holds a large share of the rows."""
+"""DataFrame operators that stay balanced when one key holds a large share of the rows."""

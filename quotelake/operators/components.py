@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.functions import named
 from quotelake.operators.skew import attach
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame, group: Sequence[str], left: str, right: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 
 def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:

@@ -19,8 +19,8 @@ from quotelake.plans.publish import publish_inspected
 from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import BACKFILL_REQUEST, REQUESTED_DAY, RUN_KEY, ddl
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource
-from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import Lake
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Lake
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

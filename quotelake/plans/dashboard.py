@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from quotelake.reports.market import market_overview, recent_trend
 from quotelake.reports.top_lists import leaderboards
 from quotelake.session import run_together
-from quotelake.sources.tables import Lake, Table
+from quotelake.storage.tables import Lake, Table
 
 
 def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from quotelake.functions import named
 from quotelake.operators.skew import belonging_to
-from quotelake.plans.publish import newest_runs
+from quotelake.operators.winners import newest_runs
 from quotelake.plans.release import replace_snapshots
 from quotelake.quality.batches import check_batches
 from quotelake.schemas import RUN_KEY
-from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import Lake
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Lake
 
 
 def load_batches(lake: Lake, batches: DataFrame, known_pages: DataFrame, *, rank: bool = True) -> DataFrame:

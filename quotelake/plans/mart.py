@@ -1,4 +1,4 @@
-"""Computing, storing, merging, repairing and reading the Mart of daily rankings."""
+"""Storing, merging, repairing and reading the Mart of daily rankings."""
 
 from __future__ import annotations
 
@@ -9,45 +9,13 @@ from pyspark.sql import DataFrame
 from quotelake.errors import DataQualityError
 from quotelake.functions import named
 from quotelake.functions.dates import is_among
-from quotelake.functions.prices import change_rate, direction
+from quotelake.operators.daily_rankings import mart_rows, with_rankings
+from quotelake.operators.gate import require_none
 from quotelake.operators.ordering import with_position
-from quotelake.operators.ranking import Ranking, with_dense_ranks
-from quotelake.quality.gate import require_none
 from quotelake.quality.snapshots import torn_dates
 from quotelake.schemas import QUOTE_KEY
-from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import Table
-
-MOVEMENT = Ranking(
-    "movement_rank", "IF(movement_direction = 'FLAT', NULL, abs(intraday_change_rate))", ("movement_direction",)
-)
-VOLUME = Ranking("trading_volume_rank", "trading_volume")
-VALUE = Ranking("trading_value_rank", "trading_value")
-
-
-def with_metrics(quotes: DataFrame) -> DataFrame:
-    """Add the move from the day's open to its close. The source's own change is never used."""
-    return quotes.select(
-        "*",
-        *named(
-            intraday_price_change="close_price - open_price",
-            intraday_change_rate=change_rate(),
-            movement_direction=direction(),
-        ),
-    )
-
-
-def with_rankings(quotes: DataFrame) -> DataFrame:
-    """Add the metrics and the three ranks, which span all feeds and markets of a date.
-
-    The rows come out clustered by date, ready to be written without another shuffle.
-    """
-    return with_dense_ranks(with_metrics(quotes), "base_date", [MOVEMENT, VOLUME, VALUE], clustered=True)
-
-
-def mart_rows(staging: DataFrame) -> DataFrame:
-    """The rankings of whole Staging dates. A row bears its quote's stamp, so stale ones show."""
-    return with_rankings(staging).selectExpr("*", "processed_at AS calculated_at")
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Table
 
 
 def build_mart(mart: Table, staging: DataFrame) -> DataFrame:

@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.operators.daily_rankings import with_rankings
+from quotelake.operators.winners import newest_publishable
 from quotelake.plans.backfill import check_requests, plan_schedule, resume_points, run_requests
 from quotelake.plans.collect import collect_runs, import_raw
 from quotelake.plans.daily import process_responses, run_triggers
 from quotelake.plans.dashboard import refresh_dashboard
 from quotelake.plans.load import load_batches
-from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings, with_rankings
-from quotelake.plans.publish import import_staging, newest_publishable, publish_runs
+from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings
+from quotelake.plans.publish import import_staging, publish_runs
 from quotelake.plans.release import finish_interrupted, new_release_folder, prepare_release
 from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
-from quotelake.sources.datasets import read_dataset, read_for_parsing, read_page_history
 from quotelake.sources.paged import RecordedSource
-from quotelake.sources.scratch import materialize, scratch_scope
-from quotelake.sources.tables import Lake
+from quotelake.storage.datasets import read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.scratch import materialize, scratch_scope
+from quotelake.storage.tables import Lake
 
 
 def responses_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quotelake.plans.mart import mart_rows
-from quotelake.quality.gate import require_none
+from quotelake.operators.daily_rankings import mart_rows
+from quotelake.operators.gate import require_none
 from quotelake.quality.mart import audit_mart
 from quotelake.quality.snapshots import audit_load, require_verified, verify_snapshots
 from quotelake.schemas import FEED_DAY, SOURCED_QUOTE
 from quotelake.session import run_together, small_tasks
-from quotelake.sources import files
-from quotelake.sources.scratch import materialize, write_once
-from quotelake.sources.tables import Lake
+from quotelake.storage import files
+from quotelake.storage.scratch import materialize, write_once
+from quotelake.storage.tables import Lake
 
 SNAPSHOT_COLUMNS = [*FEED_DAY, "run_id", "expected_row_count", "expected_page_count"]
 

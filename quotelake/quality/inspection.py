@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from quotelake.functions import first_label, named
 from quotelake.ingest.pages import ANSWERED
 from quotelake.ingest.quotes import standardize, unnest_items
+from quotelake.operators.gate import require_none
 from quotelake.operators.rules import faults, findings
 from quotelake.operators.skew import attach, belonging_to
-from quotelake.quality.gate import require_none
 from quotelake.quality.quote_rules import HAS_KEY, ITEM_RULES
 from quotelake.quality.raw import PAGE_FACTS, check_pages, profile_runs
 from quotelake.schemas import ITEM_KEY, PAGE_KEY, QUOTE, RUN_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.session import small_tasks
+from quotelake.storage.scratch import materialize
 
 # A run's first error is looked for stage by stage; within a stage, item by item, in this order.
 _STAGES = [
@@ -41,7 +42,8 @@ def inspect_runs(raw: DataFrame, *, keep_quotes: bool = False) -> Inspection:
         *(QUOTE if keep_quotes else ["base_date", "isin_code"]),
         f"IF(item_pos IS NULL, '', {faults(ITEM_RULES)}) AS item_faults",
     )
-    return Inspection(materialize(lines, "inspection"))
+    with small_tasks(raw.sparkSession):
+        return Inspection(materialize(lines, "inspection"))
 
 
 @dataclass(frozen=True)

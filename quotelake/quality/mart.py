@@ -19,7 +19,7 @@ from quotelake.operators.skew import attach, belonging_to, oversized_dates
 from quotelake.quality.quote_rules import CODE_FORMATS
 from quotelake.quality.snapshots import key_faults
 from quotelake.schemas import QUOTE_KEY, RANKING, require_columns
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 _DESCRIPTIVE_COLUMNS = ["short_code", "item_name", "market_category"]
 _NULLABLE_COLUMNS = ["intraday_change_rate", "movement_rank"]

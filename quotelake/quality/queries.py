@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators.gate import warn_about
 from quotelake.quality.batches import check_batches, profile_keys, repeated_quotes
-from quotelake.quality.gate import warn_about
 from quotelake.quality.inspection import inspect_runs
 from quotelake.quality.raw import audit_pages, audit_runs, check_raw_table, gaps_and_repeats
 from quotelake.quality.snapshots import (
@@ -16,8 +16,8 @@ from quotelake.quality.snapshots import (
     unverified,
     verify_snapshots,
 )
-from quotelake.sources.datasets import read_as_stored, read_dataset, read_for_parsing, read_page_history
-from quotelake.sources.scratch import materialize
+from quotelake.storage.datasets import read_as_stored, read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.scratch import materialize
 
 
 def raw_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:

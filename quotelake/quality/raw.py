@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from quotelake.functions import first_label, named
 from quotelake.ingest.pages import ANSWERED, decode_pages, is_json
 from quotelake.ingest.responses import PAGES_PER_BLOCK
+from quotelake.operators.gate import require_none
 from quotelake.operators.rules import Rule, faults, findings, repeated_keys, repeated_rows
-from quotelake.quality.gate import require_none
 from quotelake.schemas import PAGE_KEY, RAW, RUN_KEY, require_columns, require_schema
 
 # What the profile of a run needs to know about each of its pages.

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quotelake.functions import first_label, named
+from quotelake.operators.gate import require_none
 from quotelake.operators.skew import attach, belonging_to, latest
-from quotelake.quality.gate import require_none
 from quotelake.schemas import COPIED_TO_MART, FEED_DAY, QUOTE_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 
 def logged_expectations(publish_log: DataFrame) -> DataFrame:

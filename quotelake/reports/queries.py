@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.plans.mart import VALUE, VOLUME
+from quotelake.operators.daily_rankings import VALUE, VOLUME
 from quotelake.reports import instruments, market, operations, top_lists
-from quotelake.sources.datasets import read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.datasets import read_dataset, read_for_parsing, read_page_history
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

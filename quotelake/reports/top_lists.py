@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from quotelake.functions import named
 from quotelake.functions.prices import change_rate, direction, exact_sum
 from quotelake.operators.calendar import trading_days, with_day_number
+from quotelake.operators.daily_rankings import MOVEMENT, VALUE, VOLUME, with_metrics
 from quotelake.operators.ranking import Ranking, top_ranked, with_dense_ranks
 from quotelake.operators.series import previous
-from quotelake.plans.mart import MOVEMENT, VALUE, VOLUME, with_metrics
 from quotelake.schemas import INSTRUMENT, QUOTE_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 TOP = 10
 

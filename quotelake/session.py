@@ -49,7 +49,7 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep all cores busy even on little data: a file takes time to create, whatever its size."""
+    """Keep all cores busy even on few bytes, for work such as parsing or creating many files."""
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 

@@ -1 +1 @@
-"""Where rows come from and go to: input datasets, lake tables, scratch space and page sources."""
+"""Where pages come from: the live source, recorded calls, and files in a landing folder."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from quotelake.functions import named
 from quotelake.ingest.responses import page_answers, plan_pages
 from quotelake.schemas import PAGE_KEY, RESPONSE, RUN_KEY, ddl
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 # The source's operation for daily quotes, and how long it may stay silent.
 OPERATION = "getStockPriceInfo"

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions import named
 from quotelake.ingest.responses import triage
-from quotelake.streaming.runner import catch_up
 
 LANDING_SCHEMA = "fetch_id bigint, document string, unreadable_line string"
 
@@ -46,6 +45,6 @@ def ingest_landing_folder(spark: SparkSession, landing: str, target: str) -> Ing
     )
     path = f"{target}/documents"
     sink = documents.writeStream.format("parquet").partitionBy("shelf")
-    catch_up(sink.options(path=path, checkpointLocation=f"{target}/checkpoint"))
+    sink.trigger(availableNow=True).start(path, checkpointLocation=f"{target}/checkpoint").awaitTermination()
     stored = spark.read.schema(documents.schema).parquet(path)
     return Ingested(*(stored.where(f"shelf = '{shelf}'").drop("shelf") for shelf in Ingested._fields))

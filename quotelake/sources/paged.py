@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.operators.skew import belonging_to, latest
 from quotelake.schemas import REQUESTED_DAY, RUN_KEY
-from quotelake.sources.scratch import materialize
+from quotelake.storage.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 100
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
+from quotelake.storage import files
 
 DATASETS = {
     "api_responses": schemas.RESPONSE,
@@ -18,6 +19,9 @@ DATASETS = {
     "backfill_requests": schemas.BACKFILL_REQUEST,
 }
 
+# By default Spark makes no smaller split of a file.
+_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its declared schema."""
@@ -29,18 +33,15 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def on_all_cores(pages: DataFrame) -> DataFrame:
-    """Deal out a scan of pages if it has fewer splits than half the cores, and else leave it alone.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset of pages, dealt out to all cores if it is too small for Spark to split.
 
-    JSON compresses so well that a file worth minutes of parsing may still be a single split.
+    JSON compresses so well that one split may hold far more parsing than one core should do alone.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, pages.columns[0]) if 2 * pages.rdd.getNumPartitions() < cores else pages
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset of pages whose items are all about to be parsed."""
-    return on_all_cores(read_dataset(spark, data_dir, name))
+    pages = read_dataset(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_small = files.total_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SPLIT_BYTES / 2
+    return pages.repartition(cores, pages.columns[0]) if is_small else pages
 
 
 def read_page_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.session import short_methods
-from quotelake.sources.files import OwnFolder
+from quotelake.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions import named
 from quotelake.session import default_setting, small_tasks
-from quotelake.sources import files
-from quotelake.sources.scratch import new_folder
+from quotelake.storage import files
+from quotelake.storage.scratch import new_folder
 
 Partition = date | int
 

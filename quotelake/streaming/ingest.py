@@ -12,8 +12,8 @@ from quotelake.ingest.responses import describe_calls, earliest_calls, judge_col
 from quotelake.operators.skew import belonging_to
 from quotelake.plans.collect import as_raw_rows
 from quotelake.schemas import PAGE_KEY, RUN_KEY
-from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import Table
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Table
 from quotelake.streaming.runner import for_each_batch
 
 
@@ -37,13 +37,14 @@ def ingest_responses(responses: DataFrame, raw: Table, folder: str) -> DataStrea
 
 def _settle_runs(raw: Table, held: Table, runs: DataFrame, dates: list[date]) -> None:
     """Make Raw hold exactly the storable pages of these runs. Imported pages are left alone."""
-    calls = belonging_to(held.read(dates), runs, RUN_KEY)
-    answers = earliest_calls(calls)
+    call_key = [*PAGE_KEY, "fetch_id"]
+    calls = held.read(dates)
+    answers = earliest_calls(belonging_to(calls, runs, RUN_KEY))
     wanted = materialize(storable_pages(answers, judge_collections(answers)), "storable")
 
     def outdated_in(pages: DataFrame) -> DataFrame:
         collected = belonging_to(pages.where("fetch_id IS NOT NULL"), runs, RUN_KEY)
-        return collected.join(wanted, [*PAGE_KEY, "fetch_id"], "left_anti")
+        return collected.join(wanted, call_key, "left_anti")
 
     dates_to_correct = raw.partitions_of(outdated_in(raw.read(dates)))
     if dates_to_correct:
@@ -52,4 +53,4 @@ def _settle_runs(raw: Table, held: Table, runs: DataFrame, dates: list[date]) ->
 
     stored = raw.read()
     missing = wanted.join(stored.where(is_among("requested_base_date", dates)), PAGE_KEY, "left_anti")
-    raw.append(as_raw_rows(missing, calls, stored))
+    raw.append(as_raw_rows(missing, belonging_to(calls, wanted, call_key), stored))

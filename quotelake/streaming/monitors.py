@@ -18,9 +18,10 @@ from quotelake.functions.prices import BREADTH
 from quotelake.functions.text import is_blank
 from quotelake.ingest.pages import ANSWERED
 from quotelake.ingest.responses import OUTCOMES, triage
-from quotelake.operators.skew import earliest, latest
+from quotelake.operators.skew import belonging_to, earliest, latest
 from quotelake.schemas import INSTRUMENT, PAGE_KEY, RUN_KEY
-from quotelake.sources.tables import Table
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Table
 from quotelake.streaming.runner import for_each_batch
 
 INSTRUMENT_BUCKETS = 8
@@ -77,20 +78,21 @@ def live_overview(quotes: DataFrame, folder: str) -> Monitor:
 def run_progress(raw: DataFrame, folder: str) -> Monitor:
     """How many pages and items each run has, and whether it is complete.
 
-    State is kept per page, never per run, because an earlier copy of any page may still arrive.
+    An earlier copy of any page may still arrive, so every page must be remembered. That state is a
+    table which only grows, and in which a replayed page does no harm. A batch reads only its own
+    dates of it, and counts only its own runs again.
     """
     facts = ["collected_at", "response_id", "returned_item_count", "response_total_count"]
     counted = raw.where(f"{ANSWERED} AND page_no >= 1").select(*PAGE_KEY, *facts)
-    first_copies = earliest(counted, PAGE_KEY, ["collected_at", "response_id"])
-    month = "trunc(requested_base_date, 'month')"
-    pages = _table_for(first_copies, f"{folder}/pages", month)
-    progress = _table_for(_progress_of(first_copies), f"{folder}/table", month)
+    seen = Table(raw.sparkSession, f"{folder}/pages", dict(counted.dtypes), "requested_base_date")
+    progress = Table(raw.sparkSession, f"{folder}/table", dict(_progress_of(counted).dtypes), "requested_base_date")
 
-    def update(changed: DataFrame, _: int) -> None:
-        months = pages.upsert(changed, PAGE_KEY)
-        progress.replace(_progress_of(pages.read(months)))
+    def update(arrived: DataFrame, _: int) -> None:
+        dates = seen.append(arrived).partitions
+        pages = belonging_to(seen.read(dates), arrived.select(*RUN_KEY).distinct(), RUN_KEY)
+        progress.upsert(materialize(_progress_of(pages), "progress"), RUN_KEY)
 
-    return Monitor(for_each_batch(first_copies, f"{folder}/checkpoint", update, "update"), progress.read)
+    return Monitor(for_each_batch(counted, f"{folder}/checkpoint", update), progress.read)
 
 
 def page_reconciliation(quotes: DataFrame, pages: DataFrame, folder: str) -> Monitor:
@@ -130,7 +132,8 @@ def page_reconciliation(quotes: DataFrame, pages: DataFrame, folder: str) -> Mon
 
 
 def _progress_of(pages: DataFrame) -> DataFrame:
-    totals = pages.groupBy(*RUN_KEY).agg(
+    first_copies = earliest(pages, PAGE_KEY, ["collected_at", "response_id"])
+    totals = first_copies.groupBy(*RUN_KEY).agg(
         *named(
             pages_seen="count(*)",
             items_seen="sum(coalesce(returned_item_count, 0))",
@@ -144,10 +147,6 @@ def _progress_of(pages: DataFrame) -> DataFrame:
 
 
 def _upserting(aggregate: DataFrame, key: Sequence[str], folder: str, partition: str) -> Monitor:
-    table = _table_for(aggregate, f"{folder}/table", partition)
+    table = Table(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes), "part", derived_from=partition)
     writer = for_each_batch(aggregate, f"{folder}/checkpoint", lambda rows, _: table.upsert(rows, key), "update")
     return Monitor(writer, table.read)
-
-
-def _table_for(rows: DataFrame, path: str, partition: str) -> Table:
-    return Table(rows.sparkSession, path, dict(rows.dtypes), "part", derived_from=partition)

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotelake.functions import named
 from quotelake.functions.dates import is_among
 from quotelake.operators.skew import belonging_to
-from quotelake.plans.publish import newest_publishable
+from quotelake.operators.winners import newest_publishable
 from quotelake.plans.release import finish_interrupted, replace_snapshots
 from quotelake.quality.inspection import inspect_runs
 from quotelake.quality.raw import runs_worth_parsing
 from quotelake.schemas import FEED_DAY, REQUESTED_DAY, RUN_KEY, SOURCED_QUOTE
-from quotelake.sources.scratch import materialize
-from quotelake.sources.tables import Lake
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Lake
 from quotelake.streaming.runner import for_each_batch, read_landing
 
 

@@ -14,9 +14,9 @@ from quotelake.plans.collect import import_raw
 from quotelake.plans.queries import published_lake
 from quotelake.schemas import PAGE_KEY
 from quotelake.session import default_setting
-from quotelake.sources.datasets import DATASETS, read_dataset
-from quotelake.sources.scratch import new_folder
-from quotelake.sources.tables import Lake
+from quotelake.storage.datasets import DATASETS, read_dataset
+from quotelake.storage.scratch import new_folder
+from quotelake.storage.tables import Lake
 from quotelake.streaming import monitors
 from quotelake.streaming.ingest import ingest_responses
 from quotelake.streaming.publish import publish_arrivals

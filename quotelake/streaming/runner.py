@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotelake.schemas import Schema, ddl
-from quotelake.sources.scratch import new_folder, scratch_scope
+from quotelake.storage.scratch import new_folder, scratch_scope
 
 DELIVERIES = 3
 

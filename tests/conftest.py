@@ -5,11 +5,12 @@ import os
 import pytest
 
 from quotelake.operators.skew import GROUP_LIMIT_SETTING
+from quotelake.schemas import STAGING
 from quotelake.session import build_session
-from quotelake.sources.datasets import read_dataset
-from quotelake.sources.tables import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from quotelake.storage.datasets import read_dataset
+from quotelake.storage.scratch import materialize
+from quotelake.storage.tables import Lake
+from tests.support import frame, made_up_market
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -37,9 +40,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def many_quotes(spark, data_root):
-    return read_dataset(spark, f"{data_root}/sf0.1", "staged_quotes")
+@pytest.fixture(scope="session", params=["built with odd rows", "sample dataset"])
+def many_quotes(request, spark, data_root):
+    if request.param == "sample dataset":
+        return read_dataset(spark, f"{data_root}/sf0.1", "staged_quotes")
+    return materialize(frame(spark, STAGING, made_up_market()), "market")
 
 
 @pytest.fixture

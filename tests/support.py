@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import count
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelake.schemas import ddl
-from quotelake.sources.datasets import DATASETS
+from quotelake.storage.datasets import DATASETS
 
 DAY = date(2024, 3, 4)
 
@@ -150,6 +151,29 @@ def quote(number, on=DAY, **changes):
     } | changes
 
 
+def made_up_market():
+    """Quotes of sectors whose moves partly reverse the next day, around steady volumes.
+
+    Among them are gaps, halts, closes of 0, one-day listings, and ISINs that two feeds share.
+    """
+    draw = random.Random(9)
+    shocks = [[draw.gauss(0, 0.02) for _ in range(50)] for _ in range(30)]
+    rows = [quote(1000 + on, day(on), open_price=1, close_price=10**6, trading_volume=2**62) for on in range(50)]
+    for number in range(120):
+        move, size = 0, 10 ** (2 + number % 5)
+        for on in range(50):
+            move = -0.5 * move + shocks[number % 30][on] + draw.gauss(0, 0.008)
+            volume = int(size * draw.lognormvariate(0, 0.5))
+            amounts = {"close_price": round(1000 + 1000 * move), "trading_volume": volume, "trading_value": 99 * volume}
+            if number % 17 == 0 and 30 <= on < 43:
+                amounts |= {"open_price": 0, "trading_volume": 0, "trading_value": 0}
+            if number % 41 == on == 3:
+                amounts["close_price"] = 0
+            if draw.random() > 0.03:
+                rows.append(quote(number // 2, day(on), feed_id=4 + number % 2, market_cap=size**2, **amounts))
+    return rows
+
+
 def move_matrix(quotes):
     """Intraday moves in pandas: a row per instrument with at least 20, a column per date."""
     rows = quotes.toPandas()

@@ -8,8 +8,9 @@ from quotelake.cli import EXIT_QUALITY, EXIT_TRY_AGAIN, main
 from quotelake.errors import DataQualityError
 from quotelake.plans.backfill import backfill, plan_schedule, resume_points
 from quotelake.plans.daily import refresh
-from quotelake.schemas import BACKFILL_REQUEST, PUBLISH_LOG, RESPONSE
+from quotelake.schemas import BACKFILL_REQUEST, PUBLISH_LOG, RANKING, RESPONSE, SOURCED_QUOTE
 from quotelake.sources.paged import RecordedSource
+from quotelake.storage.tables import Lake
 from tests.support import DAY, answered_run, day, frame, item, minute, page, response, values
 
 
@@ -115,3 +116,13 @@ def test_the_command_line_runs_jobs_and_tells_failures_apart(spark, lake, tmp_pa
         run("status", "--report", str(tmp_path / "report"))
     with pytest.raises(SystemExit, match="2"):
         run("status", "--lake", str(tmp_path / "mistyped"))
+
+
+def test_a_backfill_equals_its_dates_run_one_by_one(spark, lake, tmp_path):
+    source = RecordedSource(recorded_days(spark, "tt", "et"))
+    backfill(lake, source, [1, 2], DAY, day(1))
+    stepwise = Lake(spark, str(tmp_path / "stepwise"))
+    for offset in (1, 0):
+        refresh(stepwise, source, [1, 2], base_date=day(offset))
+    assert values(lake.staging.read(), *SOURCED_QUOTE) == values(stepwise.staging.read(), *SOURCED_QUOTE)
+    assert values(lake.mart.read(), *RANKING) == values(stepwise.mart.read(), *RANKING) != []

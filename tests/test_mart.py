@@ -5,8 +5,9 @@ from decimal import Decimal
 import pytest
 
 from quotelake.errors import DataQualityError
+from quotelake.operators.daily_rankings import mart_rows, with_rankings
 from quotelake.plans.dashboard import refresh_dashboard
-from quotelake.plans.mart import build_mart, mart_rows, read_date, repair_mart, upsert_rankings, with_rankings
+from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings
 from quotelake.quality.mart import audit_mart, check_mart_table
 from quotelake.schemas import MART, STAGING
 from tests.support import DAY, day, frame, isin, quote, stored_files, values

@@ -1,14 +1,16 @@
 """Decoding pages and typing their items. The broken pages are made up for these tests."""
 
 import json
+import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from quotelake.ingest.pages import decode_pages, is_json
 from quotelake.ingest.quotes import item_fields, page_items, replay_runs, standardize
-from quotelake.schemas import QUOTE, RAW
-from tests.support import DAY, frame, item, page, quote, raw_run, values
+from quotelake.schemas import QUOTE, QUOTE_FIELDS, RAW
+from tests.support import DAY, day, frame, item, page, quote, raw_run, values
 
 
 def decoded(spark, texts, *fields, with_items=False):
@@ -126,3 +128,29 @@ def test_chosen_runs_can_be_replayed_alone(spark):
     replay = replay_runs(raw, chosen)
     assert values(replay.quotes, "run_id") == ["b"]
     assert values(replay.failures, "run_id", "reason") == [("lost", "no_pages")]
+
+
+def test_quotes_survive_the_trip_through_pages_of_any_size_and_style(spark):
+    draw = random.Random(7)
+    texts = ["", " ", 'a "b" \\', "\ud55c\U0001f33f", "line\nbreak", '"clpr": 1.5,', "x" * 600]
+    makers = {
+        "date": lambda: day(draw.randint(-(10**5), 10**5)),
+        "string": lambda: draw.choice(texts),
+        "bigint": lambda: draw.choice([None, 0, draw.randint(-(2**63), 2**63 - 1)]),
+        "decimal(38,18)": lambda: draw.choice([None, Decimal(f"{draw.randint(1 - 10**38, 10**38 - 1)}e-18")]),
+    }
+
+    def on_the_wire(value):
+        if isinstance(value, (int, Decimal)):
+            return draw.choice([f"{value}", f'"{value}"', f'" {value}\\t"'])
+        return f'"{value:%Y%m%d}"' if isinstance(value, date) else json.dumps(value, ensure_ascii=draw.random() < 0.5)
+
+    def as_page(quotes):
+        names = [field.source for field in QUOTE_FIELDS]
+        fields = [[f'"{name}": {on_the_wire(value)}' for name, value in zip(names, row)] for row in quotes]
+        items = ", ".join("{" + ", ".join(draw.sample(row, len(row))) + "}" for row in fields)
+        return page("?").replace('"?"', items if len(quotes) == 1 else f"[{items}]")
+
+    pages = [[tuple(makers[kind]() for kind in QUOTE.values()) for _ in range(size)] for size in (1, 1, 1, 2, 7, 100)]
+    typed = standardize(page_items(stored(spark, *map(as_page, pages))))
+    assert [row[2:] for row in values(typed)] == [(*row, "") for quotes in pages for row in quotes]

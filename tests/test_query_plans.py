@@ -6,12 +6,13 @@ import pytest
 
 from quotelake.analytics import queries as analytics
 from quotelake.ingest import queries as ingest
+from quotelake.operators.daily_rankings import with_rankings
 from quotelake.operators.skew import GROUP_LIMIT_SETTING, attach
-from quotelake.plans.mart import build_mart, with_rankings
+from quotelake.plans.mart import build_mart
 from quotelake.quality import queries as quality
 from quotelake.reports import queries as reports
 from quotelake.reports.market import recent_trend
-from quotelake.sources.datasets import read_dataset
+from quotelake.storage.datasets import read_dataset
 
 SHUFFLE = r"Exchange (?:hash|range)partitioning"
 
@@ -85,7 +86,8 @@ def test_a_page_is_parsed_once_and_in_the_jvm(spark, data_dir, plan_of, query):
     "query",
     [quality.page_gaps_and_repeats, quality.staging_orphans, quality.staging_table_contract, reports.quote_lineage],
 )
-def test_payloads_are_not_read_for_metadata(spark, data_dir, plan_of, query):
+def test_payloads_are_not_read_for_metadata(spark, data_dir, plan_of, monkeypatch, query):
+    monkeypatch.setattr("quotelake.quality.snapshots.materialize", lambda rows, _: rows)
     plan = plan_of(query(spark, data_dir))
     assert "raw_pages" in plan and "payload" not in plan
 

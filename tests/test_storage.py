@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quotelake.session import default_setting, run_together
-from quotelake.sources.datasets import on_all_cores
-from quotelake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
-from quotelake.sources.tables import Table
+from quotelake.storage import datasets, files
+from quotelake.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
+from quotelake.storage.tables import Table
 from tests.support import DAY, day, frame, stored_files, values
 
 SCHEMA = {"id": "bigint", "base_date": "date", "note": "string"}
@@ -97,7 +97,9 @@ def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
     assert ended == [5]
 
 
-def test_a_scan_that_already_uses_the_cores_is_not_shuffled(spark):
-    rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert on_all_cores(rows) is rows
-    assert values(on_all_cores(rows.coalesce(1)), "id") == list(range(100))
+def test_only_a_small_dataset_is_shuffled_for_parsing(spark, data_root, monkeypatch):
+    source = (spark, f"{data_root}/sf0.001", "raw_pages")
+    plain, dealt_out = datasets.read_dataset(*source), datasets.read_for_parsing(*source)
+    assert not dealt_out.sameSemantics(plain) and values(dealt_out) == values(plain)
+    monkeypatch.setattr(files, "total_bytes", lambda *_: 2**40)
+    assert datasets.read_for_parsing(*source).sameSemantics(plain)
