@@ -49,17 +49,39 @@ def decode_pages(rows: DataFrame, text: str, *, with_items: bool = False) -> Dat
     Its fields are ``is_json``, ``has_envelope``, ``has_result_code``, ``is_success``,
     ``result_message``, ``has_page_no``, ``page_no``, ``has_total_count``, ``total_count``,
     ``badly_shaped``, ``item_count`` and, if asked for, ``items``. Without ``with_items`` the
-    parser only counts the items, which is much cheaper.
+    parser only counts the items, which is cheaper.
     """
     item_schema = ITEM_SCHEMA if with_items else "struct<>"
+    parsed = _parse(rows, _with_quoted_numbers(text) if with_items else text, item_schema)
+    # A filter cannot be pushed below a generator, where it would repeat the parse for every field.
+    return parsed.selectExpr(*rows.columns, f"explode(array({_description(item_schema, with_items)})) AS page")
+
+
+def _parse(rows: DataFrame, text: str, item_schema: str) -> DataFrame:
+    """Add ``_is_json``, the typed ``_response`` and, for an irregular page, its item ``_node``."""
     response = response_schema(item_schema)
     frame_schema = f"framed array<struct<response: {response}, end_of_document: boolean>>, corrupt string"
     fits = "_strict.corrupt IS NULL AND size(_strict.framed) = 2 AND get(_strict.framed, 1).end_of_document"
     loose_response = f"try_variant_get(_loose, '$.framed[0].response', '{response}')"
-    listed_items = "_response.body.items.item"
+    steps = named(
+        _text=text,
+        _strict=f"from_json({_framed('_text')}, '{frame_schema}', {_STRICT_JSON})",
+        _fits=f"({fits}) IS TRUE",
+        _is_json=f"_fits OR {is_json('_text')}",
+        _loose=f"IF(_is_json AND NOT _fits, try_parse_json({_framed('_text')}), NULL)",
+        _response=f"IF(_fits, get(_strict.framed, 0).response, {loose_response})",
+        _node="try_variant_get(_loose, '$.framed[0].response.body.items.item')",
+        _node_text="to_json(_node)",
+    )
+    for step in steps:
+        rows = rows.select("*", step)
+    return rows
+
+
+def _description(item_schema: str, with_items: bool) -> str:
     lone_item = "startswith(_node_text, '{') AND _node_text != '{}'"
     no_items = ", ".join(f"'{spelling}'" for spelling in _NO_ITEMS)
-    items = f"coalesce({listed_items}, IF({lone_item}, array(try_cast(_node AS {item_schema})), array()))"
+    items = f"coalesce(_response.body.items.item, IF({lone_item}, array(try_cast(_node AS {item_schema})), array()))"
     fields = {
         "is_json": "_is_json",
         "has_envelope": "_response.header IS NOT NULL AND _response.body IS NOT NULL",
@@ -74,24 +96,7 @@ def decode_pages(rows: DataFrame, text: str, *, with_items: bool = False) -> Dat
         "item_count": f"size({items})",
         **({"items": items} if with_items else {}),
     }
-    page = "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
-    return (
-        rows.select("*", *named(_text=_with_quoted_numbers(text) if with_items else text))
-        .select("*", *named(_strict=f"from_json({_framed('_text')}, '{frame_schema}', {_STRICT_JSON})"))
-        .select("*", *named(_fits=f"({fits}) IS TRUE"))
-        .select("*", *named(_is_json=f"_fits OR {is_json('_text')}"))
-        .select("*", *named(_loose=f"IF(_is_json AND NOT _fits, try_parse_json({_framed('_text')}), NULL)"))
-        .select(
-            "*",
-            *named(
-                _response=f"IF(_fits, get(_strict.framed, 0).response, {loose_response})",
-                _node="try_variant_get(_loose, '$.framed[0].response.body.items.item')",
-            ),
-        )
-        .select("*", *named(_node_text="to_json(_node)"))
-        # A filter cannot be pushed below a generator, where it would repeat the parse per field.
-        .selectExpr(*rows.columns, f"explode(array({page})) AS page")
-    )
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
 def _framed(text: str) -> str:

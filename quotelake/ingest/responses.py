@@ -75,7 +75,8 @@ def plan_pages(answers: DataFrame) -> DataFrame:
     last_page = f"least((block + 1) * {PAGES_PER_BLOCK}, page_count)"
     return (
         _planned_blocks(answers)
-        .repartition(*RUN_KEY, "block")
+        # A fixed number of tasks, because blocks look tiny until they are expanded.
+        .repartition(answers.sparkSession.sparkContext.defaultParallelism, *RUN_KEY, "block")
         .selectExpr("*", f"explode(sequence({first_page}, {last_page})) AS number")
         .select(
             *RUN_KEY,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import copy_context
 from typing import Any
 
@@ -28,16 +28,22 @@ def build_session(name: str = "quotelake", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Use ``value`` inside the block, unless the session already has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use ``value`` inside the block, and then put back what the session had."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        elif before != str(value):
+            spark.conf.set(key, before)
+
+
+def default_setting(spark: SparkSession, key: str, value: object) -> AbstractContextManager[None]:
+    """Use ``value`` inside the block, unless the session already has a value of its own."""
+    return setting(spark, key, value) if spark.conf.get(key, None) is None else nullcontext()
 
 
 def short_methods(spark: SparkSession) -> AbstractContextManager[None]:

@@ -25,12 +25,12 @@ _SPLIT_BYTES = 4 * 1024 * 1024
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its declared schema."""
-    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with the schema of its files, for audits: a declared one would hide lost columns."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(_path(data_dir, name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     pages = read_dataset(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = files.total_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SPLIT_BYTES / 2
+    is_small = dataset_bytes(spark, data_dir, name) < cores * _SPLIT_BYTES / 2
     return pages.repartition(cores, pages.columns[0]) if is_small else pages
 
 
@@ -48,3 +48,12 @@ def read_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every page that is still known, archived or current. No payload is read."""
     current = read_dataset(spark, data_dir, "raw_pages").drop("payload")
     return read_dataset(spark, data_dir, "archived_pages").unionByName(current)
+
+
+def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a dataset's files."""
+    return files.total_bytes(spark, _path(data_dir, name))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -78,16 +78,13 @@ class Table:
             self._write(self._null_row().withColumn(self.partition, F.explode(F.lit(emptied))), "overwrite")
         return written
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[Partition]:
-        """Insert rows, or replace stored ones with the same key. Returns the partitions touched.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Written:
+        """Insert rows, or replace stored ones with the same key, rewriting only their partitions.
 
         ``rows`` is read several times, and the key must decide the partition.
         """
-        touched = self.partitions_of(rows)
-        if touched:
-            kept = self.read(touched).join(rows.select(*key), list(key), "left_anti")
-            self.replace(kept.unionByName(rows.selectExpr(*self.schema)))
-        return touched
+        kept = self.read(self.partitions_of(rows)).join(rows.select(*key), list(key), "left_anti")
+        return self.replace(kept.unionByName(rows.selectExpr(*self.schema)))
 
     def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
@@ -102,9 +99,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
         written = Observation()
-        observed = rows.observe(
-            written, *named(row_count="count(*)", partitions=f"collect_set({self.partition})")
-        )
+        observed = rows.observe(written, *named(row_count="count(*)", partitions=f"collect_set({self.partition})"))
         writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
         with small_tasks(self.spark):
             writer.parquet(self.path)

@@ -1,7 +1,6 @@
 """Tables that are kept current from streams, for dashboards and alerts.
 
-Each job keeps its table and its checkpoint under ``folder``. A batch writes whole current rows
-rather than increments, so a replayed batch changes nothing.
+Each job keeps its table and its checkpoint under ``folder``. A replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -37,17 +36,34 @@ class Monitor(NamedTuple):
 
 
 def source_health(responses: DataFrame, folder: str) -> Monitor:
-    """Calls per UTC hour, by outcome. A call that is logged again, however late, counts once."""
-    counts = {f"{outcome}_count": f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
-    hourly = (
+    """Calls per UTC hour, by outcome. A call that is logged again, however late, counts once.
+
+    Calls are remembered by an aggregate, which unlike ``dropDuplicates`` merges a flood of repeats
+    before the shuffle. Each hour's row names the last batch added to it, so none is added twice.
+    """
+    # In a stream, the current timestamp is that of the batch, also when the batch is replayed.
+    new_calls = (
         triage(responses)
-        .select("fetch_id", "fetched_at", "outcome")
-        .dropDuplicates(["fetch_id"])
-        .groupBy(F.window("fetched_at", "1 hour"))
-        .agg(*named(call_count="count(*)", **counts))
-        .selectExpr("window.start AS window_start", "call_count", *counts)
+        .selectExpr("fetch_id", "fetched_at", "outcome", "current_timestamp() AS batch_time")
+        .groupBy("fetch_id", "fetched_at", "outcome")
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
     )
-    return _upserting(hourly, ["window_start"], folder, f"unix_seconds(window_start) DIV {_SECONDS_PER_FOUR_WEEKS}")
+    counts = {"call_count": "count(*)", **{f"{name}_count": f"count_if(outcome = '{name}')" for name in OUTCOMES}}
+    schema = {"window_start": "timestamp", **dict.fromkeys(counts, "bigint"), "batch_id": "bigint"}
+    four_weeks = f"unix_seconds(window_start) DIV {_SECONDS_PER_FOUR_WEEKS}"
+    table = Table(responses.sparkSession, f"{folder}/table", schema, "part", derived_from=four_weeks)
+
+    def update(calls: DataFrame, batch_id: int) -> None:
+        hour = F.window("fetched_at", "1 hour")["start"].alias("window_start")
+        added = calls.groupBy(hour).agg(*named(**counts, batch_id=f"{batch_id}L"))
+        stored = table.read(table.partitions_of(added))
+        merged = stored.unionByName(added.join(stored, ["window_start", "batch_id"], "left_anti"))
+        totals = {name: f"sum({name})" for name in counts}
+        table.replace(merged.groupBy("window_start").agg(*named(**totals, batch_id="max(batch_id)")))
+
+    writer = for_each_batch(new_calls, f"{folder}/checkpoint", update, "update")
+    return Monitor(writer, lambda: table.read().drop("batch_id"))
 
 
 def latest_quotes(batches: DataFrame, folder: str, buckets: int = INSTRUMENT_BUCKETS) -> Monitor:

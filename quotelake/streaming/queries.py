@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.plans.collect import import_raw
 from quotelake.plans.queries import published_lake
 from quotelake.schemas import PAGE_KEY
-from quotelake.session import default_setting
-from quotelake.storage.datasets import DATASETS, read_dataset
+from quotelake.session import setting
+from quotelake.storage.datasets import DATASETS, dataset_bytes, read_dataset
 from quotelake.storage.scratch import new_folder
 from quotelake.storage.tables import Lake
 from quotelake.streaming import monitors
@@ -22,6 +22,10 @@ from quotelake.streaming.ingest import ingest_responses
 from quotelake.streaming.publish import publish_arrivals
 from quotelake.streaming.runner import catch_up, deliveries, read_landing
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_STATE_STORES = 4
+_INPUT_BYTES_PER_STORE = 4 * 1024 * 1024
+
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw after the responses were streamed into it: the pages of every complete, sound run."""
@@ -73,11 +77,17 @@ def stream_page_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, job: Callable[..., monitors.Monitor], *datasets: str) -> DataFrame:
     folder = new_folder(spark, "stream")
     landings = {name: f"{folder}/landing/{name}" for name in datasets}
+    state_stores = _state_stores(spark, sum(dataset_bytes(spark, data_dir, name) for name in datasets))
     for delivery in zip(*(deliveries(read_dataset(spark, data_dir, name)) for name in datasets)):
         for rows, landing in zip(delivery, landings.values()):
             rows.write.mode("append").parquet(landing)
         monitor = job(*(read_landing(spark, landing, DATASETS[name]) for name, landing in landings.items()), folder)
-        # Every state store is committed in every batch, so Spark's default of 200 is only overhead.
-        with default_setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+        with setting(spark, _SHUFFLE_PARTITIONS, state_stores):
             catch_up(monitor.writer)
     return monitor.read()
+
+
+def _state_stores(spark: SparkSession, input_bytes: int) -> int:
+    """Every store is committed in every batch, even if empty, and Spark cannot merge small ones."""
+    wanted = max(input_bytes // _INPUT_BYTES_PER_STORE, _FEWEST_STATE_STORES)
+    return min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

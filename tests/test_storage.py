@@ -53,7 +53,7 @@ def test_an_upsert_into_buckets_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), SCHEMA, "bucket", derived_from="pmod(id, 2)")
     table.upsert(frame(spark, SCHEMA, [(1, DAY, "old"), (2, DAY, "old"), (3, DAY, "old")]), ["id"])
     for _ in range(2):
-        assert table.upsert(frame(spark, SCHEMA, [(3, DAY, "new"), (5, DAY, "new")]), ["id"]) == [1]
+        assert table.upsert(frame(spark, SCHEMA, [(3, DAY, "new"), (5, DAY, "new")]), ["id"]) == (3, [1])
         assert values(table.read(), "id", "note") == [(1, "old"), (2, "old"), (3, "new"), (5, "new")]
 
 
