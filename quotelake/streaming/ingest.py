@@ -53,4 +53,4 @@ def _settle_runs(raw: Table, held: Table, runs: DataFrame, dates: list[date]) ->
 
     stored = raw.read()
     missing = wanted.join(stored.where(is_among("requested_base_date", dates)), PAGE_KEY, "left_anti")
-    raw.append(as_raw_rows(missing, belonging_to(calls, wanted, call_key), stored))
+    raw.append(as_raw_rows(missing, dates, belonging_to(calls, wanted, call_key), stored))
