@@ -14,10 +14,10 @@ from quotelake.ingest.responses import triage
 from quotelake.operators.as_of import carry_forward
 from quotelake.operators.skew import attach, belonging_to
 from quotelake.plans.collect import prepare_collection
-from quotelake.plans.daily import DAY_OUTCOME, FAILURE_REASON, days_to_collect, judge_runs, stop_at
+from quotelake.plans.daily import DAY_OUTCOME, FAILURE_REASON, days_to_collect, judge_runs, one_per_feed, stop_at
 from quotelake.plans.publish import publish_inspected
 from quotelake.quality.inspection import inspect_runs
-from quotelake.schemas import BACKFILL_REQUEST, REQUESTED_DAY, RUN_KEY, ddl
+from quotelake.schemas import BACKFILL_REQUEST, REQUESTED_DAY, RUN_KEY
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource
 from quotelake.storage.scratch import materialize
 from quotelake.storage.tables import Lake
@@ -64,9 +64,9 @@ def backfill(
 
     A feed stops at its first failed date. That raises, once all earlier dates are published.
     """
-    dates = [f"{day:%Y%m%d}" for day in (first_date, last_date or first_date)]
-    rows = [(number, feed_id, None, *dates, page_size) for number, feed_id in enumerate(feed_ids, 1)]
-    requests = lake.spark.createDataFrame(rows, ddl(BACKFILL_REQUEST))
+    first, last = (f"{day:%Y%m%d}" for day in (first_date, last_date or first_date))
+    arguments = {"base_date_arg": first, "end_date_arg": last, "num_of_rows": page_size}
+    requests = one_per_feed(lake.spark, BACKFILL_REQUEST, feed_ids, arguments)
     rejected = check_requests(requests).where("verdict != 'ok'").first()
     if rejected:
         raise ValueError(f"the backfill is rejected: {rejected.verdict}")
