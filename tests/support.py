@@ -187,11 +187,11 @@ def stored_files(folder):
     return sorted(str(path) for path in folder.rglob("*.parquet"))
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(result, sql, data_dir, tables=DATASETS):
     """Compare columns and rows with what DuckDB gives; doubles may differ by rounding."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in DATASETS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         expected = pa.table(database.sql(sql))
     actual = result.toArrow()
