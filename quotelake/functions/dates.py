@@ -32,9 +32,11 @@ def date_array(dates: Iterable[date]) -> str:
     return f"CAST(array({_date_list(dates)}) AS array<date>)"
 
 
-def is_among(day: str, dates: Collection[date]) -> str:
-    """True if the day is one of the dates. This reaches the scan, where it prunes partitions."""
-    return f"({day} IN ({_date_list(dates)}))" if dates else "false"
+def is_among(day: str, dates: Collection[date | None]) -> str:
+    """True if the day is one of the dates, or null like one. This reaches the scan, where it prunes partitions."""
+    known = _date_list(filter(None, dates))
+    listed = f"({day} IN ({known}))" if known else "false"
+    return f"({listed} OR {day} IS NULL)" if None in dates else listed
 
 
 def require_lookback(days: int) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from quotelake.functions import named
@@ -27,14 +30,15 @@ def with_metrics(quotes: DataFrame) -> DataFrame:
     )
 
 
-def with_rankings(quotes: DataFrame) -> DataFrame:
+def with_rankings(quotes: DataFrame, oversized: Sequence[date] | None = None) -> DataFrame:
     """Add the metrics and the three ranks, which span all feeds and markets of a date.
 
     The rows come out clustered by date, ready to be written without another shuffle.
     """
-    return with_dense_ranks(with_metrics(quotes), "base_date", [MOVEMENT, VOLUME, VALUE], clustered=True)
+    rankings = [MOVEMENT, VOLUME, VALUE]
+    return with_dense_ranks(with_metrics(quotes), "base_date", rankings, clustered=True, oversized=oversized)
 
 
-def mart_rows(staging: DataFrame) -> DataFrame:
+def mart_rows(staging: DataFrame, oversized: Sequence[date] | None = None) -> DataFrame:
     """The rankings of whole Staging dates. A row bears its quote's stamp, so stale ones show."""
-    return with_rankings(staging).selectExpr("*", "processed_at AS calculated_at")
+    return with_rankings(staging, oversized).selectExpr("*", "processed_at AS calculated_at")

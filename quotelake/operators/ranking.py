@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions import named
 from quotelake.functions.dates import is_among
 from quotelake.operators.ordering import with_position
 from quotelake.operators.skew import oversized_dates
@@ -29,20 +31,27 @@ class Ranking(NamedTuple):
 
 
 def with_dense_ranks(
-    rows: DataFrame, date_column: str, rankings: Sequence[Ranking], *, clustered: bool = False
+    rows: DataFrame,
+    date_column: str,
+    rankings: Sequence[Ranking],
+    *,
+    clustered: bool = False,
+    oversized: Sequence[date | None] | None = None,
 ) -> DataFrame:
     """Add one bigint column per ranking. Ties share a rank and leave no gap.
 
-    The rows per date are counted first. Dates that fit a task get all their ranks from windows
-    behind a single shuffle. Larger dates are never brought together: their distinct values are
-    numbered across the cluster and joined back. With ``clustered``, these too end up in as few
-    tasks per date as their size allows.
+    The rows per date are counted first, unless the caller knows the ``oversized`` dates. Dates
+    that fit a task get all their ranks from windows behind a single shuffle. Larger dates are never
+    brought together: their distinct values are numbered across the cluster and joined back. With
+    ``clustered``, these too end up in as few tasks per date as their size allows. Both ways give
+    the same ranks, and in both a null date or ``within`` value is a group like any other.
     """
-    oversized = oversized_dates(rows, date_column)
+    if oversized is None:
+        oversized = oversized_dates(rows, date_column)
     if not oversized:
         return _rank_in_windows(rows, date_column, rankings)
     is_oversized = is_among(date_column, oversized)
-    small = _rank_in_windows(rows.where(f"NOT {is_oversized}"), date_column, rankings)
+    small = _rank_in_windows(rows.where(f"{is_oversized} IS NOT TRUE"), date_column, rankings)
     large = _rank_across_tasks(rows.where(is_oversized), date_column, rankings)
     return small.unionByName(large.hint("rebalance", date_column) if clustered else large)
 
@@ -86,14 +95,15 @@ def _rank_in_windows(rows: DataFrame, date_column: str, rankings: Sequence[Ranki
 def _rank_across_tasks(rows: DataFrame, date_column: str, rankings: Sequence[Ranking]) -> DataFrame:
     """Both sides of each join are shuffled for it, so adaptive execution splits a huge tie."""
 
+    def keyed(ranking: Ranking) -> list[Column]:
+        # Inside a struct, nulls are equal.
+        return named(_group=f"struct({', '.join([date_column, *ranking.within])})", _value=ranking.value)
+
     def ranks_of_values(ranking: Ranking) -> DataFrame:
-        group = [date_column, *ranking.within]
-        values = rows.selectExpr(*group, f"{ranking.value} AS _value").where("_value IS NOT NULL").distinct()
-        return with_position(values, group, [F.desc("_value")], ranking.name)
+        values = rows.select(*keyed(ranking)).where("_value IS NOT NULL").distinct()
+        return with_position(values, ["_group"], [F.desc("_value")], ranking.name)
 
     lookups = run_together(rows.sparkSession, *(partial(ranks_of_values, ranking) for ranking in rankings))
-    ranked = rows
-    for (_, value, within), ranks in zip(rankings, lookups):
-        valued = ranked.selectExpr("*", f"{value} AS _value")
-        ranked = valued.join(ranks, [date_column, *within, "_value"], "left").drop("_value")
-    return ranked
+    for ranking, ranks in zip(rankings, lookups):
+        rows = rows.select("*", *keyed(ranking)).join(ranks, ["_group", "_value"], "left").drop("_group", "_value")
+    return rows

@@ -24,11 +24,11 @@ def group_row_limit(spark: SparkSession, total_rows: int) -> int:
     return min(max(total_rows // spark.sparkContext.defaultParallelism, _ALWAYS_FITS), _NEVER_FITS)
 
 
-def oversized_dates(rows: DataFrame, date_column: str) -> list[date]:
+def oversized_dates(rows: DataFrame, date_column: str) -> list[date | None]:
     """The dates with more rows than one task should sort. One count per date is collected."""
     sizes = dict(rows.groupBy(date_column).count().collect())
     limit = group_row_limit(rows.sparkSession, sum(sizes.values()))
-    return sorted(day for day, size in sizes.items() if size > limit)
+    return sorted((day for day, size in sizes.items() if size > limit), key=str)
 
 
 def has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:

@@ -55,6 +55,16 @@ def test_dense_ranks_do_not_depend_on_which_dates_are_split(spark, configure, sc
     assert values(ranked, "id", "in_side", "in_date") == list(expected)
 
 
+@pytest.mark.parametrize("limit", [100, 5, 3])
+def test_null_dates_groups_and_values_are_ranked_alike_on_both_paths(spark, configure, limit):
+    configure(GROUP_LIMIT_SETTING, str(limit))
+    cases = [(DAY, "a", 5), (DAY, "a", 5), (DAY, None, 9), (DAY, None, 2), (DAY, "a", None), (DAY, "a", 1)]
+    cases += [(None, "a", 3), (None, "a", 4), (None, None, 4), (None, "a", None)]
+    rows = frame(spark, SCORES, [(number, *case) for number, case in enumerate(cases)])
+    ranked = with_dense_ranks(rows, "base_date", [Ranking("place", "score", ("side",))])
+    assert values(ranked, "id", "place") == list(enumerate([1, 1, 1, 2, None, 2, 2, 1, 1, None]))
+
+
 def test_top_ranks_keep_every_tie(spark, scores):
     top = top_ranked(frame(spark, SCORES, scores), "base_date", Ranking("place", "score", ("side",)), 8)
     ranks = enumerate(dense_ranks(scores, lambda row: row[1:3]))
