@@ -8,7 +8,7 @@ from quotelake.ingest.quotes import item_fields, page_items, replay_runs, standa
 from quotelake.ingest.responses import judge_collections, page_answers, plan_progress, retry_outcomes, triage
 from quotelake.operators.gate import warn_about
 from quotelake.schemas import PAGE_KEY
-from quotelake.storage.datasets import read_dataset, read_for_parsing
+from quotelake.storage.datasets import read_dataset
 
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,21 +30,21 @@ def collection_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored item as untyped text, tagged with its page and its position there."""
-    return item_fields(page_items(read_for_parsing(spark, data_dir, "raw_pages")))
+    return item_fields(page_items(read_dataset(spark, data_dir, "raw_pages")))
 
 
 def standardize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored item as a typed quote, with the columns that could not be parsed."""
-    return standardize(page_items(read_for_parsing(spark, data_dir, "raw_pages")))
+    return standardize(page_items(read_dataset(spark, data_dir, "raw_pages")))
 
 
 def replay_raw_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quotes of every stored run that can be replayed. The other runs are logged."""
-    replay = replay_runs(read_for_parsing(spark, data_dir, "raw_pages"))
+    replay = replay_runs(read_dataset(spark, data_dir, "raw_pages"))
     warn_about(replay.failures, "runs cannot be replayed")
     return replay.quotes
 
 
 def unreplayable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored runs that cannot be replayed, why not, and whether collecting again may help."""
-    return replay_runs(read_for_parsing(spark, data_dir, "raw_pages")).failures
+    return replay_runs(read_dataset(spark, data_dir, "raw_pages")).failures

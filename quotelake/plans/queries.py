@@ -22,7 +22,7 @@ from quotelake.plans.release import finish_interrupted, new_release_folder, prep
 from quotelake.quality.inspection import inspect_runs
 from quotelake.schemas import PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
 from quotelake.sources.paged import RecordedSource
-from quotelake.storage.datasets import read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.datasets import read_dataset, read_page_history
 from quotelake.storage.scratch import materialize, scratch_scope
 from quotelake.storage.tables import Lake
 
@@ -66,19 +66,19 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each feed-day's newest sound stored run has replaced its snapshot."""
     lake = published_lake(spark, data_dir)
     with scratch_scope(spark):
-        publish_runs(lake, read_for_parsing(spark, data_dir, "raw_pages"))
+        publish_runs(lake, read_dataset(spark, data_dir, "raw_pages"))
     return lake.staging.read().drop("processed_at")
 
 
 def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and verify the stored runs, and report each run's counts and statuses."""
-    return publish_runs(Lake.in_scratch(spark), read_for_parsing(spark, data_dir, "raw_pages"))
+    return publish_runs(Lake.in_scratch(spark), read_dataset(spark, data_dir, "raw_pages"))
 
 
 def restart_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the Mart after a publish wrote only Staging and was then restarted."""
     lake = published_lake(spark, data_dir)
-    inspection = inspect_runs(read_for_parsing(spark, data_dir, "raw_pages"), keep_quotes=True)
+    inspection = inspect_runs(read_dataset(spark, data_dir, "raw_pages"), keep_quotes=True)
     winners = materialize(newest_publishable(inspection.runs()), "winners")
     dates = lake.staging.partitions_of(winners)
     prepare_release(lake, new_release_folder(lake).path, inspection.quotes_of(winners), winners, dates).write_staging()

@@ -16,7 +16,7 @@ from quotelake.quality.snapshots import (
     unverified,
     verify_snapshots,
 )
-from quotelake.storage.datasets import read_as_stored, read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.datasets import read_as_stored, read_dataset, read_page_history
 from quotelake.storage.scratch import materialize
 
 
@@ -42,17 +42,17 @@ def raw_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that each delivered quote breaks, with the page and position it came from."""
-    return inspect_runs(read_for_parsing(spark, data_dir, "raw_pages")).quote_findings()
+    return inspect_runs(read_dataset(spark, data_dir, "raw_pages")).quote_findings()
 
 
 def quote_run_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first quote error of each complete run, and whether a retry may help."""
-    return inspect_runs(read_for_parsing(spark, data_dir, "raw_pages")).first_quote_errors()
+    return inspect_runs(read_dataset(spark, data_dir, "raw_pages")).first_quote_errors()
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily quality report: page and quote faults per date and rule."""
-    return inspect_runs(read_for_parsing(spark, data_dir, "raw_pages")).scorecard()
+    return inspect_runs(read_dataset(spark, data_dir, "raw_pages")).scorecard()
 
 
 def duplicate_quote_keys(spark: SparkSession, data_dir: str) -> DataFrame:

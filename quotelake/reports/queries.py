@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.daily_rankings import VALUE, VOLUME
 from quotelake.reports import instruments, market, operations, top_lists
-from quotelake.storage.datasets import read_dataset, read_for_parsing, read_page_history
+from quotelake.storage.datasets import read_dataset, read_page_history
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def instrument_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run that counts for each feed-day, among retries, empty answers and restatements."""
-    return operations.run_standings(read_for_parsing(spark, data_dir, "raw_pages"))
+    return operations.run_standings(read_dataset(spark, data_dir, "raw_pages"))
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pending restatements would add, remove or change in published snapshots."""
-    raw = read_for_parsing(spark, data_dir, "raw_pages")
+    raw = read_dataset(spark, data_dir, "raw_pages")
     return operations.pending_restatements(raw, read_dataset(spark, data_dir, "staged_quotes"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas
-from quotelake.storage import files
 
 DATASETS = {
     "api_responses": schemas.RESPONSE,
@@ -19,9 +18,6 @@ DATASETS = {
     "backfill_requests": schemas.BACKFILL_REQUEST,
 }
 
-# By default Spark makes no smaller split of a file.
-_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its declared schema."""
@@ -33,27 +29,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset of pages, dealt out to all cores if it is too small for Spark to split.
-
-    JSON compresses so well that one split may hold far more parsing than one core should do alone.
-    """
-    pages = read_dataset(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = dataset_bytes(spark, data_dir, name) < cores * _SPLIT_BYTES / 2
-    return pages.repartition(cores, pages.columns[0]) if is_small else pages
-
-
 def read_page_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every page that is still known, archived or current. No payload is read."""
     current = read_dataset(spark, data_dir, "raw_pages").drop("payload")
     return read_dataset(spark, data_dir, "archived_pages").unionByName(current)
 
 
-def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a dataset's files."""
-    return files.total_bytes(spark, _path(data_dir, name))
-
-
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -38,12 +38,6 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> set[str
     return {path.removesuffix(f"/{file_name}") for path in matching(spark, f"{parent}/*/{file_name}")}
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,8 @@
 """The streaming jobs as queries over a folder of datasets.
 
 A query feeds a dataset's whole history to its job in several deliveries. The job stops after each
-one and resumes from its checkpoint for the next, as it does under a scheduler.
+one and resumes from its checkpoint for the next, as it does under a scheduler. ``stores`` is the
+number of partitions of a job's state, by default one per core of the cluster.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from quotelake.plans.collect import import_raw
 from quotelake.plans.queries import published_lake
 from quotelake.schemas import PAGE_KEY
 from quotelake.session import setting
-from quotelake.storage.datasets import DATASETS, dataset_bytes, read_dataset
+from quotelake.storage.datasets import DATASETS, read_dataset
 from quotelake.storage.scratch import new_folder
 from quotelake.storage.tables import Lake
 from quotelake.streaming import monitors
@@ -22,19 +23,15 @@ from quotelake.streaming.ingest import ingest_responses
 from quotelake.streaming.publish import publish_arrivals
 from quotelake.streaming.runner import catch_up, deliveries, read_landing
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEWEST_STATE_STORES = 4
-_INPUT_BYTES_PER_STORE = 4 * 1024 * 1024
 
-
-def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_ingest(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """Raw after the responses were streamed into it: the pages of every complete, sound run."""
     raw = Lake.in_scratch(spark).raw
 
     def job(responses: DataFrame, folder: str) -> monitors.Monitor:
         return monitors.Monitor(ingest_responses(responses, raw, folder), raw.read)
 
-    pages = _replay(spark, data_dir, job, "api_responses")
+    pages = _replay(spark, data_dir, stores, job, "api_responses")
     return pages.select(*PAGE_KEY, "fetch_id", "response_total_count", "returned_item_count", "collected_at")
 
 
@@ -49,45 +46,40 @@ def stream_incremental_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.mart.read().drop("calculated_at")
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """Which runs are complete and which are stuck, from the stream of Raw pages."""
-    return _replay(spark, data_dir, monitors.run_progress, "raw_pages")
+    return _replay(spark, data_dir, stores, monitors.run_progress, "raw_pages")
 
 
-def stream_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_health(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """The source's calls, timeouts and errors per hour, from the stream of responses."""
-    return _replay(spark, data_dir, monitors.source_health, "api_responses")
+    return _replay(spark, data_dir, stores, monitors.source_health, "api_responses")
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """Every instrument's current quote, from the stream of typed quotes."""
-    return _replay(spark, data_dir, monitors.latest_quotes, "quote_batches")
+    return _replay(spark, data_dir, stores, monitors.latest_quotes, "quote_batches")
 
 
-def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_market_overview(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """Each day's breadth, turnover and most traded instrument, from the stream of published quotes."""
-    return _replay(spark, data_dir, monitors.live_overview, "staged_quotes")
+    return _replay(spark, data_dir, stores, monitors.live_overview, "staged_quotes")
 
 
-def stream_page_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_reconciliation(spark: SparkSession, data_dir: str, stores: int | None = None) -> DataFrame:
     """Whether each page's items all arrived, from the streams of typed quotes and of pages."""
-    return _replay(spark, data_dir, monitors.page_reconciliation, "quote_batches", "archived_pages")
+    return _replay(spark, data_dir, stores, monitors.page_reconciliation, "quote_batches", "archived_pages")
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[..., monitors.Monitor], *datasets: str) -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, stores: int | None, job: Callable[..., monitors.Monitor], *datasets: str
+) -> DataFrame:
     folder = new_folder(spark, "stream")
     landings = {name: f"{folder}/landing/{name}" for name in datasets}
-    state_stores = _state_stores(spark, sum(dataset_bytes(spark, data_dir, name) for name in datasets))
     for delivery in zip(*(deliveries(read_dataset(spark, data_dir, name)) for name in datasets)):
         for rows, landing in zip(delivery, landings.values()):
             rows.write.mode("append").parquet(landing)
         monitor = job(*(read_landing(spark, landing, DATASETS[name]) for name, landing in landings.items()), folder)
-        with setting(spark, _SHUFFLE_PARTITIONS, state_stores):
+        with setting(spark, "spark.sql.shuffle.partitions", stores or spark.sparkContext.defaultParallelism):
             catch_up(monitor.writer)
     return monitor.read()
-
-
-def _state_stores(spark: SparkSession, input_bytes: int) -> int:
-    """Every store is committed in every batch, even if empty, and Spark cannot merge small ones."""
-    wanted = max(input_bytes // _INPUT_BYTES_PER_STORE, _FEWEST_STATE_STORES)
-    return min(wanted, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quotelake.session import default_setting, run_together
-from quotelake.storage import datasets, files
 from quotelake.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_root
 from quotelake.storage.tables import Table
 from tests.support import DAY, day, frame, stored_files, values
@@ -95,11 +94,3 @@ def test_steps_that_run_together_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
-
-
-def test_only_a_small_dataset_is_shuffled_for_parsing(spark, data_root, monkeypatch):
-    source = (spark, f"{data_root}/sf0.001", "raw_pages")
-    plain, dealt_out = datasets.read_dataset(*source), datasets.read_for_parsing(*source)
-    assert not dealt_out.sameSemantics(plain) and values(dealt_out) == values(plain)
-    monkeypatch.setattr(files, "total_bytes", lambda *_: 2**40)
-    assert datasets.read_for_parsing(*source).sameSemantics(plain)
