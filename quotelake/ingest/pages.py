@@ -2,11 +2,13 @@
 
 A regular page fits the declared schema and is parsed exactly once. The source also sends an
 object in place of a one-item list, several spellings of "no items", and plain garbage. Only those
-pages, which are few and short, are parsed again as a variant to learn their shape.
+pages, which are few and short, are parsed again, part by part, to learn their shape.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from quotelake.functions import named
@@ -26,14 +28,17 @@ _NO_ITEMS = ["null", '""', "{}", "false", "0", "0.0", "-0.0"]
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
-_END_MARK = '{"end_of_document":true}'
 
+# This is put into a page before it is parsed. No page can hold it, because no source knows it.
+_MARK = secrets.token_hex(8)
+_END_MARK = f'{{"end_of_document":"{_MARK}"}}'
+
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-def response_schema(item_schema: str = ITEM_SCHEMA) -> str:
-    """The type of a page's ``response``. Variants keep 0, "0", null and an absent key apart."""
-    header = "struct<resultCode: variant, resultMsg: string>"
-    body = f"struct<pageNo: variant, totalCount: variant, items: struct<item: array<{item_schema}>>>"
-    return f"struct<header: {header}, body: {body}>"
+# Variants keep 0, "0", null and an absent key apart.
+_HEADER = "struct<resultCode: variant, resultMsg: string>"
+_COUNTS = "pageNo: variant, totalCount: variant"
+_ITEM_PATH = "response.body.items.item"
 
 
 def is_json(text: str) -> str:
@@ -49,53 +54,79 @@ def decode_pages(rows: DataFrame, text: str, *, with_items: bool = False) -> Dat
     Its fields are ``is_json``, ``has_envelope``, ``has_result_code``, ``is_success``,
     ``result_message``, ``has_page_no``, ``page_no``, ``has_total_count``, ``total_count``,
     ``badly_shaped``, ``item_count`` and, if asked for, ``items``. Without ``with_items`` the
-    parser only counts the items, which is cheaper.
+    parser only counts the items, which is cheaper. Of a repeated key, the last value counts.
     """
-    item_schema = ITEM_SCHEMA if with_items else "struct<>"
-    parsed = _parse(rows, _with_quoted_numbers(text) if with_items else text, item_schema)
+    parsed = _parse(rows, _with_marked_numbers(text), ITEM_SCHEMA) if with_items else _parse(rows, text, "struct<>")
     # A filter cannot be pushed below a generator, where it would repeat the parse for every field.
-    return parsed.selectExpr(*rows.columns, f"explode(array({_description(item_schema, with_items)})) AS page")
+    return parsed.selectExpr(*rows.columns, f"explode(array({_description(with_items)})) AS page")
 
 
 def _parse(rows: DataFrame, text: str, item_schema: str) -> DataFrame:
-    """Add ``_is_json``, the typed ``_response`` and, for an irregular page, its item ``_node``."""
-    response = response_schema(item_schema)
-    frame_schema = f"framed array<struct<response: {response}, end_of_document: boolean>>, corrupt string"
-    fits = "_strict.corrupt IS NULL AND size(_strict.framed) = 2 AND get(_strict.framed, 1).end_of_document"
-    loose_response = f"try_variant_get(_loose, '$.framed[0].response', '{response}')"
+    """Add ``_is_json`` and the page's ``_parts``: its header, its counts, its items and their shape."""
+    body = f"struct<{_COUNTS}, items: struct<item: array<{item_schema}>>>"
+    document = f"struct<response: struct<header: {_HEADER}, body: {body}>, end_of_document: string>"
+    is_whole = f"size(_strict.framed) = 2 AND get(_strict.framed, 1).end_of_document = '{_MARK}'"
+    response = "get(_strict.framed, 0).response"
+    regular_parts = f"""struct(
+        {response}.header AS header,
+        IF({response}.body IS NULL, NULL, struct({response}.body.pageNo, {response}.body.totalCount)) AS counts,
+        {response}.body.items.item AS items,
+        false AS badly_shaped
+    )"""
     steps = named(
         _text=text,
-        _strict=f"from_json({_framed('_text')}, '{frame_schema}', {_STRICT_JSON})",
-        _fits=f"({fits}) IS TRUE",
+        _strict=f"from_json({_framed('_text')}, 'framed array<{document}>, corrupt string', {_STRICT_JSON})",
+        _fits=f"(_strict.corrupt IS NULL AND {is_whole}) IS TRUE",
         _is_json=f"_fits OR {is_json('_text')}",
-        _loose=f"IF(_is_json AND NOT _fits, try_parse_json({_framed('_text')}), NULL)",
-        _response=f"IF(_fits, get(_strict.framed, 0).response, {loose_response})",
-        _node="try_variant_get(_loose, '$.framed[0].response.body.items.item')",
-        _node_text="to_json(_node)",
+        _parts=f"CASE WHEN _fits THEN {regular_parts} WHEN _is_json THEN {_irregular_parts(item_schema)} END",
     )
     for step in steps:
         rows = rows.select("*", step)
     return rows
 
 
-def _description(item_schema: str, with_items: bool) -> str:
-    lone_item = "startswith(_node_text, '{') AND _node_text != '{}'"
+def _irregular_parts(item_schema: str) -> str:
+    """Each part is read by a parse of its own, which gives null if the part is not of that type."""
+
+    def at(path: str, kind: str) -> str:
+        for key in reversed(path.split(".")):
+            kind = f"struct<{key}: {kind}>"
+        return f"from_json(_text, '{kind}', {_STRICT_JSON}).{path}"
+
+    # With all strings emptied, an element that is an object cannot be taken for a string that spells one.
+    outlines = f"""from_json(regexp_replace(node, r'{_JSON_STRING}', '""'), 'array<string>')"""
+    element = f"from_json(IF(startswith(outline, '{{'), element, NULL), '{item_schema}')"
+    listed = f"zip_with({at(_ITEM_PATH, 'array<string>')}, {outlines}, (element, outline) -> {element})"
+    lone = f"filter(array({at(_ITEM_PATH, item_schema)}), item -> item IS NOT NULL AND node != '{{}}')"
     no_items = ", ".join(f"'{spelling}'" for spelling in _NO_ITEMS)
-    items = f"coalesce(_response.body.items.item, IF({lone_item}, array(try_cast(_node AS {item_schema})), array()))"
+    spelling = _unmarked(f"to_json({at(_ITEM_PATH, 'variant')})")
+    parts = f"""struct(
+        {at("response.header", _HEADER)} AS header,
+        {at("response.body", f"struct<{_COUNTS}>")} AS counts,
+        coalesce({listed}, {lone}) AS items,
+        exists(array({spelling}), s -> left(s, 1) NOT IN ('[', '{{') AND s NOT IN ({no_items})) AS badly_shaped
+    )"""
+    return f"transform(array({at(_ITEM_PATH, 'string')}), node -> {parts})[0]"
+
+
+def _description(with_items: bool) -> str:
     fields = {
         "is_json": "_is_json",
-        "has_envelope": "_response.header IS NOT NULL AND _response.body IS NOT NULL",
-        "has_result_code": "(to_json(_response.header.resultCode) != 'null') IS TRUE",
-        "is_success": f"to_json(_response.header.resultCode) <=> '\"{SUCCESS_CODE}\"'",
-        "result_message": "_response.header.resultMsg",
-        "has_page_no": "_response.body.pageNo IS NOT NULL",
-        "page_no": _count("_response.body.pageNo"),
-        "has_total_count": "_response.body.totalCount IS NOT NULL",
-        "total_count": _count("_response.body.totalCount"),
-        "badly_shaped": f"(left(_node_text, 1) NOT IN ('[', '{{') AND _node_text NOT IN ({no_items})) IS TRUE",
-        "item_count": f"size({items})",
-        **({"items": items} if with_items else {}),
+        "has_envelope": "_parts.header IS NOT NULL AND _parts.counts IS NOT NULL",
+        "has_result_code": "(to_json(_parts.header.resultCode) != 'null') IS TRUE",
+        "is_success": f"to_json(_parts.header.resultCode) <=> '\"{SUCCESS_CODE}\"'",
+        "result_message": _unmarked("_parts.header.resultMsg"),
+        "has_page_no": "_parts.counts.pageNo IS NOT NULL",
+        "page_no": _count("_parts.counts.pageNo"),
+        "has_total_count": "_parts.counts.totalCount IS NOT NULL",
+        "total_count": _count("_parts.counts.totalCount"),
+        "badly_shaped": "_parts.badly_shaped IS TRUE",
+        "item_count": "coalesce(array_size(_parts.items), 0)",
     }
+    if with_items:
+        exact = ", ".join(f"{_unmarked(f'item.{field.source}')} AS {field.source}" for field in QUOTE_FIELDS)
+        restored = f"transform(_parts.items, item -> struct({exact}))"
+        fields["items"] = f"IF(contains(_text, '{_MARK}'), {restored}, _parts.items)"
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
@@ -114,13 +145,19 @@ def _count(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) IN ('BIGINT', 'STRING'), {to_integer(digits, 'int')}, NULL)"
 
 
-def _with_quoted_numbers(text: str) -> str:
-    """Put quotes around item fields that are bare numbers, which the parser would read as floats.
+def _with_marked_numbers(text: str) -> str:
+    """Turn bare numbers into marked strings, because the parser would read them as floats.
 
-    Plain integers come through exactly, so a quick search for any other number goes first.
+    The scan steps over whole strings, so it finds numbers by their place alone. Plain integers
+    come through exactly and stay, and a quick search for any other number goes first.
     """
-    names = "|".join(field.source for field in QUOTE_FIELDS)
-    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    value_end = r"(?=\s*+[,\x7D])"
-    quoted = rf"""regexp_replace({text}, r'("(?:{names})"\s*:\s*)({number}){value_end}', '$1"$2"')"""
-    return f"IF({text} RLIKE r'[-.eE][+-]?[0-9]++{value_end}', {quoted}, {text})"
+    value_end = r"(?=\s*+[,\]\x7D])"
+    passed = rf'(?:[^"0-9-]++|{_JSON_STRING}|(?:0|-?[1-9][0-9]*+){value_end})*+'
+    number = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{value_end}"
+    marked = rf"""regexp_replace({text}, r'\G({passed})({number})', '$1"<{_MARK}$2>"')"""
+    return f"IF({text} RLIKE r'[-.eE][+-]?[0-9]++{value_end}', {marked}, {text})"
+
+
+def _unmarked(value: str) -> str:
+    """A field's text with its numbers as they were written, also inside a nested value."""
+    return f"""regexp_replace({value}, '"?<{_MARK}([^>]*)>"?', '$1')"""

@@ -50,9 +50,11 @@ def test_only_exactly_one_strict_json_value_is_json(spark):
     sound = page([item(1)])
     invalid = [None, "", " \n", "<fault/>", sound[:-1], sound[:90], f"{sound} x", f"{sound}}}", f"{sound},{sound}"]
     invalid += [f"{sound}]}}", f'{sound}],"x":[1', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}']
+    invalid += [sound + ',{"end_of_document":true}]} junk', "{1.5: 2}", "[01.5]", "[1.5.5]"]
     valid = [sound, f"\n {sound}\r\n", '{"a": 1, "a": 2}', '[{"a": 1, "a": 2}]', '"text"', "null"]
     expected = [False] * len(invalid) + [True] * len(valid)
     assert decoded(spark, invalid + valid, "is_json") == expected
+    assert decoded(spark, invalid + valid, "is_json", with_items=True) == expected
     assert decoded(spark, invalid, "has_envelope", "item_count") == [(False, 0)] * len(invalid)
     alone = frame(spark, "number int, text string", enumerate(invalid + valid))
     assert [verdict for _, verdict in values(alone, "number", is_json("text"))] == expected
@@ -86,9 +88,27 @@ def test_bare_values_keep_their_json_text(spark):
     assert (row.itms_nm, row.isin_cd) == ('"vs": 1.50, 한', None)
 
 
+def test_numbers_are_exact_wherever_they_stand(spark):
+    fields = r'{"f\u006ctRt": 0.123456789012345678, "itmsNm": {"vs": 1.50}, "vs": [1e2, "1e2"], "trqu": '
+    fields += "7" * 43 + "}"
+    payloads = [page("?", total=1).replace('"?"', shape) for shape in (fields, f"[{fields}]", f"[{fields}, 0.5]")]
+    found = item_fields(page_items(stored(spark, *payloads))).where("item_pos = 1")
+    expected = ("0.123456789012345678", '{"vs":1.50}', '[1e2,"1e2"]', "7" * 43)
+    assert values(found, "flt_rt", "itms_nm", "vs", "trqu") == [expected] * 3
+
+
+@pytest.mark.parametrize("with_items", [False, True])
+def test_a_repeated_key_spoils_no_page(spark, with_items):
+    shapes = [[item(1)], item(1), "", [item(1), 7]]
+    texts = [page(shape, total=1).replace('"numOfRows"', '"numOfRows": 1, "numOfRows"') for shape in shapes]
+    texts = [text.replace('"vs"', '"vs": 1, "vs"') for text in texts]
+    found = decoded(spark, texts, "is_success", "total_count", "badly_shaped", "item_count", with_items=with_items)
+    assert found == [(True, 1, False, count) for count in (1, 1, 0, 2)]
+
+
 def test_odd_list_elements_keep_their_position(spark):
-    items = item_fields(page_items(stored(spark, page([7, item(1), {}, item(1)]))))
-    assert values(items, "item_pos", "clpr") == [(1, None), (2, "1001"), (3, None), (4, "1001")]
+    items = item_fields(page_items(stored(spark, page([7, item(1), {}, item(1), json.dumps(item(2))]))))
+    assert values(items, "item_pos", "clpr") == [(1, None), (2, "1001"), (3, None), (4, "1001"), (5, None)]
 
 
 def test_an_item_becomes_a_typed_quote(spark):
