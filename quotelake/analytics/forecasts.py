@@ -1,6 +1,7 @@
 """Next-day models, trained on the older dates and scored on the newest fifth.
 
 Every feature is taken at the instrument's previous quote, so none can see the day it predicts.
+If no example precedes the held-out dates, a model is fitted to its baseline instead.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def forecast_direction(quotes: DataFrame, folder: str) -> Forecast:
         f"{so_far('count_if(close_price = open_price)')} / ({so_far('count(*)')} + 10)",
     ]
     examples = _examples(history, features, "IF(open_price > 0, CAST(close_price > open_price AS double), NULL)")
-    training, held_out = _split(examples, quotes)
+    even_odds = [(label, [0] * len(features)) for label in (0, 1)]
+    training, held_out = _split(examples, quotes, even_odds)
     usual = training.agg(F.avg("label")).first()[0]
     model = _train_and_reload(LogisticRegression(maxIter=20, regParam=1e-4, tol=1e-4), training, folder)
 
@@ -83,7 +85,8 @@ def forecast_volume(quotes: DataFrame, folder: str) -> Forecast:
         "IF(traded IS NULL, 1, 0)",
         f"IF(traded IS NULL, coalesce({usual}, 0), 0)",
     ]
-    training, held_out = _split(_examples(history, features, "coalesce(traded, 0)"), quotes)
+    repeats = [(last, [last] + [0] * (len(features) - 1)) for last in (0, 20, 40)]
+    training, held_out = _split(_examples(history, features, "coalesce(traded, 0)"), quotes, repeats)
     model = _train_and_reload(LinearRegression(solver="normal", regParam=1e-6), training, folder)
 
     scores = model.transform(held_out).select(
@@ -105,12 +108,17 @@ def _examples(history: DataFrame, features: Sequence[str], label: str) -> DataFr
     return stored.withColumn("features", array_to_vector("inputs"))
 
 
-def _split(examples: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(
+    examples: DataFrame, quotes: DataFrame, baseline: Sequence[tuple[int, list[int]]]
+) -> tuple[DataFrame, DataFrame]:
+    """The training and the held-out examples. ``baseline`` has labels and inputs that teach just the baseline."""
     dates = trading_days(quotes)
     is_held_out = F.expr(is_among("base_date", dates[-math.ceil(len(dates) / HELD_OUT_PART) :]))
     training = examples.where(~is_held_out)
     if training.isEmpty():
-        raise ValueError("there are no examples to train on before the held-out dates")
+        rows = ", ".join(f"({label}D, array{tuple(inputs)})" for label, inputs in baseline)
+        training = quotes.sparkSession.sql(f"VALUES {rows} AS baseline (label, inputs)")
+        training = training.withColumn("features", array_to_vector("inputs"))
     return training, examples.where(is_held_out)
 
 

@@ -1,6 +1,6 @@
 """Graphs, sketches and models as queries over a folder of datasets.
 
-What a query saves along the way, such as a model, goes to a new folder in scratch space.
+A query that learns something saves it in the new folder ``output``, by default one in scratch space.
 """
 
 from __future__ import annotations
@@ -60,31 +60,31 @@ def approx_similar_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_alikes(_quotes(spark, data_dir))
 
 
-def next_day_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_direction_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The learned chance that an instrument closes above its open, on held-out days."""
-    return forecast_direction(_quotes(spark, data_dir), new_folder(spark, "direction-model")).scores
+    return forecast_direction(_quotes(spark, data_dir), output or new_folder(spark, "direction-model")).scores
 
 
-def next_day_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_volume_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The learned forecast of each instrument's trading volume, on held-out days."""
-    return forecast_volume(_quotes(spark, data_dir), new_folder(spark, "volume-model")).scores
+    return forecast_volume(_quotes(spark, data_dir), output or new_folder(spark, "volume-model")).scores
 
 
-def instrument_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def instrument_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five segments of instruments by size, liquidity and intraday movement."""
-    return segment_instruments(_quotes(spark, data_dir), new_folder(spark, "segment-model"))
+    return segment_instruments(_quotes(spark, data_dir), output or new_folder(spark, "segment-model"))
 
 
-def common_move_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three common factors behind intraday moves. The instruments' exposures are stored."""
+def common_move_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The three common factors behind intraday moves. The instruments' exposures are saved."""
     model = learn_factors(_quotes(spark, data_dir))
-    materialize(model.exposures, "exposures")
+    model.exposures.write.parquet(output or new_folder(spark, "exposures"))
     return model.factors
 
 
-def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How unusual each published quote is, and a daily ranking of the suspicious ones."""
-    return score_anomalies(_quotes(spark, data_dir), new_folder(spark, "anomaly-profile"))
+    return score_anomalies(_quotes(spark, data_dir), output or new_folder(spark, "anomaly-profile"))
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
@@ -25,7 +25,7 @@ def segment_instruments(quotes: DataFrame, model_path: str, segments: int = SEGM
     """Cluster the instruments with enough opened quotes by k-means on their standardized traits.
 
     The scaling and the centres are saved at ``model_path`` as one Spark ML model, which can place
-    further instruments. Instruments that are all alike make one segment, and no model.
+    further instruments. If the instruments are all alike, or there is none, it has one segment.
     """
     traits = (
         quotes.where("open_price > 0")
@@ -35,13 +35,14 @@ def segment_instruments(quotes: DataFrame, model_path: str, segments: int = SEGM
         .drop("quote_count")
     )
     traits = materialize(traits, "traits")
-    if len(traits.select(*TRAITS).distinct().take(2)) < 2:
-        return traits.selectExpr("*", "0 AS segment")
+    # Spark's plain k-means fails on a single distinct point, of which both kinds make one segment.
+    clustering = KMeans(tol=0.01) if len(traits.select(*TRAITS).distinct().take(2)) == 2 else BisectingKMeans()
     stages = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1),
+        clustering.setParams(k=segments, predictionCol="segment", maxIter=50, seed=1),
     ]
-    model = Pipeline(stages=stages).fit(traits)
+    origin = quotes.sparkSession.range(1).select(*named(**dict.fromkeys(TRAITS, "0D")))
+    model = Pipeline(stages=stages).fit(origin if traits.isEmpty() else traits)
     model.save(model_path)
     return model.transform(traits).drop("traits", "features")

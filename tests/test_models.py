@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from quotelake.analytics import queries
 from quotelake.analytics.anomalies import score_anomalies
 from quotelake.analytics.factors import learn_factors
 from quotelake.analytics.forecasts import forecast_direction, forecast_volume
@@ -72,6 +73,21 @@ def test_forecasts_cope_with_a_market_in_which_nothing_ever_changes(spark, tmp_p
     assert volumes == pytest.approx([math.log(11)] * 2)
 
 
+def test_without_training_examples_the_forecasts_are_their_baselines(spark, tmp_path):
+    rows = [quote(number, day(on), trading_volume=number + on) for number in (3, 900) for on in (0, 1)]
+    quotes = frame(spark, STAGING, rows)
+    assert values(forecast_direction(quotes, str(tmp_path / "direction")).scores, "up_probability") == [0.5, 0.5]
+    volumes = values(forecast_volume(quotes, str(tmp_path / "volume")).scores, "predicted_log_volume")
+    assert volumes == pytest.approx([math.log(4), math.log(901)], abs=1e-3)
+
+
+def test_queries_save_what_they_learn_where_the_caller_says(spark, data_root, tmp_path):
+    queries.next_day_volume_forecast(spark, f"{data_root}/sf0.01", str(tmp_path / "volume"))
+    queries.common_move_factors(spark, f"{data_root}/sf0.01", str(tmp_path / "exposures"))
+    assert sorted(path.name for path in (tmp_path / "volume").iterdir()) == ["errors", "model"]
+    assert spark.read.parquet(str(tmp_path / "exposures")).select("exposure_3").count() > 0
+
+
 def test_segments_are_tight_and_their_model_is_saved(many_quotes, tmp_path):
     found = segment_instruments(many_quotes, str(tmp_path / "model")).toPandas()
     traits = found[list(TRAITS)]
@@ -90,6 +106,8 @@ def test_too_few_instruments_still_get_a_segment_but_no_factors(spark, tmp_path)
     quotes = frame(spark, STAGING, [quote(number, day(on)) for number in (1, 2) for on in range(21 - number)])
     assert values(segment_instruments(quotes, str(tmp_path / "one")), "isin_code", "segment") == [(isin(1), 0)]
     assert segment_instruments(quotes.limit(0), str(tmp_path / "none")).isEmpty()
+    for name in ("one", "none"):
+        assert len(PipelineModel.load(str(tmp_path / name)).stages[-1].clusterCenters()) == 1
     assert all(part.isEmpty() for part in learn_factors(quotes))
 
 
