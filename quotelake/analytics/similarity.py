@@ -1,7 +1,9 @@
 """Look-alike instruments across all feeds, found by locality-sensitive hashing.
 
 Random hyperplanes put vectors at a small angle into the same bucket (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002). Only vectors that share a bucket are scored.
+Estimation Techniques from Rounding Algorithms", 2002). More instruments need more hash tables, so
+vectors do not enter them. Signatures of 128 bytes do, whose differing bits estimate the angle, and
+only a short list of candidates per vector is then scored with its true cosine.
 """
 
 from __future__ import annotations
@@ -18,18 +20,23 @@ from pyspark.sql import DataFrame
 from quotelake.analytics.vectors import move_vectors
 from quotelake.functions import named
 from quotelake.operators.calendar import trading_days
-from quotelake.operators.skew import attach
+from quotelake.operators.skew import attach, belonging_to
 from quotelake.operators.tiles import TILE_ROWS, search_tiles
 from quotelake.schemas import INSTRUMENT
-from quotelake.storage.scratch import materialize
+from quotelake.storage.scratch import materialize, materialize_observing
 
 PEERS = 5
 CLOSE_COSINE = 0.8
 RECALL = 0.98
 
 _FEWEST_BITS = 3
+_SIGNATURE_BITS = 1024
+_CANDIDATES_PER_PEER = 6
+_CROWD_TABLES = 8
 _SEED = 1
 
+_MATCH = "shape string, peer_shape string, similarity double"
+
 
 def look_alikes(
     quotes: DataFrame,
@@ -40,26 +47,21 @@ def look_alikes(
 ) -> DataFrame:
     """Each instrument's closest ``peers`` by the true cosine of their intraday moves.
 
-    A pair right at the threshold is found with probability ``recall``, and closer pairs more
+    A pair right at the threshold shares a bucket with probability ``recall``, and closer pairs more
     surely. Instruments with the very same moves, which no hash can part, are searched as one shape.
     """
-    dates = trading_days(quotes)
-    members = move_vectors(quotes, dates).selectExpr("*", "md5(CAST(moves AS string)) AS shape")
-    members = materialize(members, "vectors")
+    members = move_vectors(quotes, trading_days(quotes)).selectExpr("*", "md5(CAST(moves AS string)) AS shape")
+    members, seen = materialize_observing(members, "vectors", count="count(*)")
     # One more than asked for, because an instrument is not its own peer.
     delegates = _first(members, "shape", "feed_id, isin_code", peers + 1)
-    shapes = delegates.where("place = 1").select("shape", "moves")
 
-    bits, tables = hashing_plan(members.count(), threshold, recall, tile_rows // 2)
-    hashed = shapes.mapInArrow(
-        partial(_with_buckets, bits=bits, tables=tables), "shape string, moves array<double>, buckets array<bigint>"
-    )
-    bucketed = materialize(hashed, "buckets").selectExpr("shape", "moves", "posexplode(buckets) AS (table_no, bucket)")
-    search = partial(_closest, peers=peers, threshold=threshold)
-    schema = "shape string, peer_shape string, similarity double"
+    bits, tables = hashing_plan(seen["count"], threshold, recall, tile_rows // 2)
+    shapes = delegates.where("place = 1").select("shape", "moves")
+    schema = "shape string, direction array<double>, signature binary, buckets array<bigint>"
+    shapes = materialize(shapes.mapInArrow(partial(_hashed, bits=bits, tables=tables), schema), "shapes")
     close_shapes = (
-        search_tiles(bucketed, ["table_no", "bucket"], "shape", search, schema, tile_rows)
-        .union(members.selectExpr("shape", "shape", "1D"))
+        _close_shapes(shapes, peers, threshold, tile_rows)
+        .union(shapes.selectExpr("shape", "shape", "1D"))
         .groupBy("shape", "peer_shape")
         .agg(*named(similarity="max(similarity)"))
     )
@@ -81,41 +83,89 @@ def hashing_plan(vector_count: int, threshold: float, recall: float, bucket_rows
     return bits, 1 if same_bucket >= recall else math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
 
+def _close_shapes(shapes: DataFrame, peers: int, threshold: float, tile_rows: int) -> DataFrame:
+    """Pairs with their true cosine. A vector is shuffled a fixed number of times, whatever the tables.
+
+    A candidate stays if, within the error of its signature, it may be among the best. If that holds
+    for a whole list, the shape is in a crowd that signatures cannot order. Crowds are so tight that
+    a few tables find them, and only there are the vectors themselves searched.
+    """
+    listed = _CANDIDATES_PER_PEER * peers
+    expected = _SIGNATURE_BITS * math.acos(threshold) / math.pi
+    screen = partial(_closest_signatures, count=listed, most_differing=expected + 3 * math.sqrt(expected))
+    estimates = _search(shapes, "signature", "buckets", screen, tile_rows).distinct()
+    last_peer = f"max(IF(place <= {peers}, differing, 0)) OVER (PARTITION BY shape)"
+    candidates = materialize(
+        _first(estimates.selectExpr("*", "-similarity AS differing"), "shape", "differing, peer_shape", listed)
+        .select("shape", "peer_shape", "place", *named(may_win=f"sqrt(differing) <= sqrt({last_peer}) + 1.25"))
+        .where("may_win"),
+        "candidates",
+    )
+
+    theirs = shapes.selectExpr("shape AS peer_shape", "direction AS peer_direction")
+    cosine = "least(aggregate(zip_with(direction, peer_direction, (a, b) -> a * b), 0D, (a, b) -> a + b), 1)"
+    scored = attach(candidates, theirs, ["peer_shape"]).join(shapes, "shape")
+    scored = scored.select("shape", "peer_shape", *named(similarity=cosine)).where(f"similarity >= {threshold}D")
+    crowded = belonging_to(shapes, candidates.where(f"place = {listed}"), ["shape"])
+    exact = partial(_closest_vectors, count=peers, threshold=threshold)
+    return scored.union(_search(crowded, "direction", f"slice(buckets, 1, {_CROWD_TABLES})", exact, tile_rows))
+
+
+def _search(shapes: DataFrame, compared: str, buckets: str, search: partial, tile_rows: int) -> DataFrame:
+    placed = shapes.selectExpr("shape", compared, f"posexplode({buckets}) AS (table_no, bucket)")
+    return search_tiles(placed, ["table_no", "bucket"], "shape", search, _MATCH, tile_rows)
+
+
 def _first(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
     """Spark applies a limit on a row number in every task before the shuffle."""
     placed = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
     return placed.where(f"place <= {count}")
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    matrix = np.asarray(pc.list_flatten(rows["moves"])).reshape(rows.num_rows, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
+def _hashed(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> Iterator[pa.RecordBatch]:
+    def as_lists(matrix: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
-def _with_buckets(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        width = len(batch["moves"][0])
-        vectors = _unit_vectors(batch, width)
-        planes = np.random.default_rng(_SEED).standard_normal((tables, width, bits))
+        moves = _matrix(batch["moves"])
+        vectors, random = moves / np.linalg.norm(moves, axis=1, keepdims=True), np.random.default_rng(_SEED)
+        signatures = np.packbits(vectors @ random.standard_normal((moves.shape[1], _SIGNATURE_BITS)) > 0, axis=1)
+        planes = random.standard_normal((tables, moves.shape[1], bits))
         buckets = np.column_stack([(vectors @ table > 0) @ (1 << np.arange(bits)) for table in planes])
-        offsets = np.arange(batch.num_rows + 1) * tables
-        yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+        columns = [batch["shape"], as_lists(vectors), pa.array(map(bytes, signatures)), as_lists(buckets)]
+        yield pa.record_batch(columns, names=["shape", "direction", "signature", "buckets"])
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
+def _closest_signatures(left: pa.Table, right: pa.Table, count: int, most_differing: float) -> pa.Table:
+    """Here a match's similarity is minus the number of differing bits."""
 
+    def signs(rows: pa.Table) -> np.ndarray:
+        bits = np.unpackbits(np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8))
+        return 2 * bits.reshape(-1, _SIGNATURE_BITS).astype(np.float32) - 1
 
-def _closest(left: pa.Table, right: pa.Table, peers: int, threshold: float) -> pa.Table:
+    return _best(left, right, (signs(left) @ signs(right).T - _SIGNATURE_BITS) / 2, count, -most_differing)
+
+
+def _closest_vectors(left: pa.Table, right: pa.Table, count: int, threshold: float) -> pa.Table:
+    vectors = _matrix(pa.concat_tables([left, right])["direction"])
+    return _best(left, right, np.minimum(vectors[: len(left)] @ vectors[len(left) :].T, 1.0), count, threshold)
+
+
+def _best(left: pa.Table, right: pa.Table, scores: np.ndarray, count: int, least: float) -> pa.Table:
     """Every shape's best matches in the other tile. Its best overall are among those of some tile."""
-    width = len((left if left.num_rows else right)["moves"][0])
-    cosines = np.minimum(_unit_vectors(left, width) @ _unit_vectors(right, width).T, 1.0)
-
-    def best(own: pa.Table, other: pa.Table, scores: np.ndarray) -> pa.Table:
-        rows, columns = np.nonzero(scores >= threshold)
-        order = np.lexsort((-scores[rows, columns], rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < peers]
-        rows, columns = rows[kept], columns[kept]
-        found = [own["shape"].take(rows), other["shape"].take(columns), scores[rows, columns]]
+
+    def one_way(own: pa.Table, other: pa.Table, scores: np.ndarray) -> pa.Table:
+        columns = np.argpartition(-scores, min(count, len(other)) - 1, axis=1)[:, :count]
+        rows, places = np.nonzero(np.take_along_axis(scores, columns, axis=1) >= least)
+        columns = columns[rows, places]
+        found = [own["shape"].take(rows), other["shape"].take(columns), scores[rows, columns].astype(float)]
         return pa.table(found, names=["shape", "peer_shape", "similarity"])
 
     if left is right:
-        np.fill_diagonal(cosines, -np.inf)
-        return best(left, left, cosines)
-    return pa.concat_tables([best(left, right, cosines), best(right, left, cosines.T)])
+        np.fill_diagonal(scores, -np.inf)
+        return one_way(left, left, scores)
+    return pa.concat_tables([one_way(left, right, scores), one_way(right, left, scores.T)])

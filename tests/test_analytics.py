@@ -141,6 +141,16 @@ def test_look_alikes_are_true_and_nearly_complete(many_quotes, tile_rows):
     assert len(true_peers & set(found)) >= 0.95 * len(true_peers) > 0
 
 
+def test_a_crowd_that_signatures_cannot_order_still_gets_its_true_peers(spark):
+    draw = np.random.default_rng(3)
+    closes = 10**6 + draw.integers(-30_000, 30_000, 24) + draw.integers(-60, 60, (400, 24))
+    rows = [quote(n, day(on), open_price=10**6, close_price=int(close)) for (n, on), close in np.ndenumerate(closes)]
+    unit = (closes - 10**6) / np.linalg.norm(closes - 10**6, axis=1, keepdims=True)
+    true_peers = {(isin(own), isin(peer)) for own, row in enumerate(unit @ unit.T) for peer in np.argsort(-row)[1:6]}
+    found = values(look_alikes(frame(spark, STAGING, rows), tile_rows=128), "isin_code", "peer_isin_code")
+    assert len(true_peers & set(found)) >= 0.95 * len(true_peers)
+
+
 def test_a_crowd_of_identical_instruments_gets_the_least_as_peers(spark):
     rows = [quote(number, day(on), close_price=1001 + on % 7) for number in range(300) for on in range(20)]
     too_still = [quote(999, day(on), close_price=1001 + on % 7, open_price=1000 if on else 0) for on in range(20)]
