@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
@@ -19,6 +19,34 @@ FEWEST_RETURNS = 20
 _SPAN = {"start_date": "min(base_date)", "end_date": "max(base_date)"}
 
 
+def adjusted_prices(quotes: DataFrame) -> DataFrame:
+    """Every quote's prices and volume, restated for all later splits and similar share changes.
+
+    Such an event shows as a new share count together with a previous close that the source has
+    restated. Earlier prices are multiplied by the restated over the stored close, and earlier
+    volumes divided by it. An instrument's newest quote is never adjusted.
+    """
+    base_price = "(CAST(close_price AS decimal(20,0)) - price_change)"
+    last_close = previous("close_price")
+    restated = f"{base_price} > 0 AND {last_close} > 0 AND {base_price} != {last_close}"
+    events = quotes.select(
+        "*",
+        *named(
+            is_event=f"(listed_share_count != {previous('listed_share_count')} AND {restated}) IS TRUE",
+            ratio=f"try_divide(CAST({base_price} AS double), {last_close})",
+        ),
+    )
+    later = Window.partitionBy(*INSTRUMENT).orderBy(F.desc("base_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product(F.expr("IF(is_event, ratio, NULL)")).over(later), F.lit(1.0))
+    prices = {f"adjusted_{name}": f"{name}_price * adjustment_factor" for name in ("open", "high", "low", "close")}
+    return events.withColumn("adjustment_factor", factor).select(
+        *QUOTE_KEY,
+        "is_event",
+        "adjustment_factor",
+        *named(**prices, adjusted_volume="try_divide(trading_volume, adjustment_factor)"),
+    )
+
+
 def instrument_versions(quotes: DataFrame) -> DataFrame:
     """One row per stretch in which an instrument kept its short code, name and market."""
     described = ["short_code", "item_name", "market_category"]

@@ -29,6 +29,11 @@ def top_list_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_lists.monthly_regulars(read_dataset(spark, data_dir, "staged_quotes"))
 
 
+def top_list_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each daily top list fared over the next 1, 5 and 20 trading days, beside the market."""
+    return top_lists.backtest_boards(read_dataset(spark, data_dir, "staged_quotes"))
+
+
 def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quote's traded-value rank against the previous trading day, and entries into the top ten."""
     return top_lists.value_rank_changes(read_dataset(spark, data_dir, "staged_quotes"))
@@ -74,6 +79,11 @@ def reported_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return instruments.misreported_changes(read_dataset(spark, data_dir, "staged_quotes"))
 
 
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote's prices and volume, restated for later splits so that its days can be compared."""
+    return instruments.adjusted_prices(read_dataset(spark, data_dir, "staged_quotes"))
+
+
 def close_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's latest available close for each calendar day, at most 14 days old."""
     return instruments.closes_as_of(read_dataset(spark, data_dir, "staged_quotes"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quotelake.ingest.sql import RUN, quotes_of
-from quotelake.plans.sql import BUILD_DAILY_RANKINGS, DIRECTION, NEWEST_RUN, RATE, STORED_RUNS
+from quotelake.plans.sql import BUILD_DAILY_RANKINGS, DIRECTION, NEWEST_RUN, RATE, STORED_RUNS, boards_of
 from quotelake.schemas import QUOTE
 
 BREADTH = """count(*) AS instrument_count, count(*) FILTER (close_price > open_price) AS up_count,
@@ -271,3 +271,44 @@ FROM (
     FROM runs GROUP BY ALL
 )
 GROUP BY feed_id"""
+
+SPLIT_ADJUSTED_PRICES = f"""
+WITH events AS (
+    SELECT feed_id, isin_code, base_date AS event_date, base / last_close AS ratio
+    FROM (
+        SELECT *, close_price::HUGEINT - price_change AS base, lag(close_price) OVER history AS last_close,
+            lag(listed_share_count) OVER history AS last_count
+        FROM staged_quotes {HISTORY}
+    )
+    WHERE listed_share_count <> last_count AND base > 0 AND last_close > 0 AND base <> last_close
+),
+factors AS (
+    SELECT feed_id, base_date, isin_code, count(*) FILTER (event_date = base_date) > 0 AS is_event,
+        coalesce(product(ratio) FILTER (event_date > base_date), 1) AS adjustment_factor
+    FROM staged_quotes LEFT JOIN events USING (feed_id, isin_code)
+    GROUP BY ALL
+)
+SELECT factors.*, open_price * adjustment_factor AS adjusted_open, high_price * adjustment_factor AS adjusted_high,
+    low_price * adjustment_factor AS adjusted_low, close_price * adjustment_factor AS adjusted_close,
+    trading_volume / adjustment_factor AS adjusted_volume
+FROM staged_quotes JOIN factors USING (feed_id, base_date, isin_code)"""
+
+TOP_LIST_BACKTEST = f"""
+WITH prices AS (FROM ({SPLIT_ADJUSTED_PRICES}) WHERE adjusted_close > 0),
+spans AS (
+    SELECT *, lead(base_date, horizon) OVER (PARTITION BY horizon ORDER BY base_date) AS end_date
+    FROM (SELECT DISTINCT base_date, unnest([1, 5, 20]) AS horizon FROM staged_quotes)
+    QUALIFY end_date IS NOT NULL
+),
+growths AS (
+    SELECT feed_id, base_date, isin_code, horizon, end_close / adjusted_close AS growth
+    FROM prices JOIN spans USING (base_date)
+    JOIN (SELECT feed_id, isin_code, base_date AS end_date, adjusted_close AS end_close FROM prices)
+        USING (feed_id, isin_code, end_date)
+)
+SELECT base_date, board, horizon, end_date, count(*) AS member_count, count(growth) AS priced_count,
+    avg(growth) AS mean_growth, market_growth
+FROM ({boards_of(BUILD_DAILY_RANKINGS)}) JOIN spans USING (base_date)
+LEFT JOIN growths USING (feed_id, base_date, isin_code, horizon)
+LEFT JOIN (SELECT base_date, horizon, avg(growth) AS market_growth FROM growths GROUP BY ALL) USING (base_date, horizon)
+GROUP BY ALL"""

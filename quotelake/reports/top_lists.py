@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.functions.dates import date_array
 from quotelake.functions.prices import change_rate, direction, exact_sum
 from quotelake.operators.calendar import trading_days, with_day_number
 from quotelake.operators.daily_rankings import MOVEMENT, VALUE, VOLUME, with_metrics
 from quotelake.operators.ranking import Ranking, top_ranked, with_dense_ranks
 from quotelake.operators.series import previous
+from quotelake.reports.instruments import adjusted_prices
 from quotelake.schemas import INSTRUMENT, QUOTE_KEY
 from quotelake.storage.scratch import materialize
 
 TOP = 10
+HORIZONS = (1, 5, 20)
+
+# Each daily board, and the rank in the Mart that puts a quote on it.
+BOARDS = {
+    "gainers": "IF(movement_direction = 'UP', movement_rank, NULL)",
+    "losers": "IF(movement_direction = 'DOWN', movement_rank, NULL)",
+    "volume": "trading_volume_rank",
+    "value": "trading_value_rank",
+}
+
+_SHOWN = ["item_name", "market_category", "close_price", "intraday_change_rate", "trading_volume", "trading_value"]
+BOARD_COLUMNS = [*QUOTE_KEY, *_SHOWN]
 
 
 def biggest_movers(quotes: DataFrame, limit: int = TOP) -> DataFrame:
@@ -37,33 +54,62 @@ def most_traded(quotes: DataFrame, ranking: Ranking, limit: int = TOP) -> DataFr
 
 def leaderboards(mart: DataFrame, limit: int = TOP) -> DataFrame:
     """One row per quote and daily board that it is on, from the Mart's stored ranks."""
-    boards = """stack(4,
-        'gainers', IF(movement_direction = 'UP', movement_rank, NULL),
-        'losers', IF(movement_direction = 'DOWN', movement_rank, NULL),
-        'volume', trading_volume_rank,
-        'value', trading_value_rank
-    ) AS (board, board_rank)"""
-    shown = ["item_name", "market_category", "close_price", "intraday_change_rate", "trading_volume", "trading_value"]
+    ranks = ", ".join(f"'{board}', {rank}" for board, rank in BOARDS.items())
     return (
         mart.where(" OR ".join(f"{ranking.name} <= {limit}" for ranking in (MOVEMENT, VOLUME, VALUE)))
-        .selectExpr("*", boards)
+        .selectExpr("*", f"stack({len(BOARDS)}, {ranks}) AS (board, board_rank)")
         .where(f"board_rank <= {limit}")
-        .selectExpr("board", *QUOTE_KEY, "board_rank", *shown)
+        .selectExpr("board", *QUOTE_KEY, "board_rank", *_SHOWN)
     )
 
 
-def monthly_regulars(quotes: DataFrame, limit: int = TOP) -> DataFrame:
-    """On how many days of each month an instrument made each of the four top lists, and any."""
-    listings = (
+def board_members(quotes: DataFrame, limit: int = TOP) -> DataFrame:
+    """One row per quote key and daily ``board`` that it is on, without ranking the other quotes."""
+    return (
         biggest_movers(quotes, limit)
-        .selectExpr(*QUOTE_KEY, "movement_direction AS board")
+        .selectExpr(*QUOTE_KEY, "IF(movement_direction = 'UP', 'gainers', 'losers') AS board")
         .union(most_traded(quotes, VOLUME, limit).selectExpr(*QUOTE_KEY, "'volume'"))
         .union(most_traded(quotes, VALUE, limit).selectExpr(*QUOTE_KEY, "'value'"))
     )
-    return listings.groupBy(*INSTRUMENT, *named(month_start="trunc(base_date, 'month')")).agg(
+
+
+def backtest_boards(quotes: DataFrame, horizons: Sequence[int] = HORIZONS, limit: int = TOP) -> DataFrame:
+    """Each board's mean growth in adjusted close over the next trading days, beside the whole market's.
+
+    A quote has a growth only if its instrument is quoted on the very day on which the horizon ends,
+    and both closes are positive. All horizons come from one shuffle by instrument.
+    """
+    days = trading_days(quotes)
+    growths = []
+    for horizon in horizons:
+        on_end_date = f"ORDER BY day_no RANGE BETWEEN {horizon} FOLLOWING AND {horizon} FOLLOWING"
+        growths.append(f"{horizon}, max(close) OVER (PARTITION BY feed_id, isin_code {on_end_date}) / close")
+    closes = adjusted_prices(quotes).selectExpr(*QUOTE_KEY, "adjusted_close AS close").where("close > 0")
+    grown = with_day_number(closes, days).select(*QUOTE_KEY, *named(growths=f"map({', '.join(growths)})"))
+    grown = materialize(grown, "growths")
+
+    by_horizon = grown.selectExpr("base_date", "explode(growths) AS (horizon, growth)")
+    market = by_horizon.groupBy("base_date", "horizon").agg(*named(market_growth="avg(growth)"))
+    growth = "growths[horizon]"
+    measures = {"member_count": "count(*)", "priced_count": f"count({growth})", "mean_growth": f"avg({growth})"}
+    return (
+        with_day_number(board_members(quotes, limit), days)
+        .join(grown, QUOTE_KEY, "left")
+        .withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .groupBy("base_date", "board", "horizon", *named(end_date=f"get({date_array(days)}, day_no + horizon)"))
+        .agg(*named(**measures))
+        .where("end_date IS NOT NULL")
+        .join(F.broadcast(market), ["base_date", "horizon"], "left")
+        .select("base_date", "board", "horizon", "end_date", *measures, "market_growth")
+    )
+
+
+def monthly_regulars(quotes: DataFrame, limit: int = TOP) -> DataFrame:
+    """On how many days of each month an instrument made each of the four top lists, and any."""
+    return board_members(quotes, limit).groupBy(*INSTRUMENT, *named(month_start="trunc(base_date, 'month')")).agg(
         *named(
-            gainer_days="count_if(board = 'UP')",
-            loser_days="count_if(board = 'DOWN')",
+            gainer_days="count_if(board = 'gainers')",
+            loser_days="count_if(board = 'losers')",
             volume_days="count_if(board = 'volume')",
             value_days="count_if(board = 'value')",
             listed_days="CAST(bit_count(bit_or(shiftleft(1L, day(base_date)))) AS bigint)",
