@@ -1,7 +1,8 @@
 """Start one job on a lake. Schedules, retries and alerts are left to whatever calls this.
 
-The exit code is 0 on success, 2 for bad arguments, 65 after a quality error, and 75 after a
-pagination error, for which collecting again may help.
+The exit code is 0 on success, 2 for bad arguments, 65 after a quality error, 69 if the source
+refused or garbled a page, and 75 if trying again may help: after a timeout, a server error, or
+pages that do not fit together.
 """
 
 from __future__ import annotations
@@ -11,22 +12,26 @@ import logging
 import os
 import re
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.errors import DataQualityError, PaginationError
+from quotelake.errors import DataQualityError, SourceError
 from quotelake.functions.dates import LOOKBACK_DAYS
-from quotelake.plans.backfill import backfill
-from quotelake.plans.daily import refresh
+from quotelake.operators.winners import newest_runs
+from quotelake.plans.backfill import backfill, date_range_requests, requested_days
+from quotelake.plans.daily import days_to_collect, refresh, stop_at_failures
 from quotelake.plans.dashboard import refresh_dashboard
 from quotelake.plans.mart import read_date, repair_mart
 from quotelake.plans.publish import republish_run
+from quotelake.plans.publish_log import verify_logged
 from quotelake.plans.release import finish_interrupted
+from quotelake.plans.steps import collect_step, publish_step
 from quotelake.reports.operations import freshness
+from quotelake.schemas import REQUESTED_DAY, RUN_KEY
 from quotelake.session import build_session
 from quotelake.sources.live import CONNECTIONS, LiveSource
-from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, RecordedSource
+from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, RecordedSource, fetch_runs
 from quotelake.storage import files
 from quotelake.storage.scratch import scratch_scope
 from quotelake.storage.tables import Lake
@@ -36,6 +41,7 @@ logger = logging.getLogger(__name__)
 SERVICE_KEY_VARIABLE = "QUOTELAKE_SERVICE_KEY"
 
 EXIT_QUALITY = 65
+EXIT_SOURCE = 69
 EXIT_TRY_AGAIN = 75
 
 _ROWS_SHOWN = 50
@@ -49,7 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     lake = Lake(spark or build_session(), args.lake)
-    if args.job not in (_refresh, _backfill) and not files.any_match(lake.spark, lake.root):
+    if args.job not in (_refresh, _backfill, _collect) and not files.any_match(lake.spark, lake.root):
         parser.error(f"there is no lake at {lake.root}")
     if args.report and files.any_match(lake.spark, args.report):
         parser.error(f"the report folder {args.report} exists already")
@@ -61,7 +67,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             report.show(_ROWS_SHOWN, truncate=False)
     except DataQualityError as error:
         logger.error("%s: %s", type(error).__name__, error)
-        return EXIT_TRY_AGAIN if isinstance(error, PaginationError) else EXIT_QUALITY
+        if error.retryable:
+            return EXIT_TRY_AGAIN
+        return EXIT_SOURCE if isinstance(error, SourceError) else EXIT_QUALITY
     except ValueError as error:
         parser.error(str(error))
     return 0
@@ -82,10 +90,43 @@ def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _backfill(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Publish a range of dates, stopping at the first that fails."""
-    report = backfill(lake, _source(lake, args), args.feeds, args.first_date, args.last_date, args.page_size)
+    source = _source(lake, args)
+    report = backfill(lake, source, args.feeds, args.first_date, args.last_date, args.page_size, resume=args.resume)
     return report.orderBy("feed_id", "base_date")
 
 
+def _collect(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Only collect dates into Raw, for a later publish."""
+    source = _source(lake, args)
+    requests = date_range_requests(lake.spark, args.feeds, args.first_date, args.last_date, args.page_size)
+    days = days_to_collect(requested_days(requests))
+    runs = collect_step(lake, fetch_runs(source, source.start_runs(days)))
+    report = days.join(runs, REQUESTED_DAY, "left").selectExpr(
+        "feed_id",
+        "requested_base_date AS base_date",
+        "run_id",
+        "IF(status = 'stored', status, 'failed') AS status",
+        "raw_page_count",
+        "raw_item_count",
+    )
+    return stop_at_failures(lake, report, "dates were not collected")
+
+
+def _publish(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Publish what was collected for some dates, without calling the source; fail if a newest run does."""
+    summary = publish_step(lake, _dates(args))
+    newest = newest_runs(lake.collected_runs.read(_dates(args)))
+    failed = summary.where("status LIKE '%failed'").join(newest, RUN_KEY, "left_semi")
+    failed = failed.selectExpr("feed_id", "requested_base_date AS base_date", "run_id", "'failed' AS status")
+    stop_at_failures(lake, failed, "dates were not published")
+    return summary
+
+
+def _verify(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Check the logged publishes of some dates against a fresh read of Staging and the Mart."""
+    return verify_logged(lake, _dates(args))
+
+
 def _republish(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Publish one stored run again, without calling the source."""
     return republish_run(lake, args.feed, args.date, args.run_id)
@@ -97,9 +138,9 @@ def _recover(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return repair_mart(lake.mart, lake.staging.read())
 
 
-def _dashboard(lake: Lake, _: argparse.Namespace) -> DataFrame:
+def _dashboard(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Rebuild the dashboard's tables."""
-    return refresh_dashboard(lake)["recent_trend"].orderBy("recency")
+    return refresh_dashboard(lake, args.namespace)["recent_trend"].orderBy("recency")
 
 
 def _rankings(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -112,6 +153,13 @@ def _status(lake: Lake, _: argparse.Namespace) -> DataFrame:
     return freshness(lake.staging.read(), lake.mart.read())
 
 
+def _dates(args: argparse.Namespace) -> list[date]:
+    count = ((args.last_date or args.first_date) - args.first_date).days + 1
+    if count < 1:
+        raise ValueError("the last date lies before the first")
+    return [args.first_date + timedelta(days) for days in range(count)]
+
+
 def _source(lake: Lake, args: argparse.Namespace) -> PageSource:
     if args.recorded:
         return RecordedSource(lake.spark.read.parquet(args.recorded))
@@ -151,9 +199,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="ISO instant")
     options.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
-    options = collecting_command("backfill", _backfill)
-    options.add_argument("--first-date", type=compact_date, required=True, help="yyyyMMdd")
-    options.add_argument("--last-date", type=compact_date, help="yyyyMMdd, included")
+    def with_dates(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--first-date", type=compact_date, required=True, help="yyyyMMdd")
+        options.add_argument("--last-date", type=compact_date, help="yyyyMMdd, included")
+        return options
+
+    options = with_dates(collecting_command("backfill", _backfill))
+    options.add_argument("--resume", action="store_true", help="skip finished dates, and retry a failed one twice")
+
+    with_dates(collecting_command("collect", _collect))
+    with_dates(command("publish", _publish))
+    with_dates(command("verify", _verify))
 
     options = command("republish", _republish)
     options.add_argument("--feed", type=int, default=1)
@@ -162,6 +218,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command("rankings", _rankings).add_argument("--date", type=compact_date, required=True, help="yyyyMMdd")
     command("recover", _recover)
-    command("dashboard", _dashboard)
+    command("dashboard", _dashboard).add_argument("--namespace", help="name them and the Mart in the catalog")
     command("status", _status)
     return parser

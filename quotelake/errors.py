@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 
 
 class DataQualityError(Exception):
-    """Data broke a rule. The message shows a few cases; ``findings`` holds all of them."""
+    """Data broke a rule. The message shows a few cases; ``findings`` holds all of them.
 
-    def __init__(self, message: str, findings: DataFrame | None = None):
+    ``retryable`` says whether running the job again may help.
+    """
+
+    def __init__(self, message: str, findings: DataFrame | None = None, *, retryable: bool = False):
         super().__init__(message)
         self.findings = findings
+        self.retryable = retryable
 
 
 class PaginationError(DataQualityError):
     """The pages of a run do not fit together, so collecting the day again may help."""
+
+
+class SourceError(DataQualityError):
+    """The source gave no usable answer for a page."""

@@ -13,6 +13,12 @@ def direction(open_price: str = "open_price", close_price: str = "close_price")
     return first_label([("UP", f"{close_price} > {open_price}"), ("DOWN", f"{close_price} < {open_price}")], "FLAT")
 
 
+def rate_overflows(open_price: str = "open_price", close_price: str = "close_price") -> str:
+    """True if the rounded ``change_rate`` of these prices does not fit its type, which only a rise can."""
+    least_rise = f"9999999999.999999995BD * {open_price}"
+    return f"({open_price} > 0 AND {close_price} > {_SMALL_PRICE} AND {close_price} - {open_price} >= {least_rise})"
+
+
 def change_rate(open_price: str = "open_price", close_price: str = "close_price") -> str:
     """The move in percent as decimal(18,6), rounded once, half away from zero; null if open is 0.
 
@@ -27,10 +33,8 @@ def change_rate(open_price: str = "open_price", close_price: str = "close_price"
     size = f"""CASE
         WHEN {open_price} = 0 THEN NULL
         WHEN greatest({open_price}, {close_price}) < {_SMALL_PRICE} THEN {millionths("bigint")}
-        WHEN abs({close_price} - {open_price}) < 9999999999.999999995BD * {open_price}
-            THEN {millionths("decimal(19,0)")}
-        WHEN {open_price} IS NOT NULL AND {close_price} IS NOT NULL
-            THEN raise_error('a change rate overflows decimal(18,6)')
+        WHEN {rate_overflows(open_price, close_price)} THEN raise_error('a change rate overflows decimal(18,6)')
+        ELSE {millionths("decimal(19,0)")}
     END"""
     signed = f"IF({close_price} < {open_price}, -1, 1) * {size}"
     return f"CAST(CAST({signed} AS decimal(18,0)) * 0.000001BD AS decimal(18,6))"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from quotelake.functions import first_label, named
@@ -14,10 +16,24 @@ OUTCOMES = ["ok", "timeout", "http_error", "non_json", "malformed", "api_error"]
 
 RETRIES = 2
 
+# An answer to page 1 that makes a whole, sound run without items.
+EMPTY_DAY = "outcome = 'ok' AND fault IS NULL AND total_count = 0 AND item_count = 0"
+
 # A run meets its pages in blocks of this many, so a run of any size is shared between tasks.
 PAGES_PER_BLOCK = 16_384
 
 
+class Answered(NamedTuple):
+    """Responses together with their ``page_answers``, so that no later step has to parse them for those."""
+
+    responses: DataFrame
+    answers: DataFrame
+
+    @classmethod
+    def of(cls, responses: DataFrame) -> Answered:
+        return cls(responses, page_answers(responses))
+
+
 def triage(responses: DataFrame) -> DataFrame:
     """Add the decoded ``page``, an ``outcome`` and, for failures, a short ``detail``.
 
@@ -47,10 +63,16 @@ def describe_calls(responses: DataFrame, *keep: str) -> DataFrame:
 
     Calls sort by time, then by id.
     """
-    call = """struct(
-        fetched_at, fetch_id, requested_num_of_rows, http_status, outcome,
-        page.result_message, page.total_count, page.item_count,
-        page.total_count < 0 OR page.badly_shaped OR (page.has_page_no AND NOT page.page_no <=> page_no) AS is_faulty
+    fault = first_label(
+        [
+            ("bad_total_count", "page.total_count < 0"),
+            ("bad_item_shape", "page.badly_shaped"),
+            ("page_no_mismatch", "page.has_page_no AND NOT page.page_no <=> page_no"),
+        ]
+    )
+    call = f"""struct(
+        fetched_at, fetch_id, requested_num_of_rows, http_status, outcome, detail,
+        page.result_message, page.total_count, page.item_count, {fault} AS fault
     )"""
     return triage(responses).selectExpr(*PAGE_KEY, *keep, f"{call} AS call")
 
@@ -66,6 +88,14 @@ def page_answers(responses: DataFrame) -> DataFrame:
     return earliest_calls(describe_calls(responses))
 
 
+def run_plans(answers: DataFrame) -> DataFrame:
+    """The ``page_count``, ``page_size`` and ``run_total`` of each run whose page 1 was answered well."""
+    page_count = "greatest(1, (CAST(total_count AS bigint) + requested_num_of_rows - 1) DIV requested_num_of_rows)"
+    return answers.where("page_no = 1 AND outcome = 'ok'").select(
+        *RUN_KEY, *named(page_count=page_count, page_size="requested_num_of_rows", run_total="total_count")
+    )
+
+
 def plan_pages(answers: DataFrame) -> DataFrame:
     """One row per page that a run needs, going by the answer to its page 1.
 
@@ -74,7 +104,7 @@ def plan_pages(answers: DataFrame) -> DataFrame:
     first_page = f"block * {PAGES_PER_BLOCK} + 1"
     last_page = f"least((block + 1) * {PAGES_PER_BLOCK}, page_count)"
     return (
-        _planned_blocks(answers)
+        _in_blocks(run_plans(answers))
         # A fixed number of tasks, because blocks look tiny until they are expanded.
         .repartition(answers.sparkSession.sparkContext.defaultParallelism, *RUN_KEY, "block")
         .selectExpr("*", f"explode(sequence({first_page}, {last_page})) AS number")
@@ -114,7 +144,7 @@ def judge_collections(answers: DataFrame) -> DataFrame:
     )
     return (
         _with_block(answers)
-        .join(_planned_blocks(answers), [*RUN_KEY, "block"], "left")
+        .join(_in_blocks(run_plans(answers)), [*RUN_KEY, "block"], "left")
         .groupBy(*RUN_KEY)
         .agg(
             *named(
@@ -122,7 +152,7 @@ def judge_collections(answers: DataFrame) -> DataFrame:
                 planned_pages="max(page_count)",
                 promised_items="CAST(max(run_total) AS bigint)",
                 answered_pages=f"count_if({planned} AND outcome = 'ok')",
-                faulty_pages=f"count_if({planned} AND is_faulty)",
+                faulty_pages=f"count_if({planned} AND fault IS NOT NULL)",
                 disagreeing_pages=f"count_if({planned} AND total_count != run_total)",
                 delivered_items=f"sum(IF({planned}, item_count, 0))",
             )
@@ -188,14 +218,6 @@ def retry_outcomes(collections: DataFrame, retries: int = RETRIES) -> DataFrame:
     )
 
 
-def _planned_blocks(answers: DataFrame) -> DataFrame:
-    page_count = "greatest(1, (CAST(total_count AS bigint) + requested_num_of_rows - 1) DIV requested_num_of_rows)"
-    plans = answers.where("page_no = 1 AND outcome = 'ok'").select(
-        *RUN_KEY, *named(page_count=page_count, page_size="requested_num_of_rows", run_total="total_count")
-    )
-    return _in_blocks(plans)
-
-
 def _in_blocks(runs: DataFrame) -> DataFrame:
     return runs.selectExpr("*", f"explode(sequence(0, (page_count - 1) DIV {PAGES_PER_BLOCK})) AS block")
 

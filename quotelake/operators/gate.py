@@ -7,28 +7,31 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.errors import DataQualityError, PaginationError
+from quotelake.errors import DataQualityError, PaginationError, SourceError
 
 logger = logging.getLogger(__name__)
 
 _EXAMPLES = 5
+_ERRORS = {"pagination": PaginationError, "source": SourceError}
 
 
 def error_for(findings: DataFrame, problem: str) -> DataQualityError | None:
     """The error that these findings amount to, or None if there are none.
 
-    It is a ``PaginationError`` only if every finding has the ``error_class`` pagination: next to
-    a quality finding, collecting again would not help.
+    A finding may have an ``error_class``, and may say whether it is ``retryable``, as pagination
+    findings are by default. The error is that of a finding which no retry can mend, if there is one.
     """
-    classified = "error_class" in findings.columns
-    worst_first = findings.orderBy(F.col("error_class") == "pagination") if classified else findings
-    examples = worst_first.take(_EXAMPLES)
+    by_class = "error_class <=> 'pagination'" if "error_class" in findings.columns else "false"
+    judged = findings.withColumn("retryable", F.expr("retryable" if "retryable" in findings.columns else by_class))
+    examples = [row.asDict() for row in judged.orderBy("retryable").take(_EXAMPLES)]
     if not examples:
         return None
-    shown = "; ".join(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples)
-    retryable = classified and examples[0].error_class == "pagination"
+    shown = "; ".join(
+        ", ".join(f"{name}={row[name]}" for name in findings.columns if row[name] is not None) for row in examples
+    )
     count = len(examples) if len(examples) < _EXAMPLES else findings.count()
-    return (PaginationError if retryable else DataQualityError)(f"{problem} ({count} in all): {shown}", findings)
+    kind = _ERRORS.get(examples[0].get("error_class"), DataQualityError)
+    return kind(f"{problem} ({count} in all): {shown}", findings, retryable=examples[0]["retryable"])
 
 
 def require_none(findings: DataFrame, problem: str) -> None:

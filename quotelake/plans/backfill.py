@@ -3,25 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions import first_label, named
 from quotelake.functions.dates import LOOKBACK_DAYS, each_day, refresh_instant
 from quotelake.functions.text import to_compact_date
-from quotelake.ingest.responses import triage
+from quotelake.ingest.responses import RETRIES, triage
 from quotelake.operators.as_of import carry_forward
-from quotelake.operators.skew import attach, belonging_to
+from quotelake.operators.skew import attach, belonging_to, latest
 from quotelake.plans.collect import prepare_collection
-from quotelake.plans.daily import DAY_OUTCOME, FAILURE_REASON, days_to_collect, judge_runs, one_per_feed, stop_at
-from quotelake.plans.publish import publish_inspected
-from quotelake.quality.inspection import inspect_runs
+from quotelake.plans.daily import DAY_OUTCOME, days_to_collect, failures_of, one_per_feed, stop_at_failures
+from quotelake.plans.publish import PASSED, JudgedRuns, publish_judged, record_failures
+from quotelake.quality.failures import unanswered
+from quotelake.quality.inspection import Inspection
 from quotelake.schemas import BACKFILL_REQUEST, REQUESTED_DAY, RUN_KEY
-from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource
-from quotelake.storage.scratch import materialize
+from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, fetch_runs
+from quotelake.storage.scratch import materialize, materialize_observing
 from quotelake.storage.tables import Lake
 
+ATTEMPTS = RETRIES + 1
+
+_FIRST_FAILURE = f"min(IF({DAY_OUTCOME} = 'failed', requested_base_date, NULL)) OVER (PARTITION BY request_id)"
+_IS_REACHED = f"requested_base_date <= coalesce({_FIRST_FAILURE}, last_date)"
+
+
+class _Trial:
+    """Runs that are fetched and audited ahead of their turn, while nothing is written to the lake.
+
+    All days of a range are tried in parallel. The lake then gets exactly what going date by date
+    would have left: nothing of the days after a request's first failure, unless another reaches them.
+    """
+
+    def __init__(self, lake: Lake, source: PageSource):
+        self._lake, self._source = lake, source
+        self._pages: list[DataFrame] = []
+        self._runs: list[JudgedRuns] = []
+        self.failures: list[DataFrame] = []
+
+    def fetch(self, started: DataFrame) -> DataFrame:
+        """The ``status`` and ``item_count`` of runs that the source has started."""
+        collection = prepare_collection(self._lake.raw, fetch_runs(self._source, started), self._pages)
+        self._pages.append(materialize(collection.new_pages, "new-pages"))
+        pages = collection.pages_in(self._lake.raw).unionByName(self._pages[-1])
+        self._runs.append(runs := JudgedRuns.after_collecting(collection.runs, pages))
+        if runs.any_failed:
+            self.failures.append(failures_of(collection, runs))
+        return runs.rows.select(*RUN_KEY, "status", "item_count")
+
+    def keep(self, reached_days: DataFrame) -> None:
+        """Store the pages of these feed-days, publish and log them, and record why their runs failed."""
+
+        def reached(parts: Sequence[DataFrame]) -> DataFrame:
+            return belonging_to(reduce(DataFrame.unionByName, parts), reached_days, REQUESTED_DAY)
+
+        self._lake.raw.append(reached(self._pages), clustered=True)
+        inspection = Inspection(reduce(DataFrame.unionByName, (runs.inspection.lines for runs in self._runs)))
+        publish_judged(self._lake, JudgedRuns.of(inspection, reached([runs.rows for runs in self._runs])))
+        if self.failures:
+            record_failures(self._lake, reached(self.failures))
+
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Each request's parsed arguments, a ``verdict`` on them and, if ok, its number of days."""
@@ -52,6 +96,19 @@ def requested_days(requests: DataFrame) -> DataFrame:
     return accepted.selectExpr("*", f"{each_day('first_date', 'last_date')} AS requested_base_date")
 
 
+def date_range_requests(
+    spark: SparkSession, feed_ids: Sequence[int], first_date: date, last_date: date | None, page_size: int
+) -> DataFrame:
+    """One request per feed. Raises ValueError if the arguments are not acceptable."""
+    first, last = (f"{day:%Y%m%d}" for day in (first_date, last_date or first_date))
+    arguments = {"base_date_arg": first, "end_date_arg": last, "num_of_rows": page_size}
+    requests = one_per_feed(spark, BACKFILL_REQUEST, feed_ids, arguments)
+    rejected = check_requests(requests).where("verdict != 'ok'").first()
+    if rejected:
+        raise ValueError(f"the backfill is rejected: {rejected.verdict}")
+    return requests
+
+
 def backfill(
     lake: Lake,
     source: PageSource,
@@ -59,64 +116,104 @@ def backfill(
     first_date: date,
     last_date: date | None = None,
     page_size: int = DEFAULT_PAGE_SIZE,
+    *,
+    resume: bool = False,
 ) -> DataFrame:
     """Collect, publish and verify one date or a range, both ends included, for each feed.
 
-    A feed stops at its first failed date. That raises, once all earlier dates are published.
+    A feed stops at its first failed date. That raises, once all earlier dates are published. With
+    ``resume``, dates in the publish log are left alone, and a failed date is retried twice.
     """
-    first, last = (f"{day:%Y%m%d}" for day in (first_date, last_date or first_date))
-    arguments = {"base_date_arg": first, "end_date_arg": last, "num_of_rows": page_size}
-    requests = one_per_feed(lake.spark, BACKFILL_REQUEST, feed_ids, arguments)
-    rejected = check_requests(requests).where("verdict != 'ok'").first()
-    if rejected:
-        raise ValueError(f"the backfill is rejected: {rejected.verdict}")
-    report = run_requests(lake, source, requests)
-    stop_at(report.where("status = 'failed'"), "the backfill stopped at failed dates")
-    return report
+    requests = date_range_requests(lake.spark, feed_ids, first_date, last_date, page_size)
+    if resume:
+        report = resume_requests(lake, source, requests, since=datetime.now(timezone.utc))
+    else:
+        report = run_requests(lake, source, requests)
+    return stop_at_failures(lake, report, "the backfill stopped at failed dates")
 
 
 def run_requests(lake: Lake, source: PageSource, requests: DataFrame) -> DataFrame:
-    """Run any number of backfills at once; one row per day of every acceptable request.
-
-    All days are fetched and audited in parallel. The lake then gets exactly what going date by
-    date would have left: nothing of the days after a request's first failure, unless another
-    request reaches them.
-    """
-    days = requested_days(requests)
+    """Run any number of backfills at once; one row per day of every acceptable request."""
+    days, trial = requested_days(requests), _Trial(lake, source)
     started = source.start_runs(days_to_collect(days))
-    first_pages = source.first_pages(started)
-    collection = prepare_collection(lake.raw, first_pages.unionByName(source.later_pages(first_pages)))
-    inspection = inspect_runs(collection.pages_in(lake.raw).unionByName(collection.new_pages), keep_quotes=True)
-    runs = judge_runs(collection, inspection)
-
-    first_failure = f"min(IF({DAY_OUTCOME} = 'failed', requested_base_date, NULL)) OVER (PARTITION BY request_id)"
-    progress = materialize(
-        days.join(started.select(*RUN_KEY).join(runs, RUN_KEY, "left"), REQUESTED_DAY, "left").select(
-            "request_id",
-            *RUN_KEY,
-            "item_count",
-            *named(
-                outcome=DAY_OUTCOME,
-                failure_reason=FAILURE_REASON,
-                is_reached=f"requested_base_date <= coalesce({first_failure}, last_date)",
-            ),
-        ),
-        "progress",
-    )
-    reached = progress.where("is_reached").select(*RUN_KEY).distinct()
-    lake.raw.append(belonging_to(collection.new_pages, reached, RUN_KEY))
-    publish_inspected(lake, inspection, runs.join(reached, RUN_KEY, "left_semi"))
+    outcomes = started.select(*RUN_KEY).join(trial.fetch(started), RUN_KEY, "left")
+    progress = days.join(outcomes, REQUESTED_DAY, "left").select("*", *named(is_reached=_IS_REACHED))
+    progress = materialize(progress, "progress")
+    trial.keep(progress.where("is_reached"))
     return progress.selectExpr(
         "request_id",
         "requested_base_date AS base_date",
         "feed_id",
-        "IF(is_reached, outcome, 'not_reached') AS status",
+        f"IF(is_reached, {DAY_OUTCOME}, 'not_reached') AS status",
         "IF(is_reached, run_id, NULL) AS run_id",
-        "IF(is_reached AND outcome = 'published', item_count, 0) AS row_count",
-        "IF(is_reached, failure_reason, NULL) AS failure_reason",
+        "IF(is_reached AND status = 'published', item_count, 0) AS row_count",
     )
 
 
+def resume_requests(
+    lake: Lake, source: PageSource, requests: DataFrame, attempts: int = ATTEMPTS, since: datetime | None = None
+) -> DataFrame:
+    """Finish backfills from what the lake has stored, and report each of their days.
+
+    A day in the publish log is never collected again. Any other is tried until it succeeds or has
+    ``attempts`` stored failures, so a further call goes on where a stopped one ended. Failures from
+    before ``since`` are forgiven, and days logged before it, or elsewhere, are ``already_finished``.
+    """
+    days, seen = materialize_observing(requested_days(requests), "days", dates="collect_set(requested_base_date)")
+    progress, trial = _stored_progress(lake, days, seen["dates"], since), None
+    is_open = f"{DAY_OUTCOME} = 'failed'"
+    given_up = f"min(IF({is_open} AND failures >= {attempts}, requested_base_date, NULL))"
+    is_due = f"{is_open} AND (requested_base_date >= {given_up} OVER (PARTITION BY request_id)) IS NOT TRUE"
+    while True:
+        progress = materialize(progress.withColumn("is_due", F.expr(is_due)), "progress")
+        if progress.where("is_due").isEmpty():
+            break
+        trial = trial or _Trial(lake, source)
+        progress = _after_one_attempt(trial, source, progress)
+    if trial:
+        trial.keep(materialize(progress.withColumn("reached", F.expr(_IS_REACHED)).where("reached"), "reached"))
+
+    status = first_label([("already_finished", "was_finished"), ("not_reached", f"NOT {_IS_REACHED}")])
+    report = _stored_progress(lake, days, seen["dates"], since).select("*", *named(skipped=status))
+    return report.selectExpr(
+        "request_id",
+        "requested_base_date AS base_date",
+        "feed_id",
+        f"coalesce(skipped, {DAY_OUTCOME}) AS status",
+        f"int(IF(skipped IS NULL, failures + IF({PASSED}, 1, 0), 0)) AS attempt_count",
+        "IF(skipped IS NULL, run_id, NULL) AS run_id",
+        "IF(skipped IS NULL, coalesce(item_count, 0), 0) AS row_count",
+    )
+
+
+def _stored_progress(lake: Lake, days: DataFrame, dates: list[date], since: datetime | None) -> DataFrame:
+    """Each requested day's logged outcome, its number of ``failures``, and its last run."""
+    start = F.lit(since or datetime.fromtimestamp(0, timezone.utc))
+    entries = lake.publish_log.read(dates).withColumnRenamed("base_date", "requested_base_date")
+    logged = latest(entries, REQUESTED_DAY, ["published_at", "publish_id"]).select(
+        *RUN_KEY,
+        (F.col("run_at").isNull() | (F.col("published_at") < start)).alias("was_finished"),
+        *named(
+            status="IF(expected_row_count = 0, 'skipped_empty_source', 'published')",
+            item_count="bigint(expected_row_count)",
+        ),
+    )
+    failed = lake.failures.read_for_update(dates).where(F.col("failed_at") >= start).groupBy(*REQUESTED_DAY)
+    failed = failed.agg(*named(failures="count(*)", failed_run="max(struct(failed_at, run_id)).run_id"))
+    progress = days.join(logged, REQUESTED_DAY, "left").join(failed, REQUESTED_DAY, "left").fillna(0, ["failures"])
+    return progress.withColumn("run_id", F.coalesce("run_id", "failed_run"))
+
+
+def _after_one_attempt(trial: _Trial, source: PageSource, progress: DataFrame) -> DataFrame:
+    due = progress.where("is_due").groupBy(*REQUESTED_DAY)
+    due = due.agg(*named(page_size="max(page_size)", attempt="max(failures) + 1"))
+    outcomes = trial.fetch(source.start_runs(due)).selectExpr(*REQUESTED_DAY, "status AS outcome")
+    silent = due.join(outcomes, REQUESTED_DAY, "left_anti")
+    trial.failures.append(unanswered(silent.select("*", *named(run_id="concat('(attempt ', attempt, ')')"))))
+    updates = {"status": F.coalesce("outcome", "status"), "failures": F.expr("failures + int(is_due)")}
+    return progress.join(outcomes, REQUESTED_DAY, "left").withColumns(updates).drop("outcome")
+
+
 def resume_points(requests: DataFrame, publish_log: DataFrame) -> DataFrame:
     """For each acceptable request, the first day that no publish has logged, and the days left."""
     finished = publish_log.selectExpr("feed_id", "base_date AS requested_base_date", "true AS is_finished").distinct()

@@ -1,34 +1,80 @@
-"""The tables behind the dashboard, rebuilt from the Mart alone."""
+"""What a dashboard reads: the Mart and its reports under lasting SQL names, and stored reports."""
 
 from __future__ import annotations
 
+import re
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quotelake.reports.market import market_overview, recent_trend
-from quotelake.reports.top_lists import leaderboards
+from quotelake.functions.prices import BREADTH
+from quotelake.reports.market import RECENT_DAYS, market_overview, recent_trend
+from quotelake.reports.top_lists import BOARD_COLUMNS, BOARDS, TOP, leaderboards
 from quotelake.session import run_together
 from quotelake.storage.tables import Lake, Table
 
 
-def refresh_dashboard(lake: Lake) -> dict[str, DataFrame]:
-    """Rewrite the dashboard's tables, and offer them and the Mart to ``spark.sql`` by name."""
+def serve_mart(lake: Lake, namespace: str) -> None:
+    """Name the Mart and its reports in the catalog, for every session that shares it.
+
+    The views are ``rankings``, ``gainers``, ``losers``, ``volume``, ``value``, ``daily_overview`` and
+    ``recent_trend``. Each query lists the Mart's files afresh, so it sees the latest publish with no
+    refresh. Calling this again changes nothing.
+    """
+    if not lake.mart.exists():
+        # A view needs a file from which to learn its columns, and an emptied date has one.
+        lake.mart.replace(lake.mart.read(), [date(1970, 1, 1)])
+    rankings = f"`{namespace}`.rankings"
+    breadth = ", ".join(f"{aggregate} AS {name}" for name, aggregate in BREADTH.items())
+    newest_first = "OVER (ORDER BY base_date DESC)"
+    views = {
+        "rankings": lake.mart.as_sql(),
+        **{
+            board: f"SELECT {rank} AS board_rank, {', '.join(BOARD_COLUMNS)} FROM {rankings} WHERE {rank} <= {TOP}"
+            for board, rank in BOARDS.items()
+        },
+        "daily_overview": f"""
+            SELECT base_date, {breadth}, coalesce(market_category, 'ALL') AS market_category,
+                grouping(market_category) = 1 AS is_total
+            FROM {rankings} GROUP BY base_date, ROLLUP (market_category)""",
+        "recent_trend": f"""
+            SELECT *, row_number() {newest_first} AS recency,
+                total_value - lead(total_value) {newest_first} AS value_change
+            FROM (SELECT base_date, {breadth} FROM {rankings} GROUP BY base_date)
+            ORDER BY recency LIMIT {RECENT_DAYS}""",
+    }
+    _create_views(lake, namespace, views)
+
+
+def refresh_dashboard(lake: Lake, namespace: str | None = None) -> dict[str, DataFrame]:
+    """Rewrite the stored reports, which spare a dashboard the scan of the Mart.
+
+    With a ``namespace``, the Mart is served there, and each report also as ``stored_<name>``.
+    """
     mart = lake.mart.read()
     reports = {
         "daily_overview": market_overview(mart),
         "recent_trend": recent_trend(mart),
         "top_lists": leaderboards(mart),
     }
-    stored = run_together(lake.spark, *(partial(_store, lake, name, rows) for name, rows in reports.items()))
-    views = {"daily_rankings": mart, **dict(zip(reports, stored))}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views
+    tables = dict(zip(reports, run_together(lake.spark, *(partial(_store, lake, *pair) for pair in reports.items()))))
+    if namespace:
+        serve_mart(lake, namespace)
+        _create_views(lake, namespace, {f"stored_{name}": table.as_sql() for name, table in tables.items()})
+    return {name: table.read() for name, table in tables.items()}
 
 
-def _store(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+def _store(lake: Lake, name: str, rows: DataFrame) -> Table:
     """As a single partition, the old report stays readable until the new one is complete."""
     table = Table(lake.spark, f"{lake.root}/dashboard/{name}", dict(rows.dtypes), "part", derived_from="0")
-    table.replace(rows, [0])
-    return table.read()
+    table.replace(rows.hint("rebalance"), [0], clustered=True)
+    return table
+
+
+def _create_views(lake: Lake, namespace: str, views: dict[str, str]) -> None:
+    if not re.fullmatch(r"\w+", namespace, re.ASCII):
+        raise ValueError(f"a namespace consists of letters, digits and underscores, unlike {namespace!r}")
+    lake.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION :folder", {"folder": f"{lake.root}/catalog"})
+    for name, query in views.items():
+        lake.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")

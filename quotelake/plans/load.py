@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from quotelake.functions import named
 from quotelake.operators.skew import belonging_to
 from quotelake.operators.winners import newest_runs
+from quotelake.plans.publish_log import log_runs
 from quotelake.plans.release import replace_snapshots
 from quotelake.quality.batches import check_batches
 from quotelake.schemas import RUN_KEY
@@ -17,8 +18,8 @@ from quotelake.storage.tables import Lake
 def load_batches(lake: Lake, batches: DataFrame, known_pages: DataFrame, *, rank: bool = True) -> DataFrame:
     """Replace each feed-day's snapshot by its newest batch that meets all of Staging's constraints.
 
-    One bad or repeated row rejects its batch. Without ``rank`` the Mart is left for a later build.
-    Returns the check of the loaded snapshots as read back.
+    One bad or repeated row rejects its batch. Without ``rank`` the Mart is left for a later build,
+    and nothing is logged as published. Returns the check of the loaded snapshots as read back.
     """
     rejected = check_batches(batches, known_pages).select(*RUN_KEY)
     runs = batches.groupBy(*RUN_KEY).agg(
@@ -29,4 +30,8 @@ def load_batches(lake: Lake, batches: DataFrame, known_pages: DataFrame, *, rank
         )
     )
     winners = materialize(newest_runs(runs.join(rejected, RUN_KEY, "left_anti")), "winners")
-    return replace_snapshots(lake, belonging_to(batches, winners, RUN_KEY), winners, rank=rank)
+    checked = replace_snapshots(lake, belonging_to(batches, winners, RUN_KEY), winners, rank=rank)
+    if rank:
+        loaded = winners.withColumnsRenamed({"expected_page_count": "page_count", "expected_row_count": "item_count"})
+        log_runs(lake, loaded, lake.publish_log.partitions_of(winners), reinstate=True)
+    return checked

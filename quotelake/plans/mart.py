@@ -36,7 +36,7 @@ def upsert_rankings(mart: Table, staging: DataFrame) -> DataFrame:
     """
     dates = mart.partitions_of(staging)
     _require_dates(dates)
-    old_keys = mart.read(dates).selectExpr(*QUOTE_KEY, "true AS existed")
+    old_keys = mart.read_for_update(dates).selectExpr(*QUOTE_KEY, "true AS existed")
     fresh = with_rankings(staging).join(old_keys, QUOTE_KEY, "left")
     stamped = fresh.select(
         "*", *named(calculated_at="current_timestamp()", action="IF(existed, 'updated', 'inserted')")
@@ -51,7 +51,7 @@ def repair_mart(mart: Table, staging: DataFrame) -> DataFrame:
 
     Returns what was wrong on each such date, and its rows before and after.
     """
-    torn = materialize(torn_dates(staging, mart.read()), "torn")
+    torn = materialize(torn_dates(staging, mart.read_for_update()), "torn")
     dates = mart.partitions_of(torn)
     source = staging.where(is_among("base_date", dates))
     if dates:

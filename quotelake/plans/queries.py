@@ -5,25 +5,32 @@ The datasets are never changed: each query runs its job on a lake of its own in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
+from quotelake.functions.prices import BREADTH
 from quotelake.operators.daily_rankings import with_rankings
+from quotelake.operators.ordering import with_position
 from quotelake.operators.winners import newest_publishable
-from quotelake.plans.backfill import check_requests, plan_schedule, resume_points, run_requests
+from quotelake.plans.backfill import check_requests, plan_schedule, resume_points, resume_requests, run_requests
 from quotelake.plans.collect import collect_runs, import_raw
-from quotelake.plans.daily import process_responses, run_triggers
-from quotelake.plans.dashboard import refresh_dashboard
+from quotelake.plans.daily import collect_and_judge, process_responses, run_triggers
+from quotelake.plans.dashboard import refresh_dashboard, serve_mart
 from quotelake.plans.load import load_batches
 from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings
-from quotelake.plans.publish import import_staging, publish_runs
+from quotelake.plans.publish import as_if_alone, import_staging, publish_runs
+from quotelake.plans.publish_log import import_publish_log, verify_logged
 from quotelake.plans.release import finish_interrupted, new_release_folder, prepare_release
+from quotelake.plans.steps import collect_step, publish_step
 from quotelake.quality.inspection import inspect_runs
-from quotelake.schemas import PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
+from quotelake.reports.top_lists import BOARDS
+from quotelake.schemas import FEED_DAY, PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
 from quotelake.sources.paged import RecordedSource
 from quotelake.storage.datasets import read_dataset, read_page_history
-from quotelake.storage.scratch import materialize, scratch_scope
+from quotelake.storage.scratch import materialize, new_folder, scratch_scope
 from quotelake.storage.tables import Lake
 
 
@@ -40,6 +47,37 @@ def daily_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_responses(Lake.in_scratch(spark), read_dataset(spark, data_dir, "api_responses"))
 
 
+def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed run of the daily job failed: the stage, the cause, the place and a safe detail."""
+    lake = Lake.in_scratch(spark)
+    with scratch_scope(spark):
+        collect_and_judge(lake, read_dataset(spark, data_dir, "api_responses"))
+    return lake.failures.read().drop("failed_at")
+
+
+def stepwise_publish_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publish log after collect, publish and verify have each run alone, from stored state only."""
+    lake = published_lake(spark, data_dir)
+    import_publish_log(lake, read_dataset(spark, data_dir, "publish_log"))
+    responses = read_dataset(spark, data_dir, "api_responses")
+    for step in (lambda opened: collect_step(opened, responses), publish_step, verify_logged):
+        with scratch_scope(spark):
+            step(Lake(spark, lake.root))
+
+    order = [F.col("run_at").isNotNull(), "published_at", "publish_id"]
+    entries = with_position(lake.publish_log.read(), FEED_DAY, order, "entry_no")
+    outcomes = lake.verifications.read().select(*FEED_DAY, "run_id", "verification_status")
+    return entries.join(outcomes, [*FEED_DAY, "run_id"], "left").selectExpr(
+        *FEED_DAY,
+        "int(entry_no) AS entry_no",
+        "run_id",
+        "expected_page_count",
+        "expected_row_count",
+        "IF(run_at IS NULL, 'existing', 'appended') AS origin",
+        "verification_status",
+    )
+
+
 def collect_raw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every sound run in Raw, and tell for each run whether it was stored or why not."""
     collection = collect_runs(Lake.in_scratch(spark).raw, read_dataset(spark, data_dir, "api_responses"))
@@ -71,8 +109,8 @@ def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and verify the stored runs, and report each run's counts and statuses."""
-    return publish_runs(Lake.in_scratch(spark), read_dataset(spark, data_dir, "raw_pages"))
+    """Publish and verify the stored runs, and report each run's counts and statuses as if it ran alone."""
+    return as_if_alone(publish_runs(Lake.in_scratch(spark), read_dataset(spark, data_dir, "raw_pages")))
 
 
 def restart_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +172,28 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.where(F.col("base_date") == boards.select(F.max("base_date")).scalar())
 
 
+def serve_mart_by_name(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """What another session finds under the names of the Mart and its boards, before and after a publish."""
+    lake, reader = published_lake(spark, data_dir), spark.newSession()
+    namespace = namespace or f"mart_{uuid.uuid4().hex}"
+    serve_mart(lake, namespace)
+
+    def seen(phase: str) -> DataFrame:
+        totals = (
+            f"""SELECT '{phase}' AS phase, '{name}' AS relation_name, base_date, count(*) AS row_count,
+                {BREADTH["total_volume"]} AS total_volume, {BREADTH["total_value"]} AS total_value
+            FROM `{namespace}`.`{name}` GROUP BY base_date"""
+            for name in ("rankings", *BOARDS)
+        )
+        reader.sql(" UNION ALL ".join(totals)).write.parquet(path := new_folder(spark, phase))
+        return spark.read.parquet(path)
+
+    before = seen("before")
+    with scratch_scope(spark):
+        publish_runs(lake, read_dataset(spark, data_dir, "raw_pages"))
+    return before.union(seen("after"))
+
+
 def check_backfill_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed arguments of every date-range request, and whether they are acceptable."""
     return check_requests(read_dataset(spark, data_dir, "backfill_requests"))
@@ -143,7 +203,7 @@ def backfill_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every requested range against the recorded answers, and report each of its days."""
     source = RecordedSource(read_dataset(spark, data_dir, "api_responses"))
     requests = read_dataset(spark, data_dir, "backfill_requests")
-    return run_requests(Lake.in_scratch(spark), source, requests).drop("failure_reason")
+    return run_requests(Lake.in_scratch(spark), source, requests)
 
 
 def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +212,18 @@ def backfill_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_points(requests, read_dataset(spark, data_dir, "publish_log"))
 
 
+def resume_stopped_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested day after the backfills stopped at their first failures and were then resumed."""
+    lake = Lake.in_scratch(spark)
+    import_publish_log(lake, read_dataset(spark, data_dir, "publish_log"))
+    source = RecordedSource(read_dataset(spark, data_dir, "api_responses"))
+    requests = read_dataset(spark, data_dir, "backfill_requests")
+    with scratch_scope(spark):
+        resume_requests(lake, source, requests, attempts=1)
+    report = resume_requests(Lake(spark, lake.root), source, requests)
+    return report.withColumn("run_id", F.expr("IF(status = 'failed', NULL, run_id)"))
+
+
 def scheduled_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starts that the daily schedule would make over each range, and the day each would pick."""
     requests = read_dataset(spark, data_dir, "backfill_requests")
@@ -162,7 +234,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every start of the daily job against the recorded answers, and report how it ended."""
     source = RecordedSource(read_dataset(spark, data_dir, "api_responses"))
     triggers = read_dataset(spark, data_dir, "refresh_triggers")
-    return run_triggers(Lake.in_scratch(spark), source, triggers).drop("failure_reason")
+    return run_triggers(Lake.in_scratch(spark), source, triggers).drop("run_id")
 
 
 def published_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -13,21 +13,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from quotelake.errors import DataQualityError
 from quotelake.operators.daily_rankings import mart_rows
 from quotelake.operators.gate import require_none
+from quotelake.operators.skew import oversized_dates
 from quotelake.quality.mart import audit_mart
-from quotelake.quality.snapshots import audit_load, require_verified, verify_snapshots
+from quotelake.quality.snapshots import IS_UNVERIFIED, audit_load, require_verified, verify_snapshots
 from quotelake.schemas import FEED_DAY, SOURCED_QUOTE
 from quotelake.session import run_together, small_tasks
-from quotelake.storage import files
-from quotelake.storage.scratch import materialize, write_once
+from quotelake.storage import aside, files
+from quotelake.storage.scratch import materialize, materialize_observing, write_once
 from quotelake.storage.tables import Lake
 
 SNAPSHOT_COLUMNS = [*FEED_DAY, "run_id", "expected_row_count", "expected_page_count"]
 
-_APPROVED = "_APPROVED"
-_FINISHED = "_FINISHED"
-
 
 @dataclass(frozen=True)
 class Release:
@@ -60,15 +59,27 @@ def replace_snapshots(lake: Lake, quotes: DataFrame, snapshots: DataFrame, *, ra
     quotes on the touched dates, and are ranked anew. Other dates are not read or written. Without
     ``rank`` only Staging changes. Returns the final check, which raises if it fails.
     """
-    finish_interrupted(lake)
     dates = lake.staging.partitions_of(snapshots)
-    if dates:
-        folder = new_release_folder(lake)
-        prepare_release(lake, folder.path, quotes, snapshots, dates, rank=rank).write()
-        # The marker goes first, so that a half-removed release is never taken for a pending one.
-        folder.remove(_APPROVED)
-        folder.remove()
-    return _check_stored(lake, snapshots, dates, rank)
+    write_snapshots(lake, quotes, snapshots, dates, rank=rank)
+    return check_stored(lake, snapshots, dates, rank)
+
+
+def write_snapshots(
+    lake: Lake, quotes: DataFrame, snapshots: DataFrame, dates: list[date], *, rank: bool = True
+) -> None:
+    """``replace_snapshots`` for a caller that knows their ``dates``, and that runs ``check_stored`` itself."""
+    finish_interrupted(lake)
+    if not dates:
+        return
+    folder = new_release_folder(lake)
+    try:
+        release = prepare_release(lake, folder.path, quotes, snapshots, dates, rank=rank)
+    except DataQualityError as error:
+        error.findings = error.findings and materialize(error.findings, "findings")
+        aside.discard(folder)
+        raise
+    release.write()
+    aside.discard(folder)
 
 
 def new_release_folder(lake: Lake) -> files.OwnFolder:
@@ -82,7 +93,8 @@ def prepare_release(
     """Write a release to ``folder``, audit it as read back, and approve it. No table changes."""
     kept = lake.staging.read(dates).join(snapshots.select(*FEED_DAY), FEED_DAY, "left_anti")
     staging = kept.unionByName(quotes.selectExpr(*SOURCED_QUOTE, "current_timestamp() AS processed_at"))
-    content = mart_rows(staging) if rank else staging.hint("rebalance", "base_date")
+    oversized = oversized_dates(staging, "base_date") if rank else []
+    content = mart_rows(staging, oversized) if rank else staging.hint("rebalance", "base_date")
     with small_tasks(lake.spark):
         rows = write_once(content, f"{folder}/rows")
     steps = [
@@ -90,9 +102,9 @@ def prepare_release(
         lambda: _require_loaded(audit_load(snapshots, rows)),
     ]
     if rank:
-        steps.append(lambda: require_none(audit_mart(rows, staging), "new rankings fail their audit"))
+        steps.append(lambda: require_none(audit_mart(rows, staging, oversized), "new rankings fail their audit"))
     run_together(lake.spark, *steps)
-    files.touch(lake.spark, f"{folder}/{_APPROVED}")
+    aside.approve(lake.spark, folder)
     return Release(lake, rows, snapshots, dates)
 
 
@@ -101,26 +113,27 @@ def finish_interrupted(lake: Lake) -> bool:
 
     Every publish starts with this, so there is never more than one.
     """
-    spark, parent = lake.spark, _releases(lake)
-    pending = files.folders_holding(spark, parent, _APPROVED) - files.folders_holding(spark, parent, _FINISHED)
-    for folder in pending:
-        rows, snapshots = (spark.read.parquet(f"{folder}/{part}") for part in ("rows", "snapshots"))
-        release = Release(lake, rows, snapshots, lake.staging.partitions_of(snapshots))
-        release.write()
-        files.touch(spark, f"{folder}/{_FINISHED}")
-        _check_stored(lake, snapshots, release.dates, release.has_rankings)
-    return bool(pending)
-
-
-def _check_stored(lake: Lake, snapshots: DataFrame, dates: list[date], ranked: bool) -> DataFrame:
+    finished = []
+    for folder in aside.left_pending(lake.spark, _releases(lake)):
+        rows, snapshots = (lake.spark.read.parquet(f"{folder}/{part}") for part in ("rows", "snapshots"))
+        finished.append(Release(lake, rows, snapshots, lake.staging.partitions_of(snapshots)))
+        finished[-1].write()
+    for release in finished:
+        check_stored(lake, release.snapshots, release.dates, release.has_rankings)
+    return bool(finished)
+
+
+def check_stored(lake: Lake, snapshots: DataFrame, dates: list[date], ranked: bool = True) -> DataFrame:
     """Read the tables afresh. A failure here is reported, but does not undo the publish."""
     if not ranked:
         loaded = audit_load(snapshots, lake.staging.read(dates))
         _require_loaded(loaded)
         return loaded
     staging, mart = run_together(lake.spark, lambda: lake.staging.read(dates), lambda: lake.mart.read(dates))
-    verification = materialize(verify_snapshots(snapshots, staging, mart), "verification")
-    require_verified(verification)
+    checked = verify_snapshots(snapshots, staging, mart)
+    verification, seen = materialize_observing(checked, "verification", failed=f"count_if({IS_UNVERIFIED})")
+    if seen["failed"]:
+        require_verified(verification)
     return verification
 
 

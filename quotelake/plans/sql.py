@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from quotelake.ingest.sql import COLLECTED_PAGES, COLLECTED_RUNS, QUOTE_COLUMNS, RUN, quotes_of, triage_of
+from quotelake.ingest.sql import (
+    COLLECTED_PAGES,
+    COLLECTED_RUNS,
+    PAGE_PLAN,
+    QUOTE_COLUMNS,
+    RESPONSE_TRIAGE,
+    RUN,
+    quotes_of,
+    triage_of,
+)
 from quotelake.quality.sql import QUOTE_ROW_AUDIT, RAW_RUN_GATE, STAGING_TABLE_CONTRACT, quote_findings_of
 
 DIRECTION = "CASE WHEN close_price > open_price THEN 'UP' WHEN close_price < open_price THEN 'DOWN' ELSE 'FLAT' END"
 
 # Truncating to seven places keeps all that rounding to six depends on.
-RATE = """if(open_price = 0, NULL, round(
-    (((close_price - open_price)::HUGEINT * 1000000000) // open_price)::DECIMAL(30,0) * 0.0000001, 6
-))::DECIMAL(18,6)"""
+_WIDE_RATE = """if(open_price = 0, NULL, round(
+    (((close_price::HUGEINT - open_price) * 1000000000) // open_price)::DECIMAL(30,0) * 0.0000001, 6
+))"""
+
+RATE = f"{_WIDE_RATE}::DECIMAL(18,6)"
 
 NEWEST_RUN = "row_number() OVER (PARTITION BY feed_id, requested_base_date ORDER BY run_at DESC, run_id DESC) = 1"
 
@@ -29,6 +40,21 @@ def rankings_of(quotes: str) -> str:
     FROM (SELECT *, {RATE} AS rate, {DIRECTION} AS side FROM {quotes})"""
 
 
+def boards_of(rankings: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{board}' AS board, feed_id, base_date, isin_code, {rank} AS board_rank, item_name, market_category,
+            close_price, intraday_change_rate, trading_volume, trading_value
+        FROM ({rankings}) WHERE {rank} <= 10 AND {eligible}"""
+        for board, rank, eligible in [
+            ("gainers", "movement_rank", "movement_direction = 'UP'"),
+            ("losers", "movement_rank", "movement_direction = 'DOWN'"),
+            ("volume", "trading_volume_rank", "true"),
+            ("value", "trading_value_rank", "true"),
+        ]
+    )
+
+
 def _staging_after(quotes: str, sound_runs: str) -> str:
     return f"""
     WITH replacements AS (
@@ -39,6 +65,10 @@ def _staging_after(quotes: str, sound_runs: str) -> str:
     FROM replacements"""
 
 
+def _overflows_of(raw: str) -> str:
+    return f"FROM ({quotes_of(raw)}) WHERE {_WIDE_RATE} >= 1000000000000"
+
+
 def _date_argument(text: str) -> str:
     return f"if(regexp_full_match({text}, '[0-9]{{8}}'), try_strptime({text}, '%Y%m%d')::DATE, NULL)"
 
@@ -60,6 +90,7 @@ SELECT {RUN}, run_at, page_count, total_count, CASE
     WHEN verdict <> 'ok' THEN 'raw_failed'
     WHEN total_count = 0 THEN 'skipped_empty_source'
     WHEN ({RUN}) IN (SELECT ({RUN}) FROM ({QUOTE_ROW_AUDIT})) THEN 'quotes_failed'
+    WHEN ({RUN}) IN (SELECT ({RUN}) FROM ({_overflows_of("raw_pages")})) THEN 'mart_failed'
     ELSE 'published'
 END AS status
 FROM ({RAW_RUN_GATE}) JOIN (SELECT {RUN}, max(collected_at) AS run_at FROM raw_pages GROUP BY ALL) USING ({RUN})"""
@@ -75,27 +106,94 @@ PUBLISH_SNAPSHOTS = _staging_after(quotes_of("raw_pages"), f"FROM ({STORED_RUNS}
 
 RESTART_INTERRUPTED_PUBLISH = rankings_of(f"({PUBLISH_SNAPSHOTS})")
 
-_RUN_OUTCOMES = f"""
-SELECT {RUN}, run_at, raw_item_count, CASE
-    WHEN status <> 'stored' OR ({RUN}) IN (SELECT ({RUN}) FROM ({quote_findings_of("collected")})) THEN 'failed'
+_LAST_STAGES = f"""
+SELECT {RUN}, run_at, raw_page_count, raw_item_count, CASE
+    WHEN status <> 'stored' THEN status
+    WHEN ({RUN}) IN (SELECT ({RUN}) FROM ({quote_findings_of("collected")})) THEN 'quotes_failed'
+    WHEN ({RUN}) IN (SELECT ({RUN}) FROM ({_overflows_of("collected")})) THEN 'mart_failed'
     WHEN raw_item_count = 0 THEN 'skipped_empty_source'
     ELSE 'published'
-END AS outcome
+END AS last_stage
 FROM ({COLLECTED_RUNS})"""
 
+_RUN_OUTCOMES = f"SELECT *, if(last_stage LIKE '%failed', 'failed', last_stage) AS outcome FROM ({_LAST_STAGES})"
+
+_WITH_RUN_OUTCOMES = f"""
+WITH collected AS ({COLLECTED_PAGES}), outcomes AS ({_RUN_OUTCOMES}),
+winners AS (FROM outcomes WHERE outcome = 'published' QUALIFY {NEWEST_RUN})"""
+
 RESPONSES_TO_RANKINGS = f"""
 WITH collected AS ({COLLECTED_PAGES}),
 staging AS ({_staging_after(quotes_of("collected"), f"FROM ({_RUN_OUTCOMES}) WHERE outcome = 'published'")})
 {rankings_of("staging")}"""
 
-DAILY_JOB_SUMMARY = f"""
-WITH collected AS ({COLLECTED_PAGES})
+DAILY_JOB_SUMMARY = f"""{_WITH_RUN_OUTCOMES}
 SELECT {RUN}, raw_page_count, raw_item_count,
-    if(c.status = 'stored', replace(outcome, 'failed', 'quotes_failed'), c.status) AS status,
-    if(outcome = 'failed', NULL, raw_item_count) AS staging_row_count, staging_row_count AS mart_row_count,
-    if(outcome = 'published', 0::BIGINT, NULL) AS key_mismatch_count,
-    replace(nullif(outcome, 'failed'), 'published', 'verified') AS verification_status
-FROM ({COLLECTED_RUNS}) c JOIN (SELECT {RUN}, outcome FROM ({_RUN_OUTCOMES})) USING ({RUN})"""
+    if(outcome = 'published' AND won IS NULL, 'superseded', last_stage) AS status,
+    if(status IN ('published', 'skipped_empty_source'), raw_item_count, NULL) AS staging_row_count,
+    staging_row_count AS mart_row_count, if(status = 'published', 0::BIGINT, NULL) AS key_mismatch_count,
+    CASE status WHEN 'published' THEN 'verified' WHEN 'skipped_empty_source' THEN status END AS verification_status
+FROM outcomes LEFT JOIN (SELECT {RUN}, true AS won FROM winners) USING ({RUN})"""
+
+RUN_FAILURE_CAUSES = f"""{_WITH_RUN_OUTCOMES},
+answers AS (
+    FROM ({triage_of("api_responses")}) JOIN (SELECT fetch_id, detail FROM ({RESPONSE_TRIAGE})) USING (fetch_id)
+    QUALIFY row_number() OVER (PARTITION BY {RUN}, page_no ORDER BY fetched_at, fetch_id) = 1
+),
+planned AS (
+    FROM (SELECT {RUN}, page_no FROM ({PAGE_PLAN}) UNION SELECT {RUN}, 1 FROM api_responses)
+    LEFT JOIN answers USING ({RUN}, page_no)
+),
+faults ({RUN}, last_stage, cause, stage, page_no, item_pos) AS (
+    SELECT {RUN}, 'fetch_failed', nullif(coalesce(outcome, 'no_answer'), 'ok'), 0, page_no, NULL::INT FROM planned
+    UNION ALL
+    SELECT {RUN}, 'quality_failed', CASE
+        WHEN stated_total < 0 THEN 'bad_total_count'
+        WHEN badly_shaped THEN 'bad_item_shape'
+        WHEN json_exists(doc, '$.response.body.pageNo') AND stated_page_no IS DISTINCT FROM page_no
+            THEN 'page_no_mismatch'
+    END, 0, page_no, NULL FROM planned
+    UNION ALL
+    SELECT {RUN}, 'pagination_failed', if(count(DISTINCT stated_total) > 1, 'total_varies', 'item_sum'), 0, NULL, NULL
+    FROM planned GROUP BY {RUN}
+    UNION ALL
+    SELECT {RUN}, 'quotes_failed', rule,
+        CASE rule WHEN 'unparsable' THEN 1 WHEN 'wrong_date' THEN 3 WHEN 'bad_format' THEN 4 ELSE 2 END,
+        page_no, item_pos
+    FROM ({quote_findings_of("collected")}) WHERE rule <> 'duplicate_key' OR copy_no > 1
+    UNION ALL
+    SELECT {RUN}, 'mart_failed', 'rate_overflow', 0, page_no, item_pos FROM ({_overflows_of("collected")})
+)
+SELECT {RUN}, last_stage AS status, cause,
+    CASE
+        WHEN status = 'fetch_failed' THEN 'source'
+        WHEN status = 'pagination_failed' OR cause = 'duplicate_key' THEN 'pagination'
+        ELSE 'quality'
+    END AS error_class,
+    page_no, item_pos, http_status, detail
+FROM faults SEMI JOIN outcomes USING ({RUN}, last_stage) LEFT JOIN answers USING ({RUN}, page_no)
+WHERE cause IS NOT NULL
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY {RUN}
+    ORDER BY stage, page_no, item_pos, list_position(['missing', 'duplicate_key', 'negative', 'high_below_low'], cause)
+)"""
+
+STEPWISE_PUBLISH_LOG = f"""{_WITH_RUN_OUTCOMES},
+entries AS (
+    SELECT feed_id, base_date, run_id, expected_page_count, expected_row_count, 'existing' AS origin,
+        NULL::VARCHAR AS verification_status, published_at AS moment, publish_id
+    FROM publish_log
+    UNION ALL
+    SELECT {RUN}, raw_page_count::INT, raw_item_count::INT, 'appended', replace(outcome, 'published', 'verified'),
+        run_at, 0
+    FROM (FROM winners UNION ALL FROM outcomes WHERE outcome = 'skipped_empty_source')
+    WHERE ({RUN}) NOT IN (SELECT (feed_id, base_date, run_id) FROM publish_log)
+)
+SELECT feed_id, base_date,
+    row_number() OVER (PARTITION BY feed_id, base_date ORDER BY origin DESC, moment, publish_id, run_id)::INT
+        AS entry_no,
+    * EXCLUDE (feed_id, base_date, moment, publish_id)
+FROM entries"""
 
 LOAD_QUOTE_BATCHES = _staging_after(
     "FROM quote_batches",
@@ -130,17 +228,16 @@ _NEWEST_RANKINGS = f"FROM ({BUILD_DAILY_RANKINGS}) WHERE base_date = (SELECT max
 READ_RANKINGS_FOR_DATE = f"""
 SELECT row_number() OVER (ORDER BY isin_code, feed_id) AS row_no, * FROM ({_NEWEST_RANKINGS}) ORDER BY row_no"""
 
-REFRESH_DASHBOARD_TABLES = " UNION ALL ".join(
-    f"""
-    SELECT '{board}' AS board, feed_id, base_date, isin_code, {rank} AS board_rank, item_name, market_category,
-        close_price, intraday_change_rate, trading_volume, trading_value
-    FROM ({_NEWEST_RANKINGS}) WHERE {rank} <= 10 AND {eligible}"""
-    for board, rank, eligible in [
-        ("gainers", "movement_rank", "movement_direction = 'UP'"),
-        ("losers", "movement_rank", "movement_direction = 'DOWN'"),
-        ("volume", "trading_volume_rank", "true"),
-        ("value", "trading_value_rank", "true"),
-    ]
+REFRESH_DASHBOARD_TABLES = boards_of(_NEWEST_RANKINGS)
+
+SERVE_MART_BY_NAME = " UNION ALL ".join(
+    f"""(
+    WITH mart AS ({rankings})
+    SELECT '{phase}' AS phase, board AS relation_name, base_date, count(*) AS row_count,
+        sum(trading_volume)::DECIMAL(38,0) AS total_volume, sum(trading_value)::DECIMAL(38,0) AS total_value
+    FROM (FROM ({boards_of("FROM mart")}) UNION ALL BY NAME SELECT 'rankings' AS board, * FROM mart)
+    GROUP BY ALL)"""
+    for phase, rankings in [("before", BUILD_DAILY_RANKINGS), ("after", RESTART_INTERRUPTED_PUBLISH)]
 )
 
 CHECK_BACKFILL_ARGUMENTS = f"""
@@ -204,6 +301,30 @@ FROM (
 )
 GROUP BY request_id, feed_id"""
 
+RESUME_STOPPED_BACKFILLS = f"""{_WITH_RUN_OUTCOMES},
+successes AS (
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY feed_id, requested_base_date ORDER BY run_at, run_id) AS attempt
+        FROM outcomes
+    )
+    WHERE attempt <= 3 AND outcome <> 'failed'
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY feed_id, requested_base_date)
+),
+days AS (
+    SELECT *, (feed_id, requested_base_date) IN (SELECT (feed_id, base_date) FROM publish_log) AS finished
+    FROM ({_REQUESTED_DAYS}) LEFT JOIN successes USING (feed_id, requested_base_date)
+)
+SELECT request_id, requested_base_date AS base_date, feed_id,
+    if(finished, 'already_finished', if(tried, coalesce(outcome, 'failed'), 'not_reached')) AS status,
+    if(tried, coalesce(attempt, 3), 0)::INT AS attempt_count, if(tried, run_id, NULL) AS run_id,
+    if(tried, coalesce(raw_item_count, 0), 0) AS row_count
+FROM (
+    SELECT *, NOT finished AND 0 = count(*) FILTER (NOT finished AND outcome IS NULL) OVER (
+        PARTITION BY request_id ORDER BY requested_base_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS tried
+    FROM days
+)"""
+
 SCHEDULED_BACKFILL_PLAN = f"""
 WITH available AS (
     SELECT feed_id, requested_base_date AS day FROM ({triage_of("api_responses")})

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quotelake.functions import first_label, named
+from quotelake.functions.prices import rate_overflows
 from quotelake.ingest.pages import ANSWERED
 from quotelake.ingest.quotes import standardize, unnest_items
 from quotelake.operators.gate import require_none
@@ -34,13 +35,14 @@ def inspect_runs(raw: DataFrame, *, keep_quotes: bool = False) -> Inspection:
 
     Without ``keep_quotes`` only keys and faults are stored, which is all that the audits need.
     """
-    page_columns = [*PAGE_FACTS, "page_faults"]
+    page_columns = [*PAGE_FACTS, "http_status", "page_faults"]
     items = standardize(unnest_items(check_pages(raw, with_items=True), page_columns, keep_empty_pages=True))
     lines = items.selectExpr(
         *page_columns,
         *ITEM_KEY,
         *(QUOTE if keep_quotes else ["base_date", "isin_code"]),
         f"IF(item_pos IS NULL, '', {faults(ITEM_RULES)}) AS item_faults",
+        f"{rate_overflows()} IS TRUE AS overflows",
     )
     with small_tasks(raw.sparkSession):
         return Inspection(materialize(lines, "inspection"))
@@ -70,24 +72,26 @@ class Inspection:
         """Each run's profile, and as ``status`` what publishing it would come to.
 
         One bad or repeated item fails its whole run: a snapshot with holes would look complete.
+        So does a rate that the Mart could not hold, before it can stop the other runs.
         """
         spoiled = (
             self.items.groupBy(*_DELIVERED_KEY)
-            .agg(*named(is_spoiled="count(*) > 1 OR bool_or(item_faults != '')"))
-            .where("is_spoiled")
-            .select(*RUN_KEY, "is_spoiled")
-            .distinct()
+            .agg(*named(is_spoiled="count(*) > 1 OR bool_or(item_faults != '')", overflows="bool_or(overflows)"))
+            .where("is_spoiled OR overflows")
+            .groupBy(*RUN_KEY)
+            .agg(*named(is_spoiled="bool_or(is_spoiled)", overflows="bool_or(overflows)"))
         )
         status = first_label(
             [
                 ("raw_failed", "verdict != 'ok'"),
                 ("skipped_empty_source", "item_count = 0"),
                 ("quotes_failed", "is_spoiled"),
+                ("mart_failed", "overflows"),
             ],
             "published",
         )
         judged = profile_runs(self.pages).join(spoiled, RUN_KEY, "left").select("*", *named(status=status))
-        return judged.drop("is_spoiled")
+        return judged.drop("is_spoiled", "overflows")
 
     def quote_findings(self) -> DataFrame:
         """One row per item, broken rule and column, with the ``error_class`` of the rule."""

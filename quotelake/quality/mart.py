@@ -6,6 +6,8 @@ for itself. Rates are checked by multiplying back, and ranks are counted anew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -71,10 +73,11 @@ TABLE_RULES = [
 ]
 
 
-def audit_mart(mart: DataFrame, staging: DataFrame) -> DataFrame:
+def audit_mart(mart: DataFrame, staging: DataFrame, oversized: Sequence[date] | None = None) -> DataFrame:
     """One row per quote key and broken rule: wrong metrics, wrong ranks, or keys unlike Staging's.
 
     Only keys are compared with Staging; metrics and ranks must follow from the Mart's own rows.
+    Its dates are counted first, unless the caller knows which are ``oversized``.
     """
     require_columns(mart, [column for column in RANKING if column not in _DESCRIPTIVE_COLUMNS], "The Mart")
     key_rules = [
@@ -83,7 +86,8 @@ def audit_mart(mart: DataFrame, staging: DataFrame) -> DataFrame:
         Rule("not_in_mart", "ranked = 0"),
     ]
     found = findings(key_faults(staging, mart), faults(key_rules), QUOTE_KEY)
-    oversized = oversized_dates(mart, "base_date")
+    if oversized is None:
+        oversized = oversized_dates(mart, "base_date")
     if oversized:
         large = mart.where(is_among("base_date", oversized))
         found = found.union(findings(large, faults(METRIC_RULES), QUOTE_KEY)).union(_misranked_in_bands(large))

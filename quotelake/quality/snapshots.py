@@ -13,6 +13,8 @@ from quotelake.operators.skew import attach, belonging_to, latest
 from quotelake.schemas import COPIED_TO_MART, FEED_DAY, QUOTE_KEY
 from quotelake.storage.scratch import materialize
 
+IS_UNVERIFIED = "verification_status NOT IN ('verified', 'skipped_empty_source')"
+
 
 def logged_expectations(publish_log: DataFrame) -> DataFrame:
     """What the newest logged publish of each feed-day was handed."""
@@ -83,7 +85,7 @@ def verify_snapshots(expected: DataFrame, staging: DataFrame, mart: DataFrame) -
 
 def unverified(verification: DataFrame) -> DataFrame:
     """The feed-days that failed their verification."""
-    return verification.where("verification_status NOT IN ('verified', 'skipped_empty_source')")
+    return verification.where(IS_UNVERIFIED)
 
 
 def require_verified(verification: DataFrame) -> None:

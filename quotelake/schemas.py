@@ -121,6 +121,33 @@ PUBLISH_LOG = {
     "published_at": "timestamp",
 }
 
+# Entries that this library logged also have their run's time; imported ones do not.
+LOGGED_PUBLISH = {**PUBLISH_LOG, "run_at": "timestamp"}
+
+RUN_SUMMARY = {**_RUN, "run_at": "timestamp", "raw_page_count": "bigint", "raw_item_count": "bigint"}
+
+RUN_FAILURE = {
+    **{name: _RUN[name] for name in RUN_KEY},
+    "status": "string",
+    "cause": "string",
+    "error_class": "string",
+    "page_no": "int",
+    "item_pos": "int",
+    "http_status": "smallint",
+    "detail": "string",
+}
+
+VERIFICATION = {
+    "feed_id": "bigint",
+    "base_date": "date",
+    "run_id": "string",
+    "expected_row_count": "bigint",
+    "staging_row_count": "bigint",
+    "mart_row_count": "bigint",
+    "key_mismatch_count": "bigint",
+    "verification_status": "string",
+}
+
 REFRESH_TRIGGER = {
     "trigger_id": "bigint",
     "feed_id": "bigint",

@@ -14,9 +14,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.functions import named
-from quotelake.ingest.responses import page_answers, plan_pages
+from quotelake.ingest.responses import plan_pages
 from quotelake.schemas import PAGE_KEY, RESPONSE, RUN_KEY, ddl
 from quotelake.storage.scratch import materialize
 
@@ -28,6 +29,9 @@ CONNECTIONS = 8
 
 _PAGES_PER_BATCH = 64
 
+# One connection asks for this many neighbouring pages of a run in a row.
+_PAGES_PER_STRETCH = 4
+
 Reply = tuple[int | None, str | None, str | None]
 Transport = Callable[[str, float], Reply]
 
@@ -66,14 +70,15 @@ class LiveSource:
     def first_pages(self, runs: DataFrame) -> DataFrame:
         return self._fetch(runs.select(*RUN_KEY, *named(page_no="1", requested_num_of_rows="page_size")))
 
-    def later_pages(self, first_pages: DataFrame) -> DataFrame:
-        return self._fetch(plan_pages(page_answers(first_pages)).where("page_no > 1"))
+    def later_pages(self, first_answers: DataFrame) -> DataFrame:
+        return self._fetch(plan_pages(first_answers).where("page_no > 1"))
 
     def _fetch(self, pages: DataFrame) -> DataFrame:
         calls = pages.selectExpr(f"xxhash64({', '.join(PAGE_KEY)}) AS fetch_id", *PAGE_KEY, "requested_num_of_rows")
         in_order = calls.select(*(column for column in RESPONSE if column in calls.columns))
         fetch = partial(_fetch_batches, partial(_call, self.base_url, self.service_key, self.transport))
-        spread = in_order.repartition(self.connections, "fetch_id").sortWithinPartitions(*PAGE_KEY)
+        stretch = F.expr(f"page_no DIV {_PAGES_PER_STRETCH}")
+        spread = in_order.repartition(self.connections, *RUN_KEY, stretch).sortWithinPartitions(*PAGE_KEY)
         return materialize(spread.mapInArrow(fetch, ddl(RESPONSE)), "responses")
 
 

@@ -7,6 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from quotelake.functions import named
+from quotelake.ingest.responses import Answered
 from quotelake.operators.skew import belonging_to, latest
 from quotelake.schemas import REQUESTED_DAY, RUN_KEY
 from quotelake.storage.scratch import materialize
@@ -18,28 +20,46 @@ class PageSource(Protocol):
     """Pages are fetched in two waves, because only page 1 tells how many more there are."""
 
     def start_runs(self, days: DataFrame) -> DataFrame:
-        """Add a ``run_id`` to distinct feed-days with a ``page_size``, where one can be collected."""
+        """Add a ``run_id`` to distinct feed-days with a ``page_size``, where one can be collected.
+
+        A caller that counts its tries also gives each day's ``attempt``, from 1.
+        """
 
     def first_pages(self, runs: DataFrame) -> DataFrame:
         """The responses to page 1 of the runs."""
 
-    def later_pages(self, first_pages: DataFrame) -> DataFrame:
-        """The responses to all further pages of the runs that began with these."""
+    def later_pages(self, first_answers: DataFrame) -> DataFrame:
+        """The responses to all further pages of the runs whose page 1 was answered so."""
+
+
+def with_later_pages(source: PageSource, first: Answered) -> Answered:
+    """All pages of the runs that began with these first pages."""
+    later = Answered.of(source.later_pages(first.answers))
+    return Answered(first.responses.unionByName(later.responses), first.answers.unionByName(later.answers))
+
+
+def fetch_runs(source: PageSource, runs: DataFrame) -> Answered:
+    """All pages of runs that the source has started."""
+    return with_later_pages(source, Answered.of(source.first_pages(runs)))
 
 
 @dataclass(frozen=True)
 class RecordedSource:
-    """Answers each feed-day with its newest recorded run, whatever page size is asked for."""
+    """Answers a feed-day with its newest recorded run, or attempt n with its nth oldest, whatever the page size."""
 
     responses: DataFrame
 
     def start_runs(self, days: DataFrame) -> DataFrame:
-        newest = latest(self.responses.select(*RUN_KEY, "fetched_at"), REQUESTED_DAY, ["fetched_at", "run_id"])
-        return materialize(days.join(newest.select(*RUN_KEY), REQUESTED_DAY), "runs")
+        calls = self.responses.select(*RUN_KEY, "fetched_at")
+        if "attempt" in days.columns:
+            age = "row_number() OVER (PARTITION BY feed_id, requested_base_date ORDER BY max(fetched_at), run_id)"
+            started = days.join(calls.groupBy(*RUN_KEY).agg(*named(attempt=age)), [*REQUESTED_DAY, "attempt"])
+        else:
+            started = days.join(latest(calls, REQUESTED_DAY, ["fetched_at", "run_id"])[RUN_KEY], REQUESTED_DAY)
+        return materialize(started, "runs")
 
     def first_pages(self, runs: DataFrame) -> DataFrame:
         return belonging_to(self.responses.where("page_no = 1"), runs, RUN_KEY)
 
-    def later_pages(self, first_pages: DataFrame) -> DataFrame:
-        runs = first_pages.select(*RUN_KEY).distinct()
-        return belonging_to(self.responses.where("page_no > 1"), runs, RUN_KEY)
+    def later_pages(self, first_answers: DataFrame) -> DataFrame:
+        return belonging_to(self.responses.where("page_no > 1"), first_answers, RUN_KEY)

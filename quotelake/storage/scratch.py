@@ -11,9 +11,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from quotelake.functions import named
 from quotelake.session import short_methods
 from quotelake.storage.files import OwnFolder
 
@@ -54,6 +56,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_once(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_observing(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also the values of small ``aggregates``, which then cost no job of their own."""
+    seen = Observation()
+    return materialize(rows.observe(seen, *named(**aggregates)), label), seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a new folder, and remove that folder at the end.

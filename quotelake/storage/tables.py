@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions import named
 from quotelake.session import default_setting, small_tasks
-from quotelake.storage import files
-from quotelake.storage.scratch import new_folder
+from quotelake.storage import aside, files
+from quotelake.storage.scratch import new_folder, write_once
 
 Partition = date | int
 
@@ -30,7 +30,7 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with one writer, partitioned by a date or by a fixed number of buckets.
+    """A Parquet folder with one writer, partitioned by a date or by a number.
 
     ``partition`` is a column of the schema, or else a further column ``derived_from`` an
     expression. The schema's first column is never null. Changes go through Spark's dynamic
@@ -44,10 +44,14 @@ class Table:
     partition: str
     derived_from: str | None = None
 
+    def exists(self) -> bool:
+        """Whether any partition has been written."""
+        return files.any_match(self.spark, f"{self.path}/{self.partition}=*")
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as stored now. With ``partitions``, no other folder is even listed."""
         if partitions is None:
-            folders = [self.path] if files.any_match(self.spark, f"{self.path}/{self.partition}=*") else []
+            folders = [self.path] if self.exists() else []
         else:
             folders = files.matching(self.spark, f"{self.path}/{self.partition}={{{','.join(map(str, partitions))}}}")
         if not folders:
@@ -55,15 +59,26 @@ class Table:
         reader = self.spark.read.schema(schemas.ddl(self.schema)).option("basePath", self.path)
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             stored = reader.parquet(*folders)
-        return stored.where(f"{next(iter(self.schema))} IS NOT NULL").selectExpr(*self.schema)
+        return stored.where(self._is_real_row).selectExpr(*self.schema)
+
+    def read_for_update(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """``read`` for the table's writer, which first finishes a ``rewrite`` that a stop cut short."""
+        self._finish_rewrite()
+        return self.read(partitions)
+
+    def as_sql(self) -> str:
+        """A query for the table's rows as they are whenever it runs."""
+        columns = ", ".join(self._typed_columns)
+        return f"SELECT {columns} FROM parquet.`{self.path.replace('`', '``')}` WHERE {self._is_real_row}"
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions to which these rows belong: few, however many rows there are."""
         return sorted(value for (value,) in rows.selectExpr(self.derived_from or self.partition).distinct().collect())
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Add rows without touching stored ones."""
-        return self._write(self._laid_out(rows, clustered=False), "append")
+        self._finish_rewrite()
+        return self._write(self._laid_out(rows, clustered), "append")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False) -> Written:
         """Make ``rows`` the whole content of their partitions.
@@ -72,10 +87,24 @@ class Table:
         it writes to, so each of them gets one all-null placeholder row, which ``read`` skips.
         Rows that are already ``clustered`` by partition are written without a shuffle.
         """
-        written = self._write(self._laid_out(rows, clustered), "overwrite")
-        emptied = sorted(set(partitions) - set(written.partitions))
-        if emptied:
-            self._write(self._null_row().withColumn(self.partition, F.explode(F.lit(emptied))), "overwrite")
+        self._finish_rewrite()
+        return self._overwrite(self._laid_out(rows, clustered), partitions)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> Written:
+        """``replace`` for rows that come from these same partitions, and so could not be computed again.
+
+        They are first stored aside. If the job is stopped while Spark swaps the partitions, the
+        next write or ``read_for_update`` finishes the work from that copy.
+        """
+        self._finish_rewrite()
+        if not partitions:
+            return Written(0, [])
+        folder = files.OwnFolder(self.spark, self._rewrites, "rewrite")
+        content = self._laid_out(rows, clustered=False).unionByName(self._placeholders(partitions))
+        copy = write_once(content, f"{folder.path}/rows")
+        aside.approve(self.spark, folder.path)
+        written = self._overwrite(copy.where(self._is_real_row), partitions)
+        aside.discard(folder)
         return written
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Written:
@@ -83,12 +112,40 @@ class Table:
 
         ``rows`` is read several times, and the key must decide the partition.
         """
-        kept = self.read(self.partitions_of(rows)).join(rows.select(*key), list(key), "left_anti")
-        return self.replace(kept.unionByName(rows.selectExpr(*self.schema)))
+        partitions = self.partitions_of(rows)
+        kept = self.read_for_update(partitions).join(rows.select(*key), list(key), "left_anti")
+        return self.rewrite(kept.unionByName(rows.selectExpr(*self.schema)), partitions)
+
+    @property
+    def _rewrites(self) -> str:
+        return f"{self.path}-rewrites"
+
+    @property
+    def _is_real_row(self) -> str:
+        return f"{next(iter(self.schema))} IS NOT NULL"
+
+    @property
+    def _typed_columns(self) -> list[str]:
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()]
+
+    def _finish_rewrite(self) -> None:
+        for folder in aside.left_pending(self.spark, self._rewrites):
+            copy = self.spark.read.parquet(f"{folder}/rows")
+            partitions = [value for (value,) in copy.select(self.partition).distinct().collect()]
+            self._overwrite(copy.where(self._is_real_row), partitions)
+
+    def _overwrite(self, laid_out: DataFrame, partitions: Collection[Partition]) -> Written:
+        written = self._write(laid_out, "overwrite")
+        if emptied := set(partitions) - set(written.partitions):
+            self._write(self._placeholders(emptied), "overwrite")
+        return written
+
+    def _placeholders(self, partitions: Collection[Partition]) -> DataFrame:
+        return self._null_row().withColumn(self.partition, F.explode(F.lit(sorted(partitions))))
 
     def _laid_out(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()))
+        rows = rows.selectExpr(*self._typed_columns)
         if self.derived_from:
             rows = rows.withColumn(self.partition, F.expr(self.derived_from))
         return rows if clustered else rows.hint("rebalance", self.partition)
@@ -108,7 +165,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one root folder. Each is created by its first write."""
+    """The three layers and the jobs' records, under one root folder. Each is created by its first write."""
 
     spark: SparkSession
     root: str
@@ -132,3 +189,24 @@ class Lake:
     def mart(self) -> Table:
         """Staging's quotes with their intraday metrics and daily ranks."""
         return Table(self.spark, f"{self.root}/mart", schemas.MART, "base_date")
+
+    @property
+    def collected_runs(self) -> Table:
+        """A summary of every run that the collect step stored in Raw, for the publish step."""
+        return Table(self.spark, f"{self.root}/collected_runs", schemas.RUN_SUMMARY, "requested_base_date")
+
+    @property
+    def failures(self) -> Table:
+        """Why each failed run failed, whether or not it reached Raw."""
+        schema = {**schemas.RUN_FAILURE, "failed_at": "timestamp"}
+        return Table(self.spark, f"{self.root}/failures", schema, "requested_base_date")
+
+    @property
+    def publish_log(self) -> Table:
+        """An entry for every run that was published, and for every sound empty one."""
+        return Table(self.spark, f"{self.root}/publish_log", schemas.LOGGED_PUBLISH, "base_date")
+
+    @property
+    def verifications(self) -> Table:
+        """The outcome of the last separate verification of each logged run."""
+        return Table(self.spark, f"{self.root}/verifications", schemas.VERIFICATION, "base_date")

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotelake.functions.dates import is_among
 from quotelake.ingest.responses import describe_calls, earliest_calls, judge_collections, storable_pages
 from quotelake.operators.skew import belonging_to
-from quotelake.plans.collect import as_raw_rows
+from quotelake.plans.collect import CALL_KEY, as_raw_rows
 from quotelake.schemas import PAGE_KEY, RUN_KEY
 from quotelake.storage.scratch import materialize
 from quotelake.storage.tables import Table
@@ -20,37 +19,41 @@ from quotelake.streaming.runner import for_each_batch
 def ingest_responses(responses: DataFrame, raw: Table, folder: str) -> DataStreamWriter:
     """Store each run in Raw once all its pages are there and sound.
 
-    A response is parsed once, on arrival, and then waits in a table under ``folder``: payloads are
-    too large for stream state, and a run may be too large for one key. A page's earliest response
-    counts even if it arrives last, so a late one can replace a stored page or withdraw its run.
+    A response is parsed once, on arrival. Its description is kept in a table under ``folder``, and
+    its body waits in another until the page is in Raw: payloads are too large for stream state, and
+    a run may be too large for one key. A page's earliest response counts even if it arrives last, so
+    a late one can replace a stored page or withdraw its run.
     """
-    calls = describe_calls(responses, "fetch_id", "body")
-    held = Table(raw.spark, f"{folder}/held", dict(calls.dtypes), "requested_base_date")
+    described = describe_calls(responses, "fetch_id", "body")
+    calls, waiting = (
+        Table(raw.spark, f"{folder}/{name}", dict(described.select(*columns).dtypes), "requested_base_date")
+        for name, columns in [("calls", [*PAGE_KEY, "call"]), ("waiting", [*CALL_KEY, "body"])]
+    )
 
     def ingest(arrived: DataFrame, _: int) -> None:
-        # A replayed batch is held twice, which does no harm: a page has only one earliest response.
-        dates = held.append(arrived).partitions
-        _settle_runs(raw, held, materialize(arrived.select(*RUN_KEY).distinct(), "touched"), dates)
+        # A replayed batch is described twice, which does no harm: a page has only one earliest response.
+        dates = calls.append(arrived).partitions
+        runs = materialize(arrived.select(*RUN_KEY).distinct(), "touched")
+        answers = earliest_calls(belonging_to(calls.read(dates), runs, RUN_KEY))
+        wanted = materialize(storable_pages(answers, judge_collections(answers)), "storable")
+        _withdraw_outdated(raw, waiting, runs, wanted, dates)
 
-    return for_each_batch(calls, f"{folder}/checkpoint", ingest)
+        usable = arrived.where("call.outcome = 'ok'").select(*waiting.schema)
+        bodies = waiting.read_for_update(dates).unionByName(usable)
+        missing = wanted.join(raw.read(dates), PAGE_KEY, "left_anti")
+        raw.append(as_raw_rows(raw, missing, dates, bodies), clustered=True)
+        waiting.rewrite(bodies.join(wanted, CALL_KEY, "left_anti"), dates)
 
+    return for_each_batch(described, f"{folder}/checkpoint", ingest)
 
-def _settle_runs(raw: Table, held: Table, runs: DataFrame, dates: list[date]) -> None:
-    """Make Raw hold exactly the storable pages of these runs. Imported pages are left alone."""
-    call_key = [*PAGE_KEY, "fetch_id"]
-    calls = held.read(dates)
-    answers = earliest_calls(belonging_to(calls, runs, RUN_KEY))
-    wanted = materialize(storable_pages(answers, judge_collections(answers)), "storable")
 
-    def outdated_in(pages: DataFrame) -> DataFrame:
-        collected = belonging_to(pages.where("fetch_id IS NOT NULL"), runs, RUN_KEY)
-        return collected.join(wanted, call_key, "left_anti")
+def _withdraw_outdated(raw: Table, waiting: Table, runs: DataFrame, wanted: DataFrame, dates: list[date]) -> None:
+    """Move the pages of these runs that are no longer wanted from Raw back to waiting. Imported ones stay."""
 
-    dates_to_correct = raw.partitions_of(outdated_in(raw.read(dates)))
-    if dates_to_correct:
-        pages = raw.read(dates_to_correct)
-        raw.replace(pages.join(outdated_in(pages).select("response_id"), "response_id", "left_anti"), dates_to_correct)
+    def outdated_in(pages: DataFrame) -> DataFrame:
+        return belonging_to(pages.where("fetch_id IS NOT NULL"), runs, RUN_KEY).join(wanted, CALL_KEY, "left_anti")
 
-    stored = raw.read()
-    missing = wanted.join(stored.where(is_among("requested_base_date", dates)), PAGE_KEY, "left_anti")
-    raw.append(as_raw_rows(missing, dates, belonging_to(calls, wanted, call_key), stored))
+    if dates := raw.partitions_of(outdated_in(raw.read_for_update(dates))):
+        pages = raw.read(dates)
+        waiting.append(outdated_in(pages).withColumnRenamed("payload", "body"))
+        raw.rewrite(pages.join(outdated_in(pages).select("response_id"), "response_id", "left_anti"), dates)

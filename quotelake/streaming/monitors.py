@@ -1,6 +1,7 @@
 """Tables that are kept current from streams, for dashboards and alerts.
 
-Each job keeps its table and its checkpoint under ``folder``. A replayed batch changes nothing.
+Each job keeps its table and its checkpoint under ``folder``. A replayed batch changes nothing,
+and a stop in the middle of a write loses nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from quotelake.storage.scratch import materialize
 from quotelake.storage.tables import Table
 from quotelake.streaming.runner import for_each_batch
 
-INSTRUMENT_BUCKETS = 8
+FEEDS_PER_PARTITION = 256
 
 _SECONDS_PER_FOUR_WEEKS = 28 * 24 * 3600
 
@@ -57,19 +58,20 @@ def source_health(responses: DataFrame, folder: str) -> Monitor:
     def update(calls: DataFrame, batch_id: int) -> None:
         hour = F.window("fetched_at", "1 hour")["start"].alias("window_start")
         added = calls.groupBy(hour).agg(*named(**counts, batch_id=f"{batch_id}L"))
-        stored = table.read(table.partitions_of(added))
+        partitions = table.partitions_of(added)
+        stored = table.read_for_update(partitions)
         merged = stored.unionByName(added.join(stored, ["window_start", "batch_id"], "left_anti"))
         totals = {name: f"sum({name})" for name in counts}
-        table.replace(merged.groupBy("window_start").agg(*named(**totals, batch_id="max(batch_id)")))
+        table.rewrite(merged.groupBy("window_start").agg(*named(**totals, batch_id="max(batch_id)")), partitions)
 
     writer = for_each_batch(new_calls, f"{folder}/checkpoint", update, "update")
     return Monitor(writer, lambda: table.read().drop("batch_id"))
 
 
-def latest_quotes(batches: DataFrame, folder: str, buckets: int = INSTRUMENT_BUCKETS) -> Monitor:
+def latest_quotes(batches: DataFrame, folder: str, feeds_per_partition: int = FEEDS_PER_PARTITION) -> Monitor:
     """Every instrument's current quote. A restatement of an older date never displaces a newer one.
 
-    The table is bucketed by feed, and a batch rewrites only the buckets of the feeds in it.
+    The table is partitioned by ranges of feeds, and a batch rewrites only the ranges of its own feeds.
     """
     usable = batches.where(
         f"NOT {is_blank('isin_code')} AND base_date = requested_base_date AND close_price >= 0 AND trading_volume >= 0"
@@ -78,7 +80,7 @@ def latest_quotes(batches: DataFrame, folder: str, buckets: int = INSTRUMENT_BUC
     current = latest(usable.select(*INSTRUMENT, *order), INSTRUMENT, order).selectExpr(
         *INSTRUMENT, "base_date", "close_price", "trading_volume", "run_id", "transformed_at"
     )
-    return _upserting(current, INSTRUMENT, folder, f"pmod(hash(feed_id), {buckets})")
+    return _upserting(current, INSTRUMENT, folder, f"feed_id DIV {feeds_per_partition}")
 
 
 def live_overview(quotes: DataFrame, folder: str) -> Monitor:
@@ -115,8 +117,9 @@ def page_reconciliation(quotes: DataFrame, pages: DataFrame, folder: str) -> Mon
     """Whether as many quotes have arrived from each page as the page said that it held.
 
     The two streams meet in one aggregate, with two numbers of state per page; a join would have to
-    remember every quote. A page changes only a few times while the table grows for ever, so each
-    batch adds its changes to the table, and readers take each page's newest row.
+    remember every quote. A page changes only a few times while the table grows for ever, so changes
+    are kept in levels that merge like the digits of a binary counter. After n batches a row has been
+    rewritten at most log2(n) times, and readers take each page's newest row from as many levels.
     """
     key = ["source_response_id"]
     arrived = quotes.where("source_response_id IS NOT NULL").selectExpr(*key, "1 AS quotes", "NULL AS promised")
@@ -136,13 +139,17 @@ def page_reconciliation(quotes: DataFrame, pages: DataFrame, folder: str) -> Mon
         .where("quote_count > 0")
         .select("*", *named(state=state))
     )
-    changes = Table(quotes.sparkSession, f"{folder}/table", dict(reconciled.dtypes, batch_id="bigint"), "batch_id")
+    schema = dict(reconciled.dtypes, batch_id="bigint", level="int")
+    changes = Table(quotes.sparkSession, f"{folder}/table", schema, "level")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        changes.replace(changed.withColumn("batch_id", F.lit(batch_id)))
+        levels = range((batch_id ^ (batch_id + 1)).bit_length())
+        earlier = changes.read_for_update(levels).drop("level")
+        merged = latest(earlier.unionByName(changed.withColumn("batch_id", F.lit(batch_id))), key, ["batch_id"])
+        changes.rewrite(merged.withColumn("level", F.lit(levels[-1])), levels)
 
     def read() -> DataFrame:
-        return latest(changes.read(), key, ["batch_id"]).drop("batch_id")
+        return latest(changes.read(), key, ["batch_id"]).drop("batch_id", "level")
 
     return Monitor(for_each_batch(reconciled, f"{folder}/checkpoint", update, "update"), read)
 

@@ -9,6 +9,7 @@ from quotelake.functions import named
 from quotelake.functions.dates import is_among
 from quotelake.operators.skew import belonging_to
 from quotelake.operators.winners import newest_publishable
+from quotelake.plans.publish_log import log_runs
 from quotelake.plans.release import finish_interrupted, replace_snapshots
 from quotelake.quality.inspection import inspect_runs
 from quotelake.quality.raw import runs_worth_parsing
@@ -24,7 +25,7 @@ def publish_arrivals(lake: Lake, baseline: DataFrame, checkpoint: str) -> DataSt
     A batch only says which feed-days changed. They are judged on all their stored pages, so neither
     batch boundaries nor the order of arrival matter. A late page can spoil a run that is already
     published; the next best run then takes over, or else the feed-day's rows in ``baseline``, a
-    lasting copy of Staging from before the stream's first start.
+    lasting copy of Staging from before the stream's first start. The log calls that run "baseline".
     """
     # A Raw file only vanishes when its date is rewritten, and then the new file arrives instead.
     stream = read_landing(lake.spark, lake.raw.path, lake.raw.schema, ignoreMissingFiles="true")
@@ -54,6 +55,11 @@ def _bring_up_to_date(lake: Lake, baseline: DataFrame, requested_days: DataFrame
     changed = _changed_snapshots(wanted, staged).join(winners.select(*FEED_DAY, "run_id"), FEED_DAY, "left")
     snapshots = materialize(changed, "snapshots")
     replace_snapshots(lake, belonging_to(wanted, snapshots, FEED_DAY), snapshots)
+    restored = snapshots.where("run_id IS NULL").selectExpr(
+        *FEED_DAY, "'baseline'", "now()", "expected_page_count", "expected_row_count"
+    )
+    published = winners.select(*RUN_KEY, "run_at", "page_count", "item_count")
+    log_runs(lake, published.union(restored), dates, reinstate=True)
 
 
 def _changed_snapshots(wanted: DataFrame, staged: DataFrame) -> DataFrame:

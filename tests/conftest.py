@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from contextlib import contextmanager
 
 import pytest
 
@@ -9,7 +11,7 @@ from quotelake.schemas import STAGING
 from quotelake.session import build_session
 from quotelake.storage.datasets import read_dataset
 from quotelake.storage.scratch import materialize
-from quotelake.storage.tables import Lake
+from quotelake.storage.tables import Lake, Table
 from tests.support import frame, made_up_market
 
 
@@ -35,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets")
 
 
 @pytest.fixture(scope="session", params=["built with odd rows", "sample dataset"])
@@ -69,3 +71,24 @@ def any_group_size(request, configure):
     """Run a test twice: as usual, and with every group of over three rows treated as huge."""
     if request.param == "groups are split":
         configure(GROUP_LIMIT_SETTING, "3")
+
+
+@pytest.fixture
+def killed_during_swap(monkeypatch):
+    """Within the block, the first overwrite of the named table dies after dropping the old partitions."""
+    overwrite = Table._overwrite
+
+    @contextmanager
+    def killed(name):
+        def drop_and_die(table, rows, partitions):
+            if not table.path.endswith(f"/{name}"):
+                return overwrite(table, rows, partitions)
+            for value in partitions:
+                shutil.rmtree(f"{table.path}/{table.partition}={value}", ignore_errors=True)
+            raise RuntimeError("killed during the swap")
+
+        with monkeypatch.context() as broken, pytest.raises(Exception, match="killed during the swap"):
+            broken.setattr(Table, "_overwrite", drop_and_die)
+            yield
+
+    return killed

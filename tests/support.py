@@ -187,8 +187,14 @@ def stored_files(folder):
     return sorted(str(path) for path in folder.rglob("*.parquet"))
 
 
+def spoil(folder):
+    """Overwrite the data files under a folder with made-up junk, so that any job that opens one fails."""
+    for path in folder.rglob("*.parquet"):
+        path.write_bytes(b"not a table")
+
+
 def assert_matches_sql(result, sql, data_dir, tables=DATASETS):
-    """Compare columns and rows with what DuckDB gives; doubles may differ by rounding."""
+    """Compare columns, types and rows with what DuckDB gives; doubles may differ by rounding."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in tables:
@@ -196,6 +202,7 @@ def assert_matches_sql(result, sql, data_dir, tables=DATASETS):
         expected = pa.table(database.sql(sql))
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert got == wanted or all(map(_close, got.values(), wanted.values())), (got, wanted)

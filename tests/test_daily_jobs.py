@@ -4,25 +4,33 @@ from datetime import datetime, time, timezone
 
 import pytest
 
-from quotelake.cli import EXIT_QUALITY, EXIT_TRY_AGAIN, main
-from quotelake.errors import DataQualityError
+from quotelake.cli import EXIT_QUALITY, EXIT_SOURCE, EXIT_TRY_AGAIN, main
+from quotelake.errors import DataQualityError, SourceError
 from quotelake.plans.backfill import backfill, plan_schedule, resume_points
 from quotelake.plans.daily import refresh
+from quotelake.plans.publish_log import verify_logged
 from quotelake.schemas import BACKFILL_REQUEST, PUBLISH_LOG, RANKING, RESPONSE, SOURCED_QUOTE
 from quotelake.sources.paged import RecordedSource
 from quotelake.storage.tables import Lake
-from tests.support import DAY, answered_run, day, frame, item, minute, page, response, values
+from tests.support import DAY, answered_run, day, frame, isin, item, minute, page, response, values
 
 
 def recorded_days(spark, *feeds):
-    """One letter per day from DAY on: t traded, e empty, q bad quote, p short page, - no answer."""
-    rows = []
+    """One letter per day from DAY on.
+
+    t traded, e empty, q bad quote, r repeated key, o overflowing rate, p short page, - no answer,
+    s silence until the timeout, k refused key, d source down.
+    """
+    changes = {"q": {"trqu": "-1"}, "r": {"isinCd": isin(0)}, "o": {"mkp": "1", "clpr": "20000000000"}}
+    statuses, rows = {"s": None, "k": 401, "d": 503}, []
     for feed_id, days in enumerate(feeds, 1):
         for offset, kind in enumerate(days):
             where = {"on": day(offset), "feed_id": feed_id}
-            items = [item(number, day(offset), trqu="-1" if kind == "q" else "1") for number in range(3)]
+            items = [item(0, day(offset)), item(1, day(offset)), item(2, day(offset), **changes.get(kind, {}))]
             if kind == "p":
                 rows.append(response("run", 1, page(items[:1], total=2), **where))
+            elif kind in statuses:
+                rows.append(response("run", 1, "no", http_status=statuses[kind], **where))
             elif kind != "-":
                 rows += answered_run("run", [] if kind == "e" else items, **where)
     return frame(spark, RESPONSE, rows)
@@ -41,25 +49,70 @@ def test_a_backfill_keeps_the_dates_before_its_first_failure(spark, lake):
     source = RecordedSource(recorded_days(spark, "teqt", "tptt", "ette"))
     with pytest.raises(DataQualityError) as failure:
         backfill(lake, source, [1, 2, 3], DAY, day(3))
-    assert values(failure.value.findings, "feed_id", "base_date", "failure_reason") == [
-        (1, day(2), "quotes_failed"),
-        (2, day(1), "pagination_failed"),
+    assert values(failure.value.findings, "feed_id", "requested_base_date", "cause", "page_no", "item_pos") == [
+        (1, day(2), "negative", 2, 1),
+        (2, day(1), "item_sum", None, None),
     ]
     assert days_in(lake.mart.read(), "base_date") == [(1, 0), (2, 0), (3, 1), (3, 2)]
     kept = [(1, 0), (1, 1), (1, 2), (2, 0), (3, 0), (3, 1), (3, 2), (3, 3)]
     assert days_in(lake.raw.read(), "requested_base_date") == kept
 
 
+def test_a_rate_that_overflows_fails_only_its_own_run(spark, lake):
+    with pytest.raises(DataQualityError, match="cause=rate_overflow, error_class=quality, page_no=2, item_pos=1"):
+        backfill(lake, RecordedSource(recorded_days(spark, "tt", "to")), [1, 2], DAY, day(1))
+    assert days_in(lake.mart.read(), "base_date") == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_a_stopped_backfill_is_verified_and_resumed_from_its_lake_alone(spark, lake):
+    with pytest.raises(SourceError):
+        backfill(lake, RecordedSource(recorded_days(spark, "tedt")), [1], DAY, day(3))
+    assert values(verify_logged(lake), "verification_status") == ["skipped_empty_source", "verified"]
+    assert values(resume_points(requests(spark, (0, 3)), lake.publish_log.read()), "resume_date") == [day(2)]
+
+    retry = frame(spark, RESPONSE, answered_run("retry", [item(1, day(2))], on=day(2), at=1))
+    report = backfill(lake, RecordedSource(recorded_days(spark, "kkst").union(retry)), [1], DAY, day(3), resume=True)
+    assert values(report, "base_date", "status", "attempt_count", "run_id", "row_count") == [
+        (DAY, "already_finished", 0, None, 0),
+        (day(1), "already_finished", 0, None, 0),
+        (day(2), "published", 2, "retry", 1),
+        (day(3), "published", 1, "run", 3),
+    ]
+    assert values(lake.publish_log.read(), "base_date") == [day(offset) for offset in range(4)]
+
+
+def test_collect_publish_and_verify_run_apart_and_can_be_repeated(spark, lake, tmp_path):
+    recorded_days(spark, "te").write.parquet(recorded := str(tmp_path / "recorded"))
+
+    def run(job, *options):
+        return main([job, "--lake", lake.root, "--first-date", "20240304", "--last-date", "20240305", *options], spark)
+
+    for _ in range(2):
+        assert run("collect", "--recorded", recorded) == run("publish") == run("verify") == 0
+        tables = (lake.raw, lake.collected_runs, lake.mart, lake.publish_log, lake.verifications)
+        assert [table.read().count() for table in tables] == [3, 2, 3, 2, 2]
+    lake.mart.replace(lake.mart.read().limit(0), [DAY])
+    assert run("verify") == EXIT_QUALITY
+    assert values(lake.verifications.read([DAY]), "verification_status") == ["mart_count_mismatch"]
+
+
+@pytest.mark.parametrize(
+    "kind, code, cause",
+    [("r", EXIT_TRY_AGAIN, "cause=duplicate_key"), ("k", EXIT_SOURCE, "page_no=1, http_status=401")],
+)
+def test_a_failed_refresh_says_why_and_whether_to_try_again(spark, lake, tmp_path, caplog, kind, code, cause):
+    recorded_days(spark, kind).write.parquet(recorded := str(tmp_path / "recorded"))
+    assert main(["refresh", "--lake", lake.root, "--recorded", recorded, "--date", "20240304"], spark) == code
+    assert cause in caplog.text
+
+
 def test_a_refresh_looks_back_over_empty_days_but_not_over_failures(spark, lake):
     source = RecordedSource(recorded_days(spark, "tteet", "tt-et", "teeet"))
     # This is already the fifth day in market time.
     at = datetime.combine(day(3), time(15), timezone.utc)
-    with pytest.raises(DataQualityError) as failure:
+    with pytest.raises(SourceError, match="besides 1 without a trading day") as failure:
         refresh(lake, source, [1, 2, 3], at=at, lookback_days=3)
-    assert values(failure.value.findings, "feed_id", "status", "base_date", "days_tried") == [
-        (2, "failed", day(2), 2),
-        (3, "no_trading_day", None, 3),
-    ]
+    assert values(failure.value.findings, "feed_id", "requested_base_date", "cause") == [(2, day(2), "no_answer")]
     assert days_in(lake.mart.read(), "base_date") == [(1, 1)]
     assert days_in(lake.raw.read(), "requested_base_date") == [(1, 1), (1, 2), (1, 3), (2, 3), (3, 1), (3, 2), (3, 3)]
 

@@ -6,10 +6,11 @@ import pytest
 
 from quotelake.errors import DataQualityError
 from quotelake.operators.daily_rankings import mart_rows, with_rankings
-from quotelake.plans.dashboard import refresh_dashboard
+from quotelake.plans.dashboard import refresh_dashboard, serve_mart
 from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings
 from quotelake.quality.mart import audit_mart, check_mart_table
 from quotelake.schemas import MART, STAGING
+from quotelake.storage.tables import Table
 from tests.support import DAY, day, frame, isin, quote, stored_files, values
 
 # Open, close, volume and value; then the rate, the direction, and the ranks by movement, volume and value.
@@ -140,13 +141,35 @@ def test_a_date_is_read_in_code_point_order(spark, lake, configure):
     assert read_date(lake.mart, day(9)).isEmpty()
 
 
-def test_the_dashboard_is_queryable_by_name_and_follows_the_mart(spark, lake, staging):
+def test_a_mart_that_reads_back_short_is_an_error(lake, staging, monkeypatch):
+    read = Table.read
+    monkeypatch.setattr(Table, "read", lambda table, dates: read(table, dates).limit(2))
+    with pytest.raises(DataQualityError, match="but 2 were read back"):
+        build_mart(lake.mart, staging)
+
+
+def test_an_upsert_keeps_other_rows_through_a_stop_during_its_swap(spark, lake, staging, killed_during_swap):
+    keys = values(build_mart(lake.mart, staging), "base_date", "isin_code")
+    fresh = frame(spark, STAGING, [quote(77)])
+    with killed_during_swap("mart"):
+        upsert_rankings(lake.mart, fresh)
+    assert lake.mart.read([DAY]).isEmpty()
+    upsert_rankings(lake.mart, fresh)
+    assert values(lake.mart.read(), "base_date", "isin_code") == sorted([*keys, (DAY, isin(77))])
+
+
+def test_another_session_queries_the_dashboard_by_name_and_follows_the_mart(spark, lake, staging):
+    reader = spark.newSession()
+    serve_mart(lake, "shown")
+    assert reader.table("shown.rankings").dtypes == list(MART.items()) and reader.table("shown.value").isEmpty()
     build_mart(lake.mart, staging)
-    refresh_dashboard(lake)
-    losers = spark.sql("SELECT board_rank, isin_code FROM top_lists WHERE board = 'losers'")
-    assert values(losers) == [(1, isin(4)), (2, isin(3))]
-    assert values(spark.sql("SELECT up_count, down_count FROM daily_overview WHERE is_total")) == [(1, 0), (6, 2)]
+    assert values(reader.table("shown.losers"), "board_rank", "isin_code") == [(1, isin(4)), (2, isin(3))]
+    assert values(reader.table("shown.daily_overview").where("is_total"), "up_count", "down_count") == [(1, 0), (6, 2)]
+
+    refresh_dashboard(lake, "shown")
+    for name in ("daily_overview", "recent_trend"):
+        assert values(reader.table(f"shown.{name}")) == values(reader.table(f"shown.stored_{name}"))
     lake.mart.replace(lake.mart.read().limit(0), [day(1)])
+    assert reader.table("shown.rankings").count() == len(RANKED)
     refresh_dashboard(lake)
-    assert values(spark.sql("SELECT * FROM recent_trend"), "base_date", "recency") == [(DAY, 1)]
-    assert spark.sql("SELECT * FROM daily_rankings").count() == len(RANKED)
+    assert values(reader.table("shown.stored_recent_trend"), "base_date", "recency") == [(DAY, 1)]

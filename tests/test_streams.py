@@ -5,6 +5,7 @@ import pytest
 from quotelake import schemas
 from quotelake.plans.collect import import_raw
 from quotelake.plans.publish import import_staging
+from quotelake.plans.publish_log import verify_logged
 from quotelake.streaming import monitors
 from quotelake.streaming.ingest import ingest_responses
 from quotelake.streaming.publish import publish_arrivals
@@ -21,6 +22,7 @@ from tests.support import (
     quote,
     raw_run,
     response,
+    spoil,
     stored_files,
     values,
 )
@@ -54,12 +56,19 @@ def forget_last_commit(checkpoint):
     (commits / f".{last}.crc").unlink()
 
 
-def run_twice(monitor, tmp_path):
-    """Process what has arrived, and then the last batch once more."""
-    catch_up(monitor.writer)
-    forget_last_commit(tmp_path / "checkpoint")
-    catch_up(monitor.writer)
-    return monitor.read()
+@pytest.fixture
+def run_with_stops(tmp_path, killed_during_swap):
+    """Process what has arrived: killed while a table's partitions are swapped, then whole, then once more."""
+
+    def run(monitor, table="table"):
+        with killed_during_swap(table):
+            catch_up(monitor.writer)
+        catch_up(monitor.writer)
+        forget_last_commit(tmp_path / "checkpoint")
+        catch_up(monitor.writer)
+        return monitor.read()
+
+    return run
 
 
 def test_deliveries_hold_every_row_once(spark):
@@ -68,7 +77,7 @@ def test_deliveries_hold_every_row_once(spark):
     assert all(parts) and sorted(sum(parts, [])) == values(history, "id")
 
 
-def test_a_run_enters_raw_when_complete_and_follows_late_earlier_answers(spark, lake, tmp_path):
+def test_a_run_enters_raw_when_complete_and_follows_late_earlier_answers(spark, lake, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.RESPONSE)
     monitor = monitors.Monitor(ingest_responses(landing.stream, lake.raw, str(tmp_path)), lake.raw.read)
     slow, corrected = answered_run("slow", THREE), answered_run("corrected", THREE)
@@ -79,7 +88,20 @@ def test_a_run_enters_raw_when_complete_and_follows_late_earlier_answers(spark,
     earlier = response("corrected", 2, page([item(4)], 2, 3), at=-1)
     landing.deliver([*slow, earlier, response("withdrawn", 1, None, on=day(1), at=-1, http_status=None)])
     expected = sorted((row["fetch_id"], row["body"]) for row in [*slow, corrected[0], earlier])
-    assert values(run_twice(monitor, tmp_path), "fetch_id", "payload") == expected
+    assert values(run_with_stops(monitor, "raw"), "fetch_id", "payload") == expected
+    waiting = values(spark.read.parquet(str(tmp_path / "waiting")).dropna(), "run_id", "page_no")
+    assert set(waiting) == {("corrected", 2), ("withdrawn", 1)}
+
+
+def test_a_withdrawn_run_can_return_and_other_dates_are_never_opened(spark, lake, tmp_path):
+    import_raw(lake.raw, frame(spark, schemas.RAW, raw_run("old", THREE, on=day(-1))))
+    spoil(tmp_path / "lake" / "raw")
+    landing = Landing(spark, tmp_path / "landing", schemas.RESPONSE)
+    run, earliest = answered_run("run", THREE), answered_run("run", THREE, at=-2)[1]
+    for rows, stored in [(run, run), ([response("run", 2, "junk", at=-1)], []), ([earliest], [run[0], earliest])]:
+        landing.deliver(rows)
+        catch_up(ingest_responses(landing.stream, lake.raw, str(tmp_path)))
+        assert values(lake.raw.read([DAY]), "fetch_id", "payload") == [(row["fetch_id"], row["body"]) for row in stored]
 
 
 def test_a_spoiled_run_gives_way_to_the_next_best_or_to_the_baseline(spark, lake, tmp_path):
@@ -94,11 +116,13 @@ def test_a_spoiled_run_gives_way_to_the_next_best_or_to_the_baseline(spark, lake
 
     older = raw_run("older", THREE)
     newer = [row for on in range(3) for row in raw_run("newer", [item(5, day(on))], on=day(on), at=1)]
-    assert arrive([older[1], *newer]) == [(day(on), isin(5)) for on in range(3)]
+    overflowing = raw_run("newest", [item(6, mkp="1", clpr="20000000000")], at=2)
+    assert arrive([older[1], *newer, *overflowing]) == [(day(on), isin(5)) for on in range(3)]
 
     repeats = [row | {"response_id": -row["response_id"]} for row in newer]
     final = [(DAY, isin(1)), (DAY, isin(2)), (DAY, isin(3)), (day(1), isin(9))]
     assert arrive([older[0], *repeats]) == final
+    assert values(verify_logged(lake, [DAY, day(1)]), "run_id") == ["baseline", "older"]
 
     files = stored_files(tmp_path / "lake")
     forget_last_commit(tmp_path / "checkpoint")
@@ -106,7 +130,7 @@ def test_a_spoiled_run_gives_way_to_the_next_best_or_to_the_baseline(spark, lake
     assert stored_files(tmp_path / "lake") == files
 
 
-def test_health_counts_a_call_once_however_late_its_repeat(spark, tmp_path):
+def test_health_counts_a_call_once_however_late_its_repeat(spark, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.RESPONSE)
     monitor = monitors.source_health(landing.stream, str(tmp_path))
     early = response("run", 1, page([]), at=59)
@@ -114,39 +138,42 @@ def test_health_counts_a_call_once_however_late_its_repeat(spark, tmp_path):
     catch_up(monitor.writer)
     landing.deliver([early, response("run", 4, None, at=0, http_status=None)])
     counts = ["call_count", "ok_count", "timeout_count", "non_json_count"]
-    hours = values(run_twice(monitor, tmp_path), "window_start", *counts)
+    hours = values(run_with_stops(monitor), "window_start", *counts)
     assert [row[1:] for row in hours] == [(2, 1, 1, 0), (1, 0, 0, 1), (1, 1, 0, 0)]
 
 
-def test_a_restated_older_date_never_displaces_the_latest_quote(spark, tmp_path):
+def test_a_restated_older_date_never_displaces_the_latest_quote(spark, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.QUOTE_BATCH)
     monitor = monitors.latest_quotes(landing.stream, str(tmp_path))
-    landing.deliver([quote(1, day(1)), quote(2), quote(3)])
+    landing.deliver([quote(1, day(1)), quote(2), quote(3), quote(5, feed_id=10**4)])
     catch_up(monitor.writer)
+    other_feeds = stored_files(tmp_path / "table" / f"part={10**4 // monitors.FEEDS_PER_PARTITION}")
     restated = [quote(number, transformed_at=minute(5), close_price=7) for number in (1, 2)]
     unusable = [quote(3, day(2), close_price=None), quote(3, base_date=day(2)), quote(4, isin_code=" ")]
     landing.deliver(restated + unusable)
-    assert values(run_twice(monitor, tmp_path), "isin_code", "base_date", "close_price") == [
+    assert values(run_with_stops(monitor), "isin_code", "base_date", "close_price") == [
         (isin(1), day(1), 1001),
         (isin(2), DAY, 7),
         (isin(3), DAY, 1003),
+        (isin(5), DAY, 1005),
     ]
+    assert set() < set(other_feeds) < set(stored_files(tmp_path / "table"))
 
 
-def test_the_overview_adds_late_quotes_exactly_once(spark, tmp_path):
+def test_the_overview_adds_late_quotes_exactly_once(spark, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.STAGING)
     monitor = monitors.live_overview(landing.stream, str(tmp_path))
     most = 2**63 - 1
     landing.deliver([quote(1, feed_id=2, trading_value=most), quote(1, day(400))])
     catch_up(monitor.writer)
     landing.deliver([quote(2, trading_value=most, close_price=1)])
-    assert values(run_twice(monitor, tmp_path)) == [
+    assert values(run_with_stops(monitor)) == [
         (DAY, 2, 1, 1, 0, 30, 2 * most, 1, isin(2)),
         (day(400), 1, 1, 0, 0, 10, 10_000, 1, isin(1)),
     ]
 
 
-def test_progress_follows_the_earliest_copy_of_each_page(spark, tmp_path):
+def test_progress_follows_the_earliest_copy_of_each_page(spark, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.RAW)
     monitor = monitors.run_progress(landing.stream, str(tmp_path))
     slow, undone = raw_run("slow", THREE), raw_run("undone", THREE)
@@ -155,10 +182,10 @@ def test_progress_follows_the_earliest_copy_of_each_page(spark, tmp_path):
     catch_up(monitor.writer)
     assert values(monitor.read(), *columns) == [("slow", 1, 1, None, False), ("undone", 2, 3, 3, True)]
     landing.deliver([*slow, undone[1] | {"response_id": -1, "returned_item_count": None}])
-    assert values(run_twice(monitor, tmp_path), *columns) == [("slow", 2, 3, 3, True), ("undone", 2, 2, 3, False)]
+    assert values(run_with_stops(monitor), *columns) == [("slow", 2, 3, 3, True), ("undone", 2, 2, 3, False)]
 
 
-def test_pages_and_their_quotes_may_arrive_in_either_order(spark, tmp_path):
+def test_pages_and_their_quotes_may_arrive_in_either_order(spark, tmp_path, run_with_stops):
     quotes = Landing(spark, tmp_path / "quotes", schemas.QUOTE_BATCH)
     pages = Landing(spark, tmp_path / "pages", schemas.PAGE_METADATA)
     monitor = monitors.page_reconciliation(quotes.stream, pages.stream, str(tmp_path))
@@ -170,7 +197,7 @@ def test_pages_and_their_quotes_may_arrive_in_either_order(spark, tmp_path):
     deliver([1, 1, 3, 3, 4, None], [2, 3, 5])
     catch_up(monitor.writer)
     deliver([2, 3], [1])
-    assert values(run_twice(monitor, tmp_path)) == [
+    assert values(run_with_stops(monitor)) == [
         (1, 2, 2, "matched"),
         (2, 1, 2, "short"),
         (3, 3, 2, "surplus"),
