@@ -19,12 +19,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import named
 from quotelake.llm.balanced_tree import BalancedTree
-from quotelake.llm.corpus import whole_text
+from quotelake.llm.corpus import shielded, whole_text
 from quotelake.operators.ordering import with_position
 from quotelake.operators.skew import attach
 from quotelake.storage.scratch import materialize
@@ -79,44 +79,52 @@ def capacity_for(histogram: Histogram, shards: int) -> int:
     return least + bisect_left(range(least, least + slack), True, key=suffices)
 
 
-def assign_shards(items: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
-    """Add ``shard``, and a ``slot`` that is gapless from 0, to stored ``doc_id``, ``group`` and ``size``.
+def place_groups(items: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
+    """The ``shard`` of each ``group``, from rows of ``group`` and ``size``.
 
     Give either the ``capacity`` of a shard, to get few shards, or the most ``shards`` to use.
-    A further column named ``payload`` is passed on.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a capacity or a number of shards, of at least 1")
-    items = items.select("doc_id", "group", "size", *{"payload"}.intersection(items.columns))
-    keyed = items.withColumn("key", F.struct("group"))
-    groups = keyed.groupBy("key").agg(*named(group_size="sum(greatest(bigint(size), 1))"))
-    groups = with_position(groups, ["group_size"], ["key"], "number")
+    groups = items.groupBy("group").agg(*named(group_size="sum(greatest(bigint(size), 1))"))
+    groups = with_position(groups, ["group_size"], ["group"], "number")
     histogram = [tuple(row) for row in groups.groupBy("group_size").count().collect()]
     placements = best_fit_decreasing(histogram, capacity or capacity_for(histogram, shards))
 
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
     places = items.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(placements, pa.struct(schema))))
     places = places.selectExpr("*", f"explode(sequence(first div {_STRETCH}, last div {_STRETCH})) AS stretch")
-    homes = (
+    return (
         attach(groups.selectExpr("*", f"number div {_STRETCH} AS stretch"), places, ["group_size", "stretch"])
         .where("number BETWEEN first AND last")
-        .selectExpr("key", "int(shard) AS shard")
+        .selectExpr("group", "int(shard) AS shard")
     )
-    placed = materialize(attach(keyed, homes, ["key"]).drop("key"), "placed")
-    slotted = with_position(placed, ["shard"], ["group", "doc_id", "size"], "slot")
-    return slotted.select(*items.columns, "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def shard_documents(docs: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``. Texts are not shuffled.
+    """Per document: ``doc_id``, ``size``, ``text_crc32``, ``shard``, and a ``slot`` that is gapless from 0.
 
-    Equal texts form a group. A size is the text's bytes in UTF-8 plus ``RECORD_OVERHEAD``.
+    Equal texts form a group. A size is the text's bytes in UTF-8 plus ``RECORD_OVERHEAD``. No text is shuffled.
     """
-    items = docs.select(
-        "doc_id",
-        F.unhex(F.sha2(whole_text(), 256)).alias("group"),
-        (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD).alias("size"),
-        F.crc32(whole_text()).alias("payload"),
-    )
-    assigned = assign_shards(materialize(items, "items"), capacity=capacity, shards=shards)
-    return assigned.selectExpr("doc_id", "size", "payload AS text_crc32", "shard", "slot")
+    items = materialize(docs.select("doc_id", *_group_and_size(), F.crc32(whole_text()).alias("text_crc32")), "items")
+    placed = materialize(attach(items, place_groups(items, capacity=capacity, shards=shards), ["group"]), "placed")
+    slotted = with_position(placed, ["shard"], ["group", "doc_id"], "number")
+    return slotted.selectExpr("doc_id", "size", "text_crc32", "shard", "number - 1 AS slot")
+
+
+def write_shards(docs: DataFrame, path: str, *, capacity: int | None = None, shards: int | None = None) -> None:
+    """Write the documents to a new folder ``shard=<n>`` each, placed as ``shard_documents`` says.
+
+    A shard's files, in name order, hold its rows in slot order. An input column ``shard`` is replaced.
+    """
+    docs = docs.drop("shard")
+    rows = shielded(docs, "doc_id", "text")
+    items = rows.select("*", *_group_and_size())
+    placed = attach(items, materialize(place_groups(items, capacity=capacity, shards=shards), "homes"), ["group"])
+    in_order = placed.orderBy("shard", "group", "doc_id").select(*rows.columns, "shard")
+    in_order.toDF(*docs.columns, "shard").write.partitionBy("shard").parquet(path)
+
+
+def _group_and_size() -> list[Column]:
+    size = F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD
+    return [F.unhex(F.sha2(whole_text(), 256)).alias("group"), size.alias("size")]

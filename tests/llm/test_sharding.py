@@ -3,11 +3,12 @@ from bisect import bisect_left, insort
 from collections import Counter
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake.llm import queries
 from quotelake.llm.balanced_tree import BalancedTree
-from quotelake.llm.sharding import assign_shards, best_fit_decreasing, capacity_for, shard_documents
+from quotelake.llm.sharding import best_fit_decreasing, capacity_for, place_groups, shard_documents, write_shards
 from tests.llm.corpora import documents, in_order, odd_documents, odd_rows
 from tests.support import frame, values
 
@@ -60,9 +61,8 @@ def test_spark_places_groups_as_one_machine_would(spark):
         totals[group] += size
     groups = sorted(totals, key=lambda group: (-totals[group], group))
     homes = dict(zip(groups, one_by_one(map(totals.get, groups), 700)))
-    placed = assign_shards(frame(spark, "doc_id bigint, group int, size int", rows), capacity=700)
-    assert values(placed, "doc_id", "shard") == [(number, homes[group]) for number, group, _ in rows]
-    assert_gapless(placed)
+    items = frame(spark, "doc_id bigint, group int, size int", rows)
+    assert values(place_groups(items, capacity=700)) == sorted(homes.items())
 
 
 def test_odd_rows_are_all_placed_and_equal_texts_stay_together(spark):
@@ -74,12 +74,21 @@ def test_odd_rows_are_all_placed_and_equal_texts_stay_together(spark):
     assert_gapless(placed)
 
 
+def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
+    write_shards(odd_documents(spark), str(tmp_path / "shards"), capacity=3000)
+    tables = [(file.parent.name, pq.ParquetFile(file).read()) for file in sorted(tmp_path.rglob("*.parquet"))]
+    on_disk = [(folder, doc_id) for folder, table in tables for doc_id in table["doc_id"].to_pylist()]
+    placed = values(shard_documents(odd_documents(spark), capacity=3000), "shard", "slot", "doc_id")
+    assert on_disk == [(f"shard={shard}", doc_id) for shard, _, doc_id in placed]
+    assert tables[0][1]["group"].to_pylist() == ["theirs"]
+
+
 def test_null_groups_and_sizes_and_an_empty_table(spark):
     items = frame(spark, "doc_id bigint, group string, size int", [(1, None, None), (2, None, 4), (3, "a", 0)])
-    assert values(assign_shards(items, capacity=5), "doc_id", "shard") == [(1, 0), (2, 0), (3, 1)]
+    assert values(place_groups(items, capacity=5)) == [("a", 1), (None, 0)]
     assert shard_documents(documents(spark, []), shards=3).isEmpty()
     with pytest.raises(ValueError):
-        assign_shards(items, capacity=5, shards=2)
+        place_groups(items, capacity=5, shards=2)
 
 
 def test_the_query_fills_forty_even_shards(spark, data_root):
