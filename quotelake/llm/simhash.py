@@ -117,7 +117,8 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, bucket_limit: int
         crowded = met.where(F.col("count") > bucket_limit)
         finer = {mask: _finer_masks(mask, max_distance, 1) for (mask,) in crowded.select("mask").distinct().collect()}
         if not finer:
-            return links
+            # A retried task may pick another forest. Stored, each task's links are used whole or not at all.
+            return materialize(links, "links")
         refinements = distinct.sparkSession.createDataFrame(pa.table({"mask": [*finer], "finer": [*finer.values()]}))
         placed = crowded.join(F.broadcast(refinements), "mask").selectExpr("fingerprint", "explode(finer) AS mask")
         placed = placed.distinct()
