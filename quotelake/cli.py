@@ -29,7 +29,7 @@ from quotelake.plans.release import finish_interrupted
 from quotelake.plans.steps import collect_step, publish_step
 from quotelake.reports.operations import freshness
 from quotelake.schemas import REQUESTED_DAY, RUN_KEY
-from quotelake.session import build_session
+from quotelake.session import QUICK_START, build_session
 from quotelake.sources.live import CONNECTIONS, LiveSource
 from quotelake.sources.paged import DEFAULT_PAGE_SIZE, PageSource, RecordedSource, fetch_runs
 from quotelake.storage import files
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the arguments name, print the start of its report, and return the exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
-    lake = Lake(spark or build_session(), args.lake)
+    lake = Lake(spark or build_session(settings=QUICK_START if args.job is _refresh else None), args.lake)
     if args.job not in (_refresh, _backfill, _collect) and not files.any_match(lake.spark, lake.root):
         parser.error(f"there is no lake at {lake.root}")
     if args.report and files.any_match(lake.spark, args.report):

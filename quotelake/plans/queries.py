@@ -6,6 +6,7 @@ The datasets are never changed: each query runs its job on a lake of its own in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from quotelake.plans.daily import collect_and_judge, process_responses, run_trig
 from quotelake.plans.dashboard import refresh_dashboard, serve_mart
 from quotelake.plans.load import load_batches
 from quotelake.plans.mart import build_mart, read_date, repair_mart, upsert_rankings
-from quotelake.plans.publish import as_if_alone, import_staging, publish_runs
+from quotelake.plans.publish import JudgedRuns, as_if_alone, import_staging, publish_judged, publish_runs
 from quotelake.plans.publish_log import import_publish_log, verify_logged
 from quotelake.plans.release import finish_interrupted, new_release_folder, prepare_release
 from quotelake.plans.steps import collect_step, publish_step
 from quotelake.quality.inspection import inspect_runs
 from quotelake.reports.top_lists import BOARDS
 from quotelake.schemas import FEED_DAY, PAGE_KEY, PAGE_METADATA, QUOTE_KEY, RANKING
+from quotelake.session import run_together
 from quotelake.sources.paged import RecordedSource
 from quotelake.storage.datasets import read_dataset, read_page_history
 from quotelake.storage.scratch import materialize, new_folder, scratch_scope
@@ -36,9 +38,8 @@ from quotelake.storage.tables import Lake
 
 def responses_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mart after the whole daily job has taken the recorded answers through Raw and Staging."""
-    lake = published_lake(spark, data_dir)
-    with scratch_scope(spark):
-        process_responses(lake, read_dataset(spark, data_dir, "api_responses"))
+    responses = read_dataset(spark, data_dir, "api_responses")
+    lake = _after_publishing(spark, data_dir, lambda opened: collect_and_judge(opened, responses))
     return lake.mart.read().drop("calculated_at")
 
 
@@ -102,9 +103,7 @@ def append_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after each feed-day's newest sound stored run has replaced its snapshot."""
-    lake = published_lake(spark, data_dir)
-    with scratch_scope(spark):
-        publish_runs(lake, read_dataset(spark, data_dir, "raw_pages"))
+    lake = _after_publishing(spark, data_dir, lambda _: JudgedRuns.in_raw(read_dataset(spark, data_dir, "raw_pages")))
     return lake.staging.read().drop("processed_at")
 
 
@@ -242,3 +241,12 @@ def published_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.in_scratch(spark)
     import_staging(lake, read_dataset(spark, data_dir, "staged_quotes"))
     return lake
+
+
+def _after_publishing(spark: SparkSession, data_dir: str, judge: Callable[[Lake], JudgedRuns]) -> Lake:
+    """``published_lake`` with new runs published on top. They are judged while the lake is being filled."""
+    lake, staged = Lake.in_scratch(spark), read_dataset(spark, data_dir, "staged_quotes")
+    with scratch_scope(spark):
+        runs, _ = run_together(spark, lambda: judge(lake), lambda: import_staging(lake, staged))
+        publish_judged(lake, runs)
+    return lake
