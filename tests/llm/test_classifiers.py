@@ -65,7 +65,8 @@ def test_the_network_reads_to_the_end_of_a_text():
     def spoilt(text):
         return text.replace(" ", "$$$ ")
 
-    network = fit_network(sample_of([prose(n) if n % 2 else spoilt(prose(n)) for n in range(60)], [0, 1] * 30), steps=150)
+    texts = [prose(number) if number % 2 else spoilt(prose(number)) for number in range(60)]
+    network = fit_network(sample_of(texts, [0, 1] * 30), steps=150)
     good, bad_end = network.probabilities(pa.array([prose(99, 40_000), prose(99, 5000) + spoilt(prose(98, 35_000))]))
     assert bad_end < 0.5 < good
 

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import queries, sql
-from quotelake.llm.exact_dedup import _compare_neighbours, drop_copies, find_copies, ignoring_case_and_spacing, unchanged
+from quotelake.llm.exact_dedup import (
+    _compare_neighbours,
+    drop_copies,
+    find_copies,
+    ignoring_case_and_spacing,
+    unchanged,
+)
 from tests.llm.corpora import DOCUMENT, documents, in_order, odd_documents, odd_rows, prose
 from tests.support import assert_matches_sql, frame, values
 
@@ -30,7 +36,7 @@ def test_odd_rows_match_brute_force(spark, keep, pick, slices):
 
 
 def test_a_huge_group_is_sorted_by_many_tasks_and_still_keeps_one_row(spark):
-    rows = [(number, "a shared opening of many bytes " + prose(number % 2 and number, 5), "", "") for number in range(900)]
+    rows = [(n, "a shared opening of many bytes " + prose(n % 2 and n, 5), "", "") for n in range(900)]
     docs = frame(spark, DOCUMENT, [*rows, (None, *rows[0][1:])])
     sizes = values(_compare_neighbours(docs, unchanged, "largest", 12).groupBy("slice").count(), "count")
     assert len(sizes) == 12 and max(sizes) < 150

@@ -68,5 +68,5 @@ def test_one_unreliable_objection_is_outvoted(spark):
 def test_the_query_agrees_with_the_labels_that_it_never_saw(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     judged = queries.quality_rule_verdicts(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
-    kept_shares = dict(judged.where("n_words >= 10").selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    kept_shares = judged.where("n_words >= 10").toPandas().groupby("quality").kept.mean()
     assert kept_shares[0] < 0.01 and kept_shares[1] > 0.99
