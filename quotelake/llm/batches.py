@@ -8,6 +8,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +20,9 @@ T = TypeVar("T")
 
 SLICE_BYTES = 2 << 20
 
+# Work on this many bytes stays within the processor's cache.
+_CACHED_BYTES = 1 << 15
+
 
 def map_texts(
     docs: DataFrame, compute: Callable[[pa.Array], Mapping[str, Any]], columns: str, slice_bytes: int = SLICE_BYTES
@@ -82,25 +86,48 @@ def cut_at(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
 
 
-def encode_by_word(texts: pa.Array, encode: Callable[[list[str]], pa.ListArray], blanks: str) -> pa.ListArray:
-    """The token ids of each text, calling ``encode`` only once for each distinct word among them.
+class WordMemo:
+    """Tokenises texts word by word, calling ``encode`` only for words that it does not remember.
 
-    Texts are cut before a space, but never after one of ``blanks``. The result is exact for any
-    tokenizer that treats the two sides of such a cut independently.
+    A word ends between two bytes wherever ``may_cut[before, after]`` says that the tokenizer treats
+    both sides independently, so the result is exact. When the words and their ids exceed
+    ``max_bytes``, the half that came last, which holds the rarer ones, is forgotten.
     """
-    content, bounds = bytes_and_bounds(texts)
-    ends_word = np.ones(256, bool)
-    ends_word[[blank.encode()[-1] for blank in blanks]] = False
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = (content[1:] == ord(" ")) & ends_word[content[:-1]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    words = cut_at(content, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.string())
-    encoded = [encode(distinct[first : first + 1024].to_pylist()) for first in range(0, len(distinct), 1024)]
-    ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], may_cut: np.ndarray, max_bytes: int = 64 << 20):
+        self._encode, self._may_cut, self._max_bytes = encode, may_cut, max_bytes
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        content, bounds = bytes_and_bounds(texts)
+        is_cut = np.zeros(len(content) + 1, bool)
+        for first in range(1, len(content), _CACHED_BYTES):
+            part = content[first - 1 : first + _CACHED_BYTES].astype(np.uint16)
+            is_cut[first : first + len(part) - 1] = self._may_cut.take(part[:-1] << 8 | part[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        words = cut_at(content, cuts).dictionary_encode()
+        ids, id_bounds = bytes_and_bounds(self._ids_of(words.dictionary).take(words.indices))
+        return pa.ListArray.from_arrays(id_bounds[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each distinct word's ids as one binary value, which Arrow copies faster than a list."""
+        # Hashing the batch's words, which are the fewer, takes less memory than hashing the known ones.
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = [self._ids]
+        for first in range(0, len(new), 1024):
+            ids = self._encode(new[first : first + 1024].cast(pa.large_string()).to_pylist())
+            encoded.append(cut_at(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64)))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
+        found = self._ids.take(places)
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        return found
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:

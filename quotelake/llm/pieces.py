@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of a corpus, in one pass and without a shuffle.
 
 The ``sentencepiece`` library only reads the model file and normalises text. Segmentation is the
-streaming search of ``viterbi_pieces``, which gives the same ids. All paths meet at the start of a
-word, so each distinct word of a batch is searched once. Models with user-defined symbols, or with
-pieces that reach across words, are not supported.
+streaming search of ``viterbi_pieces``, which gives the same ids. All paths meet between two bytes that
+no piece holds together, as at the start of a word. A worker remembers what it found between such
+places. Models with user-defined symbols are not supported.
 
 Odd rows: a null or empty text gives no ids, and null or no ids decode to the empty text. A long
 text is encoded whole, also if it has no spaces. A character outside the vocabulary becomes its
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from quotelake.llm.batches import bytes_and_bounds, cut_at, encode_by_word, map_texts, once_per_worker
+from quotelake.llm.batches import WordMemo, bytes_and_bounds, cut_at, map_texts, once_per_worker
 from quotelake.llm.viterbi_pieces import Segmenter
 
 # How a vocabulary writes a space. In a text, this character is a space too.
@@ -53,16 +54,21 @@ class PieceCodec:
             else:
                 pieces[piece] = (text, model.get_score(piece))
                 surfaces.append(text.encode())
-        if any(" " in text.lstrip(" ") for text, _ in pieces.values()):
-            raise ValueError("this model has pieces that reach across words")
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._segmenter = Segmenter(pieces, scores_are_ranks=all(score.is_integer() for _, score in pieces.values()))
         alphabet = "".join(text for text, _ in pieces.values() if len(text) == 1)
         self._foreign = re.compile(f"([^{re.escape(alphabet)}]+)")
 
+        # Without byte pieces, a run of foreign characters is one id and must not be cut.
+        may_cut = np.zeros((256, 256), bool)
+        may_cut[:, [*range(0x80), *range(0xC0, 0x100)] if self._byte_ids else ord(" ")] = True
+        for before, after in {pair for text, _ in pieces.values() for pair in pairwise(text.encode())}:
+            may_cut[before, after] = False
+        self._memo = WordMemo(self._encode_words, may_cut)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normalized = (self._model.normalize(text.as_py()).replace(_SPACE_MARK, " ").encode() for text in texts)
-        return encode_by_word(pa.array(normalized, pa.large_binary()), self._encode_words, " ")
+        return self._memo.encode(pa.array(normalized, pa.large_binary()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         parts = [self._decode(ids[first : first + _DECODED_ROWS]) for first in range(0, len(ids), _DECODED_ROWS)]

@@ -18,6 +18,7 @@ bytes. Other columns play no part. An empty table gives an empty store.
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -31,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from quotelake.llm.batches import bytes_and_bounds, cut_at, encode_by_word, map_texts, once_per_worker
+from quotelake.llm.batches import WordMemo, bytes_and_bounds, cut_at, map_texts, once_per_worker
 from quotelake.llm.corpus import shuffle_partitions
 from quotelake.llm.splitters import Splitters
 from quotelake.llm.varbyte import pack, unpack
@@ -39,15 +40,16 @@ from quotelake.storage.scratch import new_folder, scratch_scope
 
 # The more text is tokenised at once, the more often its words repeat.
 _SLICE_BYTES = 20 << 20
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _LEAST_ID = -(2**63)
 
+_BREAKS, _STOPS = " \n", ".,"
+
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, giving exactly its ids without special tokens.
 
-    Byte-level BPE starts afresh at each word, so for that kind the library sees every distinct
-    word only once, which is several times faster. Other kinds are given whole texts.
+    Byte-level BPE starts afresh at each word, so for that kind the library only sees words
+    that are new, which is several times faster. Other kinds are given whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -55,6 +57,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _starts_afresh_at_words(json.loads(definition))
+        self._memo = WordMemo(self._encode_words, _word_ends())
         vocabulary = self._tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
         # In a byte-level vocabulary, each character of a token stands for one byte.
@@ -63,14 +66,14 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
-            return encode_by_word(texts, self._encode_words, _WHITE_SPACE)
+            return self._memo.encode(texts)
         return pa.array((self._ids(text.as_py()) for text in texts), pa.list_(pa.int32()))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Join words wherever they could have been cut apart, since each call of the library has a price."""
         joined: list[list[str]] = []
         for word in words:
-            if not joined or word[0] != " " or joined[-1][-1][-1].isspace():
+            if not joined or word[0] not in _BREAKS or joined[-1][-1][-1].isspace():
                 joined.append([])
             joined[-1].append(word)
         ids = np.fromiter(chain.from_iterable(self._ids("".join(run)) for run in joined), np.int32)
@@ -134,12 +137,23 @@ def _starts_afresh_at_words(definition: dict) -> bool:
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in definition["model"]["vocab"]) == 256
         and all(
-            added["content"].isascii() and " " not in added["content"] and not (added["lstrip"] or added["rstrip"])
+            added["content"].isascii()
+            and set(added["content"]).isdisjoint(_BREAKS + _STOPS)
+            and not (added["lstrip"] or added["rstrip"])
             for added in definition["added_tokens"]
         )
     )
 
 
+def _word_ends() -> np.ndarray:
+    """Byte-level BPE always cuts before a break that follows no white space, and between a letter and a stop."""
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, list(_BREAKS.encode())] = True
+    may_cut[[blank.encode()[-1] for blank in map(chr, range(0x3001)) if blank.isspace()]] = False
+    may_cut[np.ix_(list(string.ascii_letters.encode()), list(_STOPS.encode()))] = True
+    return may_cut
+
+
 def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, id_type: np.dtype) -> DataFrame:
     """Each document's ``ids`` as one binary value, which the JVM moves without looking at every id."""
 

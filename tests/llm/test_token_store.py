@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quotelake.llm import queries
+from quotelake.llm.batches import WordMemo
 from quotelake.llm.token_store import TextEncoder, read_token_store, write_token_store
 from quotelake.llm.varbyte import pack, unpack
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, odd_rows
@@ -45,12 +46,26 @@ def test_packing_is_a_round_trip(count):
 def test_the_encoder_gives_the_librarys_ids(name):
     draw = random.Random(1)
     blanks = [blank for blank in map(chr, range(sys.maxunicode)) if blank.isspace()]
-    parts = [*blanks, *" " * 30, *"aé1!'᠎​﻿한", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*blanks, *" " * 30, *"aé1!.,\n\n'᠎​﻿한", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000))]
     file = queries.tokenizer_file(name)
     assert TextEncoder(Path(file).read_bytes()).encode(pa.array(texts)).to_pylist() == library_ids(file, texts)
 
 
+@pytest.mark.parametrize("max_bytes, calls", [(10**6, 5), (0, 8)])
+def test_remembered_and_forgotten_words_give_the_same_ids(max_bytes, calls):
+    asked = []
+
+    def as_bytes(words):
+        asked.extend(words)
+        return pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
+
+    memo = WordMemo(as_bytes, np.outer(np.arange(256) != 32, np.arange(256) == 32), max_bytes)
+    for texts in (["a b b", "", " b  c"], ["a d b", " e"], [""], [" b"]):
+        assert memo.encode(pa.array(texts)).to_pylist() == [list(text.encode()) for text in texts]
+    assert len(asked) == calls
+
+
 def test_odd_rows_come_back_whole_and_in_order(spark, tmp_path, vocabulary):
     write_token_store(odd_documents(spark), str(tmp_path), vocabulary, end_id=70_000, files=5)
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
