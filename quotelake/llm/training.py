@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import named
 from quotelake.llm.batches import valid_text
-from quotelake.llm.corpus import whole_text
-from quotelake.storage.scratch import materialize, scratch_scope
+from quotelake.operators.skew import attach
+from quotelake.storage.scratch import materialize, materialize_observing, scratch_scope
 
 Weights = dict[str, np.ndarray]
 
@@ -39,21 +39,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null in either are not labelled, and of
     several labels for one id the greatest counts. Copies of a text count once. The sample does not
-    depend on how the tables are partitioned.
+    depend on how the tables are partitioned. It is drawn from the ids, so texts are read only once.
     """
-    spark = docs.sparkSession
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(*named(label="max(int(boolean(label)))"))
-    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(whole_text())).alias("size"))
-    with scratch_scope(spark):
-        candidates = materialize(known.join(sizes.where(f"size <= {max_bytes}"), "doc_id"), "labelled")
+    with scratch_scope(docs.sparkSession):
+        present = attach(docs.select("doc_id"), known, ["doc_id"]).distinct()
+        candidates, seen = materialize_observing(present, "labelled", count="count(*)")
         # The rows with the lowest draws are wanted. Thinning first keeps every task from offering its own lowest.
-        share = (2 * max_rows + 100) / max(candidates.count(), 1)
-        drawn = candidates.selectExpr("*", f"xxhash64(doc_id, {seed}) / pow(2, 64) + 0.5 AS draw")
-        chosen = drawn.where(F.col("draw") <= share).orderBy("draw", "doc_id").limit(max_rows).toArrow()
-    chosen = chosen.filter(pa.array(chosen["size"].to_numpy().cumsum() <= max_bytes))
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(spark.createDataFrame(chosen)), "doc_id")
-    sample = texts.select(valid_text().alias("text"), "label").distinct().toArrow()
+        drawn = candidates.selectExpr("*", f"xxhash64(doc_id, {seed}) AS draw")
+        drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(seen["count"], 1))
+        chosen = docs.select("doc_id", "text").join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id")
+        texts = materialize(chosen.groupBy(valid_text().alias("text"), "label").agg(*named(draw="min(draw)")), "sample")
+
+        fitting = []
+        sizes = texts.groupBy("draw").agg(F.count("*"), F.sum(F.octet_length("text")))
+        for draw, rows, size in sorted(sizes.collect()):
+            if rows <= max_rows and size <= max_bytes:
+                fitting.append(draw)
+                max_rows, max_bytes = max_rows - rows, max_bytes - size
+        taken = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+        sample = texts.join(F.broadcast(taken), "draw").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32))
 
