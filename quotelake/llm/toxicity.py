@@ -27,7 +27,10 @@ from quotelake.llm.batches import text_score
 from quotelake.llm.training import Sample, Weights, descend, labelled_sample, sigmoid
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 6)
+
+# A word's stems are its first three to eight characters. Their hash is a sum of code points times these.
+_SHORTEST_STEM, _LONGEST_STEM = 3, 8
+_MULTIPLIERS = np.full(_LONGEST_STEM, 0x9E3779B97F4A7C15, np.uint64).cumprod()
 
 # A term gets weights if its tie to the label is this unlikely to be chance (a G statistic), or if it
 # is among the commonest terms, which may matter in pairs although they tell nothing alone.
@@ -39,9 +42,12 @@ _PENALTY = 0.03
 
 def hashed_terms(text: str) -> np.ndarray:
     """The 32-bit hashes of a text's distinct case-folded words and stems, in ascending order."""
-    words = set(_WORD.findall(text.casefold()))
-    terms = words.union(*({word[:length] for word in words} for length in _STEM_LENGTHS))
-    return np.sort(np.fromiter(map(crc32, map(str.encode, terms)), np.uint32, len(terms)))
+    words = list(set(_WORD.findall(text.casefold())))
+    letters = np.array(words, f"U{_LONGEST_STEM + 1}").view(np.uint32).reshape(-1, _LONGEST_STEM + 1)
+    beginnings = ((letters[:, :-1] * _MULTIPLIERS).cumsum(axis=1) >> 32).astype(np.uint32)
+    stems = beginnings[:, _SHORTEST_STEM - 1 :][letters[:, _SHORTEST_STEM:] > 0]
+    hashes = np.sort(np.append(stems, np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words))))
+    return np.append(hashes[:1], hashes[1:][hashes[1:] > hashes[:-1]])
 
 
 @dataclass(frozen=True)
