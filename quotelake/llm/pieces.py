@@ -31,8 +31,8 @@ from quotelake.llm.viterbi_pieces import Segmenter
 # How a vocabulary writes a space. In a text, this character is a space too.
 _SPACE_MARK = "▁"
 
-# The more text is encoded at once, the more often its words repeat.
-_SLICE_BYTES = 20 << 20
+# Encoding takes some twenty times the text's size in memory.
+_SLICE_BYTES = 4 << 20
 _DECODED_ROWS = 256
 
 
