@@ -71,14 +71,15 @@ class Rule(NamedTuple):
         return f"CASE WHEN n_words = 0 THEN 0 WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END"
 
 
+# Where ordinary short texts often show a few cases, such as a phone number, an objection needs more.
 RULES = (
     Rule("word_length", "word_chars / n_words BETWEEN 3 AND 10", "word_chars / n_words NOT BETWEEN 2 AND 15"),
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("letters", "n_non_letters <= 0.1 * word_chars", "n_non_letters > 0.3 * word_chars"),
-    Rule("letterless_words", "n_letterless_words <= 0.05 * n_words", "n_letterless_words > 0.2 * n_words"),
+    Rule("letters", "n_non_letters <= 0.1 * word_chars", "n_non_letters > 0.25 * word_chars + 40"),
+    Rule("letterless_words", "n_letterless_words <= 0.05 * n_words", "n_letterless_words > 0.2 * n_words + 3"),
     Rule("capitals", "n_capitals <= 0.15 * word_chars", "n_capitals > 0.4 * word_chars"),
     Rule("exclamations", "n_exclamations <= 0.02 * n_words", "n_exclamations > 0.25 * n_words"),
-    Rule("repeated_lines", "n_dup_lines <= 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeated_lines", "n_dup_lines <= 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines + 2"),
     Rule("repeated_passages", "n_repeat_words <= 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
     Rule("stutters", "n_stutters <= 0.05 * n_words", "n_stutters > 0.25 * n_words"),
     Rule("vocabulary", "n_distinct_words >= 5 * sqrt(n_words)", "n_distinct_words < 2 * sqrt(n_words)"),

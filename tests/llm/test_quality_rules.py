@@ -57,7 +57,7 @@ def test_accuracies_are_recovered_without_labels():
 
 def test_one_unreliable_objection_is_outvoted(spark):
     clean = [prose(seed) for seed in range(200)]
-    with_refrain = [prose(seed, 300) + "\nla" * 8 for seed in range(200, 215)]
+    with_refrain = [prose(seed, 300) + "\nla" * 14 for seed in range(200, 215)]
     # These texts are spoilt on purpose.
     spoilt = [prose(seed).replace(" ", " | " if seed % 2 else "### ") for seed in range(300, 340)]
     judged = judge_by_rules(documents(spark, [*clean, *with_refrain, *spoilt]))
