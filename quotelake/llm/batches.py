@@ -94,7 +94,7 @@ class WordMemo:
     ``max_bytes``, the half that came last, which holds the rarer ones, is forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], may_cut: np.ndarray, max_bytes: int = 64 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], may_cut: np.ndarray, max_bytes: int = 64 << 20):
         self._encode, self._may_cut, self._max_bytes = encode, may_cut, max_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
 
@@ -121,7 +121,7 @@ class WordMemo:
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = [self._ids]
         for first in range(0, len(new), 1024):
-            ids = self._encode(new[first : first + 1024].cast(pa.large_string()).to_pylist())
+            ids = self._encode(new[first : first + 1024].cast(pa.large_string()))
             encoded.append(cut_at(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64)))
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
         found = self._ids.take(places)

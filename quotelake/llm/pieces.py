@@ -74,9 +74,9 @@ class PieceCodec:
         parts = [self._decode(ids[first : first + _DECODED_ROWS]) for first in range(0, len(ids), _DECODED_ROWS)]
         return pa.chunked_array(parts, pa.string()).combine_chunks()
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, bounds = [], [0]
-        for word in words:
+        for word in words.to_numpy(zero_copy_only=False):
             for number, run in enumerate(self._foreign.split(word)):
                 if number % 2:
                     ids += map(self._byte_ids.get, run.encode()) if self._byte_ids else [self._model.unk_id()]

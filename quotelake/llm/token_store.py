@@ -20,12 +20,14 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -41,9 +43,21 @@ from quotelake.storage.scratch import new_folder, scratch_scope
 # The more text is tokenised at once, the more often its words repeat.
 _SLICE_BYTES = 20 << 20
 _LEAST_ID = -(2**63)
+_QUICK_COMPRESSION = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 _BREAKS, _STOPS = " \n", ".,"
 
+# Latin, Greek and Cyrillic letters, on which all recent versions of Unicode agree.
+_PLAIN_WORD = r"^[ \n]?[^\PL\x{530}-\x{10FFFF}]+$"
+
+# A byte-level vocabulary spells a visible byte as itself, and numbers the others from 256.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, giving exactly its ids without special tokens.
@@ -69,16 +83,20 @@ class TextEncoder:
             return self._memo.encode(texts)
         return pa.array((self._ids(text.as_py()) for text in texts), pa.list_(pa.int32()))
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """Join words wherever they could have been cut apart, since each call of the library has a price."""
-        joined: list[list[str]] = []
-        for word in words:
-            if not joined or word[0] not in _BREAKS or joined[-1][-1][-1].isspace():
-                joined.append([])
-            joined[-1].append(word)
-        ids = np.fromiter(chain.from_iterable(self._ids("".join(run)) for run in joined), np.int32)
-        word_bounds = bytes_and_bounds(pa.array(words, pa.string()))[1]
-        return pa.ListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), word_bounds, "right"), ids)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = pa.array(map(self._ids, words.filter(~is_plain).to_pylist()), pa.list_(pa.int32()))
+        encoded = pa.concat_arrays([others, self._encode_plain(words.filter(is_plain))])
+        return encoded.take(is_plain.argsort(kind="stable").argsort())
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """A run of letters needs no further splitting, so it goes straight to the library's BPE model."""
+        content, bounds = bytes_and_bounds(words)
+        spelt = _BYTE_CHARACTERS.take(content).tobytes().decode("utf-16-le")
+        cuts = sorted(np.append(bounds, np.flatnonzero(content == ord("\n")) + 1).tolist())
+        tokens = map(self._tokenizer.model.tokenize, [spelt[start:end] for start, end in pairwise(cuts)])
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"), ids)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -96,14 +114,14 @@ def write_token_store(
     id_type = np.min_scalar_type(max(TextEncoder(definition).id_limit - 1, end_id)).newbyteorder("<")
     with scratch_scope(spark):
         tokenized = _tokenize(docs, once_per_worker(spark, definition, TextEncoder), end_id, id_type)
-        tokenized.write.parquet(scratch := new_folder(spark, "token-ids"), compression="zstd")
+        tokenized.write.options(**_QUICK_COMPRESSION).parquet(scratch := new_folder(spark, "token-ids"))
         tokenized = spark.read.schema(tokenized.schema).parquet(scratch)
 
-        ranks = _frequency_ranks(tokenized, id_type)
+        ranks = _frequency_ranks(tokenized)
         spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{path}/ranks")
         coded = _code(tokenized, ranks["token_id"].to_numpy(), id_type)
         ordered = _in_id_order(coded, tokenized.select("doc_id", "n_tokens"), files or shuffle_partitions(spark))
-        ordered.write.option("parquet.enable.dictionary", "false").parquet(f"{path}/tokens", compression="zstd")
+        ordered.write.options(**_QUICK_COMPRESSION).parquet(f"{path}/tokens")
 
 
 def read_token_store(
@@ -155,31 +173,29 @@ def _word_ends() -> np.ndarray:
 
 
 def _tokenize(docs: DataFrame, encoder: Callable[[], TextEncoder], end_id: int, id_type: np.dtype) -> DataFrame:
-    """Each document's ``ids`` as one binary value, which the JVM moves without looking at every id."""
+    """Each document's ``ids`` as one binary value, which the JVM moves without looking at every id.
+
+    The first document of each batch also carries the batch's ``occurrences`` of every id.
+    """
 
     def tokenize(texts: pa.Array) -> dict[str, Any]:
         ids = encoder().encode(texts)
         bounds = ids.offsets.to_numpy().astype(np.int64)
         ended = np.insert(ids.values.to_numpy().astype(id_type), bounds[1:], end_id)
         bounds += np.arange(len(bounds))
-        return {"n_tokens": np.diff(bounds), "ids": cut_at(ended, bounds * id_type.itemsize).cast(pa.binary())}
+        return {
+            "n_tokens": np.diff(bounds),
+            "ids": cut_at(ended, bounds * id_type.itemsize).cast(pa.binary()),
+            "occurrences": [np.bincount(ended), *[None] * (len(texts) - 1)],
+        }
 
-    return map_texts(docs, tokenize, "n_tokens bigint, ids binary", _SLICE_BYTES)
+    return map_texts(docs, tokenize, "n_tokens bigint, ids binary, occurrences array<bigint>", _SLICE_BYTES)
 
 
-def _frequency_ranks(tokenized: DataFrame, id_type: np.dtype) -> pa.Table:
+def _frequency_ranks(tokenized: DataFrame) -> pa.Table:
     """Ids from the commonest to the rarest, the smaller id first in a tie: one row per id at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in _smaller(batches):
-            more = np.bincount(bytes_and_bounds(batch["ids"])[0].view(id_type), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "occurrences": counts[counts > 0]})
-
-    by_task = tokenized.select("ids").mapInArrow(count, "token_id bigint, occurrences bigint")
-    totals = by_task.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
+    by_batch = tokenized.selectExpr("posexplode(occurrences) AS (token_id, occurrences)").where("occurrences > 0")
+    totals = by_batch.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences")).toArrow()
     totals = totals.sort_by([("occurrences", "descending"), ("token_id", "ascending")])
     return totals.add_column(0, "rank", pa.array(np.arange(len(totals))))
 
@@ -194,7 +210,8 @@ def _code(tokenized: DataFrame, by_rank: np.ndarray, id_type: np.dtype) -> DataF
             coded = batch.select(["doc_id", "n_tokens"]).append_column("control", pa.array(control))
             yield coded.append_column("data", pa.array(data))
 
-    return tokenized.mapInArrow(code, "doc_id bigint, n_tokens bigint, control binary, data binary")
+    documents = tokenized.select("doc_id", "n_tokens", "ids")
+    return documents.mapInArrow(code, "doc_id bigint, n_tokens bigint, control binary, data binary")
 
 
 def _in_id_order(coded: DataFrame, sizes: DataFrame, files: int) -> DataFrame:

@@ -48,6 +48,7 @@ def test_the_encoder_gives_the_librarys_ids(name):
     blanks = [blank for blank in map(chr, range(sys.maxunicode)) if blank.isspace()]
     parts = [*blanks, *" " * 30, *"aé1!.,\n\n'᠎​﻿한", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000))]
+    texts += [f"a{letter}b {letter}s\n{letter}the" for letter in map(chr, range(0x600))]
     file = queries.tokenizer_file(name)
     assert TextEncoder(Path(file).read_bytes()).encode(pa.array(texts)).to_pylist() == library_ids(file, texts)
 
@@ -58,7 +59,7 @@ def test_remembered_and_forgotten_words_give_the_same_ids(max_bytes, calls):
 
     def as_bytes(words):
         asked.extend(words)
-        return pa.array([list(word.encode()) for word in words], pa.list_(pa.int32()))
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
 
     memo = WordMemo(as_bytes, np.outer(np.arange(256) != 32, np.arange(256) == 32), max_bytes)
     for texts in (["a b b", "", " b  c"], ["a d b", " e"], [""], [" b"]):
