@@ -90,26 +90,41 @@ class WordMemo:
     """Tokenises texts word by word, calling ``encode`` only for words that it does not remember.
 
     A word ends between two bytes wherever ``may_cut[before, after]`` says that the tokenizer treats
-    both sides independently, so the result is exact. When the words and their ids exceed
-    ``max_bytes``, the half that came last, which holds the rarer ones, is forgotten.
+    both sides independently, but not after a non-ASCII character in ``never_after``. So the result
+    is exact. When the words and their ids exceed ``max_bytes``, the half that came last, which holds
+    the rarer ones, is forgotten.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], may_cut: np.ndarray, max_bytes: int = 64 << 20):
-        self._encode, self._may_cut, self._max_bytes = encode, may_cut, max_bytes
+    def __init__(
+        self,
+        encode: Callable[[pa.Array], pa.ListArray],
+        may_cut: np.ndarray,
+        max_bytes: int = 64 << 20,
+        never_after: str = "",
+    ):
+        self._encode, self._may_cut, self._max_bytes, self._never_after = encode, may_cut, max_bytes, never_after
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         content, bounds = bytes_and_bounds(texts)
+        cuts = self._cuts(content, bounds)
+        words = cut_at(content, cuts).dictionary_encode()
+        ids, id_bounds = bytes_and_bounds(self._ids_of(words.dictionary).take(words.indices))
+        return pa.ListArray.from_arrays(id_bounds[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32))
+
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
         for first in range(1, len(content), _CACHED_BYTES):
             part = content[first - 1 : first + _CACHED_BYTES].astype(np.uint16)
             is_cut[first : first + len(part) - 1] = self._may_cut.take(part[:-1] << 8 | part[1:])
+        after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
+        for character in self._never_after:
+            places = after_wide
+            for back, byte in enumerate(reversed(character.encode()), 1):
+                places = places[content[places - back] == byte]
+            is_cut[places] = False
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = cut_at(content, cuts).dictionary_encode()
-        ids, id_bounds = bytes_and_bounds(self._ids_of(words.dictionary).take(words.indices))
-        return pa.ListArray.from_arrays(id_bounds[np.searchsorted(cuts, bounds)] // 4, ids.view(np.int32))
+        return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Each distinct word's ids as one binary value, which Arrow copies faster than a list."""

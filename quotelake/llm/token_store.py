@@ -41,7 +41,7 @@ from quotelake.llm.varbyte import pack, unpack
 from quotelake.storage.scratch import new_folder, scratch_scope
 
 # The more text is tokenised at once, the more often its words repeat.
-_SLICE_BYTES = 20 << 20
+_SLICE_BYTES = 12 << 20
 _LEAST_ID = -(2**63)
 _QUICK_COMPRESSION = {
     "compression": "zstd",
@@ -50,9 +50,10 @@ _QUICK_COMPRESSION = {
 }
 
 _BREAKS, _STOPS = " \n", ".,"
+_WIDE_SPACES = "".join(filter(str.isspace, map(chr, range(0x80, 0x3001))))
 
 # Latin, Greek and Cyrillic letters, on which all recent versions of Unicode agree.
-_PLAIN_WORD = r"^[ \n]?[^\PL\x{530}-\x{10FFFF}]+$"
+_PLAIN_WORD = r"^[ \n]?[^\PL\x{530}-\x{10FFFF}]+[.,]?$"
 
 # A byte-level vocabulary spells a visible byte as itself, and numbers the others from 256.
 _IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
@@ -71,7 +72,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _starts_afresh_at_words(json.loads(definition))
-        self._memo = WordMemo(self._encode_words, _word_ends())
+        self._memo = WordMemo(self._encode_words, _word_ends(), never_after=_WIDE_SPACES)
         vocabulary = self._tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
         # In a byte-level vocabulary, each character of a token stands for one byte.
@@ -93,7 +94,8 @@ class TextEncoder:
         """A run of letters needs no further splitting, so it goes straight to the library's BPE model."""
         content, bounds = bytes_and_bounds(words)
         spelt = _BYTE_CHARACTERS.take(content).tobytes().decode("utf-16-le")
-        cuts = sorted(np.append(bounds, np.flatnonzero(content == ord("\n")) + 1).tolist())
+        around = np.flatnonzero(content == ord("\n")) + 1, np.flatnonzero(np.isin(content, list(_STOPS.encode())))
+        cuts = np.sort(np.concatenate([bounds, *around])).tolist()
         tokens = map(self._tokenizer.model.tokenize, [spelt[start:end] for start, end in pairwise(cuts)])
         ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"), ids)
@@ -167,7 +169,7 @@ def _word_ends() -> np.ndarray:
     """Byte-level BPE always cuts before a break that follows no white space, and between a letter and a stop."""
     may_cut = np.zeros((256, 256), bool)
     may_cut[:, list(_BREAKS.encode())] = True
-    may_cut[[blank.encode()[-1] for blank in map(chr, range(0x3001)) if blank.isspace()]] = False
+    may_cut[[byte for byte in range(0x80) if chr(byte).isspace()]] = False
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(_STOPS.encode()))] = True
     return may_cut
 
