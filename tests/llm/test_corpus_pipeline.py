@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotelake.llm.corpus import read_table
@@ -8,8 +9,13 @@ from tests.llm.corpora import documents, odd_documents, odd_rows
 from tests.support import values
 
 
-def test_every_stages_decisions_take_effect(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+def test_every_stages_decisions_take_effect(spark, data_root, tmp_path):
+    data_dir, sample = str(tmp_path), read_table(spark, f"{data_root}/sf0.01", "documents")
+    # Near copies of the longest texts are made up, so that every stage has something to drop.
+    edited = sample.orderBy(F.desc("n_chars")).limit(10)
+    edited = edited.withColumns({"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" more"))})
+    sample.union(edited).write.parquet(f"{data_dir}/documents.parquet")
+    read_table(spark, f"{data_root}/sf0.01", "labels").write.parquet(f"{data_dir}/labels.parquet")
     tables = [read_table(spark, data_dir, "documents")]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], data_dir), name))
