@@ -34,9 +34,13 @@ OPENING, CONTINUING, BLANK = range(PHASES := 3)
 START = PHASES * len(ROLES)
 STATES = START + 1
 
+# Markers beyond the roles' own. An indented one is mostly quoted, so it is evidence of another kind.
+# A name that is not listed is hashed, so that the model can learn whom a corpus calls by it.
+_NO_MARKER, _INDENTED, _FIRST_OTHER_NAME = range(len(ROLES), len(ROLES) + 3)
+_OTHER_NAMES = 16
+
 # How many values each feature of a line takes. A blank line is the symbol after all their combinations.
-_FEATURE_VALUES = (len(ROLES) + 2, 8, 4, 4)
-_OTHER_NAME, _NO_MARKER = len(ROLES), len(ROLES) + 1
+_FEATURE_VALUES = (_FIRST_OTHER_NAME + _OTHER_NAMES, 8, 4, 4)
 _BLANK_SYMBOL = int(np.prod(_FEATURE_VALUES))
 
 
@@ -63,8 +67,9 @@ def symbol_of(line: Column) -> Column:
     name = F.lower(F.regexp_extract(line, MARKER, 1))
     roles = {"": _NO_MARKER, **{name: role for role, names in enumerate(SPEAKER_NAMES.values()) for name in names}}
     marked_role = F.try_element_at(F.map_from_arrays(F.lit([*roles]), F.lit([*roles.values()])), name)
+    indented = F.when(line.startswith(" ") & (name != ""), _INDENTED)
     features = (
-        F.coalesce(marked_role, F.lit(_OTHER_NAME)),
+        F.coalesce(indented, marked_role, _FIRST_OTHER_NAME + F.pmod(F.hash(name), F.lit(_OTHER_NAMES))),
         F.least(F.log2(F.length(line) / 8 + 1).cast("int"), F.lit(7)),
         _first_match(line, r"^\p{Lu}", r"^\p{Ll}", r"^(?:\s|[-*>] |\d+[.)] |```)"),
         _first_match(F.right(F.rtrim(line), F.lit(1)), r"\?", "[.!]", ":"),
@@ -108,6 +113,7 @@ def estimate_model(counted: np.ndarray) -> SpeakerModel:
     tables = [np.full((values, STATES), 0.5) for values in _FEATURE_VALUES]
     tables[0][: len(ROLES), opens] = 0.01 + 20 * np.eye(len(ROLES))
     tables[0][_NO_MARKER, ~opens] = 40
+    tables[0][_FIRST_OTHER_NAME:] /= _OTHER_NAMES
     filled = symbol != _BLANK_SYMBOL
     for table, values in zip(tables, np.unravel_index(symbol[filled], _FEATURE_VALUES)):
         np.add.at(table, (values, state[filled]), count[filled])

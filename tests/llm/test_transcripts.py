@@ -60,7 +60,7 @@ def test_a_trained_model_recovers_unmarked_turns_and_passes_over_quoted_markers(
 
 
 def test_a_transcript_in_many_blocks_is_parsed_as_in_one(spark, untrained):
-    lines = [""] * 7 + [line for turn in chats([1], 30) for line in turn[2].split("\n")]
+    lines = [""] * 7 + [line for turn in chats([1], 50) for line in turn[2].split("\n")]
     rows = [(conv_id, seq - 20, line) for conv_id in (None, 1) for seq, line in enumerate(lines)]
     whole = values(format_transcripts(frame(spark, FRAGMENT, [(c, 0, "\n".join(lines)) for c in (None, 1)]), untrained))
     assert len(whole) > 30 and values(format_transcripts(frame(spark, FRAGMENT, rows), untrained, 3)) == whole
