@@ -24,10 +24,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For a job of a few seconds on one machine, the JVM's optimising compiler costs more than it gains.
-# Under spark-submit the JVM is already running, so this changes nothing there.
-QUICK_START = {"spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"}
-
 
 def build_session(name: str = "quotelake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` add to them or override them."""
