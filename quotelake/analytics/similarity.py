@@ -3,7 +3,8 @@
 Random hyperplanes put vectors at a small angle into the same bucket (Charikar, "Similarity
 Estimation Techniques from Rounding Algorithms", 2002). More instruments need more hash tables, so
 vectors do not enter them. Signatures of 128 bytes do, whose differing bits estimate the angle, and
-only a short list of candidates per vector is then scored with its true cosine.
+a short list of candidates per vector is then scored with its true cosine. Only where that list is too
+short for all that may be peers do the vectors themselves enter the buckets concerned.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ RECALL = 0.98
 _FEWEST_BITS = 3
 _SIGNATURE_BITS = 1024
 _CANDIDATES_PER_PEER = 6
-_CROWD_TABLES = 8
 _SEED = 1
 
+_BUCKET = ["table_no", "bucket"]
+_EACH_BUCKET = "posexplode(buckets) AS (table_no, bucket)"
 _MATCH = "shape string, peer_shape string, similarity double"
 
 
@@ -84,16 +86,17 @@ def hashing_plan(vector_count: int, threshold: float, recall: float, bucket_rows
 
 
 def _close_shapes(shapes: DataFrame, peers: int, threshold: float, tile_rows: int) -> DataFrame:
-    """Pairs with their true cosine. A vector is shuffled a fixed number of times, whatever the tables.
+    """Pairs with their true cosine. Away from crowds, a vector is shuffled a fixed number of times.
 
     A candidate stays if, within the error of its signature, it may be among the best. If that holds
-    for a whole list, the shape is in a crowd that signatures cannot order. Crowds are so tight that
-    a few tables find them, and only there are the vectors themselves searched.
+    for a whole list, the shape is in a crowd that signatures cannot order, and is compared by its
+    vector with every member of its buckets. A crowd may be as loose as the threshold, so that takes
+    all tables.
     """
     listed = _CANDIDATES_PER_PEER * peers
     expected = _SIGNATURE_BITS * math.acos(threshold) / math.pi
     screen = partial(_closest_signatures, count=listed, most_differing=expected + 3 * math.sqrt(expected))
-    estimates = _search(shapes, "signature", "buckets", screen, tile_rows).distinct()
+    estimates = _search(shapes.selectExpr("shape", "signature", _EACH_BUCKET), screen, tile_rows).distinct()
     last_peer = f"max(IF(place <= {peers}, differing, 0)) OVER (PARTITION BY shape)"
     candidates = materialize(
         _first(estimates.selectExpr("*", "-similarity AS differing"), "shape", "differing, peer_shape", listed)
@@ -106,14 +109,27 @@ def _close_shapes(shapes: DataFrame, peers: int, threshold: float, tile_rows: in
     cosine = "least(aggregate(zip_with(direction, peer_direction, (a, b) -> a * b), 0D, (a, b) -> a + b), 1)"
     scored = attach(candidates, theirs, ["peer_shape"]).join(shapes, "shape")
     scored = scored.select("shape", "peer_shape", *named(similarity=cosine)).where(f"similarity >= {threshold}D")
-    crowded = belonging_to(shapes, candidates.where(f"place = {listed}"), ["shape"])
+    crowded = candidates.where(f"place = {listed}").select("shape")
     exact = partial(_closest_vectors, count=peers, threshold=threshold)
-    return scored.union(_search(crowded, "direction", f"slice(buckets, 1, {_CROWD_TABLES})", exact, tile_rows))
+    return scored.union(_search(_around_crowds(shapes, crowded), exact, tile_rows))
+
+
+def _around_crowds(shapes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """All members of the buckets that hold a crowded shape, whose peers need not be crowded themselves."""
+    buckets = belonging_to(shapes, crowded, ["shape"]).selectExpr(_EACH_BUCKET).distinct()
+    members = (
+        belonging_to(shapes.selectExpr("shape", _EACH_BUCKET), buckets, _BUCKET)
+        .groupBy("shape")
+        .agg(*named(places="collect_list(struct(table_no, bucket))"))
+        .join(shapes.select("shape", "direction"), "shape")
+        .join(crowded.selectExpr("shape", "true AS crowded"), "shape", "left")
+        .fillna({"crowded": False})
+    )
+    return materialize(members, "crowds").selectExpr("shape", "direction", "crowded", "inline(places)")
 
 
-def _search(shapes: DataFrame, compared: str, buckets: str, search: partial, tile_rows: int) -> DataFrame:
-    placed = shapes.selectExpr("shape", compared, f"posexplode({buckets}) AS (table_no, bucket)")
-    return search_tiles(placed, ["table_no", "bucket"], "shape", search, _MATCH, tile_rows)
+def _search(placed: DataFrame, search: partial, tile_rows: int) -> DataFrame:
+    return search_tiles(placed, _BUCKET, "shape", search, _MATCH, tile_rows)
 
 
 def _first(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
@@ -151,8 +167,11 @@ def _closest_signatures(left: pa.Table, right: pa.Table, count: int, most_differ
 
 
 def _closest_vectors(left: pa.Table, right: pa.Table, count: int, threshold: float) -> pa.Table:
-    vectors = _matrix(pa.concat_tables([left, right])["direction"])
-    return _best(left, right, np.minimum(vectors[: len(left)] @ vectors[len(left) :].T, 1.0), count, threshold)
+    """The matches of the crowded shapes. The others have theirs from their lists of candidates."""
+    both = pa.concat_tables([left, right])
+    vectors = _matrix(both["direction"])
+    matches = _best(left, right, np.minimum(vectors[: len(left)] @ vectors[len(left) :].T, 1.0), count, threshold)
+    return matches.filter(pc.is_in(matches["shape"], both["shape"].filter(both["crowded"])))
 
 
 def _best(left: pa.Table, right: pa.Table, scores: np.ndarray, count: int, least: float) -> pa.Table:

@@ -11,7 +11,7 @@ import pytest
 from quotelake.analytics import sketches
 from quotelake.analytics.correlation import correlated_pairs, linked_groups
 from quotelake.analytics.identity import identity_chains
-from quotelake.analytics.similarity import hashing_plan, look_alikes
+from quotelake.analytics.similarity import CLOSE_COSINE, RECALL, hashing_plan, look_alikes
 from quotelake.analytics.smoothing import moving_averages
 from quotelake.schemas import INSTRUMENT, STAGING
 from tests.support import day, frame, isin, move_matrix, quote, values
@@ -151,6 +151,29 @@ def test_a_crowd_that_signatures_cannot_order_still_gets_its_true_peers(spark):
     assert len(true_peers & set(found)) >= 0.95 * len(true_peers)
 
 
+@pytest.mark.parametrize("loners, families", [(1000, 0), (60, 150)])
+def test_a_loose_crowd_gets_its_true_peers_from_narrow_buckets(spark, loners, families):
+    """A loner has many peers near cosine 0.85. They may be of a family of six, whose own peers are plain."""
+    draw = np.random.default_rng(4)
+    own_moves = draw.normal(0, 4800, (loners + families, 99)).repeat([1] * loners + [6] * families, axis=0)
+    moves = (draw.choice([-10_000, 10_000], 99) + own_moves + draw.normal(0, 500, own_moves.shape)).astype(int)
+    rows = [(1, isin(n), day(on), 10**6, 10**6 + int(move)) for (n, on), move in np.ndenumerate(moves)]
+    crowd = frame(spark, "feed_id long, isin_code string, base_date date, open_price long, close_price long", rows)
+    # Unrelated instruments, so many that the hash needs eleven bits.
+    others = spark.range(16_000 * 20).selectExpr(
+        "2L", "string(id DIV 20)", f"date_add(DATE'{day(0)}', int(id % 20))", "1000L", "1001L"
+    )
+    assert hashing_plan(len(moves) + 16_000, CLOSE_COSINE, RECALL, 16)[0] == 11
+
+    unit = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    cosines = enumerate(unit[:loners] @ unit.T)
+    true_peers = {(isin(own), isin(peer)): row[peer] for own, row in cosines for peer in np.argsort(-row)[1:6]}
+    assert 0.8 < min(true_peers.values()) < max(true_peers.values()) < 0.92
+    found = values(look_alikes(crowd.union(others), tile_rows=32).where("feed_id = 1"), "isin_code", "peer_isin_code")
+    recall = len(true_peers.keys() & found) / len(true_peers)
+    assert recall >= RECALL
+
+
 def test_a_crowd_of_identical_instruments_gets_the_least_as_peers(spark):
     rows = [quote(number, day(on), close_price=1001 + on % 7) for number in range(300) for on in range(20)]
     too_still = [quote(999, day(on), close_price=1001 + on % 7, open_price=1000 if on else 0) for on in range(20)]
