@@ -32,13 +32,18 @@ _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _MULTIPLIERS = np.full(_LONGEST_STEM, 0x9E3779B97F4A7C15, np.uint64).cumprod()
 
-# A term gets weights if its tie to the label is this unlikely to be chance (a G statistic), or if it
-# is among the commonest terms, which may matter in pairs although they tell nothing alone.
+# Every term that recurs gets factors and a weight. Its weight is fitted ahead of the pairs if its own tie
+# to the label is this unlikely to be chance (a G statistic), or if it is among the commonest terms.
+_FEWEST_DOCS = 2
 _SIGNIFICANT = 10.0
 _COMMON_TERMS = 128
 _DOCS_PER_STEP = 128
 _PENALTY = 0.03
 
+# A unit of length in a term's vector costs this much summed log loss, plus the second over its document count.
+_LENGTH_PENALTY, _RARITY_PENALTY = 4.0, 100.0
+_VECTOR_RATE = 0.12
+
 
 def hashed_terms(text: str) -> np.ndarray:
     """The 32-bit hashes of a text's distinct case-folded words and stems, in ascending order."""
@@ -76,19 +81,31 @@ class FactorizationMachine:
         inside = rows < len(self.hashes)
         return rows[inside][self.hashes[rows[inside]] == hashes[inside]]
 
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> Weights:
-        """Of the mean log loss; ``present`` has a row per text and a 1 for each of its known terms."""
-        factors = self.weights["factors"]
-        sums = present @ factors
-        alone = self.weights["linear"] - 0.5 * np.square(factors).sum(axis=1)
-        logits = self.weights["bias"] + present @ alone + 0.5 * np.square(sums).sum(axis=1)
-        errors = (sigmoid(logits) - labels) / len(labels)
-        to_linear = errors @ present
-        return {
-            "bias": errors.sum(keepdims=True),
-            "linear": to_linear,
-            "factors": present.T @ (errors[:, None] * sums) - to_linear[:, None] * factors,
-        }
+
+class _SparseVectors:
+    """The terms' vectors, learnt by dual averaging with a penalty on their lengths (Xiao, 2010).
+
+    A vector is exactly zero while its mean gradient is within its penalty, and can leave zero at any
+    step. So chance pairs add nothing, and a step costs only its own terms. The penalty on length rises
+    from zero, so that a pair has time to grow out of its random start.
+    """
+
+    def __init__(self, start: np.ndarray, counts: np.ndarray, doc_count: int, steps: int):
+        self._squares = np.full(len(start), 1e-4, np.float32)
+        self._pulls = start * np.sqrt(self._squares)[:, None] / _VECTOR_RATE
+        self._for_rarity = (_RARITY_PENALTY / counts / doc_count).astype(np.float32)
+        self._rise, self._steps = _LENGTH_PENALTY / doc_count / max(steps, 1), 0
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        pulls = self._pulls.take(terms, axis=0)
+        penalties = self._steps * (self._for_rarity[terms] + self._steps * self._rise)
+        kept = np.maximum(1 - penalties / np.sqrt(_squared_norms(pulls) + 1e-20), 0)
+        return pulls * (_VECTOR_RATE * kept / np.sqrt(self._squares[terms]))[:, None]
+
+    def step(self, terms: np.ndarray, gradients: np.ndarray) -> None:
+        self._pulls[terms] = self._pulls.take(terms, axis=0) - gradients
+        self._squares[terms] += _squared_norms(gradients)
+        self._steps += 1
 
 
 def train_toxicity_model(
@@ -98,51 +115,146 @@ def train_toxicity_model(
     return fit_machine(labelled_sample(docs, labels, max_rows, max_bytes, seed), seed=seed)
 
 
-def fit_machine(
-    sample: Sample, *, rank: int = 8, max_terms: int = 8192, steps: int = 1000, seed: int = 0
-) -> FactorizationMachine:
-    """Minimise log loss plus a penalty on weights, which is milder for terms that tell more alone.
+def fit_machine(sample: Sample, *, rank: int = 8, steps: int = 1000, seed: int = 0) -> FactorizationMachine:
+    """Minimise log loss plus penalties: first by what terms tell alone, then by pairs for what that leaves.
 
-    The penalty silences chance terms, of which a long harmless text would otherwise add up many.
-    Each example hides a random share of its terms, so that no insult relies on others being there.
+    The penalties silence chance terms, of which a long harmless text would otherwise add up many.
     """
+    bias = np.array([sample.log_odds], np.float32)
+    if not sample.has_both_labels:
+        return FactorizationMachine(np.empty(0), {"bias": bias, "linear": np.empty(0), "factors": np.empty((0, rank))})
+
     random = np.random.default_rng(seed)
     hashed = [hashed_terms(text.as_py()) for text in sample.texts]
-    hashes, leanings = _telling_terms(hashed, sample.labels, max_terms) if sample.has_both_labels else np.empty((2, 0))
+    hashes, counts, telling, leanings = _recurring_terms(hashed, sample.labels)
     weights = {
-        "bias": np.array([sample.log_odds], np.float32),
+        "bias": bias,
         "linear": np.zeros(len(hashes), np.float32),
         "factors": random.normal(0, 0.02, (len(hashes), rank)).astype(np.float32),
     }
     model = FactorizationMachine(hashes, weights)
     known = [model.known_terms(terms) for terms in hashed]
+    _fit_single_terms(weights, known, sample.labels, telling, leanings, steps, random)
+    _fit_pairs(weights, known, sample.labels, counts, steps, random)
+    return model
+
+
+def _fit_single_terms(
+    weights: Weights,
+    known: list[np.ndarray],
+    labels: np.ndarray,
+    telling: np.ndarray,
+    leanings: np.ndarray,
+    steps: int,
+    random: np.random.Generator,
+) -> None:
+    """Fit the bias and the weights of the ``telling`` terms, with a milder penalty for those that lean more.
+
+    Each example hides a random share of its terms, so that no insult relies on others being there.
+    """
+    column_of = np.full(len(weights["linear"]), -1)
+    column_of[telling] = np.arange(len(telling))
+    columns = [own[own >= 0] for own in map(column_of.take, known)]
+    bias, linear = weights["bias"], weights["linear"][telling]
     penalties = (_PENALTY / np.square(0.5 + leanings) / np.sqrt(len(known))).astype(np.float32)
 
     def gradients() -> Weights:
         docs = random.integers(len(known), size=_DOCS_PER_STEP)
-        present = np.zeros((len(docs), len(hashes)), np.float32)
+        present = np.zeros((len(docs), len(telling)), np.float32)
         for row, doc in zip(present, docs):
-            row[known[doc]] = random.random(len(known[doc])) < random.random()
-        slopes = model.gradients(present, sample.labels[docs])
-        slopes["linear"] += penalties * np.sign(weights["linear"])
-        slopes["factors"] += 4 * penalties[:, None] * weights["factors"]
-        return slopes
-
-    if sample.has_both_labels:
-        descend(weights, gradients, steps, rate=0.05)
-    return model
+            row[columns[doc]] = random.random(len(columns[doc])) < random.random()
+        errors = (sigmoid(bias + present @ linear) - labels[docs]) / len(docs)
+        return {"bias": errors.sum(keepdims=True), "linear": errors @ present + penalties * np.sign(linear)}
+
+    descend({"bias": bias, "linear": linear}, gradients, steps, rate=0.05)
+    weights["linear"][telling] = linear
 
 
-def _telling_terms(hashed: list[np.ndarray], labels: np.ndarray, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that get weights, and how strongly each leans to one label, as a log ratio."""
+def _fit_pairs(
+    weights: Weights,
+    known: list[np.ndarray],
+    labels: np.ndarray,
+    counts: np.ndarray,
+    steps: int,
+    random: np.random.Generator,
+) -> None:
+    """Fit every term's factors, together with a correction of its weight.
+
+    Terms are hidden here too, but the weights fitted so far always count in full. Otherwise the factors
+    would memorise the harmless words around each hidden insult.
+    """
+    alone = np.array([weights["linear"][terms].sum() for terms in known])
+    # Texts with all their insults call for a lower bias. The model keeps its own, at which one insult suffices.
+    bias = weights["bias"].copy()
+    start = np.column_stack([np.zeros_like(weights["linear"]), weights["factors"]])
+    vectors = _SparseVectors(start, counts, len(known), steps)
+
+    def gradients() -> Weights:
+        docs = random.integers(len(known), size=_DOCS_PER_STEP)
+        shown = [known[doc][random.random(len(known[doc])) < random.random()] for doc in docs]
+        texts = np.repeat(np.arange(len(docs)), [len(terms) for terms in shown])
+        met, terms = _renumbered(np.concatenate(shown), len(counts))
+        errors, slopes = _pair_gradients(vectors.of(met), texts, terms, bias + alone[docs], labels[docs])
+        vectors.step(met, slopes)
+        return {"bias": errors.sum(keepdims=True)}
+
+    descend({"bias": bias}, gradients, steps, rate=0.05)
+    fitted = vectors.of(np.arange(len(counts)))
+    weights["linear"] += fitted[:, 0]
+    weights["factors"][:] = fitted[:, 1:]
+
+
+def _pair_gradients(
+    vectors: np.ndarray, texts: np.ndarray, terms: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean log loss's gradients by the texts' ``offsets`` and by the terms' ``vectors``.
+
+    A vector is a weight followed by factors. Text number ``texts[i]`` holds the term in row ``terms[i]``.
+    """
+    active = np.flatnonzero((_squared_norms(vectors) > 0)[terms])
+    active_texts, active_terms = texts[active], terms[active]
+    sums = _sums_by(active_texts, vectors, active_terms, len(labels))
+    with_itself = np.bincount(active_texts, _squared_norms(vectors[:, 1:])[active_terms], len(labels))
+    logits = offsets + sums[:, 0] + 0.5 * (_squared_norms(sums[:, 1:]) - with_itself)
+    errors = (sigmoid(logits) - labels) / len(labels)
+    sums[:, 0] = 1
+    slopes = _sums_by(terms, errors[:, None] * sums, texts, len(vectors))
+    slopes[:, 1:] -= slopes[:, :1] * vectors[:, 1:]
+    return errors, slopes
+
+
+def _recurring_terms(hashed: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hashes, their document counts, the rows of the telling ones, and their leanings as log ratios."""
     hashes, in_any = np.unique(np.concatenate(hashed), return_counts=True)
     positive = np.sort(np.concatenate([terms for terms, label in zip(hashed, labels) if label]))
     in_positive = np.bincount(np.searchsorted(hashes, positive), minlength=len(hashes))
+    recurs = in_any >= _FEWEST_DOCS
+    hashes, in_any, in_positive = hashes[recurs], in_any[recurs], in_positive[recurs]
     seen = np.stack([in_positive, in_any - in_positive])
     shares = np.array([[labels.mean()], [1 - labels.mean()]])
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * in_any))).sum(axis=0)
     evidence[np.argsort(-in_any, kind="stable")[:_COMMON_TERMS]] = np.inf
-    best = np.argsort(-evidence, kind="stable")[:max_terms]
-    chosen = np.sort(best[evidence[best] >= _SIGNIFICANT])
-    rates = seen[:, chosen] / shares + 1
-    return hashes[chosen], np.abs(np.log(rates[0] / rates[1]))
+    telling = np.flatnonzero(evidence >= _SIGNIFICANT)
+    rates = seen[:, telling] / shares + 1
+    return hashes, in_any, telling, np.abs(np.log(rates[0] / rates[1]))
+
+
+def _renumbered(rows: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and each given row's place among them, without a sort."""
+    met, places = np.zeros(row_count, bool), np.empty(row_count, np.intp)
+    met[rows] = True
+    distinct = np.flatnonzero(met)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[rows]
+
+
+def _sums_by(groups: np.ndarray, vectors: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
+    """Each group's sum of vectors, where ``vectors[rows[i]]`` belongs to ``groups[i]``."""
+    sums = np.empty((group_count, vectors.shape[1]), np.float32)
+    for total, column in zip(sums.T, vectors.T):
+        total[:] = np.bincount(groups, column.astype(float).take(rows), group_count)
+    return sums
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

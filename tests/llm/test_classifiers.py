@@ -15,7 +15,7 @@ from quotelake.llm.quality_classifier import (
     fit_network,
     train_quality_network,
 )
-from quotelake.llm.toxicity import fit_machine, train_toxicity_model
+from quotelake.llm.toxicity import fit_machine, hashed_terms, train_toxicity_model
 from quotelake.llm.training import Sample, labelled_sample
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose
 from tests.support import frame, values
@@ -84,6 +84,29 @@ def test_the_machine_learns_a_pairing_that_no_sum_of_weights_can():
     assert accuracy(8) > 0.97 and accuracy(0) < 0.8
 
 
+def test_the_machine_learns_an_insult_aimed_at_a_rarely_named_group():
+    def text(n, insult, group, slur=False):
+        # The insults and the group are made up for this test.
+        return f"{prose(n, 60)} {'grubby' * insult} {prose(n + 99_999, 60)} {'qomlans' * group}{'blorg' * slur}"
+
+    # One text in 25 names the group. With or without it, a quarter are toxic, so it tells nothing alone.
+    labels = [n % 4 == 0 for n in range(4000)]
+    texts = [text(n, n % 3 == 0, False, toxic) if n % 25 else text(n, toxic, True) for n, toxic in enumerate(labels)]
+    model = fit_machine(sample_of(texts, labels))
+
+    def flagged(insult, group):
+        return (model.probabilities(pa.array([text(n, insult, group) for n in range(5000, 5200)])) >= 0.5).mean()
+
+    assert flagged(True, True) > 0.8
+    assert max(flagged(True, False), flagged(False, True), flagged(False, False)) < 0.05
+
+
+def test_every_recurring_term_gets_factors_however_many_there_are():
+    text = " ".join(f"w{number}" for number in range(10_000))
+    model = fit_machine(sample_of([text, text], [0, 1]), steps=1)
+    assert np.array_equal(model.hashes, hashed_terms(text)) and model.weights["factors"].shape == (len(model.hashes), 8)
+
+
 def test_an_unseen_form_of_an_insult_is_found_at_the_end_of_a_long_text():
     texts = [prose(n) + f" blorg{prose(n, 1)}" * (n % 5 == 0) for n in range(400)]
     model = fit_machine(sample_of(texts, [n % 5 == 0 for n in range(400)]))
