@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from quotelake.errors import DataQualityError
 from quotelake.operators.daily_rankings import mart_rows
 from quotelake.operators.gate import require_none
-from quotelake.operators.skew import oversized_dates
+from quotelake.operators.skew import belonging_to, oversized_dates
 from quotelake.quality.mart import audit_mart
 from quotelake.quality.snapshots import IS_UNVERIFIED, audit_load, require_verified, verify_snapshots
 from quotelake.schemas import FEED_DAY, SOURCED_QUOTE
@@ -99,7 +99,7 @@ def prepare_release(
         rows = write_once(content, f"{folder}/rows")
     steps = [
         lambda: write_once(snapshots.select(*SNAPSHOT_COLUMNS), f"{folder}/snapshots"),
-        lambda: _require_loaded(audit_load(snapshots, rows)),
+        lambda: _require_loaded(audit_load(snapshots, belonging_to(rows, snapshots, FEED_DAY))),
     ]
     if rank:
         steps.append(lambda: require_none(audit_mart(rows, staging, oversized), "new rankings fail their audit"))
@@ -130,7 +130,7 @@ def check_stored(lake: Lake, snapshots: DataFrame, dates: list[date], ranked: bo
         _require_loaded(loaded)
         return loaded
     staging, mart = run_together(lake.spark, lambda: lake.staging.read(dates), lambda: lake.mart.read(dates))
-    checked = verify_snapshots(snapshots, staging, mart)
+    checked = verify_snapshots(snapshots, *(belonging_to(rows, snapshots, FEED_DAY) for rows in (staging, mart)))
     verification, seen = materialize_observing(checked, "verification", failed=f"count_if({IS_UNVERIFIED})")
     if seen["failed"]:
         require_verified(verification)

@@ -10,11 +10,11 @@ from quotelake.functions.dates import is_among
 from quotelake.operators.skew import belonging_to
 from quotelake.operators.winners import newest_publishable
 from quotelake.plans.publish_log import log_runs
-from quotelake.plans.release import finish_interrupted, replace_snapshots
+from quotelake.plans.release import SNAPSHOT_COLUMNS, finish_interrupted, replace_snapshots
 from quotelake.quality.inspection import inspect_runs
 from quotelake.quality.raw import runs_worth_parsing
 from quotelake.schemas import FEED_DAY, REQUESTED_DAY, RUN_KEY, SOURCED_QUOTE
-from quotelake.storage.scratch import materialize
+from quotelake.storage.scratch import materialize, materialize_observing
 from quotelake.storage.tables import Lake
 from quotelake.streaming.runner import for_each_batch, read_landing
 
@@ -47,14 +47,30 @@ def _bring_up_to_date(lake: Lake, baseline: DataFrame, requested_days: DataFrame
     winners = materialize(newest_publishable(inspection.runs()), "winners")
 
     days = requested_days.withColumnRenamed("requested_base_date", "base_date")
-    without_winner = days.join(winners, FEED_DAY, "left_anti")
-    fallback = belonging_to(baseline.where(is_among("base_date", dates)), without_winner, FEED_DAY)
-    wanted = inspection.quotes_of(winners).selectExpr(*SOURCED_QUOTE).union(fallback.selectExpr(*SOURCED_QUOTE))
-    staged = belonging_to(lake.staging.read(dates), days, FEED_DAY)
+    staging = lake.staging.read(dates)
+    original = baseline.where(is_among("base_date", dates))
+    candidates, seen = materialize_observing(
+        _possibly_changed(days, inspection.quotes_of(winners), staging, original),
+        "candidates",
+        undecided="collect_set(IF(is_new, NULL, base_date))",
+        without_winner="collect_set(IF(run_id IS NULL, base_date, NULL))",
+    )
+    fallback = baseline.where(is_among("base_date", seen["without_winner"])).selectExpr(*SOURCED_QUOTE)
+    if seen["without_winner"]:
+        fallback = materialize(belonging_to(fallback, candidates.where("run_id IS NULL"), FEED_DAY), "fallback")
+
+    def wanted_on(feed_days: DataFrame) -> DataFrame:
+        won = inspection.quotes_of(feed_days.withColumnRenamed("base_date", "requested_base_date"))
+        return won.selectExpr(*SOURCED_QUOTE).unionByName(belonging_to(fallback, feed_days, FEED_DAY))
 
-    changed = _changed_snapshots(wanted, staged).join(winners.select(*FEED_DAY, "run_id"), FEED_DAY, "left")
+    changed = candidates.where("is_new").select(*SNAPSHOT_COLUMNS)
+    if seen["undecided"]:
+        undecided = candidates.where("NOT is_new").select(*FEED_DAY, "run_id")
+        staged = belonging_to(staging.where(is_among("base_date", seen["undecided"])), undecided, FEED_DAY)
+        differing = _changed_snapshots(wanted_on(undecided), staged).join(undecided, FEED_DAY)
+        changed = changed.union(differing.select(*SNAPSHOT_COLUMNS))
     snapshots = materialize(changed, "snapshots")
-    replace_snapshots(lake, belonging_to(wanted, snapshots, FEED_DAY), snapshots)
+    replace_snapshots(lake, wanted_on(snapshots), snapshots)
     restored = snapshots.where("run_id IS NULL").selectExpr(
         *FEED_DAY, "'baseline'", "now()", "expected_page_count", "expected_row_count"
     )
@@ -62,6 +78,26 @@ def _bring_up_to_date(lake: Lake, baseline: DataFrame, requested_days: DataFrame
     log_runs(lake, published.union(restored), dates, reinstate=True)
 
 
+def _possibly_changed(days: DataFrame, won: DataFrame, staging: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The feed-days that may need a new snapshot, found without reading any quote's values.
+
+    Every publish stamps its rows, so a feed-day without a winner needs none while it bears the
+    baseline's stamps. A winner surely ``is_new`` if its least page id is not the staged one.
+    """
+    stamps = "struct(count(*), min(processed_at), max(processed_at))"
+    least_page = "min(source_response_id)"
+    expected = named(
+        expected_row_count="count(*)", expected_page_count="count(DISTINCT source_response_id)", won_page=least_page
+    )
+    return (
+        days.join(won.groupBy(*FEED_DAY, "run_id").agg(*expected), FEED_DAY, "left")
+        .join(staging.groupBy(*FEED_DAY).agg(*named(staged=stamps, staged_page=least_page)), FEED_DAY, "left")
+        .join(baseline.groupBy(*FEED_DAY).agg(*named(original=stamps)), FEED_DAY, "left")
+        .where("run_id IS NOT NULL OR NOT staged <=> original")
+        .select(*SNAPSHOT_COLUMNS, *named(is_new="run_id IS NOT NULL AND NOT won_page <=> staged_page"))
+    )
+
+
 def _changed_snapshots(wanted: DataFrame, staged: DataFrame) -> DataFrame:
     """The feed-days whose wanted rows are not the staged ones. A replayed batch finds none."""
     rows = wanted.selectExpr(*SOURCED_QUOTE, "true AS is_wanted").union(staged.selectExpr(*SOURCED_QUOTE, "false"))

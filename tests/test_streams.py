@@ -1,11 +1,13 @@
 """Streams under late, repeated and reordered rows, and across stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.plans.collect import import_raw
 from quotelake.plans.publish import import_staging
 from quotelake.plans.publish_log import verify_logged
+from quotelake.storage.scratch import materialize
 from quotelake.streaming import monitors
 from quotelake.streaming.ingest import ingest_responses
 from quotelake.streaming.publish import publish_arrivals
@@ -130,6 +132,19 @@ def test_a_spoiled_run_gives_way_to_the_next_best_or_to_the_baseline(spark, lake
     assert stored_files(tmp_path / "lake") == files
 
 
+def test_quotes_are_only_compared_where_pages_and_stamps_cannot_tell(spark, lake, tmp_path):
+    unfinished = raw_run("unfinished", THREE)[:1]
+    fresh, same_page = (raw_run("run", [item(1, clpr="7")], feed_id=feed_id) for feed_id in (2, 3))
+    quotes = [quote(1), quote(1, feed_id=2), quote(1, feed_id=3, source_response_id=same_page[0]["response_id"])]
+    baseline = materialize(frame(spark, schemas.STAGING, quotes), "baseline")
+    import_staging(lake, baseline)
+    unreadable = baseline.withColumn("item_name", F.raise_error(F.lit("a baseline quote was read")).cast("string"))
+
+    import_raw(lake.raw, frame(spark, schemas.RAW, [*unfinished, *fresh, *same_page]))
+    catch_up(publish_arrivals(lake, unreadable, str(tmp_path / "checkpoint")))
+    assert values(lake.mart.read(), "feed_id", "close_price") == [(1, 1001), (2, 7), (3, 7)]
+
+
 def test_health_counts_a_call_once_however_late_its_repeat(spark, tmp_path, run_with_stops):
     landing = Landing(spark, tmp_path / "landing", schemas.RESPONSE)
     monitor = monitors.source_health(landing.stream, str(tmp_path))
