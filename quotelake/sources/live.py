@@ -9,12 +9,11 @@ from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import quote_plus, urlencode
+from urllib.parse import quote_plus
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelake.functions import named
 from quotelake.ingest.responses import plan_pages
@@ -29,9 +28,6 @@ CONNECTIONS = 8
 
 _PAGES_PER_BATCH = 64
 
-# One connection asks for this many neighbouring pages of a run in a row.
-_PAGES_PER_STRETCH = 4
-
 Reply = tuple[int | None, str | None, str | None]
 Transport = Callable[[str, float], Reply]
 
@@ -53,6 +49,9 @@ class LiveSource:
     At most ``connections`` calls are under way at once. Answers are stored before anything reads
     them, so a page is only fetched again if its task is lost. The service key never enters a
     column, a plan or an error message, and is blanked out where the source echoes it.
+
+    Each connection asks, in order, for one range of neighbouring pages, so what a transport has
+    loaded for a page serves the next ones too. Ranges are about equally long and may split a run.
     """
 
     base_url: str
@@ -77,8 +76,7 @@ class LiveSource:
         calls = pages.selectExpr(f"xxhash64({', '.join(PAGE_KEY)}) AS fetch_id", *PAGE_KEY, "requested_num_of_rows")
         in_order = calls.select(*(column for column in RESPONSE if column in calls.columns))
         fetch = partial(_fetch_batches, partial(_call, self.base_url, self.service_key, self.transport))
-        stretch = F.expr(f"page_no DIV {_PAGES_PER_STRETCH}")
-        spread = in_order.repartition(self.connections, *RUN_KEY, stretch).sortWithinPartitions(*PAGE_KEY)
+        spread = in_order.repartitionByRange(self.connections, *PAGE_KEY).sortWithinPartitions(*PAGE_KEY)
         return materialize(spread.mapInArrow(fetch, ddl(RESPONSE)), "responses")
 
 
@@ -101,18 +99,14 @@ def _fetch_batches(call: Callable[[dict], Reply], batches: Iterator[pa.RecordBat
 
 def _call(base_url: str, service_key: str, transport: Transport, page: dict) -> Reply:
     """A call that gets no answer is recorded without a status. Errors may quote the URL, so none is kept."""
-    parameters = {
-        "serviceKey": service_key,
-        "numOfRows": page["requested_num_of_rows"],
-        "pageNo": page["page_no"],
-        "resultType": "json",
-        "basDt": f"{page['requested_base_date']:%Y%m%d}",
-    }
+    quoted_key, day = quote_plus(service_key), page["requested_base_date"].isoformat().replace("-", "")
+    asked = f"numOfRows={page['requested_num_of_rows']}&pageNo={page['page_no']}&resultType=json&basDt={day}"
     address = base_url.replace("{feed_id}", str(page["feed_id"])).rstrip("/")
+    url = f"{address}/{OPERATION}?serviceKey={quoted_key}&{asked}"
     try:
-        status, content_type, body = transport(f"{address}/{OPERATION}?{urlencode(parameters)}", TIMEOUT_SECONDS)
+        status, content_type, body = transport(url, TIMEOUT_SECONDS)
     except (OSError, HTTPException):
         return None, None, None
     except Exception as error:
         raise RuntimeError(f"{type(error).__name__} while fetching {page}") from None
-    return status, content_type, body and body.replace(quote_plus(service_key), "***").replace(service_key, "***")
+    return status, content_type, body and body.replace(quoted_key, "***").replace(service_key, "***")

@@ -2,16 +2,19 @@
 
 import io
 import json
+from itertools import groupby
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from quotelake.plans.backfill import backfill
 from quotelake.sources import live
 from quotelake.sources.live import LiveSource
 from quotelake.sources.page_files import ingest_landing_folder
+from quotelake.sources.paged import fetch_runs
 from tests.support import DAY, day, frame, item, page, values
 
 ADDRESS = "https://quotes.invalid/feeds/{feed_id}/"
@@ -49,6 +52,22 @@ def test_a_live_backfill_calls_each_page_once(lake, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("days, total, wave", [(300, 0, "page_no = 1"), (1, 301, "page_no > 1")])
+def test_each_connection_asks_for_its_own_range_of_pages(spark, days, total, wave):
+    body = page([], total=total)
+
+    def transport(*_):
+        return 200, f"connection {TaskContext.get().partitionId()}", body
+
+    source = LiveSource(ADDRESS, KEY, connections=3, transport=transport)
+    schema = "feed_id bigint, requested_base_date date, page_size int"
+    runs = source.start_runs(frame(spark, schema, [(1, day(on), 1) for on in range(days)]))
+    calls = values(fetch_runs(source, runs).responses.where(wave), "requested_base_date", "page_no", "content_type")
+    assert len({call[:2] for call in calls}) == len(calls) == 300
+    ranges = [len(list(pages)) for _, pages in groupby(calls, key=lambda call: call[2])]
+    assert ranges == pytest.approx([100] * 3, abs=25)
+
+
 def test_failed_calls_are_recorded_without_the_key(spark):
     key = KEY
 

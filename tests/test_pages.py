@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from quotelake.ingest.pages import decode_pages, is_json
+from quotelake.ingest.pages import _framed, decode_pages, is_json
 from quotelake.ingest.quotes import item_fields, page_items, replay_runs, standardize
 from quotelake.schemas import QUOTE, QUOTE_FIELDS, RAW
 from tests.support import DAY, day, frame, item, page, quote, raw_run, values
@@ -60,6 +60,15 @@ def test_only_exactly_one_strict_json_value_is_json(spark):
     assert [verdict for _, verdict in values(alone, "number", is_json("text"))] == expected
 
 
+def test_only_text_that_begins_like_json_reaches_the_parser(spark):
+    errors = ["", " \n", "<html>busy</html>", "not found", "try later", "forbidden", "Error: {}", "\ufeff{}"]
+    documents = ["{}", "[]", '""', "-1", "true", "false", "null", *"0123456789"]
+    documents += [f" \t\r\n{document}" for document in documents]
+    texts = frame(spark, "number int, text string", enumerate(errors + documents))
+    found = values(texts, "number", f"{_framed('text')} IS NOT NULL", is_json("text"))
+    assert [row[1:] for row in found] == [(False, False)] * len(errors) + [(True, True)] * len(documents)
+
+
 def test_counts_are_integers_or_integer_strings(spark):
     totals = [7, "7", -7, "+7", 2**31 - 1, 2**31, 7.0, "7.0", "many", "", True, [7], {}]
     expected = [7, 7, -7, 7, 2**31 - 1] + [None] * 8
